@@ -1,0 +1,40 @@
+"""One pass of the whole system, from the live feed to the analysts' view."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from holdfast.jobs.refresh import current_snapshot, refresh
+from holdfast.jobs.retention import STANDARD_POLICY, RetentionPolicy, run_retention
+from holdfast.operators.reports import VIEW_NAME, analyst_view
+from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
+from holdfast.schemas import CONTACTS
+from holdfast.sources.warehouse import Warehouse
+from holdfast.streaming.ingest import ingest_feed
+
+
+def run_cycle(
+    warehouse: Warehouse,
+    feed: str,
+    as_of: datetime,
+    rules: ScoringRules = STANDARD_RULES,
+    policy: RetentionPolicy = STANDARD_POLICY,
+) -> DataFrame:
+    """Drain the feed, refresh the scores, do a retention run and register the analyst view.
+
+    The order means that nobody is contacted on a stale score. Every stage can be repeated, so a
+    cycle that stopped anywhere is started again with the same ``as_of``.
+    """
+    ingest_feed(warehouse, feed, flush_interval=None).awaitTermination()
+    run_retention(warehouse, refresh(warehouse, as_of, rules).tiers(), as_of, policy)
+    return serve_analyst_view(warehouse)
+
+
+def serve_analyst_view(warehouse: Warehouse) -> DataFrame:
+    """Register the analyst view over the current scores and contact log, and return it."""
+    snapshot, contacts = current_snapshot(warehouse), warehouse.table(CONTACTS).read()
+    view = analyst_view(snapshot.scores(), snapshot.predictions(), contacts, snapshot.as_of)
+    view.createOrReplaceTempView(VIEW_NAME)
+    return view

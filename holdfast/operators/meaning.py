@@ -1,0 +1,99 @@
+"""Search error logs by meaning, so that "cannot sign in" finds ERR_AUTH_LOCKED and ERR_401.
+
+Error codes are too terse to learn synonyms from, so a glossary maps words to concepts. Questions
+and codes become sparse vectors over their concepts and their own words, weighted by rarity in the
+corpus, and are compared by cosine through a join on the dimensions that they share.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.functions.text import words
+from holdfast.operators.relational import splittable_join
+from holdfast.operators.search import Index, best_hits, inverse_frequency
+
+# Concepts of online banking, each with the words and HTTP statuses that point to it.
+GLOSSARY = {
+    "sign-in": "auth authentication login logon signin sign password credential session face 401",
+    "one-time code": "otp sms passcode verification verify 2fa mfa",
+    "biometrics": "face selfie fingerprint biometric recognise recognize",
+    "slowness": "timeout slow hang stuck freeze frozen spinning forever waiting 408 504",
+    "outage": "server down outage crash unavailable broken gateway upstream 500 502 503 504",
+    "connection": "net network offline dns internet wifi connect connection signal réseau tls",
+    "encryption": "tls ssl handshake certificate secure encryption",
+    "lockout": "locked lockout blocked suspended disabled frozen 423",
+    "refusal": "declined denied rejected refused forbidden permission allowed 401 403",
+    "expiry": "expired outdated old stale lapsed update upgrade version",
+    "card": "card debit credit purchase checkout shop terminal",
+    "transfer": "wire transfer send remittance abroad payee",
+    "recipient": "payee recipient beneficiary receiver",
+    "limit": "limit maximum cap exceeded quota throttled 429",
+    "deadline": "cutoff deadline late",
+    "funds": "funds insufficient overdrawn overdraft balance afford enough",
+    "missing": "unknown missing found find vanished 404",
+    "wrong value": "invalid mismatch wrong incorrect 400",
+    "document": "pdf render statement document download print",
+    "picture": "photo blurry picture image camera scan cheque",
+    "bill": "bill invoice charged payment paid",
+    "repetition": "duplicate twice double repeated retry",
+    "database": "db database storage",
+}
+
+
+def semantic_search(
+    index: Index, requests: DataFrame, limit: int = 10, glossary: Mapping[str, str] = GLOSSARY
+) -> DataFrame:
+    """The documents closest in meaning to each request, scored from 0 to 1.
+
+    Requests, filters and the order of ties are those of keyword search.
+    """
+    codes = index.postings.groupBy("error_code", "term").agg(F.expr("sum(documents) AS documents"))
+    code_senses = _senses(codes, glossary).select("error_code", "documents", "sense").distinct()
+    weights = (
+        code_senses.groupBy("sense")
+        .agg(F.expr("sum(documents) AS doc_freq"))
+        .select("sense", inverse_frequency(index.document_count).alias("weight"))
+    )
+    asked = requests.select("request_id", F.explode(words("search_text")).alias("term"))
+    asked_senses = _senses(asked, glossary).select("request_id", "sense").distinct()
+    scores = (
+        splittable_join(
+            _unit_vectors(code_senses, weights, "error_code", "in_code"),
+            _unit_vectors(asked_senses, weights, "request_id", "in_request"),
+            ["sense"],
+        )
+        .groupBy("request_id", "error_code")
+        .agg(F.expr("least(1, sum(in_code * in_request)) AS score"))
+    )
+    return best_hits(index.documents, requests, scores, limit)
+
+
+def _stem(word: Column | str) -> Column:
+    """A word without its English ending, so that declined, declines and decline agree."""
+    return F.regexp_replace(word, "(?<=...)(ing|ed|es|e|s)$", "")
+
+
+def _senses(terms: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
+    """One row for each term's own stem, and one for each concept that the term points to."""
+    entries = F.create_map(*(F.lit(text) for entry in glossary.items() for text in entry))
+    concepts = (
+        terms.sparkSession.range(0, 1, numPartitions=1)
+        .select(F.explode(entries).alias("concept", "text"))
+        .select("concept", F.explode(words("text")).alias("word"))
+        .groupBy(_stem("word").alias("stem"))
+        .agg(F.expr("collect_set(concat('concept: ', concept)) AS concepts"))
+    )
+    looked_up = terms.withColumn("stem", _stem("term")).join(F.broadcast(concepts), "stem", "left")
+    return looked_up.selectExpr(
+        "*", "explode(array_append(coalesce(concepts, array()), stem)) AS sense"
+    )
+
+
+def _unit_vectors(senses: DataFrame, weights: DataFrame, owner: str, name: str) -> DataFrame:
+    weighted = splittable_join(senses, weights, ["sense"])
+    length = f"sqrt(sum(weight * weight) OVER (PARTITION BY {owner}))"
+    return weighted.selectExpr(owner, "sense", f"weight / {length} AS {name}")
