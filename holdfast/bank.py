@@ -11,7 +11,8 @@ from holdfast.functions.times import within
 from holdfast.schemas import CASES, LOGS, TRANSACTIONS
 
 # A ledger row that moves money to another bank.
-IS_WIRE = "transaction_code = 'WIRE_OUT'"
+WIRE_CODE = "WIRE_OUT"
+IS_WIRE = f"transaction_code = '{WIRE_CODE}'"
 
 # A log row that reports an error. The code decides, even an empty one; the event type does not.
 IS_ERROR = "error_code IS NOT NULL"

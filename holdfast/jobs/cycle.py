@@ -28,7 +28,7 @@ def run_cycle(
     cycle that stopped anywhere is started again with the same ``as_of``.
     """
     ingest_feed(warehouse, feed, flush_interval=None).awaitTermination()
-    run_retention(warehouse, refresh(warehouse, as_of, rules).tiers(), as_of, policy)
+    run_retention(warehouse, refresh(warehouse, as_of, rules).scores(), as_of, policy)
     return serve_analyst_view(warehouse)
 
 

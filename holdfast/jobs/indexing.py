@@ -39,8 +39,7 @@ class SearchIndex:
 
     def build(self) -> Index:
         """Index all logs, replacing any earlier index."""
-        batches = self._logs.batches()
-        logs = self._logs.read_attached().unionByName(self._logs.read_batches(batches))
+        logs, batches = self._logs.contents()
         with self._builds.publishing() as staging:
             _add_segment(Snapshots(staging), logs, batches)
         return self.read()

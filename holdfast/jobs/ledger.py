@@ -10,6 +10,7 @@ from holdfast.operators.merges import (
     contested_postings,
     latest_postings,
     ledger_changes,
+    repeated_refs,
     superseded_postings,
     unmerged,
 )
@@ -29,10 +30,12 @@ def build_keyed_ledger(warehouse: Warehouse, transactions: DataFrame) -> None:
     ledger = warehouse.keyed_table(KEYED_LEDGER)
     if ledger.exists():
         return
-    with cached(contested_postings(transactions)) as contested:
+    with (
+        cached(repeated_refs(transactions)) as refs,
+        cached(contested_postings(transactions, refs)) as contested,
+    ):
         winners = latest_postings(contested)
         warehouse.table(SUPERSEDED).append(superseded_postings(contested, winners), "build")
-        refs = contested.select("transaction_ref")
         unique = splittable_join(transactions, refs, ["transaction_ref"], "left_anti")
         ledger.replace(unmerged(unique.unionByName(winners)))
 
@@ -48,7 +51,7 @@ def merge_into_ledger(warehouse: Warehouse, postings: DataFrame, batch: str) ->
         return
     with (
         cached(postings),
-        cached(ledger.read().join(postings, "transaction_ref", "left_semi")) as touched,
+        cached(ledger.read(only=postings)) as touched,
         cached(ledger_changes(touched, postings)) as changes,
     ):
         replaced = touched.join(changes, "transaction_ref", "left_semi")

@@ -54,28 +54,26 @@ PREDICTION_TABLE = TableSpec.of(
 
 
 class ScoreSnapshot:
-    """One published pair of tables, with the time, window and batches that it was made from."""
+    """One published pair of tables, with the time, rules and batches that it was made from."""
 
     def __init__(self, folder: Folder) -> None:
         note = folder.read_note("refresh")
         self.folder = folder
         self.as_of = datetime.fromisoformat(note["as_of"])
-        self.window = timedelta(seconds=note["window_seconds"])
+        self.rules = ScoringRules.from_dict(note["rules"])
         self.batches = note["batches"]
 
     def features(self) -> DataFrame:
+        """One row per customer."""
         return self._read(FEATURE_TABLE)
 
     def predictions(self) -> DataFrame:
+        """One row per registration."""
         return self._read(PREDICTION_TABLE)
 
-    def tiers(self) -> DataFrame:
-        """One row per customer with score and tier."""
-        return self.predictions().select("customer_id", "churn_score", "risk_class").distinct()
-
     def scores(self) -> DataFrame:
-        """One row per customer with features, score and tier."""
-        return self.features().join(self.tiers(), "customer_id")
+        """One row per customer with features, score and tier, from one scan and no join."""
+        return score_features(self.features(), self.rules)
 
     def _read(self, spec: TableSpec) -> DataFrame:
         return self.folder.spark.read.schema(spec.ddl).parquet((self.folder / spec.name).path)
@@ -86,6 +84,15 @@ def current_snapshot(warehouse: Warehouse) -> ScoreSnapshot:
     return ScoreSnapshot(_snapshots(warehouse).current())
 
 
+def previous_snapshot(warehouse: Warehouse) -> ScoreSnapshot:
+    """The last pair that was published for another time than the current one."""
+    snapshots = map(ScoreSnapshot, reversed(_snapshots(warehouse).versions()))
+    as_of = current_snapshot(warehouse).as_of
+    if earlier := next((snapshot for snapshot in snapshots if snapshot.as_of != as_of), None):
+        return earlier
+    raise FileNotFoundError("a comparison needs two refreshes")
+
+
 def refresh(
     warehouse: Warehouse, as_of: datetime, rules: ScoringRules = STANDARD_RULES
 ) -> ScoreSnapshot:
@@ -104,7 +111,7 @@ def refresh_incrementally(
     """
     as_of = as_utc(as_of)
     previous = current_snapshot(warehouse) if _snapshots(warehouse).exists() else None
-    if not previous or as_of < previous.as_of or rules.window != previous.window:
+    if not previous or as_of < previous.as_of or rules.window != previous.rules.window:
         return refresh(warehouse, as_of, rules)
 
     # Listed before the tables are read: a batch that lands in between is taken up again next time.
@@ -136,6 +143,6 @@ def _publish(
         scores = score_features((staging / FEATURE_TABLE.name).store(features), rules)
         predictions = churn_predictions(scores, warehouse.table(CUSTOMERS).read())
         predictions.write.parquet((staging / PREDICTION_TABLE.name).path)
-        note = {"as_of": as_utc(as_of).isoformat(), "window_seconds": rules.window.total_seconds()}
-        staging.write_note("refresh", note | {"batches": batches})
+        note = {"as_of": as_utc(as_of).isoformat(), "rules": rules.to_dict(), "batches": batches}
+        staging.write_note("refresh", note)
     return current_snapshot(warehouse)

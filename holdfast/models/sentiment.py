@@ -5,12 +5,11 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import words
 from holdfast.models.training import split_role
 from holdfast.operators.features import NEUTRAL_SENTIMENT
 from holdfast.operators.materialize import cached
@@ -69,14 +68,16 @@ def predict_sentiment(cases: DataFrame, folder: Folder) -> DataFrame:
 
 def _with_features(cases: DataFrame) -> DataFrame:
     """Add ``features``: which words and pairs of neighbouring words the whole transcript holds."""
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(
-        cases.withColumn("words", words("transcript_text"))
+    text = r"regexp_replace(lower(coalesce(transcript_text, '')), r'[^\p{L}\p{Nd}]+', ' ')"
+    # The look-ahead lets neighbouring pairs overlap.
+    pairs = r"regexp_extract_all(concat(' ', plain), r' (?=(\S+ \S+))', 1)"
+    terms = cases.withColumn("plain", F.expr(f"trim({text})")).withColumn(
+        "terms", F.expr(f"concat(split(plain, ' '), {pairs})")
     )
     hasher = HashingTF(
         inputCol="terms", outputCol="features", numFeatures=HASHED_INPUTS, binary=True
     )
-    hashed = hasher.transform(paired.withColumn("terms", F.concat("words", "pairs")))
-    return hashed.select(*cases.columns, "features")
+    return hasher.transform(terms).select(*cases.columns, "features")
 
 
 def _predict(cases: DataFrame, version: Folder) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.materialize import cached
+
 TEST_SHARE = 0.2
 
 
@@ -47,7 +49,8 @@ def fit_scorecard(
 ) -> Scorecard:
     """Fit a ridge logistic regression of a boolean on SQL expressions over ``rows``.
 
-    Two nearly weightless rows, one of each outcome, keep the fit defined when an outcome is absent.
+    Reweighted least squares needs a handful of passes over the rows, where a gradient method needs
+    dozens. Two nearly weightless rows, one of each outcome, keep the fit defined if one is absent.
     """
     examples = rows.select(
         as_array(inputs).alias("inputs"),
@@ -58,7 +61,10 @@ def fit_scorecard(
         f"array_repeat(0D, {len(inputs)}) AS inputs", "double(id) AS label", "1e-6D AS weight"
     )
     examples = examples.unionByName(prior).withColumn("features", array_to_vector("inputs"))
-    learner = LogisticRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-5)
-    model = learner.fit(examples)
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=penalty, tol=1e-3
+    )
+    with cached(examples.drop("inputs")) as training:
+        model = learner.fit(training)
     weights = model.coefficients.toArray().tolist()
     return Scorecard(model.intercept, dict(zip(inputs, weights, strict=True)))

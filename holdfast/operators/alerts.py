@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.exact import cents, from_cents
-from holdfast.operators.customers import account_holders, customer_ids, only_customers
+from holdfast.operators.customers import account_holders
 from holdfast.operators.relational import first_per_key, running_before, splittable_join
 from holdfast.operators.scoring import IS_HIGH
 from holdfast.operators.throughput import OFFSET_BLOCK
@@ -27,8 +27,7 @@ def running_wire_totals(wires: DataFrame, totals: DataFrame) -> DataFrame:
     """
     ordered = wires.withColumns({"sent": cents("amount"), "block": F.expr(OFFSET_BLOCK)})
     running = running_before(ordered, ["customer_id"], ["block", "msg_offset"], sums=["sent"])
-    starts = only_customers(totals, customer_ids(wires))
-    return splittable_join(running, starts, ["customer_id"]).select(
+    return splittable_join(running, totals, ["customer_id"]).select(
         *wires.columns,
         "alerted",
         from_cents("wire_cents + sent_before").alias("total_before"),

@@ -97,9 +97,10 @@ def sample_customers(customers: DataFrame, size: int, seed: int = 42) -> DataFra
     )
     tickets = draws.selectExpr(
         "customer_id",
-        "shiftright(draw, 48) AS draw_range",
+        "shiftright(draw, 58) AS wide_range",
+        "shiftright(draw, 48) AS narrow_range",
         "struct(draw, customer_id) AS ticket",
         "1 AS drawn",
     )
-    ranked = running_before(tickets, [], ["draw_range", "ticket"], sums=["drawn"])
+    ranked = running_before(tickets, [], ["wide_range", "narrow_range", "ticket"], sums=["drawn"])
     return ranked.selectExpr("customer_id", f"drawn_before < {int(size)} AS sampled")

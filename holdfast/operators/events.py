@@ -8,11 +8,12 @@ and no Python, and works alike on batches and streams.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.bank import IS_WIRE, WIRE_CODE
 from holdfast.operators.relational import stack
 from holdfast.schemas import CUSTOMERS, LOGS, MESSAGES, TRANSACTIONS, WRITE_TIME, Field
 
@@ -39,26 +40,35 @@ def wire_fields(route: str) -> list[Field]:
 
 
 def route_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's ``route``, or the ``reason`` why its envelope gives none.
+    """Add each message's ``route`` and ``payload``, or the ``reason`` why its envelope gives none.
 
     The reasons are, in order: bad_json, not_object, unknown_type and bad_payload.
     """
-    return _open_envelopes(messages, []).select(*MESSAGES.columns, "route", "reason")
+    # The parser ignores whatever follows a complete value. Parsing [body, hash of body] and
+    # finding the hash in second place proves that the body is one value and nothing more.
+    opened = _add_once(
+        messages.select(*MESSAGES.columns),
+        sealed="try_parse_json(concat('[', body, ',', xxhash64(body), ']'))",
+        envelope="try_variant_get(sealed, '$[0]', 'struct<event_type: variant, payload: variant>')",
+        kind=f"if(envelope.event_type IS NULL, '{DEFAULT_ROUTE}', string(envelope.event_type))",
+        payload="coalesce(envelope.payload, variant_get(sealed, '$[0]'))",
+        reason=f"""CASE
+            WHEN NOT try_variant_get(sealed, '$[1]', 'bigint') <=> xxhash64(body) THEN 'bad_json'
+            WHEN envelope IS NULL THEN 'not_object'
+            WHEN kind IS NULL OR kind NOT IN ({_quoted(ROUTES)}) THEN 'unknown_type'
+            WHEN try_cast(payload AS struct<>) IS NULL THEN 'bad_payload' END""",
+    )
+    return opened.selectExpr(
+        *MESSAGES.columns, "if(reason IS NULL, kind, NULL) AS route", "reason", "payload"
+    )
 
 
-def decode_messages(messages: DataFrame, routes: Sequence[str] = tuple(ROUTES)) -> DataFrame:
-    """Add ``route``, ``reason`` and the typed payload fields; ``reason`` is null if all is well.
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Add ``route``, the typed payload as ``record``, and a ``reason`` unless all is well.
 
-    A payload that does not fit its table is missing_required, bad_value or too_long, in that
-    order. Messages for other tables than those of ``routes`` are left out before they are checked.
+    A payload that does not fit its table is missing_required, bad_value or too_long, in that order.
     """
-    fields = {field.name: field for route in routes for field in wire_fields(route)}
-    opened = _open_envelopes(messages, list(fields))
-    opened = opened.where(f"route IS NULL OR route IN ({_quoted(routes)})")
-    typed = _add_once(opened, {name: _typed(field) for name, field in fields.items()})
-    faults = " ".join(f"WHEN '{route}' THEN {_fault(wire_fields(route))}" for route in routes)
-    checked = _add_once(typed, {"fault": f"CASE route {faults} ELSE reason END"})
-    return checked.selectExpr(*MESSAGES.columns, "route", "fault AS reason", *fields)
+    return _check_payloads(route_messages(messages), list(ROUTES))
 
 
 def accepted_rows(decoded: DataFrame, route: str) -> DataFrame:
@@ -67,7 +77,7 @@ def accepted_rows(decoded: DataFrame, route: str) -> DataFrame:
     The time of arrival stands for the time of the write, so a replay gives the same rows.
     """
     columns = [
-        f"received_at AS {field.name}" if field.default is WRITE_TIME else field.name
+        f"received_at AS {field.name}" if field.default is WRITE_TIME else f"record.{field.name}"
         for field in ROUTES[route].fields
     ]
     return decoded.where(f"route = '{route}' AND reason IS NULL").selectExpr("msg_offset", *columns)
@@ -79,8 +89,16 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
 
 
 def parse_messages(messages: DataFrame, route: str) -> DataFrame:
-    """Decode the messages of one route and keep those that are accepted."""
-    return accepted_rows(decode_messages(messages, [route]), route)
+    """The accepted rows of one route. Messages of other routes are passed over early."""
+    if route != DEFAULT_ROUTE:
+        messages = _may_hold(messages, route)
+    routed = route_messages(messages).where(f"route = '{route}'")
+    return accepted_rows(_check_payloads(routed, [route]), route)
+
+
+def parse_wires(messages: DataFrame) -> DataFrame:
+    """The accepted transactions that wire money out."""
+    return parse_messages(_may_hold(messages, WIRE_CODE), "TXN").where(IS_WIRE)
 
 
 def encode_messages(rows_by_route: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,48 +111,32 @@ def encode_messages(rows_by_route: Mapping[str, DataFrame]) -> DataFrame:
     return stack(bodies)
 
 
-def _open_envelopes(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``route``, ``reason``, the ``payload`` and ``text``, a struct of its named fields."""
-    # The parser ignores whatever follows a complete value. Parsing [body, hash of body] and
-    # finding the hash in second place proves that the body is one value and nothing more.
-    sealed = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-    parsed = _add_once(messages.select(*MESSAGES.columns), {"sealed": sealed})
-    intact = "try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(body)"
-    envelopes = _add_once(
-        parsed,
-        {
-            "document": f"if({intact}, variant_get(sealed, '$[0]'), NULL)",
-            "envelope": (
-                "try_variant_get(sealed, '$[0]', 'struct<event_type: variant, payload: variant>')"
-            ),
-        },
-    ).selectExpr(
-        "*",
-        f"if(envelope.event_type IS NULL, '{DEFAULT_ROUTE}', string(envelope.event_type)) AS kind",
-        "coalesce(envelope.payload, document) AS payload",
-    )
-    as_text = ", ".join(f"{name}: string" for name in names)
-    payloads = _add_once(envelopes, {"text": f"try_cast(payload AS struct<{as_text}>)"})
-    reason = f"""CASE WHEN document IS NULL THEN 'bad_json'
-                      WHEN envelope IS NULL THEN 'not_object'
-                      WHEN kind IS NULL OR kind NOT IN ({_quoted(ROUTES)}) THEN 'unknown_type'
-                      WHEN text IS NULL THEN 'bad_payload' END"""
-    return payloads.selectExpr(
-        *MESSAGES.columns,
-        "payload",
-        "text",
-        f"{reason} AS reason",
-        f"if({reason} IS NULL, kind, NULL) AS route",
-    )
+def _may_hold(messages: DataFrame, value: str) -> DataFrame:
+    """Spare the parser the bodies that have ``value`` neither spelled out nor possibly escaped."""
+    return messages.where(F.col("body").contains(value) | F.col("body").contains("\\"))
 
 
-def _add_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add costly columns through a one-row generator, so that each is evaluated once per row.
+def _add_once(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add costly columns in turn, through one-row generators, so that each is evaluated once.
 
     Behind a plain projection the optimizer would copy the JSON parse into every filter on it.
     """
-    members = ", ".join(f"'{name}', {expression}" for name, expression in columns.items())
-    return rows.selectExpr("*", f"inline(array(named_struct({members})))")
+    for name, expression in columns.items():
+        rows = rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+    return rows
+
+
+def _check_payloads(routed: DataFrame, routes: Sequence[str]) -> DataFrame:
+    fields = list({field.name: field for route in routes for field in wire_fields(route)}.values())
+    values = ", ".join(f"{_typed(field)} AS {field.name}" for field in fields)
+    faults = " ".join(f"WHEN '{route}' THEN {_fault(wire_fields(route))}" for route in routes)
+    checked = _add_once(
+        routed,
+        text=f"try_cast(payload AS {_struct_of(fields, 'string')})",
+        record=f"struct({values})",
+        fault=f"CASE route {faults} ELSE reason END",
+    )
+    return checked.selectExpr(*MESSAGES.columns, "route", "fault AS reason", "record")
 
 
 def _typed(field: Field) -> str:
@@ -152,21 +154,37 @@ def _typed(field: Field) -> str:
 
 
 def _fault(fields: Sequence[Field]) -> str:
+    texts = [field for field in fields if field.type == "string"]
     missing = [f"text.{field.name} IS NULL" for field in fields if field.required]
-    too_long = [f"length({field.name}) > {field.limit}" for field in fields if field.limit]
+    unreadable = [
+        f"(text.{field.name} IS NOT NULL AND record.{field.name} IS NULL)"
+        for field in fields
+        if field not in texts
+    ]
+    too_long = [
+        f"length(text.{field.name}) > {field.limit}"
+        for field in texts
+        if field.name not in CUT_TO_FIT
+    ]
     return f"""CASE WHEN {" OR ".join(missing)} THEN 'missing_required'
-                    WHEN {" OR ".join(map(_is_bad_value, fields))} THEN 'bad_value'
+                    WHEN {" OR ".join([*unreadable, _any_nested(texts)])} THEN 'bad_value'
                     WHEN {" OR ".join(too_long)} THEN 'too_long' END"""
 
 
-def _is_bad_value(field: Field) -> str:
-    text = f"text.{field.name}"
-    if field.type != "string":
-        return f"({text} IS NOT NULL AND {field.name} IS NULL)"
-    # An object or array reads as its JSON text, so only text that starts like one needs a look.
-    json_type = f"schema_of_variant(variant_get(payload, '$.{field.name}'))"
-    return f"((startswith({text}, '{{') OR startswith({text}, '[')) AND {json_type} <> 'STRING')"
+def _any_nested(fields: Sequence[Field]) -> str:
+    """Whether a text field holds an object or array.
+
+    Those read as their JSON text, so only fields with a bracket in them need the costly look.
+    """
+    joined = f"concat_ws('', {', '.join(f'text.{field.name}' for field in fields)})"
+    chosen = f"to_variant_object(CAST(payload AS {_struct_of(fields, 'variant')}))"
+    nested = f"schema_of_variant({chosen}) RLIKE ': (OBJECT|ARRAY)'"
+    return rf"({joined} RLIKE r'[\[{{]' AND {nested})"
+
+
+def _struct_of(fields: Sequence[Field], kind: str) -> str:
+    return f"struct<{', '.join(f'{field.name}: {kind}' for field in fields)}>"
 
 
-def _quoted(routes: Sequence[str]) -> str:
+def _quoted(routes: Iterable[str]) -> str:
     return ", ".join(f"'{route}'" for route in routes)

@@ -73,6 +73,13 @@ def legacy_features(bank: Bank, as_of: datetime, window: timedelta = WINDOW) ->
     return features_from_totals(inflated).withColumn("computed_at", instant(as_of))
 
 
+def wire_features(bank: Bank, as_of: datetime, window: timedelta = WINDOW) -> DataFrame:
+    """``wire_out_30d`` alone for every registered customer, without reading logs or cases."""
+    wires = wire_shares(bank.during(as_of - window).transactions, bank.accounts)
+    totals = _add_up([registration_shares(bank.customers), wires]).where("registrations > 0")
+    return features_from_totals(totals, ["wire_out_30d"])
+
+
 def transaction_features(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """The three ledger features of every account holder who has one of the transactions."""
     totals = _add_up(_transaction_shares(transactions, accounts))
@@ -87,7 +94,7 @@ def activity_features(logs: DataFrame) -> DataFrame:
 
 def support_features(cases: DataFrame) -> DataFrame:
     """The two support features of every customer id in the cases."""
-    totals = _add_up([_support_shares(cases)])
+    totals = _add_up([support_shares(cases)])
     return features_from_totals(totals, ["support_cases_30d", "avg_sentiment"])
 
 
@@ -100,6 +107,29 @@ def features_from_totals(
     return totals.selectExpr(*keys, *(f"{FEATURES[name]} AS {name}" for name in names))
 
 
+def registration_shares(customers: DataFrame) -> DataFrame:
+    """One share per customer row. Only an id with such a share gets features."""
+    return customers.selectExpr("customer_id", "1 AS registrations")
+
+
+def wire_shares(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One share per account and holder: the cents wired out of the account."""
+    per_account = transactions.where(IS_WIRE).groupBy("account_id")
+    wired = per_account.agg(F.sum(cents("amount")).alias("wire_cents"))
+    return per_holder(wired, accounts).drop("account_id")
+
+
+def support_shares(cases: DataFrame) -> DataFrame:
+    """One share per customer and case id: the case itself, its rows and their sentiments."""
+    per_case = cases.groupBy("customer_id", "case_id").agg(
+        F.expr("1 AS cases"),
+        F.expr("count(*) AS case_rows"),
+        F.expr("count(sentiment_score) AS sentiments"),
+        F.sum(units("sentiment_score", MILLIONTHS)).alias("sentiment_units"),
+    )
+    return per_case.drop("case_id")
+
+
 def _add_up(shares: Sequence[DataFrame]) -> DataFrame:
     rows = stack(shares)
     sums = [F.expr(f"sum({name}) AS {name}") for name in rows.columns if name != "customer_id"]
@@ -108,10 +138,10 @@ def _add_up(shares: Sequence[DataFrame]) -> DataFrame:
 
 def _totals_of_registered(recent: Bank, transaction_shares: Sequence[DataFrame]) -> DataFrame:
     shares = [
-        recent.customers.selectExpr("customer_id", "1 AS registrations"),
+        registration_shares(recent.customers),
         *transaction_shares,
         *_activity_shares(recent.logs),
-        _support_shares(recent.cases),
+        support_shares(recent.cases),
     ]
     return _add_up(shares).where("registrations > 0")
 
@@ -162,13 +192,3 @@ def _activity_shares(logs: DataFrame) -> list[DataFrame]:
         days.selectExpr("customer_id", "1 AS active_days", "count AS log_rows"),
         errors.selectExpr("customer_id", "1 AS errors"),
     ]
-
-
-def _support_shares(cases: DataFrame) -> DataFrame:
-    per_case = cases.groupBy("customer_id", "case_id").agg(
-        F.expr("1 AS cases"),
-        F.expr("count(*) AS case_rows"),
-        F.expr("count(sentiment_score) AS sentiments"),
-        F.sum(units("sentiment_score", MILLIONTHS)).alias("sentiment_units"),
-    )
-    return per_case.drop("case_id")

@@ -15,15 +15,13 @@ from holdfast.operators.features import features_from_totals
 from holdfast.operators.relational import stack
 from holdfast.operators.scoring import (
     IS_HIGH,
+    SIGNAL_FEATURES,
     STANDARD_RULES,
-    STANDARD_SIGNALS,
     ScoringRules,
     score_features,
 )
 from holdfast.operators.timeline import disjoint_spans, lasting
 
-SIGNAL_FEATURES = tuple(signal.feature for signal in STANDARD_SIGNALS)
-
 _SHARES = ("wire_cents", "active_days", "errors", "cases", "sentiments", "sentiment_units")
 
 
@@ -33,8 +31,8 @@ def score_history(
     """Each customer's score at the midnight that starts each day, from earlier facts only.
 
     A customer has rows from its earliest ``join_date`` on. The facts are read once for the whole
-    range: each enters the totals on one day and leaves them on another, and a running sum over at
-    most one row per customer and day gives every day's features.
+    range: each enters the totals on one day and leaves them on another. A running sum, over at most
+    one row per customer and day, scores the days of change; the quiet days are filled in last.
     """
     if first_day > last_day:
         raise ValueError("first_day must not be after last_day")
@@ -42,20 +40,24 @@ def score_history(
         raise ValueError("a daily history needs a window of whole days")
     first, last = (datetime.combine(day, time()) for day in (first_day, last_day))
     spans = _daily_spans(bank.during(first - rules.window, last), rules.window.days)
-    changes = lasting(spans, F.col("start"), F.col("end"), _SHARES)
-    changes = changes.where(F.col("at") <= last_day).select(
-        "customer_id", F.greatest("at", F.lit(first_day)).alias("score_day"), *_SHARES
+    joinings = bank.customers.selectExpr("customer_id", "join_date AS at", "1 AS registrations")
+    sums = {name: F.sum(name) for name in (*_SHARES, "registrations")}
+    changes = (
+        stack([lasting(spans, F.col("start"), F.col("end"), _SHARES), joinings])
+        .where(F.col("at") <= last_day)
+        .groupBy("customer_id", F.greatest("at", F.lit(first_day)).alias("since"))
+        .agg(*(total.alias(name) for name, total in sums.items()))
     )
-    daily = (
-        stack([changes, _days_to_score(bank.customers, first_day, last_day)])
-        .groupBy("customer_id", "score_day")
-        .agg(F.expr("any(scored) AS scored"), *(F.sum(name).alias(name) for name in _SHARES))
+    in_order = Window.partitionBy("customer_id").orderBy("since")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.date_sub(F.lead("since").over(in_order), 1), F.lit(last_day))
+    totals = changes.withColumns(
+        {"until": until} | {name: total.over(so_far) for name, total in sums.items()}
+    ).where("registrations > 0")
+    features = features_from_totals(totals, SIGNAL_FEATURES, ["since", "until", "customer_id"])
+    return score_features(features, rules).selectExpr(
+        "explode(sequence(since, until)) AS score_day", "* EXCEPT (since, until, points)"
     )
-    so_far = Window.partitionBy("customer_id").orderBy("score_day")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = daily.withColumns({name: F.sum(name).over(so_far) for name in _SHARES}).where("scored")
-    features = features_from_totals(totals, SIGNAL_FEATURES, ["score_day", "customer_id"])
-    return score_features(features, rules).drop("points")
 
 
 def risk_tier_migration(history: DataFrame, first_day: date) -> DataFrame:
@@ -127,10 +129,3 @@ def _daily_spans(facts: Bank, days: int) -> DataFrame:
             *(rows.withColumn(name, F.lit(1)) for name, rows in counted_once.items()),
         ]
     )
-
-
-def _days_to_score(customers: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    joined = customers.where(F.col("join_date") <= last_day).groupBy("customer_id")
-    starts = joined.agg(F.greatest(F.min("join_date"), F.lit(first_day)).alias("first_day"))
-    days = F.explode(F.sequence("first_day", F.lit(last_day)))
-    return starts.select("customer_id", days.alias("score_day"), F.expr("true AS scored"))

@@ -32,7 +32,7 @@ def customer_changes(stored: DataFrame, registrations: DataFrame) -> DataFrame:
     news = registrations.groupBy("customer_id").agg(
         F.expr(f"max_by({profile}, msg_offset) AS sent"), F.expr("min(created_at) AS first_seen")
     )
-    known = stored.join(news, "customer_id", "left_semi").selectExpr(
+    known = stored.selectExpr(
         "customer_id", f"struct(outcome, created_at, {profile} AS profile) AS old"
     )
     merged = news.join(known, "customer_id", "left").selectExpr(
@@ -46,10 +46,14 @@ def customer_changes(stored: DataFrame, registrations: DataFrame) -> DataFrame:
     )
 
 
-def contested_postings(transactions: DataFrame) -> DataFrame:
-    """The distinct ledger rows whose ref is not unique, with their number of ``copies``."""
-    repeated = transactions.groupBy("transaction_ref").count().where("count > 1")
-    contested = splittable_join(transactions, repeated, ["transaction_ref"], "left_semi")
+def repeated_refs(transactions: DataFrame) -> DataFrame:
+    """The refs that more than one ledger row has."""
+    return transactions.groupBy("transaction_ref").count().where("count > 1").drop("count")
+
+
+def contested_postings(transactions: DataFrame, refs: DataFrame) -> DataFrame:
+    """The distinct ledger rows that have one of the refs, with their number of ``copies``."""
+    contested = splittable_join(transactions, refs, ["transaction_ref"], "left_semi")
     return contested.groupBy(*TRANSACTIONS.columns).agg(F.expr("count(*) AS copies"))
 
 

@@ -111,7 +111,11 @@ def _violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _duplicates(rows: DataFrame, spec: TableSpec, column: str) -> DataFrame:
-    variants = rows.where(f"{column} IS NOT NULL").groupBy(column, row_digest(spec)).count()
+    # A key's rows are told apart by 128 bits, which keeps long texts out of the shuffle. The hash
+    # passes over nulls, so each value is followed by whether it is one.
+    content = ", ".join(f"{name}, {name} IS NULL" for name in spec.columns)
+    halves = [F.expr(f"xxhash64({half}, {content}) AS half_{half}") for half in (0, 1)]
+    variants = rows.where(f"{column} IS NOT NULL").groupBy(column, *halves).count()
     return (
         variants.groupBy(column)
         .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS variants"))

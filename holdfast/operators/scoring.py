@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.bank import Bank
-from holdfast.operators.features import WINDOW, customer_features
+from holdfast.operators.features import FEATURES, WINDOW, customer_features
 from holdfast.operators.relational import splittable_join
 
 # Weights are whole points, so that a sum never falls a hair short of a tier's limit.
@@ -39,6 +40,10 @@ class Signal:
     points: int
 
     def __post_init__(self) -> None:
+        if not self.name.isidentifier():
+            raise ValueError(f"signal {self.name!r}: the name must be usable as a column name")
+        if self.feature not in FEATURES:
+            raise ValueError(f"signal {self.name}: choose a feature from {', '.join(FEATURES)}")
         if self.comparison not in ("<", ">"):
             raise ValueError(f"signal {self.name}: the comparison must be < or >")
         if not isinstance(self.points, int):
@@ -47,7 +52,7 @@ class Signal:
     @property
     def raised(self) -> str:
         """The SQL condition under which the signal is raised."""
-        return f"`{self.feature}` {self.comparison} {float(self.threshold)}D"
+        return f"{self.feature} {self.comparison} {float(self.threshold)}D"
 
     @property
     def earned(self) -> str:
@@ -63,6 +68,7 @@ STANDARD_SIGNALS = (
     Signal("error", "error_count_30d", ">", 5, 15),
     Signal("idle", "active_days_30d", "<", 5, 20),
 )
+SIGNAL_FEATURES = tuple(signal.feature for signal in STANDARD_SIGNALS)
 
 
 @dataclass(frozen=True)
@@ -74,7 +80,35 @@ class ScoringRules:
     medium_points: int = 40
     window: timedelta = WINDOW
 
+    def __post_init__(self) -> None:
+        names = [signal.name for signal in self.signals]
+        if not names or len(set(names)) < len(names):
+            raise ValueError("there must be at least one signal, and no two of the same name")
+        if self.medium_points > self.high_points:
+            raise ValueError("the MEDIUM tier cannot start above the HIGH tier")
+        if self.window <= timedelta(0):
+            raise ValueError("the window must have a positive length")
+
+    @classmethod
+    def from_dict(cls, settings: Mapping) -> ScoringRules:
+        """Rules from JSON-like settings in the form of ``to_dict``. Omitted ones are standard."""
+        settings = dict(settings)
+        if unknown := set(settings) - set(cls().to_dict()):
+            raise ValueError(f"unknown setting {', '.join(sorted(unknown))}")
+        if "signals" in settings:
+            settings["signals"] = tuple(Signal(**signal) for signal in settings["signals"])
+        if "window_days" in settings:
+            settings["window"] = timedelta(days=settings.pop("window_days"))
+        return cls(**settings)
+
+    def to_dict(self) -> dict:
+        """The rules as plain values that can be written as JSON."""
+        settings = asdict(self)
+        settings["window_days"] = settings.pop("window") / timedelta(days=1)
+        return settings
+
     def signal(self, name: str) -> Signal:
+        """The signal of that name."""
         for signal in self.signals:
             if signal.name == name:
                 return signal

@@ -45,9 +45,9 @@ def search_corpus(logs: DataFrame) -> DataFrame:
 def code_postings(documents: DataFrame) -> DataFrame:
     """One row per distinct code and term, with the number of ``documents`` that have the code."""
     codes = documents.groupBy("error_code").agg(F.expr("count(*) AS documents"))
+    terms = words("error_code")
     return (
-        codes.withColumn("terms", words("error_code"))
-        .selectExpr("*", "size(terms) AS doc_length", "explode(terms) AS term")
+        codes.select("*", F.size(terms).alias("doc_length"), F.explode(terms).alias("term"))
         .groupBy("term", "error_code", "doc_length", "documents")
         .agg(F.expr("int(count(*)) AS term_count"))
     )
@@ -107,12 +107,15 @@ def best_hits(
     demands = requests.withColumns(dict.fromkeys(absent, F.lit(None))).selectExpr(
         "request_id", f"{_demand(FILTERS)} AS demand", "not_before"
     )
+    # Equal demands share a number, by which documents sort much faster than by the values.
+    numbered = demands.groupBy("demand").agg(F.expr("min(request_id) AS demand_no"))
+    filed = splittable_join(_offers(documents, demands), numbered, ["demand"]).drop("demand")
     newest_first = [F.desc("event_timestamp"), F.asc("log_id")]
-    filed = _filed_by_demand(documents, demands)
-    newest = top_per_key(filed, ["error_code", "demand"], newest_first, limit, "age_rank")
+    newest = top_per_key(filed, ["demand_no", "error_code"], newest_first, limit, "age_rank")
 
-    wanted = splittable_join(code_scores, demands, ["request_id"])
-    hits = splittable_join(wanted, newest, ["error_code", "demand"])
+    wanted = splittable_join(demands, numbered, ["demand"]).drop("demand")
+    wanted = splittable_join(code_scores, wanted, ["request_id"])
+    hits = splittable_join(wanted, newest, ["demand_no", "error_code"])
     hits = hits.where("not_before IS NULL OR event_timestamp >= not_before")
     best_first = [F.round("score", 6).desc(), *newest_first, F.asc("error_code")]
     return top_per_key(hits, ["request_id"], best_first, limit, "hit_rank").select(
@@ -121,23 +124,22 @@ def best_hits(
 
 
 def _demand(columns: Collection[str]) -> str:
-    """The values of some filter columns as one array, with null in the place of the others."""
-    values = [name if name in columns else "NULL" for name in FILTERS]
-    return f"CAST(array({', '.join(values)}) AS array<string>)"
-
-
-def _filed_by_demand(documents: DataFrame, demands: DataFrame) -> DataFrame:
-    """Each document once for every distinct ``demand`` that it meets."""
-    patterns = demands.select(F.transform("demand", F.isnotnull)).distinct().collect()
-    offers = ", ".join(_demand(list(compress(FILTERS, used))) for (used,) in patterns)
-    # A null attribute makes two patterns give the same array, which must be filed only once.
-    filed = documents.selectExpr(
-        "log_id",
-        "event_timestamp",
-        "error_code",
-        f"explode(array_distinct(CAST(array({offers}) AS array<array<string>>))) AS demand",
+    """The values of some filter columns as one struct, with null in the place of the others."""
+    values = [f"string({name if name in columns else 'NULL'}) AS {name}" for name in FILTERS]
+    return f"struct({', '.join(values)})"
+
+
+def _offers(documents: DataFrame, demands: DataFrame) -> DataFrame:
+    """Each document with the ``demand`` that it meets under every combination of filters in use."""
+    patterns = demands.selectExpr(*(f"demand.{name} IS NOT NULL" for name in FILTERS)).distinct()
+    combinations = sorted(list(compress(FILTERS, used)) for used in patterns.collect()) or [[]]
+    offers = []
+    for used in combinations:
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in used) or "true"
+        offers.append(f"if({complete}, {_demand(used)}, NULL)")
+    return documents.selectExpr(
+        "log_id", "event_timestamp", "error_code", f"explode(array({', '.join(offers)})) AS demand"
     )
-    return splittable_join(filed, demands.select("demand").distinct(), ["demand"], "left_semi")
 
 
 def _weighted_postings(index: Index) -> DataFrame:

@@ -64,12 +64,13 @@ def levels_at(
     probes: DataFrame, changes: DataFrame, sums: Sequence[str], maxima: Sequence[str] = ()
 ) -> DataFrame:
     """Add to each probe the sums and maxima of its customer's changes up to and at ``at``."""
-    marks = probes.selectExpr("customer_id", "at", "1 AS probes")
-    levels = accumulate(stack([changes, marks]), [*sums, "probes"], maxima).where("probes > 0")
-    levels = levels.selectExpr(
+    marks = probes.selectExpr("customer_id", "at", "at AS probed_at")
+    maxima = [*maxima, "probed_at"]
+    levels = accumulate(stack([changes, marks]), sums, maxima).selectExpr(
         "customer_id",
         "at",
         *(f"{name}_before + {name} AS {name}" for name in sums),
         *(f"greatest({name}_before, {name}) AS {name}" for name in maxima),
     )
-    return splittable_join(probes, levels, ["customer_id", "at"])
+    probed = levels.where("probed_at = at").drop("probed_at")
+    return splittable_join(probes, probed, ["customer_id", "at"])

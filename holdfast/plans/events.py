@@ -14,8 +14,9 @@ from holdfast.operators.events import (
     rejected_messages,
     route_messages,
 )
+from holdfast.operators.relational import widened
 from holdfast.operators.throughput import flush_counts
-from holdfast.schemas import MESSAGES
+from holdfast.plans.inputs import archived_messages
 from holdfast.sources.extracts import read_extract
 from holdfast.sources.feed import FLUSH_INTERVAL, FLUSH_ROWS, publish
 from holdfast.sources.folders import scratch_folder
@@ -29,41 +30,41 @@ _PUBLISHED_IDS = """event_type string, payload struct<
 
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that each message is meant for, or why its envelope names none."""
-    routed = route_messages(read_extract(spark, data_dir, MESSAGES))
+    routed = route_messages(archived_messages(spark, data_dir))
     return routed.select("msg_offset", "route", "reason")
 
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the messages that cannot be stored, with the reason and the raw body."""
-    rejects = rejected_messages(decode_messages(read_extract(spark, data_dir, MESSAGES)))
+    rejects = rejected_messages(decode_messages(archived_messages(spark, data_dir)))
     return scratch_folder(spark, "rejects").store(rejects).drop("received_at")
 
 
 def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted transaction messages as ledger rows."""
-    return parse_messages(read_extract(spark, data_dir, MESSAGES), "TXN")
+    return parse_messages(archived_messages(spark, data_dir), "TXN")
 
 
 def parse_app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted log messages as app-log rows."""
-    return parse_messages(read_extract(spark, data_dir, MESSAGES), "LOG")
+    return parse_messages(archived_messages(spark, data_dir), "LOG")
 
 
 def parse_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted registration messages as customer rows, stamped with their arrival."""
-    return parse_messages(read_extract(spark, data_dir, MESSAGES), "USER")
+    return parse_messages(archived_messages(spark, data_dir), "USER")
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows per flush and kind of a consumer that flushes every 5 seconds or 500 rows."""
-    decoded = decode_messages(read_extract(spark, data_dir, MESSAGES))
+    decoded = decode_messages(archived_messages(spark, data_dir))
     return scratch_folder(spark, "flushes").store(flush_counts(decoded, FLUSH_INTERVAL, FLUSH_ROWS))
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all transactions, logs and customers to a folder, and list the messages in it."""
     topic = scratch_folder(spark, "topic").path
-    tables = {route: read_extract(spark, data_dir, spec) for route, spec in ROUTES.items()}
+    tables = {route: widened(read_extract(spark, data_dir, spec)) for route, spec in ROUTES.items()}
     log.info("published %d messages to %s", publish(encode_messages(tables), topic), topic)
     messages = spark.read.text(topic).selectExpr(
         "value AS body", f"from_json(value, '{_PUBLISHED_IDS}') AS message"

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.jobs.bootstrap import bootstrap, load_extract
+from holdfast.jobs.bootstrap import load_extract
 from holdfast.jobs.cycle import run_cycle
+from holdfast.jobs.parallel import for_each
 from holdfast.jobs.refresh import REFRESH_INTERVAL
 from holdfast.jobs.retention import STANDARD_POLICY, RetentionPolicy, draft_backlog, run_retention
 from holdfast.models.text import configured_model, first_sentence
@@ -18,7 +20,6 @@ from holdfast.operators.relational import stack
 from holdfast.plans.inputs import EXTRACT_TIME, FEED_END, scores_of, scratch_warehouse
 from holdfast.schemas import BASE_TABLES, CASES, CONTACTS, CUSTOMERS, MESSAGES
 from holdfast.sources.extracts import extract_path, read_extract
-from holdfast.sources.folders import scratch_folder
 from holdfast.sources.warehouse import Warehouse
 
 
@@ -102,9 +103,9 @@ def generate_text(
 
 def events_to_outreach(spark: SparkSession, data_dir: str, as_of: datetime = FEED_END) -> DataFrame:
     """The whole system once: load, ingest, score, draft emails and serve the analyst view."""
-    root = scratch_folder(spark, "warehouse").path
-    bootstrap(spark, root, data_dir, BASE_TABLES, validate=False)
-    return run_cycle(Warehouse(spark, root), extract_path(data_dir, MESSAGES), as_of)
+    warehouse = scratch_warehouse(spark, data_dir)
+    for_each(spark, partial(load_extract, warehouse, data_dir, validate=False), BASE_TABLES)
+    return run_cycle(warehouse, extract_path(data_dir, MESSAGES), as_of)
 
 
 def _with_contact_log(spark: SparkSession, data_dir: str) -> Warehouse:

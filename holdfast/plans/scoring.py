@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.jobs.backfill import backfill_scores
 from holdfast.jobs.refresh import REFRESH_INTERVAL, refresh, refresh_incrementally
 from holdfast.operators import calibration, features, history, scoring
-from holdfast.operators.features import FEATURES, WINDOW
+from holdfast.operators.features import WINDOW
 from holdfast.operators.relational import stack
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
 from holdfast.plans.inputs import (
@@ -78,8 +78,10 @@ def refresh_predictions(
 ) -> DataFrame:
     """Refresh the stored scores twice, five minutes apart, and show what a reader saw each time."""
     warehouse = scratch_warehouse(spark, data_dir, *SCORING_TABLES)
-    seen = [refresh(warehouse, moment).scores() for moment in (as_of, as_of + REFRESH_INTERVAL)]
-    return stack(seen).select("computed_at", "customer_id", *FEATURES, "churn_score", "risk_class")
+    pairs = [refresh(warehouse, moment) for moment in (as_of, as_of + REFRESH_INTERVAL)]
+    key = ["computed_at", "customer_id"]
+    tiers = stack(pair.predictions() for pair in pairs).select(*key, "churn_score", "risk_class")
+    return stack(pair.features() for pair in pairs).join(tiers.distinct(), key)
 
 
 def incremental_features(

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.operators.features import wire_features
 from holdfast.operators.relational import stack
 from holdfast.plans.inputs import (
     EXTRACT_TIME,
@@ -15,10 +16,10 @@ from holdfast.plans.inputs import (
     scratch_warehouse,
 )
 from holdfast.schemas import ACCOUNTS, CUSTOMERS, LOGS, MESSAGES, SCORING_TABLES, TRANSACTIONS
-from holdfast.sources.extracts import extract_path, read_extract
+from holdfast.sources.extracts import extract_path, read_bank, read_extract
 from holdfast.sources.feed import read_feed, split_archive
 from holdfast.sources.warehouse import Warehouse
-from holdfast.streaming import alerts, monitors, upserts
+from holdfast.streaming import alerts, monitors, scores, upserts
 from holdfast.streaming.ingest import REJECTS
 
 # What identifies and dates a stored row of each table that the ingest job writes.
@@ -65,8 +66,8 @@ def stream_churn_scores(
     feed = (warehouse.folder / "replay").path
     files_per_batch = split_archive(read_extract(spark, data_dir, MESSAGES), feed, batches)
     messages = read_feed(spark, feed, files_per_batch=files_per_batch)
-    upserts.ingest_and_score(warehouse, messages, as_of).awaitTermination()
-    return warehouse.keyed_table(upserts.LIVE_SCORES).read()
+    scores.keep_scores_live(warehouse, messages, as_of).awaitTermination()
+    return warehouse.keyed_table(scores.LIVE_SCORES).read()
 
 
 def stream_wire_alerts(
@@ -74,7 +75,8 @@ def stream_wire_alerts(
 ) -> DataFrame:
     """One alert per customer, at the message that takes its wire outflow over 5,000."""
     warehouse = scratch_warehouse(spark, data_dir, ACCOUNTS)
-    messages, features = _archive(spark, data_dir), scores_of(spark, data_dir, as_of)
+    messages = read_feed(spark, extract_path(data_dir, MESSAGES), in_order=True)
+    features = wire_features(read_bank(spark, data_dir), as_of)
     alerts.alert_on_wire_totals(warehouse, messages, features, as_of).awaitTermination()
     return warehouse.table(alerts.WIRE_ALERTS).read()
 
@@ -84,8 +86,8 @@ def stream_high_risk_activity(
 ) -> DataFrame:
     """The feed's transactions on the accounts of customers who are already high risk."""
     warehouse = scratch_warehouse(spark, data_dir, ACCOUNTS)
-    messages, scores = _archive(spark, data_dir), scores_of(spark, data_dir, as_of)
-    alerts.watch_high_risk_activity(warehouse, messages, scores).awaitTermination()
+    messages, tiers = _archive(spark, data_dir), scores_of(spark, data_dir, as_of)
+    alerts.watch_high_risk_activity(warehouse, messages, tiers).awaitTermination()
     return warehouse.table(alerts.HIGH_RISK_ACTIVITY).read()
 
 

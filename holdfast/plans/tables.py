@@ -12,8 +12,8 @@ from holdfast.jobs.bootstrap import bootstrap
 from holdfast.jobs.ledger import KEYED_LEDGER, build_keyed_ledger, merge_into_ledger
 from holdfast.operators import contacts, customers, quality
 from holdfast.operators.events import parse_messages
-from holdfast.plans.inputs import scratch_warehouse
-from holdfast.schemas import BASE_TABLES, CONTACTS, CUSTOMERS, MESSAGES, TRANSACTIONS
+from holdfast.plans.inputs import archived_messages, scratch_warehouse
+from holdfast.schemas import BASE_TABLES, CONTACTS, CUSTOMERS, TRANSACTIONS
 from holdfast.sources.extracts import read_extract
 from holdfast.sources.folders import scratch_folder
 
@@ -39,7 +39,7 @@ def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the ledger by transaction ref and merge the feed's transactions into it."""
     warehouse = scratch_warehouse(spark, data_dir)
     build_keyed_ledger(warehouse, read_extract(spark, data_dir, TRANSACTIONS))
-    postings = parse_messages(read_extract(spark, data_dir, MESSAGES), "TXN")
+    postings = parse_messages(archived_messages(spark, data_dir), "TXN")
     merge_into_ledger(warehouse, postings, "archive")
     return warehouse.keyed_table(KEYED_LEDGER).read().drop("msg_offset")
 

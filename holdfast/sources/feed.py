@@ -13,12 +13,17 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.operators.relational import widened
 from holdfast.schemas import MESSAGES
 
 # A consumer writes once this many messages wait or this much time has passed.
 FLUSH_ROWS = 500
 FLUSH_INTERVAL = timedelta(seconds=5)
 
+# A backlog is worked off in batches of at most this much for each core of the cluster.
+BATCH_BYTES_PER_CORE = 128 * 2**20
+BATCH_MESSAGES_PER_CORE = 1_000_000
+
 _KAFKA = "kafka://"
 _LINES = "jsonl:"
 _MAX_TOPIC_PARTITIONS = 2**16
@@ -34,18 +39,24 @@ def read_feed(
     feed: str,
     flush_interval: timedelta | None = None,
     files_per_batch: int | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """The feed as a stream of ``msg_offset``, ``received_at`` and ``body``.
 
-    Lines of text have no offset, so they can be ingested but not merged in order.
+    Files say nothing about the offsets in them, so for a job that needs its batches ``in_order``,
+    all waiting files form one batch. Lines of text have no offsets and cannot serve such a job.
     """
-    reader = spark.readStream
+    reader, cores = spark.readStream, spark.sparkContext.defaultParallelism
     if is_topic(feed):
-        options = consumer_options(feed, flush_interval)
+        options = consumer_options(feed, flush_interval, cores)
         return topic_messages(reader.format("kafka").options(**options).load())
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif not in_order:
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     if feed.startswith(_LINES):
+        if in_order:
+            raise ValueError("lines of text have no offsets; use a topic or Parquet files")
         return reader.text(feed.removeprefix(_LINES)).selectExpr(
             "bigint(NULL) AS msg_offset",
             f"{_zoneless('_metadata.file_modification_time')} AS received_at",
@@ -53,7 +64,8 @@ def read_feed(
         )
     # A file stream wants a folder or a pattern. As a pattern, the path may also name one file.
     parent, slash, name = feed.rstrip("/").rpartition("/")
-    return reader.schema(MESSAGES.ddl).parquet(f"{parent}{slash}{{{name}}}")
+    messages = reader.schema(MESSAGES.ddl).parquet(f"{parent}{slash}{{{name}}}")
+    return widened(messages, sized_like=spark.read.schema(MESSAGES.ddl).parquet(feed))
 
 
 def split_archive(messages: DataFrame, folder: str, batches: int) -> int:
@@ -69,18 +81,29 @@ def split_archive(messages: DataFrame, folder: str, batches: int) -> int:
 
 def publish(bodies: DataFrame, feed: str) -> int:
     """Send the column ``body`` to a topic, or add it to a folder as gzip text. Counts the rows."""
-    values = bodies.selectExpr("body AS value")
+    writer = bodies.selectExpr("body AS value").write
     if is_topic(feed):
-        values.write.format("kafka").options(**producer_options(feed)).save()
+        writer.format("kafka").options(**producer_options(feed)).save()
     else:
-        values.write.mode("append").text(feed.removeprefix(_LINES), compression="gzip")
-    return values.count()
+        # A gzip file is read by one task, so none may be larger than a task's share of a batch.
+        writer = writer.option("maxRecordsPerFile", BATCH_MESSAGES_PER_CORE)
+        writer.mode("append").text(feed.removeprefix(_LINES), compression="gzip")
+    return bodies.count()
+
 
+def consumer_options(feed: str, flush_interval: timedelta | None, cores: int) -> dict[str, str]:
+    """Connector options to follow a topic from its end, by flush size or time if that is given.
 
-def consumer_options(feed: str, flush_interval: timedelta | None) -> dict[str, str]:
-    """Connector options to follow a topic from its end, by flush size or time if that is given."""
+    A busy partition of the topic is divided between cores.
+    """
     brokers, topic = _address(feed)
-    options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "latest"}
+    options = {
+        "kafka.bootstrap.servers": brokers,
+        "subscribe": topic,
+        "startingOffsets": "latest",
+        "minPartitions": str(cores),
+        "maxOffsetsPerTrigger": str(cores * BATCH_MESSAGES_PER_CORE),
+    }
     if flush_interval:
         options["minOffsetsPerTrigger"] = str(FLUSH_ROWS)
         options["maxTriggerDelay"] = f"{flush_interval // timedelta(milliseconds=1)}ms"

@@ -109,12 +109,12 @@ class Folder:
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named in ``spark.checkpoint.dir``, after making sure ``checkpoint()`` works.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session on one machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="holdfast-")
     if not context.getCheckpointDir():

@@ -7,7 +7,7 @@ removed, so a job may read the table that it is writing, and a running query kee
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 from datetime import date, datetime
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.times import as_utc, utc_now, within
 from holdfast.operators.quality import conform
-from holdfast.operators.relational import first_per_key
+from holdfast.operators.relational import first_per_key, stack
 from holdfast.schemas import TableSpec
 from holdfast.sources.folders import Folder
 
@@ -57,12 +57,15 @@ class AppendTable:
         self.folder = folder
         self.spec = spec
         self._attachment = folder / "_attached"
-        self._layout = f"{spec.ddl}, batch string" + (", month date" if spec.event_time else "")
+        self._bundles = Snapshots(folder / "_bundles")
+        self._layout = spec.ddl + (", month date" if spec.event_time else "")
 
     def batches(self) -> list[str]:
+        """The names of the stored batches."""
         return self.folder.labels("batch")
 
     def has(self, batch: str) -> bool:
+        """Whether a batch of that name is stored."""
         return self._batch(batch).exists()
 
     def attach(self, path: str) -> None:
@@ -78,44 +81,73 @@ class AppendTable:
         rows = conform(rows, self.spec, written_at or utc_now())
         if self.has(batch):
             return False
-        writer = rows.write
-        if time := self.spec.event_time:
-            by_month = rows.withColumn("month", F.trunc(F.to_date(time), "month"))
-            writer = by_month.sortWithinPartitions("month", time).write.partitionBy("month")
         with self._batch(batch).publishing() as staging:
-            writer.mode("append").parquet(staging.path)
+            self._write(rows, staging)
         return True
 
+    def compact(self) -> int:
+        """Bundle the batches since the last call into large files. Returns how many there were.
+
+        Readers then open the bundle in their place. The batches stay where they are, for change
+        feeds and for queries that are already running.
+        """
+        publishing = self._bundles.publishing()
+        loose = _unbundled(self._bundles.versions(), self.batches())
+        if len(loose) < 2:
+            return 0
+        rows = self._scan(self.folder, map(self._batch, loose))
+        if time := self.spec.event_time:
+            rows = rows.withColumn("day", F.to_date(time)).hint("rebalance", "day").drop("day")
+        else:
+            rows = rows.hint("rebalance")
+        with publishing as staging:
+            self._write(rows, staging)
+            staging.write_note("bundle", {"batches": loose})
+        return len(loose)
+
     def read(self, since: datetime | None = None) -> DataFrame:
         """All rows; of a table of dated facts, those from ``since`` on if that is given."""
-        rows = self._scan([self.folder] if self.folder.exists() else [])
-        recent = since and self.spec.event_time
-        if recent:
-            rows = rows.where(f"month >= DATE '{as_utc(since).date().replace(day=1)}'")
-        rows = rows.selectExpr(*self.spec.columns)
-        if self._attachment.exists():
-            rows = self.read_attached().unionByName(rows)
-        return rows.where(within(self.spec.event_time, since)) if recent else rows
+        return self.contents(since)[0]
 
-    def read_attached(self) -> DataFrame:
-        """The attached rows, if any."""
-        notes = [self._attachment.read_note("source")] if self._attachment.exists() else []
-        sources = [Folder(self.folder.spark, note["path"]) for note in notes]
-        return self.folder.scan(self.spec.ddl, sources)
+    def contents(self, since: datetime | None = None) -> tuple[DataFrame, list[str]]:
+        """The rows that ``read`` gives, and the names of exactly the batches that they include."""
+        bundles, batches = self._bundles.versions(), self.batches()
+        since = since if self.spec.event_time else None
+        parts = []
+        if self._attachment.exists():
+            source = self._attachment.read_note("source")["path"]
+            parts.append(self.folder.spark.read.schema(self.spec.ddl).parquet(source))
+        if bundles:
+            parts.append(self._scan(self._bundles.folder, bundles, since))
+        if (loose := _unbundled(bundles, batches)) or not parts:
+            parts.append(self._scan(self.folder, map(self._batch, loose), since))
+        rows = stack(parts)
+        return (rows.where(within(self.spec.event_time, since)) if since else rows), batches
 
     def read_batches(self, batches: Sequence[str]) -> DataFrame:
         """The rows of the named batches. A batch that was never stored has none."""
-        folders = [self._batch(batch) for batch in batches if self.has(batch)]
-        return self._scan(folders).selectExpr(*self.spec.columns)
+        return self._scan(self.folder, [self._batch(batch) for batch in batches if self.has(batch)])
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream. Attached data is not part of it."""
         self.folder.create()
-        reader = self.folder.spark.readStream.schema(self._layout)
+        reader = self.folder.spark.readStream.schema(f"batch string, {self._layout}")
         return reader.parquet(self.folder.path).selectExpr(*self.spec.columns)
 
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        return self.folder.scan(self._layout, folders, partitioned=True)
+    def _write(self, rows: DataFrame, target: Folder) -> None:
+        writer = rows.write
+        if time := self.spec.event_time:
+            by_month = rows.withColumn("month", F.trunc(F.to_date(time), "month"))
+            writer = by_month.sortWithinPartitions("month", time).write.partitionBy("month")
+        writer.mode("append").parquet(target.path)
+
+    def _scan(
+        self, parent: Folder, folders: Iterable[Folder], since: datetime | None = None
+    ) -> DataFrame:
+        rows = parent.scan(self._layout, list(folders), partitioned=True)
+        if since:
+            rows = rows.where(f"month >= DATE '{as_utc(since).date().replace(day=1)}'")
+        return rows.selectExpr(*self.spec.columns)
 
     def _batch(self, batch: str) -> Folder:
         return self.folder / f"batch={_checked(batch)}"
@@ -160,21 +192,33 @@ class KeyedTable:
             conform(rows, self.spec, utc_now()).write.mode("append").parquet(staging.path)
         return True
 
-    def read(self) -> DataFrame:
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """All rows, or ``only`` those whose key occurs in the given rows.
+
+        The keys are picked out before the upserts are laid over the base, so looking up a few rows
+        never shuffles the table.
+        """
         if not self.exists():
             return self._snapshots.folder.scan(self.spec.ddl, [])
         version = self._snapshots.current()
-        base, folder = version.scan(self.spec.ddl, [version / "base"]), version / "changes"
-        labels = folder.labels("change")
-        if not labels:
+        folder = version / "changes"
+        upserts = [folder / f"change={label}" for label in folder.labels("change")]
+        base = version.scan(self.spec.ddl, [version / "base"])
+        changes = folder.scan(f"{self.spec.ddl}, change string", upserts, partitioned=True)
+        if only is not None:
+            wanted = only.select(*self.keys).distinct()
+            base, changes = (self._match(rows, wanted, "left_semi") for rows in (base, changes))
+        if not upserts:
             return base
-        changes = folder.scan(f"{self.spec.ddl}, change string", [folder], partitioned=True)
-        same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
-        untouched = base.join(changes, same_key, "left_anti")
-        if len(labels) > 1:
+        untouched = self._match(base, changes, "left_anti")
+        if len(upserts) > 1:
             changes = first_per_key(changes, self.keys, [F.desc("change")])
         return untouched.unionByName(changes.drop("change"))
 
+    def _match(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        keys = other.selectExpr(*(f"{key} AS _{key}" for key in self.keys))
+        return rows.join(keys, [F.expr(f"{key} <=> _{key}") for key in self.keys], how)
+
     def _changes(self) -> list[str]:
         return (self._snapshots.current() / "changes").labels("change") if self.exists() else []
 
@@ -204,6 +248,11 @@ class DailyTable:
         return rows.selectExpr(*self.spec.columns)
 
 
+def _unbundled(bundles: Sequence[Folder], batches: Sequence[str]) -> list[str]:
+    bundled = {batch for bundle in bundles for batch in bundle.read_note("bundle")["batches"]}
+    return [batch for batch in batches if batch not in bundled]
+
+
 def _checked(batch: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
         raise ValueError(f"a batch name may hold letters, digits, _, . and - only: {batch!r}")

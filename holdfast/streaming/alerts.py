@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.bank import IS_ERROR, IS_WIRE
+from holdfast.bank import IS_ERROR
 from holdfast.functions.exact import cents
 from holdfast.functions.times import within
 from holdfast.operators.alerts import (
@@ -24,7 +24,7 @@ from holdfast.operators.alerts import (
     wires_near,
 )
 from holdfast.operators.customers import customer_ids, only_customers, per_holder
-from holdfast.operators.events import parse_messages
+from holdfast.operators.events import parse_messages, parse_wires
 from holdfast.operators.journeys import ERROR_LOOKBACK, with_recent_errors
 from holdfast.operators.materialize import cached
 from holdfast.operators.relational import splittable_join, stack
@@ -108,7 +108,7 @@ def alert_on_wire_totals(
     """Alert once per customer, at the wire that takes its running total over the wire threshold.
 
     Totals start from ``wire_out_30d`` in ``features``, taken at ``as_of``, and nothing ages out.
-    Wires count in offset order, which is the order in which the feed delivers its batches.
+    Wires count in offset order, so ``messages`` must deliver its batches in that order.
     """
     totals, alerts = warehouse.keyed_table(WIRE_TOTALS), warehouse.table(WIRE_ALERTS)
     threshold = rules.signal("wire").threshold
@@ -122,12 +122,12 @@ def alert_on_wire_totals(
             return
         with (
             cached(_held_wires(warehouse, postings)) as wires,
-            cached(running_wire_totals(wires, totals.read())) as running,
+            cached(running_wire_totals(wires, totals.read(only=wires))) as running,
         ):
             alerts.append(first_crossings(running, threshold).select(*WIRE_ALERTS.columns), batch)
             totals.upsert(closing_totals(running, threshold), batch)
 
-    recent = parse_messages(messages, "TXN").where(within("posting_date", as_of - rules.window))
+    recent = parse_wires(messages).where(within("posting_date", as_of - rules.window))
     return start(recent, advance, warehouse.checkpoint(WIRE_ALERTS.name), every)
 
 
@@ -148,7 +148,7 @@ def match_errors_with_wires(
     def match(rows: DataFrame, batch: str) -> None:
         if matches.has(batch):
             return
-        wires.append(_held_wires(warehouse, parse_messages(rows, "TXN")), batch)
+        wires.append(_held_wires(warehouse, parse_wires(rows)), batch)
         errors.append(parse_messages(rows, "LOG").where(IS_ERROR).drop("msg_offset"), batch)
         moments = stack(
             table.read_batches([batch]).selectExpr("customer_id", f"{table.spec.event_time} AS at")
@@ -156,13 +156,12 @@ def match_errors_with_wires(
         )
         with cached(wires_near(wires.read(), moments, lookback)) as near:
             theirs = only_customers(errors.read(), customer_ids(near))
-            found = with_recent_errors(near.withColumnRenamed("posting_date", "at"), theirs, lookback)
-            found = found.where("error_count > 0").select(*WIRES_AFTER_ERRORS.columns)
-            matches.upsert(found, batch)
+            probes = near.withColumnRenamed("posting_date", "at")
+            found = with_recent_errors(probes, theirs, lookback).where("error_count > 0")
+            matches.upsert(found.select(*WIRES_AFTER_ERRORS.columns), batch)
 
     return start(messages, match, warehouse.checkpoint(WIRES_AFTER_ERRORS.name), every)
 
 
-def _held_wires(warehouse: Warehouse, postings: DataFrame) -> DataFrame:
-    wires = per_holder(postings.where(IS_WIRE), warehouse.table(ACCOUNTS).read())
-    return wires.selectExpr(*SEEN_WIRES.columns)
+def _held_wires(warehouse: Warehouse, wires: DataFrame) -> DataFrame:
+    return per_holder(wires, warehouse.table(ACCOUNTS).read()).selectExpr(*SEEN_WIRES.columns)

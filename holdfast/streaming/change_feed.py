@@ -53,6 +53,6 @@ def retain_on_new_transactions(
         if warehouse.table(CONTACTS).has(batch) or rows.isEmpty():
             return
         as_of = clock()
-        run_retention(warehouse, refresh(warehouse, as_of, rules).tiers(), as_of, policy, batch)
+        run_retention(warehouse, refresh(warehouse, as_of, rules).scores(), as_of, policy, batch)
 
     return ChangeFeed(warehouse, TRANSACTIONS, "retention").start(on_new_rows, every)

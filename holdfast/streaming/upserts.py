@@ -1,38 +1,24 @@
-"""Keyed tables that follow the feed: the current customers, and their live scores."""
+"""Keyed tables that follow the feed: the current customers, and the ledger without resends."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.bank import Bank
+from holdfast.jobs.ledger import KEYED_LEDGER, build_keyed_ledger, merge_into_ledger
 from holdfast.operators.customers import current_customers
 from holdfast.operators.events import parse_messages
-from holdfast.operators.incremental import affected_customers, narrowed_to
 from holdfast.operators.materialize import cached
 from holdfast.operators.merges import customer_changes, unmerged
-from holdfast.operators.scoring import STANDARD_RULES, ScoringRules, score_customers
-from holdfast.schemas import CUSTOMERS, SCORING_TABLES, TableSpec
+from holdfast.schemas import CUSTOMERS, TRANSACTIONS
 from holdfast.sources.warehouse import Warehouse
-from holdfast.streaming.ingest import store_batch
 from holdfast.streaming.runner import start
 
 KEYED_CUSTOMERS = CUSTOMERS.extended("keyed_customers", outcome="string", msg_offset="bigint")
 
-LIVE_SCORES = TableSpec.of(
-    "live_scores",
-    customer_id="string",
-    wire_out_30d="double",
-    support_cases_30d="bigint",
-    avg_sentiment="double",
-    error_count_30d="bigint",
-    active_days_30d="bigint",
-    churn_score="double",
-    risk_class="string",
-)
-
 
 def upsert_customers(
     warehouse: Warehouse, messages: DataFrame, every: timedelta | None = None
@@ -44,39 +30,17 @@ def upsert_customers(
 
     def merge(registrations: DataFrame, batch: str) -> None:
         with cached(registrations):
-            table.upsert(customer_changes(table.read(), registrations), batch)
+            table.upsert(customer_changes(table.read(only=registrations), registrations), batch)
 
     checkpoint = warehouse.checkpoint(KEYED_CUSTOMERS.name)
     return start(parse_messages(messages, "USER"), merge, checkpoint, every)
 
 
-def ingest_and_score(
-    warehouse: Warehouse,
-    messages: DataFrame,
-    as_of: datetime,
-    every: timedelta | None = None,
-    rules: ScoringRules = STANDARD_RULES,
+def upsert_transactions(
+    warehouse: Warehouse, messages: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Ingest the feed and, after each batch, rescore the customers that it touched.
-
-    This takes the place of the plain ingest job and shares its position. Scores are recomputed from
-    the stored rows and not added to, so replays, late events and facts that come before their
-    customer's registration need no special care. The window stays fixed at ``as_of``.
-    """
-    table, since = warehouse.keyed_table(LIVE_SCORES), as_of - rules.window
-
-    def scores_of(bank: Bank) -> DataFrame:
-        return score_customers(bank, as_of, rules).selectExpr(*LIVE_SCORES.columns)
-
-    def rescore(rows: DataFrame, batch: str) -> None:
-        if table.has(batch):
-            return
-        store_batch(warehouse, rows, batch)
-        bank = warehouse.bank(since)
-        added = warehouse.bank_of_batches({spec.name: [batch] for spec in SCORING_TABLES})
-        with narrowed_to(bank, affected_customers(bank.accounts, added.during(since))) as part:
-            table.upsert(scores_of(part), batch)
-
-    if not table.exists():
-        table.replace(scores_of(warehouse.bank(since)))
-    return start(messages, rescore, warehouse.checkpoint("ingest"), every)
+    """Merge transaction messages into a keyed ledger that starts from the warehouse's ledger."""
+    build_keyed_ledger(warehouse, warehouse.table(TRANSACTIONS).read())
+    merge = partial(merge_into_ledger, warehouse)
+    checkpoint = warehouse.checkpoint(KEYED_LEDGER.name)
+    return start(parse_messages(messages, "TXN"), merge, checkpoint, every)
