@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.jobs.parallel import for_each
@@ -56,6 +57,11 @@ def bootstrap(
     return for_each(spark, prepare, BASE_TABLES)
 
 
+def as_table(spark: SparkSession, reports: Sequence[LoadReport]) -> DataFrame:
+    """The reports of one run as rows."""
+    return spark.createDataFrame(pa.Table.from_pylist([asdict(report) for report in reports]))
+
+
 def load_extract(
     warehouse: Warehouse, data_dir: str, spec: TableSpec, validate: bool = True
 ) -> int:

@@ -6,11 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from holdfast.jobs.refresh import current_snapshot, refresh
+from holdfast.jobs.refresh import refresh
 from holdfast.jobs.retention import STANDARD_POLICY, RetentionPolicy, run_retention
-from holdfast.operators.reports import VIEW_NAME, analyst_view
+from holdfast.jobs.serving import Published
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
-from holdfast.schemas import CONTACTS
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.ingest import ingest_feed
 
@@ -29,12 +28,4 @@ def run_cycle(
     """
     ingest_feed(warehouse, feed, flush_interval=None).awaitTermination()
     run_retention(warehouse, refresh(warehouse, as_of, rules).scores(), as_of, policy)
-    return serve_analyst_view(warehouse)
-
-
-def serve_analyst_view(warehouse: Warehouse) -> DataFrame:
-    """Register the analyst view over the current scores and contact log, and return it."""
-    snapshot, contacts = current_snapshot(warehouse), warehouse.table(CONTACTS).read()
-    view = analyst_view(snapshot.scores(), snapshot.predictions(), contacts, snapshot.as_of)
-    view.createOrReplaceTempView(VIEW_NAME)
-    return view
+    return Published(warehouse).register_view()

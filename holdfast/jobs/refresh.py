@@ -84,13 +84,12 @@ def current_snapshot(warehouse: Warehouse) -> ScoreSnapshot:
     return ScoreSnapshot(_snapshots(warehouse).current())
 
 
-def previous_snapshot(warehouse: Warehouse) -> ScoreSnapshot:
-    """The last pair that was published for another time than the current one."""
-    snapshots = map(ScoreSnapshot, reversed(_snapshots(warehouse).versions()))
-    as_of = current_snapshot(warehouse).as_of
-    if earlier := next((snapshot for snapshot in snapshots if snapshot.as_of != as_of), None):
-        return earlier
-    raise FileNotFoundError("a comparison needs two refreshes")
+def previous_snapshot(warehouse: Warehouse, later: ScoreSnapshot) -> ScoreSnapshot:
+    """The last pair that was published for a time before that of ``later``."""
+    for snapshot in map(ScoreSnapshot, reversed(_snapshots(warehouse).versions())):
+        if snapshot.as_of < later.as_of:
+            return snapshot
+    raise FileNotFoundError(f"there is no refresh before {later.as_of} to compare with")
 
 
 def refresh(

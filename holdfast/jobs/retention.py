@@ -6,12 +6,12 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.text import stable_id
 from holdfast.functions.times import as_utc, instant
-from holdfast.models.text import model_name, offline_writer
+from holdfast.models.text import configured_model, model_name, offline_writer
 from holdfast.operators.contacts import COOLDOWN
 from holdfast.operators.generation import TextModel, generate_text
 from holdfast.operators.outreach import (
@@ -55,6 +55,16 @@ class RetentionPolicy:
 STANDARD_POLICY = RetentionPolicy()
 
 
+def configured_policy(spark: SparkSession) -> RetentionPolicy:
+    """The standard policy with the model and limits of the ``spark.holdfast.model.*`` settings."""
+    rate = spark.conf.get("spark.holdfast.model.callsPerSecond", None)
+    return RetentionPolicy(
+        model=configured_model(spark),
+        workers=int(spark.conf.get("spark.holdfast.model.workers", str(STANDARD_POLICY.workers))),
+        calls_per_second=float(rate) if rate else None,
+    )
+
+
 @dataclass(frozen=True)
 class RetentionRun:
     """The contacts stored under a run's name, and how many of them this call added."""

@@ -44,7 +44,8 @@ def customer_features(bank: Bank, as_of: datetime, window: timedelta = WINDOW) -
     counts once for each holder of its account.
     """
     recent = bank.during(as_of - window)
-    totals = _totals_of_registered(recent, _transaction_shares(recent.transactions, bank.accounts))
+    held = per_holder(_account_totals(recent.transactions), bank.accounts)
+    totals = _totals_of_registered(recent, _transaction_shares(held))
     return features_from_totals(totals).withColumn("computed_at", instant(as_of))
 
 
@@ -56,20 +57,10 @@ def legacy_features(bank: Bank, as_of: datetime, window: timedelta = WINDOW) ->
     """
     recent = bank.during(as_of - window)
     listings = bank.accounts.groupBy("account_id", "customer_id").agg(F.expr("count(*) AS listed"))
-    per_listing = splittable_join(listings, _account_totals(recent.transactions), ["account_id"])
-    per_listing = per_listing.selectExpr(
-        "customer_id",
-        "transactions",
-        "spend_cents * listed AS spend_cents",
-        "wire_cents * listed AS wire_cents",
-    )
-    totals = _totals_of_registered(
-        recent, [per_listing, _repeated_ref_shares(recent.transactions, bank.accounts)]
-    )
+    held = splittable_join(listings, _account_totals(recent.transactions), ["account_id"])
+    totals = _totals_of_registered(recent, _transaction_shares(_multiply_money(held, "listed")))
     repeats = "registrations * coalesce(log_rows, 1) * coalesce(case_rows, 1)"
-    inflated = totals.withColumns(
-        {name: F.expr(f"{name} * {repeats}") for name in ("spend_cents", "wire_cents")}
-    )
+    inflated = _multiply_money(totals, repeats)
     return features_from_totals(inflated).withColumn("computed_at", instant(as_of))
 
 
@@ -82,7 +73,7 @@ def wire_features(bank: Bank, as_of: datetime, window: timedelta = WINDOW) -> Da
 
 def transaction_features(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """The three ledger features of every account holder who has one of the transactions."""
-    totals = _add_up(_transaction_shares(transactions, accounts))
+    totals = _add_up([_transaction_shares(per_holder(_account_totals(transactions), accounts))])
     return features_from_totals(totals, ["txn_count_30d", "total_spend_30d", "wire_out_30d"])
 
 
@@ -136,53 +127,50 @@ def _add_up(shares: Sequence[DataFrame]) -> DataFrame:
     return rows.groupBy("customer_id").agg(*sums)
 
 
-def _totals_of_registered(recent: Bank, transaction_shares: Sequence[DataFrame]) -> DataFrame:
+def _totals_of_registered(recent: Bank, transaction_shares: DataFrame) -> DataFrame:
     shares = [
         registration_shares(recent.customers),
-        *transaction_shares,
+        transaction_shares,
         *_activity_shares(recent.logs),
         support_shares(recent.cases),
     ]
     return _add_up(shares).where("registrations > 0")
 
 
-def _transaction_shares(transactions: DataFrame, accounts: DataFrame) -> list[DataFrame]:
-    """The ledger is cut to one row per account before it meets the holders.
-
-    That counts rows where distinct refs are wanted, so the few repeated refs are taken off again.
-    """
-    return [
-        per_holder(_account_totals(transactions), accounts).drop("account_id"),
-        _repeated_ref_shares(transactions, accounts),
-    ]
-
-
-def _account_totals(transactions: DataFrame) -> DataFrame:
-    return transactions.groupBy("account_id").agg(
-        F.expr("count(*) AS transactions"),
-        F.sum(cents("amount")).alias("spend_cents"),
-        F.sum(cents(f"if({IS_WIRE}, amount, 0)")).alias("wire_cents"),
+def _multiply_money(shares: DataFrame, factor: str) -> DataFrame:
+    return shares.withColumns(
+        {name: F.expr(f"{name} * {factor}") for name in ("spend_cents", "wire_cents")}
     )
 
 
-def _repeated_ref_shares(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Minus one transaction for every further row that a customer has under the same ref.
+def _account_totals(transactions: DataFrame) -> DataFrame:
+    """The ledger cut to one row per account, so that a busy account is small when it is joined.
 
-    Suspects are found by hash, which keeps the one shuffle of the whole window narrow. A collision
-    only adds a suspect, and the grouping by the real ref clears it.
+    Rows can stand for distinct refs only where a ref is unique. The few others keep a row for each
+    ``repeated_ref``. They are found by hash, to keep that shuffle narrow; a collision merely keeps
+    a row more.
     """
-    refs = transactions.selectExpr(
-        "account_id", "transaction_ref", "xxhash64(transaction_ref) AS ref_hash"
-    )
-    repeated = refs.groupBy("ref_hash").count().where("count > 1")
-    suspects = splittable_join(refs, repeated, ["ref_hash"], "left_semi")
-    copies = suspects.groupBy("account_id", "transaction_ref").count()
+    hashed = transactions.withColumn("ref_hash", F.xxhash64("transaction_ref"))
+    repeats = hashed.groupBy("ref_hash").agg(F.expr("count(*) > 1 AS repeats")).where("repeats")
     return (
-        per_holder(copies, accounts)
-        .groupBy("customer_id", "transaction_ref")
-        .agg(F.expr("1 - sum(count) AS transactions"))
-        .drop("transaction_ref")
+        splittable_join(hashed, repeats, ["ref_hash"], "left")
+        .groupBy("account_id", F.expr("if(repeats, transaction_ref, NULL) AS repeated_ref"))
+        .agg(
+            F.expr("count(*) AS postings"),
+            F.sum(cents("amount")).alias("spend_cents"),
+            F.sum(cents(f"if({IS_WIRE}, amount, 0)")).alias("wire_cents"),
+        )
+    )
+
+
+def _transaction_shares(held_totals: DataFrame) -> DataFrame:
+    """A repeated ref counts once for a customer, on however many of its accounts it occurs."""
+    per_ref = held_totals.groupBy("customer_id", "repeated_ref").agg(
+        F.expr("if(repeated_ref IS NULL, sum(postings), 1) AS transactions"),
+        F.expr("sum(spend_cents) AS spend_cents"),
+        F.expr("sum(wire_cents) AS wire_cents"),
     )
+    return per_ref.drop("repeated_ref")
 
 
 def _activity_shares(logs: DataFrame) -> list[DataFrame]:

@@ -37,6 +37,34 @@ def retention_candidates(
     return high.join(last_contacts(contacts), "customer_id", "left").where(~blocked)
 
 
+def household_candidates(
+    scores: DataFrame,
+    households: DataFrame,
+    contacts: DataFrame,
+    as_of: datetime,
+    cooldown: timedelta = COOLDOWN,
+) -> DataFrame:
+    """The most urgent HIGH customer of each household in which nobody is in a cooldown.
+
+    ``high_members`` counts the HIGH customers whom this one email has to reach.
+    """
+    reached = households.join(recent_contacts(contacts, as_of, cooldown), "customer_id")
+    high = scores.where(IS_HIGH).select("customer_id", "churn_score")
+    first = "min(struct(-churn_score AS urgency, customer_id))"
+    per_household = (
+        high.join(households, "customer_id")
+        .groupBy("household_id")
+        .agg(
+            F.expr(f"{first}.customer_id AS customer_id"),
+            F.expr("max(churn_score) AS churn_score"),
+            F.expr("max(household_size) AS household_size"),
+            F.expr("count(*) AS high_members"),
+        )
+    )
+    resting = reached.select("household_id").distinct()
+    return per_household.join(resting, "household_id", "left_anti")
+
+
 def outside_cooldown(
     rows: DataFrame, contacts: DataFrame, as_of: datetime, cooldown: timedelta = COOLDOWN
 ) -> DataFrame:

@@ -161,16 +161,3 @@ def risk_signals(features: DataFrame, rules: ScoringRules = STANDARD_RULES) -> D
     """Explain each score by the points that every signal adds to it."""
     earned = [f"{signal.earned} AS {signal.name}_points" for signal in rules.signals]
     return score_features(features, rules).selectExpr("customer_id", *earned, "churn_score")
-
-
-def newly_high_risk(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
-    """Customers who are HIGH now and were not before. The old values are null for a newcomer."""
-    before = old_scores.selectExpr(
-        "customer_id", "churn_score AS old_score", "risk_class AS old_class"
-    )
-    return (
-        new_scores.where(IS_HIGH)
-        .join(before, "customer_id", "left")
-        .where("old_class IS DISTINCT FROM 'HIGH'")
-        .selectExpr("customer_id", "old_score", "old_class", "churn_score AS new_score")
-    )

@@ -1,4 +1,4 @@
-"""Figures about the feed itself: flush sizes, transaction volume and error rates over time."""
+"""Figures about the feed itself: flush sizes, lateness, transaction volume and error rates."""
 
 from __future__ import annotations
 
@@ -17,6 +17,15 @@ from holdfast.operators.relational import running_before
 # Offsets are unique, so a block of this many holds at most as many messages.
 OFFSET_BLOCK = "shiftright(msg_offset, 22)"
 
+# The delay below which a message falls in each band of lateness.
+LATENESS_BANDS = {
+    "early": timedelta(0),
+    "within 5 minutes": timedelta(minutes=5),
+    "within an hour": timedelta(hours=1),
+    "within a day": timedelta(days=1),
+    "within 30 days": timedelta(days=30),
+}
+
 
 def flush_counts(decoded: DataFrame, interval: timedelta, flush_rows: int) -> DataFrame:
     """Accepted messages per flush and kind, with a running total.
@@ -49,6 +58,25 @@ def flush_counts(decoded: DataFrame, interval: timedelta, flush_rows: int) -> Da
     )
 
 
+def feed_lateness(decoded: DataFrame) -> DataFrame:
+    """Accepted transactions and logs by how long after their own time they arrived.
+
+    Whatever takes more than five minutes has missed a refresh, and what comes ``later`` than all
+    bands is too old to count in any score.
+    """
+    dated = {route: spec.event_time for route, spec in ROUTES.items() if spec.event_time}
+    times = " ".join(f"WHEN '{route}' THEN record.{time}" for route, time in dated.items())
+    delays = decoded.where(F.isnull("reason") & F.col("route").isin(*dated)).selectExpr(
+        "route", f"received_at - CASE route {times} END AS delay"
+    )
+    bands = [F.when(F.col("delay") < limit, name) for name, limit in LATENESS_BANDS.items()]
+    counts = delays.groupBy("route", F.coalesce(*bands, F.lit("later")).alias("lateness")).agg(
+        F.expr("count(*) AS messages"),
+        F.expr("double(CAST(max(delay) AS DECIMAL(20, 6))) AS longest_seconds"),
+    )
+    return counts.selectExpr("*", "messages / sum(messages) OVER (PARTITION BY route) AS share")
+
+
 def transaction_windows(transactions: DataFrame, length: str = "5 minutes") -> DataFrame:
     """Count, total and largest amount per tumbling window and transaction code."""
     windows = transactions.groupBy(F.window("posting_date", length), "transaction_code").agg(

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.operators import throughput
 from holdfast.operators.events import (
     ROUTES,
     decode_messages,
@@ -15,7 +16,6 @@ from holdfast.operators.events import (
     route_messages,
 )
 from holdfast.operators.relational import widened
-from holdfast.operators.throughput import flush_counts
 from holdfast.plans.inputs import archived_messages
 from holdfast.sources.extracts import read_extract
 from holdfast.sources.feed import FLUSH_INTERVAL, FLUSH_ROWS, publish
@@ -58,7 +58,13 @@ def parse_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows per flush and kind of a consumer that flushes every 5 seconds or 500 rows."""
     decoded = decode_messages(archived_messages(spark, data_dir))
-    return scratch_folder(spark, "flushes").store(flush_counts(decoded, FLUSH_INTERVAL, FLUSH_ROWS))
+    flushes = throughput.flush_counts(decoded, FLUSH_INTERVAL, FLUSH_ROWS)
+    return scratch_folder(spark, "flushes").store(flushes)
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their own time transactions and logs reach the feed."""
+    return throughput.feed_lateness(decode_messages(archived_messages(spark, data_dir)))
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:

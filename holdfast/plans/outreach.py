@@ -11,14 +11,20 @@ from holdfast.jobs.bootstrap import load_extract
 from holdfast.jobs.cycle import run_cycle
 from holdfast.jobs.parallel import for_each
 from holdfast.jobs.refresh import REFRESH_INTERVAL
-from holdfast.jobs.retention import STANDARD_POLICY, RetentionPolicy, draft_backlog, run_retention
-from holdfast.models.text import configured_model, first_sentence
-from holdfast.operators import generation, outreach
+from holdfast.jobs.retention import (
+    STANDARD_POLICY,
+    RetentionPolicy,
+    configured_policy,
+    draft_backlog,
+    run_retention,
+)
+from holdfast.models.text import first_sentence
+from holdfast.operators import generation, households, outreach
 from holdfast.operators.contacts import COOLDOWN, recent_contacts
 from holdfast.operators.generation import TextModel
 from holdfast.operators.relational import stack
 from holdfast.plans.inputs import EXTRACT_TIME, FEED_END, scores_of, scratch_warehouse
-from holdfast.schemas import BASE_TABLES, CASES, CONTACTS, CUSTOMERS, MESSAGES
+from holdfast.schemas import ACCOUNTS, BASE_TABLES, CASES, CONTACTS, CUSTOMERS, MESSAGES
 from holdfast.sources.extracts import extract_path, read_extract
 from holdfast.sources.warehouse import Warehouse
 
@@ -36,6 +42,19 @@ def retention_candidates(
     return outreach.retention_candidates(scores_of(spark, data_dir, as_of), contacts, as_of)
 
 
+def household_candidates(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """The backlog with one customer per household, and the cooldown shared by its members."""
+    customers, accounts, contacts = (
+        read_extract(spark, data_dir, spec) for spec in (CUSTOMERS, ACCOUNTS, CONTACTS)
+    )
+    members = households.customer_households(customers, accounts)
+    return outreach.household_candidates(
+        scores_of(spark, data_dir, as_of), members, contacts, as_of
+    )
+
+
 def retention_batch(
     spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
@@ -83,13 +102,8 @@ def model_written_emails(
     spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Store a draft for every candidate, written by the text model that the session names."""
-    rate = spark.conf.get("spark.holdfast.model.callsPerSecond", None)
-    policy = RetentionPolicy(
-        model=configured_model(spark),
-        workers=spark.sparkContext.defaultParallelism,
-        calls_per_second=float(rate) if rate else None,
-    )
     warehouse = scratch_warehouse(spark, data_dir, CUSTOMERS, CONTACTS)
+    policy = configured_policy(spark)
     return draft_backlog(warehouse, scores_of(spark, data_dir, as_of), as_of, policy)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs.backfill import backfill_scores
 from holdfast.jobs.refresh import REFRESH_INTERVAL, refresh, refresh_incrementally
-from holdfast.operators import calibration, features, history, scoring
+from holdfast.operators import calibration, features, history, monitoring, scoring
 from holdfast.operators.features import WINDOW
 from holdfast.operators.relational import stack
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
@@ -98,10 +98,21 @@ def newly_high_risk(
     spark: SparkSession, data_dir: str, before: datetime = EXTRACT_TIME, as_of: datetime = FEED_END
 ) -> DataFrame:
     """The customers who became high risk between the extracts and the end of the feed."""
-    warehouse = scratch_warehouse(spark, data_dir, *SCORING_TABLES)
-    ingest_archive(warehouse, data_dir)
-    now = scoring.score_customers(warehouse.bank(since=as_of - WINDOW), as_of)
-    return scoring.newly_high_risk(scores_of(spark, data_dir, before), now)
+    return monitoring.newly_high_risk(*_scores_around_feed(spark, data_dir, before, as_of))
+
+
+def signal_changes(
+    spark: SparkSession, data_dir: str, before: datetime = EXTRACT_TIME, as_of: datetime = FEED_END
+) -> DataFrame:
+    """The signals that were raised or cleared between the extracts and the end of the feed."""
+    return monitoring.signal_changes(*_scores_around_feed(spark, data_dir, before, as_of))
+
+
+def feature_drift(
+    spark: SparkSession, data_dir: str, before: datetime = EXTRACT_TIME, as_of: datetime = FEED_END
+) -> DataFrame:
+    """How far each feature's distribution moved between the extracts and the end of the feed."""
+    return monitoring.feature_drift(*_scores_around_feed(spark, data_dir, before, as_of))
 
 
 def customer_features_fanout(
@@ -151,3 +162,12 @@ def score_backtest(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT
     """The rule score against who really left: churn rate, precision and recall per score."""
     labels = read_extract(spark, data_dir, LABELS)
     return calibration.score_backtest(scores_of(spark, data_dir, as_of), labels)
+
+
+def _scores_around_feed(
+    spark: SparkSession, data_dir: str, before: datetime, as_of: datetime
+) -> tuple[DataFrame, DataFrame]:
+    warehouse = scratch_warehouse(spark, data_dir, *SCORING_TABLES)
+    ingest_archive(warehouse, data_dir)
+    now = scoring.score_customers(warehouse.bank(since=as_of - WINDOW), as_of)
+    return scores_of(spark, data_dir, before), now

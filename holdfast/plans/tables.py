@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdfast.jobs.bootstrap import bootstrap
+from holdfast.jobs.bootstrap import as_table, bootstrap
 from holdfast.jobs.ledger import KEYED_LEDGER, build_keyed_ledger, merge_into_ledger
 from holdfast.operators import contacts, customers, quality
 from holdfast.operators.events import parse_messages
+from holdfast.operators.relational import stack
 from holdfast.plans.inputs import archived_messages, scratch_warehouse
 from holdfast.schemas import BASE_TABLES, CONTACTS, CUSTOMERS, TRANSACTIONS
 from holdfast.sources.extracts import read_extract
@@ -21,13 +18,10 @@ from holdfast.sources.folders import scratch_folder
 def bootstrap_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load the base tables, then load again to show that full tables are skipped."""
     root = scratch_folder(spark, "warehouse").path
-    reports = [
-        {"run_no": run_no, **asdict(report)}
+    return stack(
+        as_table(spark, bootstrap(spark, root, data_dir)).selectExpr(f"{run_no} AS run_no", "*")
         for run_no in (1, 2)
-        for report in bootstrap(spark, root, data_dir)
-    ]
-    summary = spark.createDataFrame(pa.Table.from_pylist(reports))
-    return summary.withColumn("run_no", F.expr("int(run_no)"))
+    )
 
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:

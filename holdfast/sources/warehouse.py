@@ -30,10 +30,19 @@ class Warehouse:
         self.spark = spark
         self.folder = generations.current()
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Warehouse:
+        """Open a warehouse that must be there, so that a mistyped path creates nothing."""
+        if not Snapshots(Folder(spark, root)).exists():
+            raise FileNotFoundError(f"there is no warehouse at {root}; bootstrap creates one")
+        return cls(spark, root)
+
     def table(self, spec: TableSpec) -> AppendTable:
+        """A table that only grows. One that was never written reads as empty."""
         return AppendTable(self.folder / spec.name, spec)
 
     def keyed_table(self, spec: TableSpec) -> KeyedTable:
+        """A table with one row per key."""
         return KeyedTable(self.folder / spec.name, spec)
 
     def checkpoint(self, job: str) -> Folder:
