@@ -6,10 +6,10 @@ import json
 import os
 import re
 import sys
-import time
 import urllib.error
 import urllib.request
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -36,7 +36,8 @@ class ChatModel:
     """A language model behind an HTTP endpoint that speaks the common chat-completions format.
 
     ``key_variable`` names an environment variable of the executors that holds the access key, so
-    the key itself is never part of a plan or a log. A busy endpoint is retried with growing waits.
+    the key itself is never part of a plan or a log. An endpoint that is busy or out of reach is
+    retried with growing waits.
     """
 
     url: str
@@ -53,7 +54,9 @@ class ChatModel:
                 if error.code not in _WORTH_RETRYING:
                     raise
                 asked = error.headers.get("Retry-After", "")
-                time.sleep(int(asked) if asked.isdigit() else 2**attempt)
+                sleep(min(int(asked), self.timeout_seconds) if asked.isdigit() else 2**attempt)
+            except OSError:
+                sleep(2**attempt)
         return self._complete(prompt)
 
     def _complete(self, prompt: str) -> str:

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.bank import Bank
+from holdfast.plans.catalog import sql_of
 from holdfast.schemas import (
     BASE_TABLES,
     LABELS,
@@ -23,6 +27,7 @@ from holdfast.schemas import (
     SEARCH_REQUESTS,
     TableSpec,
 )
+from holdfast.sources.folders import Folder
 
 AS_OF = datetime(2024, 1, 31)
 MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
@@ -122,6 +127,15 @@ def deliver(feed: Path, rows: Rows) -> None:
     pq.write_table(arrow_table(MESSAGES, rows), feed / f"{next(_serial):09d}.parquet")
 
 
+def extract_rows(data_dir: str, spec: TableSpec) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{spec.name}.parquet").to_pylist()
+
+
+def stated(data_dir: str, name: str) -> pa.Table:
+    """The result that the named SQL file states for a folder of extracts."""
+    return run_sql(data_dir, sql_of(name))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder of extracts."""
     with duckdb.connect() as database:
@@ -131,7 +145,15 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+    return _as_arrow(result).to_pylist()
+
+
+def by_key(result: DataFrame | pa.Table, key: str = "customer_id") -> dict[object, dict]:
+    """The rows of a result in which no value of ``key`` may repeat."""
+    rows = records(result)
+    keyed = {row[key]: row for row in rows}
+    assert len(keyed) == len(rows), f"{key} repeats"
+    return keyed
 
 
 def values(result: DataFrame, *columns: str) -> list:
@@ -147,7 +169,7 @@ def only_row(result: DataFrame) -> dict:
 
 def assert_same(actual: DataFrame, expected: DataFrame | pa.Table, ordered: bool = False) -> None:
     """Equal column names, types and rows. Doubles may differ in their last few bits."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    tables = [_as_arrow(actual), _as_arrow(expected)]
     got, wanted = ([(field.name, str(field.type)) for field in table.schema] for table in tables)
     assert got == wanted, f"columns {got} should be {wanted}"
     got, wanted = ([tuple(row.values()) for row in table.to_pylist()] for table in tables)
@@ -158,6 +180,61 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table, ordered: bool
         assert all(map(_alike, left, right)), f"{left} should be {right}"
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; after an action, as adaptive execution left it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    former = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in former.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class SimulatedCrash(Exception):
+    """Stands for the loss of the whole application."""
+
+
+def run_with_crashes(job: Callable[[], object]) -> int:
+    """Crash a job just after its first write to each table, restarting it until it gets through.
+
+    Returns the number of crashes.
+    """
+    publishing, written = Folder.publishing, set()
+
+    @contextmanager
+    def publish_then_crash(folder: Folder) -> Iterator[Folder]:
+        with publishing(folder) as staging:
+            yield staging
+        table = folder.path.rpartition("/")[0]
+        if table not in written and "_staging" not in table:
+            written.add(table)
+            raise SimulatedCrash
+
+    with patch.object(Folder, "publishing", publish_then_crash):
+        for crashes in count():
+            try:
+                job()
+                return crashes
+            except (SimulatedCrash, StreamingQueryException) as error:
+                if SimulatedCrash.__name__ not in f"{error!r} {error}":
+                    raise
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _sort_key(row: tuple) -> list:
     return [(cell is None, round(cell, 8) if isinstance(cell, float) else cell) for cell in row]
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from holdfast.plans.catalog import all_queries, has_sql, sql_of
-from tests.support import assert_same, run_sql
+from holdfast.jobs.parallel import for_each
+from holdfast.plans.catalog import all_queries, has_sql
+from tests.support import assert_same, physical_plan, stated
 
 QUERIES = all_queries()
 
@@ -22,14 +23,22 @@ RANKED_LISTS = {
     "retention_batch",
 }
 
+# Steps that pair every row with every other, or that run Python one row at a time.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
-@pytest.mark.parametrize("extracts", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_agrees_with_its_sql(spark, request, name, extracts):
-    data_dir = request.getfixturevalue(extracts)
-    expected = run_sql(data_dir, sql_of(name))
-    assert expected.num_rows or extracts == "empty_dir"
-    assert_same(QUERIES[name](spark, data_dir), expected, ordered=name in RANKED_LISTS)
+def test_query_agrees_with_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
+    def check(data_dir: str) -> None:
+        expected = stated(data_dir, name)
+        assert expected.num_rows or data_dir == empty_dir
+        # Each folder gets a session of its own, because some queries register a view.
+        result = QUERIES[name](spark.newSession(), data_dir)
+        assert_same(result, expected, ordered=name in RANKED_LISTS)
+        plan = physical_plan(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+    for_each(spark, check, [sample_dir, awkward_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
