@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import Namespace
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +57,9 @@ def bootstrap(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Consume the event feed into the base tables. When stopped, store what is still waiting."""
-    warehouse = _open(spark, options)
-    if _interrupted(ingest_feed(warehouse, options.feed, options.every)):
-        ingest_feed(warehouse, options.feed, flush_interval=None).awaitTermination()
+    consume = partial(ingest_feed, _open(spark, options), options.feed, consumer=options.consumer)
+    if _interrupted(consume(options.every)):
+        consume(flush_interval=None).awaitTermination()
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
@@ -206,8 +207,8 @@ def _open(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _policy(spark: SparkSession, options: Namespace) -> RetentionPolicy:
-    limits = {"cap": options.cap, "cooldown": options.cooldown, "template": options.template}
-    return replace(configured_policy(spark), **limits)
+    policy = replace(configured_policy(spark), cap=options.cap, cooldown=options.cooldown)
+    return replace(policy, template=options.template) if options.template else policy
 
 
 def _interrupted(job: StreamingQuery) -> bool:

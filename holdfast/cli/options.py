@@ -17,6 +17,7 @@ from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
 from holdfast.operators.search import FILTERS
 from holdfast.plans.catalog import all_queries
 from holdfast.sources.feed import FLUSH_INTERVAL
+from holdfast.streaming.ingest import CONSUMER
 
 # Declares a command from its function and the shared groups of arguments that it takes.
 Declare = Callable[..., ArgumentParser]
@@ -48,7 +49,9 @@ def _table_commands(declare: Declare) -> None:
     bootstrap.add_argument(
         "--no-validate", dest="validate", action="store_false", help="quarantine nothing"
     )
-    _pace(declare(commands.ingest, _warehouse, _feed), FLUSH_INTERVAL)
+    ingest = declare(commands.ingest, _warehouse, _feed)
+    ingest.add_argument("--consumer", default=CONSUMER, help="the name of the saved position")
+    _pace(ingest, FLUSH_INTERVAL)
     declare(commands.publish, _warehouse, _feed)
     declare(commands.compact, _warehouse)
     live = declare(commands.live, _warehouse, _feed)
@@ -124,9 +127,7 @@ def _policy(command: ArgumentParser) -> None:
     command.add_argument(
         "--cooldown-days", dest="cooldown", type=_days, default=STANDARD_POLICY.cooldown
     )
-    command.add_argument(
-        "--template", type=_text_file, default=STANDARD_POLICY.template, help="a prompt file"
-    )
+    command.add_argument("--template", type=_text_file, help="a file with the prompt's template")
 
 
 def _result(command: ArgumentParser) -> None:

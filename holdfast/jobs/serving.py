@@ -42,10 +42,12 @@ class Published:
 
     @cached_property
     def snapshot(self) -> ScoreSnapshot:
+        """The features and predictions that are being served."""
         return current_snapshot(self.warehouse)
 
     @cached_property
     def previous(self) -> ScoreSnapshot:
+        """The refresh before that of ``snapshot``."""
         return previous_snapshot(self.warehouse, self.snapshot)
 
     def rows(self, spec: TableSpec) -> DataFrame:

@@ -19,8 +19,8 @@ def learned_signal_weights(
     """Logistic weights for an intercept and each signal, with the customers who show the signal.
 
     The weights minimise the mean log loss plus ``penalty`` times the squared signal weights, and
-    are null unless both outcomes occur. Signals are on or off, so one aggregation reduces any number
-    of customers to a count per combination, 32 for five signals, and the fit needs nothing else.
+    are null unless both outcomes occur. Signals are on or off, so one aggregation reduces all
+    customers to a count per combination, 32 for five signals, and the fit needs nothing else.
     """
     raised = [F.expr(f"int({signal.raised}) AS `{signal.name}`") for signal in rules.signals]
     combinations = (

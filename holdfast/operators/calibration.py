@@ -1,4 +1,4 @@
-"""Evidence for changing the scoring rules: other thresholds, real outcomes and legacy totals."""
+"""Evidence for changing the scoring rules: other thresholds and real outcomes."""
 
 from __future__ import annotations
 
@@ -61,12 +61,3 @@ def score_backtest(scores: DataFrame, labels: DataFrame) -> DataFrame:
             "recall_at": F.try_divide(caught, F.sum("leavers").over(everyone)),
         }
     )
-
-
-def compare_with_legacy(scores: DataFrame, legacy_scores: DataFrame) -> DataFrame:
-    """Each customer's legacy score and tier beside the corrected ones."""
-    legacy = legacy_scores.selectExpr(
-        "customer_id", "churn_score AS legacy_score", "risk_class AS legacy_class"
-    )
-    both = legacy.join(scores.select("customer_id", "churn_score", "risk_class"), "customer_id")
-    return both.withColumn("tier_differs", F.expr("legacy_class <> risk_class"))

@@ -21,6 +21,12 @@ def only_customers(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return splittable_join(rows, chosen.select("customer_id"), ["customer_id"], "left_semi")
 
 
+def only_accounts(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose account occurs in ``chosen``."""
+    accounts = chosen.select("account_id").distinct()
+    return splittable_join(rows, accounts, ["account_id"], "left_semi")
+
+
 def account_holders(accounts: DataFrame) -> DataFrame:
     """Each pair of an account and one of its holders, once."""
     return accounts.select("account_id", "customer_id").distinct()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import IS_ERROR, Bank
 from holdfast.functions.exact import cents
-from holdfast.operators.customers import per_holder
 from holdfast.operators.features import (
     features_from_totals,
     registration_shares,
@@ -33,6 +32,7 @@ class Evidence(NamedTuple):
     errors: DataFrame
 
     def plus(self, other: Evidence) -> Evidence:
+        """All the evidence of both."""
         return Evidence(stack([self.shares, other.shares]), stack([self.errors, other.errors]))
 
 
@@ -48,12 +48,16 @@ def stored_evidence(recent: Bank) -> Evidence:
 
 
 def new_evidence(
-    registrations: DataFrame, wires: DataFrame, logs: DataFrame, accounts: DataFrame
+    registrations: DataFrame, wires: DataFrame, logs: DataFrame, holders: DataFrame
 ) -> Evidence:
-    """The evidence in newly arrived rows, which may be streams. Each counts in ``arrivals``."""
+    """The evidence in newly arrived rows, which may be streams. Each counts in ``arrivals``.
+
+    ``holders`` lists each pair of an account and a holder once.
+    """
+    held = wires.join(holders, "account_id")
     shares = [
         registration_shares(registrations),
-        per_holder(wires, accounts).select("customer_id", cents("amount").alias("wire_cents")),
+        held.select("customer_id", cents("amount").alias("wire_cents")),
         _active_days(logs),
     ]
     arrived = {"arrivals": F.lit(1)}

@@ -44,24 +44,9 @@ def customer_features(bank: Bank, as_of: datetime, window: timedelta = WINDOW) -
     counts once for each holder of its account.
     """
     recent = bank.during(as_of - window)
-    held = per_holder(_account_totals(recent.transactions), bank.accounts)
-    totals = _totals_of_registered(recent, _transaction_shares(held))
-    return features_from_totals(totals).withColumn("computed_at", instant(as_of))
-
-
-def legacy_features(bank: Bank, as_of: datetime, window: timedelta = WINDOW) -> DataFrame:
-    """The features as one flat join of all five tables yields them, to reconcile a migration.
-
-    Such a join repeats each transaction for every customer, account, log and case row of its
-    holder, which inflates both money totals. They are multiplied here; the join is never built.
-    """
-    recent = bank.during(as_of - window)
-    listings = bank.accounts.groupBy("account_id", "customer_id").agg(F.expr("count(*) AS listed"))
-    held = splittable_join(listings, _account_totals(recent.transactions), ["account_id"])
-    totals = _totals_of_registered(recent, _transaction_shares(_multiply_money(held, "listed")))
-    repeats = "registrations * coalesce(log_rows, 1) * coalesce(case_rows, 1)"
-    inflated = _multiply_money(totals, repeats)
-    return features_from_totals(inflated).withColumn("computed_at", instant(as_of))
+    held = per_holder(account_totals(recent.transactions), bank.accounts)
+    features = features_from_totals(customer_totals(recent, held))
+    return features.withColumn("computed_at", instant(as_of))
 
 
 def wire_features(bank: Bank, as_of: datetime, window: timedelta = WINDOW) -> DataFrame:
@@ -73,7 +58,7 @@ def wire_features(bank: Bank, as_of: datetime, window: timedelta = WINDOW) -> Da
 
 def transaction_features(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """The three ledger features of every account holder who has one of the transactions."""
-    totals = _add_up([_transaction_shares(per_holder(_account_totals(transactions), accounts))])
+    totals = _add_up([_transaction_shares(per_holder(account_totals(transactions), accounts))])
     return features_from_totals(totals, ["txn_count_30d", "total_spend_30d", "wire_out_30d"])
 
 
@@ -98,6 +83,37 @@ def features_from_totals(
     return totals.selectExpr(*keys, *(f"{FEATURES[name]} AS {name}" for name in names))
 
 
+def account_totals(transactions: DataFrame) -> DataFrame:
+    """The ledger cut to one row per account, so that a busy account is small when it is joined.
+
+    Rows can stand for distinct refs only where a ref is unique. The few others keep a row for each
+    ``repeated_ref``. They are found by hash, to keep that shuffle narrow; a collision merely keeps
+    a row more.
+    """
+    hashed = transactions.withColumn("ref_hash", F.xxhash64("transaction_ref"))
+    repeats = hashed.groupBy("ref_hash").agg(F.expr("count(*) > 1 AS repeats")).where("repeats")
+    return (
+        splittable_join(hashed, repeats, ["ref_hash"], "left")
+        .groupBy("account_id", F.expr("if(repeats, transaction_ref, NULL) AS repeated_ref"))
+        .agg(
+            F.expr("count(*) AS postings"),
+            F.sum(cents("amount")).alias("spend_cents"),
+            F.sum(cents(f"if({IS_WIRE}, amount, 0)")).alias("wire_cents"),
+        )
+    )
+
+
+def customer_totals(recent: Bank, held: DataFrame) -> DataFrame:
+    """The summed shares of each registered customer. ``held`` are account totals per holder."""
+    shares = [
+        registration_shares(recent.customers),
+        _transaction_shares(held),
+        *_activity_shares(recent.logs),
+        support_shares(recent.cases),
+    ]
+    return _add_up(shares).where("registrations > 0")
+
+
 def registration_shares(customers: DataFrame) -> DataFrame:
     """One share per customer row. Only an id with such a share gets features."""
     return customers.selectExpr("customer_id", "1 AS registrations")
@@ -127,48 +143,11 @@ def _add_up(shares: Sequence[DataFrame]) -> DataFrame:
     return rows.groupBy("customer_id").agg(*sums)
 
 
-def _totals_of_registered(recent: Bank, transaction_shares: DataFrame) -> DataFrame:
-    shares = [
-        registration_shares(recent.customers),
-        transaction_shares,
-        *_activity_shares(recent.logs),
-        support_shares(recent.cases),
-    ]
-    return _add_up(shares).where("registrations > 0")
-
-
-def _multiply_money(shares: DataFrame, factor: str) -> DataFrame:
-    return shares.withColumns(
-        {name: F.expr(f"{name} * {factor}") for name in ("spend_cents", "wire_cents")}
-    )
-
-
-def _account_totals(transactions: DataFrame) -> DataFrame:
-    """The ledger cut to one row per account, so that a busy account is small when it is joined.
-
-    Rows can stand for distinct refs only where a ref is unique. The few others keep a row for each
-    ``repeated_ref``. They are found by hash, to keep that shuffle narrow; a collision merely keeps
-    a row more.
-    """
-    hashed = transactions.withColumn("ref_hash", F.xxhash64("transaction_ref"))
-    repeats = hashed.groupBy("ref_hash").agg(F.expr("count(*) > 1 AS repeats")).where("repeats")
-    return (
-        splittable_join(hashed, repeats, ["ref_hash"], "left")
-        .groupBy("account_id", F.expr("if(repeats, transaction_ref, NULL) AS repeated_ref"))
-        .agg(
-            F.expr("count(*) AS postings"),
-            F.sum(cents("amount")).alias("spend_cents"),
-            F.sum(cents(f"if({IS_WIRE}, amount, 0)")).alias("wire_cents"),
-        )
-    )
-
-
-def _transaction_shares(held_totals: DataFrame) -> DataFrame:
+def _transaction_shares(held: DataFrame) -> DataFrame:
     """A repeated ref counts once for a customer, on however many of its accounts it occurs."""
-    per_ref = held_totals.groupBy("customer_id", "repeated_ref").agg(
+    per_ref = held.groupBy("customer_id", "repeated_ref").agg(
         F.expr("if(repeated_ref IS NULL, sum(postings), 1) AS transactions"),
-        F.expr("sum(spend_cents) AS spend_cents"),
-        F.expr("sum(wire_cents) AS wire_cents"),
+        *(F.expr(f"sum({name}) AS {name}") for name in held.columns if name.endswith("_cents")),
     )
     return per_ref.drop("repeated_ref")
 

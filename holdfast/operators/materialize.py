@@ -7,8 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from holdfast.session import defaults
 from holdfast.sources.folders import shared_folder
 
+# Lets Spark merge the small partitions of a cached result, as it does for any other.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Save ``rows`` in the shared checkpoint folder and cut their lineage."""
@@ -23,7 +27,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     They are computed at once, so that later plans know their real size and broadcast them only if
     they are small.
     """
-    rows.persist()
+    with defaults(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         rows.count()
         yield rows

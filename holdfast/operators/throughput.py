@@ -14,8 +14,8 @@ from holdfast.operators.events import ROUTES
 from holdfast.operators.materialize import checkpointed
 from holdfast.operators.relational import running_before
 
-# Offsets are unique, so a block of this many holds at most as many messages.
-OFFSET_BLOCK = "shiftright(msg_offset, 22)"
+# Offsets are unique, so a block of 2**18 of them holds at most that many messages.
+OFFSET_BLOCK = "shiftright(msg_offset, 18)"
 
 # The delay below which a message falls in each band of lateness.
 LATENESS_BANDS = {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs.backfill import backfill_scores
 from holdfast.jobs.refresh import REFRESH_INTERVAL, refresh, refresh_incrementally
-from holdfast.operators import calibration, features, history, monitoring, scoring
+from holdfast.operators import calibration, features, history, legacy, monitoring, scoring
 from holdfast.operators.features import WINDOW
 from holdfast.operators.relational import stack
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
@@ -119,15 +119,14 @@ def customer_features_fanout(
     spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """The legacy feature table, whose money totals a flat join inflates."""
-    return features.legacy_features(read_bank(spark, data_dir), as_of)
+    return legacy.legacy_features(read_bank(spark, data_dir), as_of)
 
 
 def churn_predictions_fanout(
     spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Scores from the legacy features beside the corrected ones, marking changed tiers."""
-    legacy = scoring.score_features(customer_features_fanout(spark, data_dir, as_of))
-    return calibration.compare_with_legacy(scores_of(spark, data_dir, as_of), legacy)
+    return legacy.compare_with_legacy(read_bank(spark, data_dir), as_of)
 
 
 def score_history(

@@ -48,18 +48,22 @@ class TableSpec:
         return TableSpec(name, self.fields + TableSpec.of(name, **types).fields)
 
     def keyed_by(self, *columns: str) -> TableSpec:
+        """The same table with a key of several columns."""
         return replace(self, composite_key=columns)
 
     @property
     def key(self) -> str:
+        """The name of the first column."""
         return self.fields[0].name
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in order."""
         return [field.name for field in self.fields]
 
     @property
     def ddl(self) -> str:
+        """The schema as text that Spark's readers accept."""
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
 

@@ -29,6 +29,7 @@ class SemanticTable:
 
     @property
     def all_dimensions(self) -> set[str]:
+        """The plain and the time dimensions together."""
         return {*self.dimensions, *self.time_dimensions}
 
 

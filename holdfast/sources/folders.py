@@ -11,6 +11,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import is_local
+
 
 class Folder:
     """A location that every executor can reach, on any file system that Spark can read."""
@@ -26,9 +28,11 @@ class Folder:
         return f"Folder({self.path!r})"
 
     def exists(self) -> bool:
+        """Whether anything is stored at this location."""
         return self._files.exists(self._location)
 
     def create(self) -> None:
+        """Make the folder and its parents, unless they are there."""
         self._files.mkdirs(self._location)
 
     def labels(self, key: str) -> list[str]:
@@ -69,6 +73,7 @@ class Folder:
             stream.close()
 
     def read_note(self, name: str) -> dict:
+        """The document that ``write_note`` stored under that name."""
         stream = self._files.open((self / f"_{name}.json")._location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -114,7 +119,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="holdfast-")
     if not context.getCheckpointDir():

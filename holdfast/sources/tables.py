@@ -32,9 +32,11 @@ class Snapshots:
         return [self.folder / f"version={label}" for label in self.folder.labels("version")]
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return bool(self.versions())
 
     def current(self) -> Folder:
+        """The latest version."""
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
@@ -167,6 +169,7 @@ class KeyedTable:
         self._snapshots = Snapshots(folder)
 
     def exists(self) -> bool:
+        """Whether the table has ever been written."""
         return self._snapshots.exists()
 
     def replace(self, rows: DataFrame) -> None:
@@ -238,6 +241,7 @@ class DailyTable:
             staging.write_note("run", {"days": [day.isoformat() for day in days]})
 
     def read(self) -> DataFrame:
+        """The rows of every day, as it was last written."""
         newest = {
             day: version / f"{self.spec.key}={day}"
             for version in self._snapshots.versions()

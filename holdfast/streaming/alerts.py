@@ -23,9 +23,9 @@ from holdfast.operators.alerts import (
     watched_accounts,
     wires_near,
 )
-from holdfast.operators.customers import customer_ids, only_customers, per_holder
+from holdfast.operators.customers import only_accounts, per_holder
 from holdfast.operators.events import parse_messages, parse_wires
-from holdfast.operators.journeys import ERROR_LOOKBACK, with_recent_errors
+from holdfast.operators.journeys import ERROR_LOOKBACK, errors_near, with_recent_errors
 from holdfast.operators.materialize import cached
 from holdfast.operators.relational import splittable_join, stack
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
@@ -121,6 +121,7 @@ def alert_on_wire_totals(
         if totals.has(batch):
             return
         with (
+            cached(postings),
             cached(_held_wires(warehouse, postings)) as wires,
             cached(running_wire_totals(wires, totals.read(only=wires))) as running,
         ):
@@ -148,15 +149,16 @@ def match_errors_with_wires(
     def match(rows: DataFrame, batch: str) -> None:
         if matches.has(batch):
             return
-        wires.append(_held_wires(warehouse, parse_wires(rows)), batch)
+        with cached(parse_wires(rows)) as postings:
+            wires.append(_held_wires(warehouse, postings), batch)
         errors.append(parse_messages(rows, "LOG").where(IS_ERROR).drop("msg_offset"), batch)
         moments = stack(
             table.read_batches([batch]).selectExpr("customer_id", f"{table.spec.event_time} AS at")
             for table in (wires, errors)
         )
         with cached(wires_near(wires.read(), moments, lookback)) as near:
-            theirs = only_customers(errors.read(), customer_ids(near))
             probes = near.withColumnRenamed("posting_date", "at")
+            theirs = errors_near(errors.read(), probes, lookback)
             found = with_recent_errors(probes, theirs, lookback).where("error_count > 0")
             matches.upsert(found.select(*WIRES_AFTER_ERRORS.columns), batch)
 
@@ -164,4 +166,6 @@ def match_errors_with_wires(
 
 
 def _held_wires(warehouse: Warehouse, wires: DataFrame) -> DataFrame:
-    return per_holder(wires, warehouse.table(ACCOUNTS).read()).selectExpr(*SEEN_WIRES.columns)
+    """Cached wires, once for each holder. Only the accounts that they touch are shuffled."""
+    accounts = only_accounts(warehouse.table(ACCOUNTS).read(), wires)
+    return per_holder(wires, accounts).selectExpr(*SEEN_WIRES.columns)

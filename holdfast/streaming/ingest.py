@@ -23,6 +23,8 @@ from holdfast.streaming.runner import start
 
 log = logging.getLogger(__name__)
 
+CONSUMER = "ingest"
+
 REJECTS = TableSpec.of(
     "rejects", msg_offset="bigint", received_at="timestamp_ntz", reason="string", body="string"
 )
@@ -34,16 +36,17 @@ def ingest_feed(
     feed: str,
     flush_interval: timedelta | None = FLUSH_INTERVAL,
     files_per_batch: int | None = None,
+    consumer: str = CONSUMER,
 ) -> StreamingQuery:
     """Follow a topic or folder. With no ``flush_interval``, store what has arrived and stop.
 
-    The position is saved in the warehouse. A batch that a stop interrupts is replayed at the next
-    start, and each table takes it only once.
+    The position is saved in the warehouse under the name ``consumer``; give each feed its own. A
+    batch that a stop interrupts is replayed at the next start, and each table takes it only once.
     """
     messages = read_feed(warehouse.spark, feed, flush_interval, files_per_batch)
     # A topic is polled without pause: its connector holds messages back until a flush is due.
     every = timedelta(0) if flush_interval and is_topic(feed) else flush_interval
-    return start(messages, partial(store_batch, warehouse), warehouse.checkpoint("ingest"), every)
+    return start(messages, partial(store_batch, warehouse), warehouse.checkpoint(consumer), every)
 
 
 def store_batch(warehouse: Warehouse, messages: DataFrame, batch: str) -> dict[str, int]:
@@ -65,8 +68,8 @@ def store_batch(warehouse: Warehouse, messages: DataFrame, batch: str) -> dict[s
         }
         writes[REJECTS] = rejected_messages(decoded)
         writes[INGEST_LOG] = tally.withColumn("batch_name", F.lit(batch))
-        due = [spec for spec in writes if spec.name in counts or spec is INGEST_LOG]
-        for_each(warehouse.spark, lambda spec: warehouse.table(spec).append(writes[spec], batch), due)
+        due = [warehouse.table(spec) for spec in writes if spec.name in {*counts, INGEST_LOG.name}]
+        for_each(warehouse.spark, lambda table: table.append(writes[table.spec], batch), due)
     finally:
         decoded.unpersist()
     log.info("batch %s stored %s", batch, counts)

@@ -18,7 +18,7 @@ from holdfast.operators.throughput import error_rates, transaction_windows
 from holdfast.schemas import TRANSACTIONS, TableSpec
 from holdfast.sources.tables import KeyedTable
 from holdfast.sources.warehouse import Warehouse
-from holdfast.streaming.runner import keeping_state, start, state_on_disk
+from holdfast.streaming.runner import start_stateful
 
 TRANSACTION_WINDOWS = TableSpec.of(
     "transaction_windows",
@@ -62,17 +62,16 @@ def drop_resent_transactions(
 ) -> StreamingQuery:
     """Append each distinct transaction once.
 
-    The state grows with the feed, so it lives on disk and holds only a digest per transaction.
+    The state grows with the feed, so it holds only a digest per transaction.
     """
     postings = parse_messages(messages, "TXN").withColumn("digest", row_digest(TRANSACTIONS))
     first_copies = postings.dropDuplicates(["digest"]).select(*TRANSACTIONS.columns)
-    write = keeping_state(warehouse.table(DISTINCT_TRANSACTIONS).append)
-    with state_on_disk(warehouse.spark):
-        return start(first_copies, write, warehouse.checkpoint(DISTINCT_TRANSACTIONS.name), every)
+    table = warehouse.table(DISTINCT_TRANSACTIONS)
+    return start_stateful(first_copies, table.append, warehouse.checkpoint(table.spec.name), every)
 
 
 def _track(
     warehouse: Warehouse, windows: DataFrame, table: KeyedTable, every: timedelta | None
 ) -> StreamingQuery:
     checkpoint = warehouse.checkpoint(table.spec.name)
-    return start(windows, keeping_state(table.upsert), checkpoint, every, mode="update")
+    return start_stateful(windows, table.upsert, checkpoint, every, mode="update")

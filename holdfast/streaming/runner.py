@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.session import defaults, is_local
 from holdfast.sources.folders import Folder
 
 # Receives a batch's rows and a name that is the same when the batch is replayed after a restart.
@@ -46,27 +46,26 @@ def start(
     return writer.option("checkpointLocation", checkpoint.path).start()
 
 
-def keeping_state(write: Callable[[DataFrame, str], bool]) -> BatchHandler:
-    """Wrap a write that skips replayed batches for use behind a stateful operator.
+def start_stateful(
+    stream: DataFrame,
+    write: Callable[[DataFrame, str], bool],
+    checkpoint: Folder,
+    every: timedelta | None = None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Like ``start``, for a stream with state and a ``write`` that is False if it skips a replay.
 
-    Spark saves a batch's state only if its rows are computed, so a skipped batch is still run.
+    Unless the session chose otherwise, the state lives on disk, because it grows with the feed.
     """
 
     def handle(rows: DataFrame, batch: str) -> None:
+        # Spark saves a batch's state only if its rows are computed.
         if not write(rows, batch):
             rows.write.format("noop").mode("append").save()
 
-    return handle
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, unless the session chose else."""
-    unset = [key for key in _ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    spark, settings = stream.sparkSession, dict(_ON_DISK)
+    if is_local(spark):
+        # State partitions are never merged, and one machine would commit 200 of them per batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with defaults(spark, settings):
+        return start(stream, handle, checkpoint, every, mode)

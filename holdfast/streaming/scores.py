@@ -1,7 +1,7 @@
 """A score per customer that follows the feed, between two refreshes.
 
-The stored tables are read once, to seed Spark's streaming state with each customer's totals. From
-then on a batch costs what its own messages cost, and the ledger and the logs are not scanned again.
+The stored facts are read once, to seed Spark's streaming state with each customer's totals. From
+then on a batch reads its own messages and the account holders, and never the ledger or the logs.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.functions.times import within
+from holdfast.jobs.parallel import for_each
+from holdfast.operators.customers import account_holders
 from holdfast.operators.events import parse_messages, parse_wires
 from holdfast.operators.evidence import Evidence, new_evidence, score_evidence, stored_evidence
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
 from holdfast.schemas import LOGS, TRANSACTIONS, TableSpec
 from holdfast.sources.warehouse import Warehouse
-from holdfast.streaming.runner import keeping_state, start, state_on_disk
+from holdfast.streaming.runner import start_stateful
 
 LIVE_SCORES = TableSpec.of(
     "live_scores",
@@ -43,6 +45,7 @@ SEED_SHARES = TableSpec.of(
     sentiment_units="double",
 )
 SEED_ERRORS = TableSpec.of("live_score_errors", customer_id="string", log_id="string")
+SEED_HOLDERS = TableSpec.of("live_score_holders", account_id="string", customer_id="string")
 
 
 def keep_scores_live(
@@ -59,13 +62,17 @@ def keep_scores_live(
     and count once the registration arrives.
     """
     table = warehouse.keyed_table(LIVE_SCORES)
-    shares, errors = warehouse.table(SEED_SHARES), warehouse.table(SEED_ERRORS)
+    shares, errors, holders = map(warehouse.table, (SEED_SHARES, SEED_ERRORS, SEED_HOLDERS))
     since = as_of - rules.window
-    bank = warehouse.bank(since)
     if not table.exists():
-        stored = stored_evidence(bank)
-        shares.append(stored.shares, "start")
-        errors.append(stored.errors, "start")
+        bank = warehouse.bank(since)
+        known = stored_evidence(bank)
+        seeds = {
+            shares: known.shares,
+            errors: known.errors,
+            holders: account_holders(bank.accounts),
+        }
+        for_each(warehouse.spark, lambda seed: seed.append(seeds[seed], "start"), seeds)
         first_scores = score_evidence(Evidence(shares.read(), errors.read()), rules)
         table.replace(first_scores.select(*LIVE_SCORES.columns))
 
@@ -73,15 +80,9 @@ def keep_scores_live(
         registrations=parse_messages(messages, "USER"),
         wires=parse_wires(messages).where(within(TRANSACTIONS.event_time, since)),
         logs=parse_messages(messages, "LOG").where(within(LOGS.event_time, since)),
-        accounts=bank.accounts,
+        holders=holders.read(),
     )
     evidence = Evidence(shares.stream(), errors.stream()).plus(arrivals)
-    changed = score_evidence(evidence, rules).where("arrivals > 0")
-    with state_on_disk(warehouse.spark):
-        return start(
-            changed.select(*LIVE_SCORES.columns),
-            keeping_state(table.upsert),
-            warehouse.checkpoint(LIVE_SCORES.name),
-            every,
-            mode="update",
-        )
+    changed = score_evidence(evidence, rules).where("arrivals > 0").select(*LIVE_SCORES.columns)
+    checkpoint = warehouse.checkpoint(LIVE_SCORES.name)
+    return start_stateful(changed, table.upsert, checkpoint, every, mode="update")

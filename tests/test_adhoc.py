@@ -16,7 +16,7 @@ def session(spark):
 
 
 def test_a_query_takes_a_limit_and_parameters(session):
-    text = "WITH big AS (SELECT id FROM numbers WHERE id >= :least) SELECT * FROM big ORDER BY id;\n"
+    text = "WITH big AS (SELECT id FROM numbers WHERE id >= :least) SELECT * FROM big ORDER BY 1;\n"
     assert values(run_query(session, text, limit=2, parameters={"least": 2}), "id") == [2, 3]
 
 

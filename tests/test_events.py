@@ -1,4 +1,4 @@
-"""Decoding and encoding of feed messages. All bodies, broken ones too, are made up for the tests."""
+"""Decoding and encoding messages. All bodies, broken ones too, are made up for the tests."""
 
 from __future__ import annotations
 

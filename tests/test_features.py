@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from holdfast.functions.times import TICK
-from holdfast.operators.features import customer_features, legacy_features, wire_features
+from holdfast.operators.features import customer_features, wire_features
+from holdfast.operators.legacy import legacy_features
 from tests.support import (
     AS_OF,
     DAY,

@@ -183,7 +183,8 @@ def test_clusters_are_tight_and_settled(spark, request, extracts):
 
 def test_clusters_do_not_depend_on_the_layout_of_the_input(spark, awkward_dir, folder):
     rows = records(stated(awkward_dir, "customer_features"))
-    layouts = [frame(spark, FEATURE_TABLE, rows), frame(spark, FEATURE_TABLE, rows[::-1]).coalesce(3)]
+    forwards, backwards = (frame(spark, FEATURE_TABLE, order) for order in (rows, rows[::-1]))
+    layouts = [forwards, backwards.coalesce(3)]
     first, second = (
         values(cluster_customers(layout, folder), "customer_id", "cluster_no") for layout in layouts
     )

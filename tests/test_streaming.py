@@ -20,6 +20,7 @@ from holdfast.sources.tables import KeyedTable
 from holdfast.streaming import alerts, monitors, scores, upserts
 from holdfast.streaming.change_feed import ChangeFeed, retain_on_new_transactions
 from holdfast.streaming.ingest import INGEST_LOG, REJECTS, ingest_feed
+from holdfast.streaming.monitors import DISTINCT_TRANSACTIONS, ERROR_RATES, TRANSACTION_WINDOWS
 from tests.support import (
     AS_OF,
     DAY,
@@ -58,12 +59,12 @@ UPSERTING_JOBS = {
     "customer_upsert": (upserts.upsert_customers, upserts.KEYED_CUSTOMERS),
     "ledger_merge": (upserts.upsert_transactions, KEYED_LEDGER),
     "stream_churn_scores": (keep_scores, scores.LIVE_SCORES),
-    "stream_transaction_windows": (monitors.track_transaction_windows, monitors.TRANSACTION_WINDOWS),
-    "stream_error_rates": (monitors.track_error_rates, monitors.ERROR_RATES),
+    "stream_transaction_windows": (monitors.track_transaction_windows, TRANSACTION_WINDOWS),
+    "stream_error_rates": (monitors.track_error_rates, ERROR_RATES),
     "stream_error_then_wire": (alerts.match_errors_with_wires, alerts.WIRES_AFTER_ERRORS),
 }
 APPENDING_JOBS = {
-    "stream_dedup_transactions": (monitors.drop_resent_transactions, monitors.DISTINCT_TRANSACTIONS),
+    "stream_dedup_transactions": (monitors.drop_resent_transactions, DISTINCT_TRANSACTIONS),
     "stream_high_risk_activity": (watch_activity, alerts.HIGH_RISK_ACTIVITY),
     "stream_wire_alerts": (alert_on_wires, alerts.WIRE_ALERTS),
 }
@@ -124,13 +125,11 @@ def test_a_running_consumer_stores_a_lone_message_after_a_bad_one(warehouse, fee
     assert values(warehouse.table(TRANSACTIONS).read(), "amount") == [2.0]
 
 
-def test_each_feed_has_its_own_position(warehouse, tmp_path):
-    for amount in (1.0, 2.0):
-        feed = tmp_path / f"feed-{amount}"
-        deliver(feed, message_rows([envelope("TXN", posting(amount))]))
-        ingest_feed(warehouse, str(feed), None).awaitTermination()
-    ingest_feed(warehouse, f"{feed}/", None).awaitTermination()
-    assert values(warehouse.table(TRANSACTIONS).read(), "amount") == [1.0, 2.0]
+def test_each_consumer_has_its_own_position(warehouse, feed):
+    deliver(feed, message_rows([envelope("TXN", posting(1.0))]))
+    for consumer in ("first", "second", "first"):
+        ingest_feed(warehouse, str(feed), None, consumer=consumer).awaitTermination()
+    assert values(warehouse.table(TRANSACTIONS).read(), "amount") == [1.0, 1.0]
 
 
 def test_live_scores_rewrite_only_touched_customers(spark, warehouse, feed, monkeypatch):

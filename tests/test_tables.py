@@ -18,6 +18,7 @@ from tests.support import (
     DAY,
     SimulatedCrash,
     account,
+    assert_same,
     customer,
     frame,
     physical_plan,
@@ -145,7 +146,7 @@ def test_the_latest_upsert_of_a_key_wins_also_across_a_fold(spark, folder):
         assert table.upsert(pairs(spark, change), batch)
         assert not table.upsert(pairs(spark, {"a": -1}), batch)
         expected |= change
-        assert values(table.read(), "key", "value") == values(pairs(spark, expected), "key", "value")
+        assert_same(table.read(), pairs(spark, expected))
     wanted = pairs(spark, {"a": 0, None: 0, "absent": 0})
     assert values(table.read(only=wanted), "key", "value") == [("a", 3), (None, 1)]
 
