@@ -15,7 +15,6 @@ from holdfast.functions.times import instant, utc_now
 from holdfast.jobs import bootstrap as loading
 from holdfast.jobs import refresh as refreshing
 from holdfast.jobs.backfill import backfill_scores
-from holdfast.jobs.cycle import run_cycle
 from holdfast.jobs.indexing import SearchIndex
 from holdfast.jobs.retention import RetentionPolicy, configured_policy, draft_backlog, run_retention
 from holdfast.jobs.serving import REPORTS, Published
@@ -32,6 +31,7 @@ from holdfast.sources import feed
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming import alerts, monitors, scores, upserts
 from holdfast.streaming.change_feed import retain_on_new_transactions
+from holdfast.streaming.cycle import run_cycle
 from holdfast.streaming.ingest import INGEST_LOG, REJECTS, ingest_feed
 
 # Live jobs that need nothing but the warehouse and the feed, and those that start from the scores.

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import defaults
+
 # Plan nodes through which even a query can run a program or a Java method of its choice.
 _ESCAPES = (
     "org.apache.spark.sql.catalyst.plans.logical.ScriptTransformation",
@@ -32,7 +34,7 @@ def run_query(
     """The result of one query over the session's views, cut to ``limit`` rows if that is given.
 
     Spark's own grammar for queries decides, before anything runs, so no statement that writes,
-    drops, alters or sets gets through. What a query may read is up to the cluster's permissions.
+    drops, alters or sets gets through. A query may read any table or view, but no file by its path.
     """
     query = text.strip().rstrip(";")
     try:
@@ -40,7 +42,8 @@ def run_query(
     except ParseException as error:
         raise QueryError(f"not a single valid query: {error.getMessage()}", text) from error
     try:
-        result = spark.sql(query, args=dict(parameters or {}))
+        with defaults(spark, {"spark.sql.runSQLOnFiles": "false"}):
+            result = spark.sql(query, args=dict(parameters or {}))
     except AnalysisException as error:
         raise QueryError(f"invalid query: {error.getMessage()}", text) from error
     plan = result._jdf.queryExecution().analyzed().toJSON()

@@ -7,8 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from holdfast.session import defaults
-from holdfast.sources.folders import shared_folder
+from holdfast.session import defaults, shared_path
 
 # Lets Spark merge the small partitions of a cached result, as it does for any other.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -16,7 +15,7 @@ _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning":
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Save ``rows`` in the shared checkpoint folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
+    shared_path(rows.sparkSession)
     return rows.checkpoint()
 
 

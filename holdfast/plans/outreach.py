@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs.bootstrap import load_extract
-from holdfast.jobs.cycle import run_cycle
 from holdfast.jobs.parallel import for_each
 from holdfast.jobs.refresh import REFRESH_INTERVAL
 from holdfast.jobs.retention import (
@@ -27,6 +26,7 @@ from holdfast.plans.inputs import EXTRACT_TIME, FEED_END, scores_of, scratch_war
 from holdfast.schemas import ACCOUNTS, BASE_TABLES, CASES, CONTACTS, CUSTOMERS, MESSAGES
 from holdfast.sources.extracts import extract_path, read_extract
 from holdfast.sources.warehouse import Warehouse
+from holdfast.streaming.cycle import run_cycle
 
 
 def last_contact(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:

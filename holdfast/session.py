@@ -1,7 +1,8 @@
-"""A Spark session with the settings that suit these jobs."""
+"""The Spark session: settings that suit these jobs, and the folder that executors share."""
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -37,6 +38,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
+def shared_path(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, after making sure ``checkpoint()`` works.
+
+    Only a session on one machine may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="holdfast-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+    return path
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings on which the session has not decided."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
@@ -11,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.session import is_local
+from holdfast.session import shared_path
 
 
 class Folder:
@@ -42,10 +41,13 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}="))
 
+    def size(self) -> int:
+        """The bytes of all files at this location."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def fingerprint(self) -> str:
         """A short text that changes when the content is replaced."""
-        changed_at = self._files.getFileStatus(self._location).getModificationTime()
-        return f"{changed_at}-{self._files.getContentSummary(self._location).getLength()}"
+        return f"{self._files.getFileStatus(self._location).getModificationTime()}-{self.size()}"
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` here as a new Parquet table and return the stored rows."""
@@ -111,22 +113,6 @@ class Folder:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named in ``spark.checkpoint.dir``, after making sure ``checkpoint()`` works.
-
-    Only a session on one machine may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="holdfast-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(path)
-    return Folder(spark, path)
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new location in the shared folder, for the tables of one run."""
-    return shared_folder(spark) / f"holdfast-{purpose}-{uuid4().hex}"
+    return Folder(spark, shared_path(spark)) / f"holdfast-{purpose}-{uuid4().hex}"

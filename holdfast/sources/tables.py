@@ -20,6 +20,9 @@ from holdfast.operators.relational import first_per_key, stack
 from holdfast.schemas import TableSpec
 from holdfast.sources.folders import Folder
 
+# Names the change of a keyed table that stands for all earlier ones. No batch can have this name.
+_MERGED = "~merged"
+
 
 class Snapshots:
     """Numbered versions of a folder, of which the highest is current."""
@@ -159,7 +162,8 @@ class KeyedTable:
     """A table with one row per key that takes upserts.
 
     An upsert writes only its own rows, and a read lays them over the base. Once ``max_changes``
-    upserts have gathered, they are folded into a new base.
+    upserts have gathered they are merged into one. The base is rewritten only when they have grown
+    to a fifth of its size, so the cost of an upsert does not grow with the table.
     """
 
     def __init__(self, folder: Folder, spec: TableSpec, max_changes: int = 50) -> None:
@@ -178,21 +182,20 @@ class KeyedTable:
             conform(rows, self.spec, utc_now()).write.parquet((staging / "base").path)
 
     def has(self, batch: str) -> bool:
-        """Whether ``batch`` is among the unfolded upserts, which always include the latest."""
-        return any(label.partition("-")[2] == batch for label in self._changes())
+        """Whether ``batch`` was upserted since the base was written, as the latest always was."""
+        labels = self._snapshots.current().labels("change") if self.exists() else []
+        return any(label.partition("-")[2] == batch for label in labels)
 
     def upsert(self, rows: DataFrame, batch: str) -> bool:
         """Insert or replace ``rows``, one per key, unless the batch is a replay. True if new."""
-        if self.has(batch):
+        if self.has(_checked(batch)):
             return False
-        if not self.exists():
+        if self.exists():
+            self._tidy(self._snapshots.current())
+        else:
             with self._snapshots.publishing() as staging:
                 (staging / "base").create()
-        elif len(self._changes()) >= self.max_changes:
-            self.replace(self.read())
-        label = f"{len(self._changes()):09d}-{_checked(batch)}"
-        with (self._snapshots.current() / "changes" / f"change={label}").publishing() as staging:
-            conform(rows, self.spec, utc_now()).write.mode("append").parquet(staging.path)
+        self._add_change(self._snapshots.current(), conform(rows, self.spec, utc_now()), batch)
         return True
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
@@ -204,27 +207,46 @@ class KeyedTable:
         if not self.exists():
             return self._snapshots.folder.scan(self.spec.ddl, [])
         version = self._snapshots.current()
-        folder = version / "changes"
-        upserts = [folder / f"change={label}" for label in folder.labels("change")]
+        upserts = self._live_changes(version)
         base = version.scan(self.spec.ddl, [version / "base"])
-        changes = folder.scan(f"{self.spec.ddl}, change string", upserts, partitioned=True)
+        changes = self._scan(version, upserts)
         if only is not None:
             wanted = only.select(*self.keys).distinct()
             base, changes = (self._match(rows, wanted, "left_semi") for rows in (base, changes))
         if not upserts:
             return base
-        untouched = self._match(base, changes, "left_anti")
-        if len(upserts) > 1:
-            changes = first_per_key(changes, self.keys, [F.desc("change")])
-        return untouched.unionByName(changes.drop("change"))
+        latest = self._latest(changes) if len(upserts) > 1 else changes.drop("change")
+        return self._match(base, changes, "left_anti").unionByName(latest)
+
+    def _tidy(self, version: Folder) -> None:
+        upserts = self._live_changes(version)
+        if len(upserts) < self.max_changes:
+            return
+        if 5 * sum(upsert.size() for upsert in upserts) > (version / "base").size():
+            self.replace(self.read())
+        else:
+            self._add_change(version, self._latest(self._scan(version, upserts)), _MERGED)
+
+    def _add_change(self, version: Folder, rows: DataFrame, name: str) -> None:
+        label = f"{len(version.labels('change')):09d}-{name}"
+        with (version / f"change={label}").publishing() as staging:
+            rows.write.mode("append").parquet(staging.path)
+
+    def _live_changes(self, version: Folder) -> list[Folder]:
+        labels = version.labels("change")
+        merges = [place for place, label in enumerate(labels) if label.endswith(_MERGED)]
+        return [version / f"change={label}" for label in labels[max(merges, default=0) :]]
+
+    def _scan(self, version: Folder, upserts: Sequence[Folder]) -> DataFrame:
+        return version.scan(f"{self.spec.ddl}, change string", upserts, partitioned=True)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.keys, [F.desc("change")]).drop("change")
 
     def _match(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         keys = other.selectExpr(*(f"{key} AS _{key}" for key in self.keys))
         return rows.join(keys, [F.expr(f"{key} <=> _{key}") for key in self.keys], how)
 
-    def _changes(self) -> list[str]:
-        return (self._snapshots.current() / "changes").labels("change") if self.exists() else []
-
 
 class DailyTable:
     """A table partitioned by its first column, a date, whose days can be written again."""

@@ -141,7 +141,7 @@ def match_errors_with_wires(
     """Keep a table of the wires that followed an app error of the same customer within a day.
 
     Either event may arrive first, however late, so both kinds are stored. After each batch the
-    wires near its events are matched again.
+    wires near its events are matched again, reading no further back than its oldest event needs.
     """
     wires, errors = warehouse.table(SEEN_WIRES), warehouse.table(SEEN_ERRORS)
     matches = warehouse.keyed_table(WIRES_AFTER_ERRORS)
@@ -156,9 +156,13 @@ def match_errors_with_wires(
             table.read_batches([batch]).selectExpr("customer_id", f"{table.spec.event_time} AS at")
             for table in (wires, errors)
         )
-        with cached(wires_near(wires.read(), moments, lookback)) as near:
+        earliest = moments.agg(F.min("at")).first()[0]
+        if earliest is None:
+            return
+        since = max(earliest, datetime.min + lookback) - lookback
+        with cached(wires_near(wires.read(since), moments, lookback)) as near:
             probes = near.withColumnRenamed("posting_date", "at")
-            theirs = errors_near(errors.read(), probes, lookback)
+            theirs = errors_near(errors.read(since), probes, lookback)
             found = with_recent_errors(probes, theirs, lookback).where("error_count > 0")
             matches.upsert(found.select(*WIRES_AFTER_ERRORS.columns), batch)
 

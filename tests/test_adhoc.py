@@ -30,6 +30,7 @@ def test_words_in_texts_and_comments_are_harmless(session):
         "",
         "SELEC 1",
         "SELECT missing FROM numbers",
+        "SELECT * FROM text.`{folder.parent}`",
         "DROP VIEW numbers",
         "SELECT 1; DROP VIEW numbers",
         "ALTER VIEW numbers RENAME TO gone",

@@ -7,7 +7,6 @@ from dataclasses import replace
 import pytest
 
 from holdfast.functions.times import TICK
-from holdfast.jobs.cycle import run_cycle
 from holdfast.jobs.retention import (
     DRAFTS,
     RetentionPolicy,
@@ -21,6 +20,7 @@ from holdfast.plans import outreach
 from holdfast.plans.inputs import FEED_END
 from holdfast.schemas import BASE_TABLES, CONTACTS, CUSTOMERS, MESSAGES, TableSpec
 from holdfast.sources.extracts import extract_path
+from holdfast.streaming.cycle import run_cycle
 from tests.support import (
     AS_OF,
     DAY,

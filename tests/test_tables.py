@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS, TableSpec
-from holdfast.sources.folders import scratch_folder, shared_folder
+from holdfast.session import shared_path
+from holdfast.sources.folders import scratch_folder
 from holdfast.sources.tables import AppendTable, DailyTable, KeyedTable, Snapshots
 from holdfast.sources.warehouse import Warehouse
 from tests.support import (
@@ -139,16 +140,22 @@ def test_attached_data_is_read_in_place(spark, folder):
         table.attach(folder.path)
 
 
-def test_the_latest_upsert_of_a_key_wins_also_across_a_fold(spark, folder):
-    table, expected = KeyedTable(folder, PAIRS, max_changes=2), {"a": 0, "b": 0, None: 0}
+@pytest.mark.parametrize(("other_rows", "bases_written"), [(0, 3), (20_000, 1)])
+def test_the_latest_upsert_wins_and_a_large_base_is_not_rewritten(
+    spark, folder, other_rows, bases_written
+):
+    table = KeyedTable(folder, PAIRS, max_changes=2)
+    expected = {"a": 0, "b": 0, None: 0} | {str(number): number for number in range(other_rows)}
     table.replace(pairs(spark, expected))
-    for batch, change in {"z": {"a": 1, None: 1}, "y": {"a": 2}, "x": {"c": 3, "a": 3}}.items():
+    changes = [{"a": 1, None: 1}, {"a": 2}, {"c": 3, "a": 3}, {"b": 4}, {"c": 5}]
+    for batch, change in zip("zyxwv", changes, strict=True):
         assert table.upsert(pairs(spark, change), batch)
         assert not table.upsert(pairs(spark, {"a": -1}), batch)
         expected |= change
         assert_same(table.read(), pairs(spark, expected))
     wanted = pairs(spark, {"a": 0, None: 0, "absent": 0})
     assert values(table.read(only=wanted), "key", "value") == [("a", 3), (None, 1)]
+    assert len(Snapshots(folder).versions()) == bases_written
 
 
 def test_writing_a_day_again_replaces_that_day_only(spark, folder):
@@ -170,7 +177,7 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path)
         "spark.checkpoint.dir": str(tmp_path),
     }
     session = spark.newSession()
-    shared_folder(spark)
+    shared_path(spark)
     for key, value in changes.items():
         session.conf.set(key, value)
     assert Path(scratch_folder(session, "test").path).parent == tmp_path
@@ -179,4 +186,4 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path)
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_path(SimpleNamespace(sparkContext=context, conf={}))
