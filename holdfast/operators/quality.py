@@ -41,16 +41,6 @@ def first_fault(spec: TableSpec) -> Column:
     return F.expr(f"coalesce({', '.join([*faults, 'string(NULL)'])})")
 
 
-def row_digest(spec: TableSpec) -> Column:
-    """256 bits that stand for a whole row, so that long texts stay out of shuffles and state."""
-    # Adding zero turns -0.0 into 0.0, which it equals.
-    values = [
-        f"string({field.name} + 0)" if field.type == "double" else f"string({field.name})"
-        for field in spec.fields
-    ]
-    return F.expr(f"unhex(sha2(to_json(array({', '.join(values)})), 256))")
-
-
 def constraint_violations(tables: Tables) -> DataFrame:
     """One row per value that is missing though required, or longer than its column allows."""
     return stack(_violations(rows, spec) for spec, rows in tables.items())

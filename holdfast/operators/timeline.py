@@ -17,7 +17,7 @@ from holdfast.functions.times import slot_number
 from holdfast.operators.relational import running_before, splittable_join, stack
 
 # No task sorts more of one customer's timeline than this stretch, or than one row per stretch.
-_BLOCK = timedelta(minutes=10)
+_BLOCK = timedelta(hours=1)
 
 
 def lasting(

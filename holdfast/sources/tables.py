@@ -54,8 +54,8 @@ class Snapshots:
 class AppendTable:
     """A table that grows by named batches, each stored whole and at most once.
 
-    Dated facts are partitioned by month and sorted by time within a file, so that a trailing window
-    skips old folders and row groups.
+    Dated facts are partitioned by month, so that a trailing window skips old folders while a batch
+    with late rows still makes few files. Compaction then groups the rows of a month by day.
     """
 
     def __init__(self, folder: Folder, spec: TableSpec) -> None:
@@ -143,7 +143,7 @@ class AppendTable:
         writer = rows.write
         if time := self.spec.event_time:
             by_month = rows.withColumn("month", F.trunc(F.to_date(time), "month"))
-            writer = by_month.sortWithinPartitions("month", time).write.partitionBy("month")
+            writer = by_month.write.partitionBy("month")
         writer.mode("append").parquet(target.path)
 
     def _scan(

@@ -10,15 +10,15 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.operators.events import parse_messages
-from holdfast.operators.quality import row_digest
 from holdfast.operators.throughput import error_rates, transaction_windows
 from holdfast.schemas import TRANSACTIONS, TableSpec
 from holdfast.sources.tables import KeyedTable
 from holdfast.sources.warehouse import Warehouse
-from holdfast.streaming.runner import start_stateful
+from holdfast.streaming.runner import start_aggregation
 
 TRANSACTION_WINDOWS = TableSpec.of(
     "transaction_windows",
@@ -62,16 +62,25 @@ def drop_resent_transactions(
 ) -> StreamingQuery:
     """Append each distinct transaction once.
 
-    The state grows with the feed, so it holds only a digest per transaction.
+    A stream's ``dropDuplicates`` would send a storm of resends to one task, while an aggregation
+    collapses it in the map tasks. Spark stamps each batch with one time, and again with the same on
+    a replay, so a transaction is new for as long as it has been seen at a single time.
     """
-    postings = parse_messages(messages, "TXN").withColumn("digest", row_digest(TRANSACTIONS))
-    first_copies = postings.dropDuplicates(["digest"]).select(*TRANSACTIONS.columns)
+    first_copies = (
+        parse_messages(messages, "TXN")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*TRANSACTIONS.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
     table = warehouse.table(DISTINCT_TRANSACTIONS)
-    return start_stateful(first_copies, table.append, warehouse.checkpoint(table.spec.name), every)
+    checkpoint = warehouse.checkpoint(table.spec.name)
+    return start_aggregation(first_copies, table.append, checkpoint, every)
 
 
 def _track(
     warehouse: Warehouse, windows: DataFrame, table: KeyedTable, every: timedelta | None
 ) -> StreamingQuery:
     checkpoint = warehouse.checkpoint(table.spec.name)
-    return start_stateful(windows, table.upsert, checkpoint, every, mode="update")
+    return start_aggregation(windows, table.upsert, checkpoint, every)

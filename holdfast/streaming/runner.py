@@ -46,14 +46,13 @@ def start(
     return writer.option("checkpointLocation", checkpoint.path).start()
 
 
-def start_stateful(
+def start_aggregation(
     stream: DataFrame,
     write: Callable[[DataFrame, str], bool],
     checkpoint: Folder,
     every: timedelta | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
-    """Like ``start``, for a stream with state and a ``write`` that is False if it skips a replay.
+    """Write the groups that each batch changes. ``write`` returns False if it skips a replay.
 
     Unless the session chose otherwise, the state lives on disk, because it grows with the feed.
     """
@@ -68,4 +67,4 @@ def start_stateful(
         # State partitions are never merged, and one machine would commit 200 of them per batch.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with defaults(spark, settings):
-        return start(stream, handle, checkpoint, every, mode)
+        return start(stream, handle, checkpoint, every, mode="update")

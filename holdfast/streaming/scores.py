@@ -19,7 +19,7 @@ from holdfast.operators.evidence import Evidence, new_evidence, score_evidence,
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
 from holdfast.schemas import LOGS, TRANSACTIONS, TableSpec
 from holdfast.sources.warehouse import Warehouse
-from holdfast.streaming.runner import start_stateful
+from holdfast.streaming.runner import start_aggregation
 
 LIVE_SCORES = TableSpec.of(
     "live_scores",
@@ -85,4 +85,4 @@ def keep_scores_live(
     evidence = Evidence(shares.stream(), errors.stream()).plus(arrivals)
     changed = score_evidence(evidence, rules).where("arrivals > 0").select(*LIVE_SCORES.columns)
     checkpoint = warehouse.checkpoint(LIVE_SCORES.name)
-    return start_stateful(changed, table.upsert, checkpoint, every, mode="update")
+    return start_aggregation(changed, table.upsert, checkpoint, every)
