@@ -80,9 +80,9 @@ def errors_before_cases(
     cases: DataFrame, logs: DataFrame, lookback: timedelta = ERROR_LOOKBACK
 ) -> DataFrame:
     """Each support case with the app errors that led up to it. Exact copies count once."""
-    opened = cases.selectExpr("case_id", "customer_id", "open_timestamp AS at").distinct()
-    errors = errors_near(logs.where(IS_ERROR), opened, lookback).distinct()
-    linked = with_recent_errors(opened, errors, lookback)
+    opened = cases.selectExpr("case_id", "customer_id", "open_timestamp AS at")
+    errors = errors_near(logs.where(IS_ERROR), opened, lookback)
+    linked = with_recent_errors(opened.distinct(), errors.distinct(), lookback)
     return linked.withColumnsRenamed({"at": "open_timestamp", "error_count": "errors_24h"})
 
 

@@ -76,7 +76,7 @@ def running_before(
 ) -> DataFrame:
     """Add ``<column>_before``: the sum (0 if none) or maximum over the key's earlier rows.
 
-    ``path`` orders a key's rows without ties, from coarse blocks down to the row, as in
+    ``path`` orders a key's rows without ties or nulls, from coarse blocks down to the row, as in
     ``["hour", "time"]``. One window per key would put a hot key in one task. Here a window spans
     one block only, and what earlier blocks contribute is found in the same way from one summary
     row per block.
@@ -98,7 +98,9 @@ def running_before(
     carried = running_before(summaries, keys, blocks, sums, maxima).selectExpr(
         *keys, *blocks, *(f"{name}_before AS {name}_carried" for name in aggregates)
     )
-    return in_block.join(carried, [*keys, *blocks]).selectExpr(
+    # Every block has a match. An inner join would push a null test into one of the two readers of
+    # ``rows``, after which they could no longer share their input.
+    return in_block.join(carried, [*keys, *blocks], "left").selectExpr(
         *rows.columns,
         *(f"{name}_before + {name}_carried AS {name}_before" for name in sums),
         *(f"greatest({name}_before, {name}_carried) AS {name}_before" for name in maxima),

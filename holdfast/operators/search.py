@@ -7,7 +7,7 @@ ones. Ranking is BM25 (Robertson and Zaragoza, "The Probabilistic Relevance Fram
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import compress
 
@@ -104,35 +104,51 @@ def best_hits(
     can be applied afterwards.
     """
     absent = [name for name in (*FILTERS, "not_before") if name not in requests.columns]
-    demands = requests.withColumns(dict.fromkeys(absent, F.lit(None))).selectExpr(
-        "request_id", f"{_demand(FILTERS)} AS demand", "not_before"
-    )
-    # Equal demands share a number, by which documents sort much faster than by the values.
-    numbered = demands.groupBy("demand").agg(F.expr("min(request_id) AS demand_no"))
-    filed = splittable_join(_offers(documents, demands), numbered, ["demand"]).drop("demand")
-    newest_first = [F.desc("event_timestamp"), F.asc("log_id")]
-    newest = top_per_key(filed, ["demand_no", "error_code"], newest_first, limit, "age_rank")
-
-    wanted = splittable_join(demands, numbered, ["demand"]).drop("demand")
-    wanted = splittable_join(code_scores, wanted, ["request_id"])
-    hits = splittable_join(wanted, newest, ["demand_no", "error_code"])
+    requests = requests.withColumns(dict.fromkeys(absent, F.lit(None)))
+    patterns = requests.select(*map(F.isnotnull, FILTERS)).distinct().collect()
+    combinations = sorted(list(compress(FILTERS, used)) for used in patterns) or [[]]
+    contenders = _contenders(documents, requests, set().union(*combinations), limit)
+    newest = _newest(_filed(contenders, combinations), ["error_code", "demand"], limit)
+
+    demands = requests.selectExpr("request_id", f"{_demand(FILTERS)} AS demand", "not_before")
+    wanted = splittable_join(code_scores, demands, ["request_id"])
+    hits = splittable_join(wanted, newest, ["error_code", "demand"])
     hits = hits.where("not_before IS NULL OR event_timestamp >= not_before")
-    best_first = [F.round("score", 6).desc(), *newest_first, F.asc("error_code")]
+    best_first = [F.round("score", 6).desc(), *_newest_first(), F.asc("error_code")]
     return top_per_key(hits, ["request_id"], best_first, limit, "hit_rank").select(
         "request_id", "hit_rank", "log_id", "event_timestamp", "error_code", "score"
     )
 
 
+def _contenders(
+    documents: DataFrame, requests: DataFrame, used: Collection[str], limit: int
+) -> DataFrame:
+    """Of the documents that no request can tell apart, the newest ``limit``."""
+    if "customer_id" in used:
+        named = requests.selectExpr("customer_id", "customer_id AS named").distinct()
+        marked = splittable_join(documents, named, ["customer_id"], "left")
+        documents = marked.withColumn("customer_id", F.col("named"))
+    return _newest(documents, ["error_code", *sorted(used)], limit)
+
+
+def _newest(documents: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    # Codes all begin alike, so the rows sort much faster with a hash in front.
+    hashed = documents.withColumn("group_hash", F.xxhash64(*keys))
+    return top_per_key(hashed, ["group_hash", *keys], _newest_first(), limit, "age_rank")
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc("event_timestamp"), F.asc("log_id")]
+
+
 def _demand(columns: Collection[str]) -> str:
     """The values of some filter columns as one struct, with null in the place of the others."""
     values = [f"string({name if name in columns else 'NULL'}) AS {name}" for name in FILTERS]
     return f"struct({', '.join(values)})"
 
 
-def _offers(documents: DataFrame, demands: DataFrame) -> DataFrame:
-    """Each document with the ``demand`` that it meets under every combination of filters in use."""
-    patterns = demands.selectExpr(*(f"demand.{name} IS NOT NULL" for name in FILTERS)).distinct()
-    combinations = sorted(list(compress(FILTERS, used)) for used in patterns.collect()) or [[]]
+def _filed(documents: DataFrame, combinations: Sequence[Sequence[str]]) -> DataFrame:
+    """Each document with the ``demand`` that it meets under every combination of filters."""
     offers = []
     for used in combinations:
         complete = " AND ".join(f"{name} IS NOT NULL" for name in used) or "true"
