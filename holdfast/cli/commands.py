@@ -9,8 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.cli.inventory import GROWING_TABLES, stored_tables
 from holdfast.functions.times import instant, utc_now
 from holdfast.jobs import bootstrap as loading
 from holdfast.jobs import refresh as refreshing
@@ -32,7 +32,8 @@ from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming import alerts, monitors, scores, upserts
 from holdfast.streaming.change_feed import retain_on_new_transactions
 from holdfast.streaming.cycle import run_cycle
-from holdfast.streaming.ingest import INGEST_LOG, REJECTS, ingest_feed
+from holdfast.streaming.ingest import ingest_feed
+from holdfast.streaming.runner import run_until_stopped
 
 # Live jobs that need nothing but the warehouse and the feed, and those that start from the scores.
 FEED_JOBS = {
@@ -55,10 +56,16 @@ def bootstrap(spark: SparkSession, options: Namespace) -> DataFrame:
     return loading.as_table(spark, reports)
 
 
+def attach(spark: SparkSession, options: Namespace) -> None:
+    """Create the base tables over a folder of extracts, without copying or checking its rows."""
+    specs = BASE_TABLES if options.with_contacts else SCORING_TABLES
+    Warehouse(spark, options.warehouse).attach_extracts(options.extracts, specs)
+
+
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Consume the event feed into the base tables. When stopped, store what is still waiting."""
     consume = partial(ingest_feed, _open(spark, options), options.feed, consumer=options.consumer)
-    if _interrupted(consume(options.every)):
+    if run_until_stopped(consume(options.every)):
         consume(flush_interval=None).awaitTermination()
 
 
@@ -72,7 +79,7 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Bundle the many small batches of the growing tables into large files."""
     warehouse = _open(spark, options)
-    for spec in (*BASE_TABLES, REJECTS, INGEST_LOG):
+    for spec in GROWING_TABLES:
         print(f"{spec.name}: bundled {warehouse.table(spec).compact()} batches")
 
 
@@ -101,7 +108,7 @@ def retain(spark: SparkSession, options: Namespace) -> DataFrame:
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Refresh the scores and do a retention run whenever the ledger has new rows."""
     warehouse, policy = _open(spark, options), _policy(spark, options)
-    _interrupted(
+    run_until_stopped(
         retain_on_new_transactions(warehouse, options.every, rules=options.rules, policy=policy)
     )
 
@@ -117,7 +124,7 @@ def live(spark: SparkSession, options: Namespace) -> None:
     warehouse, every = _open(spark, options), options.every
     messages = feed.read_feed(spark, options.feed, in_order=options.job == "wire-alerts")
     if options.job in FEED_JOBS:
-        _interrupted(FEED_JOBS[options.job](warehouse, messages, every))
+        run_until_stopped(FEED_JOBS[options.job](warehouse, messages, every))
         return
     start = refreshing.current_snapshot(warehouse)
     if options.job == "scores":
@@ -128,7 +135,7 @@ def live(spark: SparkSession, options: Namespace) -> None:
         )
     else:
         job = alerts.watch_high_risk_activity(warehouse, messages, start.scores(), every)
-    _interrupted(job)
+    run_until_stopped(job)
 
 
 def index(spark: SparkSession, options: Namespace) -> None:
@@ -167,10 +174,9 @@ def metrics(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a read-only SQL query over analyst_view and the base tables."""
-    data = Published(_open(spark, options))
-    data.register_view()
-    data.register_tables()
+    """Run a read-only SQL query over analyst_view and all stored tables."""
+    for name, rows in stored_tables(_open(spark, options)).items():
+        rows.createOrReplaceTempView(name)
     return run_query(spark, options.text, options.limit)
 
 
@@ -209,13 +215,3 @@ def _open(spark: SparkSession, options: Namespace) -> Warehouse:
 def _policy(spark: SparkSession, options: Namespace) -> RetentionPolicy:
     policy = replace(configured_policy(spark), cap=options.cap, cooldown=options.cooldown)
     return replace(policy, template=options.template) if options.template else policy
-
-
-def _interrupted(job: StreamingQuery) -> bool:
-    """Wait for a stream to end. True if it had to be stopped because the user interrupted it."""
-    try:
-        job.awaitTermination()
-    except KeyboardInterrupt:
-        job.stop()
-        return True
-    return False

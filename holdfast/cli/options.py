@@ -42,13 +42,12 @@ def read_options(arguments: Sequence[str] | None) -> Namespace:
 
 
 def _table_commands(declare: Declare) -> None:
-    bootstrap = declare(commands.bootstrap, _warehouse, _result)
-    bootstrap.add_argument("extracts", help="a folder with one <table>.parquet per table")
+    bootstrap = declare(commands.bootstrap, _warehouse, _extracts, _past_contacts, _result)
     _flag(bootstrap, "--reset", "start again from empty tables")
-    _flag(bootstrap, "--with-contacts", "also load the log of past retention emails")
     bootstrap.add_argument(
         "--no-validate", dest="validate", action="store_false", help="quarantine nothing"
     )
+    declare(commands.attach, _warehouse, _extracts, _past_contacts)
     ingest = declare(commands.ingest, _warehouse, _feed)
     ingest.add_argument("--consumer", default=CONSUMER, help="the name of the saved position")
     _pace(ingest, FLUSH_INTERVAL)
@@ -96,7 +95,7 @@ def _reading_commands(declare: Declare) -> None:
         search.add_argument(f"--{name.replace('_', '-')}")
     query = declare(commands.query, _clock, _result)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
-    query.add_argument("extracts", help="a folder with one <table>.parquet per table")
+    _extracts(query)
 
 
 def _session(command: ArgumentParser) -> None:
@@ -108,6 +107,14 @@ def _warehouse(command: ArgumentParser) -> None:
     command.add_argument("warehouse", help="the folder that holds the tables")
 
 
+def _extracts(command: ArgumentParser) -> None:
+    command.add_argument("extracts", help="a folder with one <table>.parquet per table")
+
+
+def _past_contacts(command: ArgumentParser) -> None:
+    _flag(command, "--with-contacts", "also take the log of past retention emails")
+
+
 def _feed(command: ArgumentParser) -> None:
     command.add_argument("feed", help="kafka://host:port/topic, jsonl:<folder> or Parquet messages")
 

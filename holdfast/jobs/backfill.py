@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from holdfast.operators.history import score_history
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
 from holdfast.schemas import TableSpec
-from holdfast.sources.tables import DailyTable
 from holdfast.sources.warehouse import Warehouse
 
 SCORE_HISTORY = TableSpec.of(
@@ -32,6 +31,6 @@ def backfill_scores(
     """Write the scores of a range of days, replacing those days only. Returns the whole history."""
     bank = warehouse.bank(since=datetime.combine(first_day, time()) - rules.window)
     days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
-    history = DailyTable(warehouse.folder / SCORE_HISTORY.name, SCORE_HISTORY)
+    history = warehouse.daily_table(SCORE_HISTORY)
     history.replace_days(score_history(bank, first_day, last_day, rules), days)
     return history.read()

@@ -79,6 +79,11 @@ class ScoreSnapshot:
         return self.folder.spark.read.schema(spec.ddl).parquet((self.folder / spec.name).path)
 
 
+def has_scores(warehouse: Warehouse) -> bool:
+    """Whether there has been a refresh."""
+    return _snapshots(warehouse).exists()
+
+
 def current_snapshot(warehouse: Warehouse) -> ScoreSnapshot:
     """The pair that was published last."""
     return ScoreSnapshot(_snapshots(warehouse).current())
@@ -109,7 +114,7 @@ def refresh_incrementally(
     Everyone is recomputed the first time, when the clock moved back or when the window changed.
     """
     as_of = as_utc(as_of)
-    previous = current_snapshot(warehouse) if _snapshots(warehouse).exists() else None
+    previous = current_snapshot(warehouse) if has_scores(warehouse) else None
     if not previous or as_of < previous.as_of or rules.window != previous.rules.window:
         return refresh(warehouse, as_of, rules)
 

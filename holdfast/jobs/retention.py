@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -14,6 +15,7 @@ from holdfast.functions.times import as_utc, instant
 from holdfast.models.text import configured_model, model_name, offline_writer
 from holdfast.operators.contacts import COOLDOWN
 from holdfast.operators.generation import TextModel, generate_text
+from holdfast.operators.materialize import cached
 from holdfast.operators.outreach import (
     PROMPT_TEMPLATE,
     RUN_CAP,
@@ -39,16 +41,25 @@ DRAFTS = TableSpec.of(
     created_at="timestamp_ntz",
 )
 
+# A backlog is saved in parts of about this size, so that a failure wastes few paid model calls.
+DRAFTS_PER_WRITE = 100_000
+
+# Fewer prompts than this are not worth a worker of their own.
+_PROMPTS_PER_WORKER = 25
+
 
 @dataclass(frozen=True)
 class RetentionPolicy:
-    """Whom a run may contact, who writes to them, and how hard the model may be driven."""
+    """Whom a run may contact, who writes to them, and how hard the model may be driven.
+
+    Without a number of ``workers``, every core of the cluster may call the model.
+    """
 
     cap: int = RUN_CAP
     cooldown: timedelta = COOLDOWN
     template: str = PROMPT_TEMPLATE
     model: TextModel = offline_writer
-    workers: int = 4
+    workers: int | None = None
     calls_per_second: float | None = None
 
 
@@ -57,10 +68,11 @@ STANDARD_POLICY = RetentionPolicy()
 
 def configured_policy(spark: SparkSession) -> RetentionPolicy:
     """The standard policy with the model and limits of the ``spark.holdfast.model.*`` settings."""
+    workers = spark.conf.get("spark.holdfast.model.workers", None)
     rate = spark.conf.get("spark.holdfast.model.callsPerSecond", None)
     return RetentionPolicy(
         model=configured_model(spark),
-        workers=int(spark.conf.get("spark.holdfast.model.workers", str(STANDARD_POLICY.workers))),
+        workers=int(workers) if workers else None,
         calls_per_second=float(rate) if rate else None,
     )
 
@@ -93,7 +105,8 @@ def run_retention(
         return RetentionRun(contacts.read_batches([name]), 0)
 
     chosen = retention_batch(scores, contacts.read(), as_of, policy.cap, policy.cooldown)
-    drafts.append(_draft(warehouse, chosen, as_of, policy), name)
+    prompts = retention_prompts(chosen, warehouse.table(CUSTOMERS).read(), policy.template)
+    drafts.append(_draft(prompts, policy.cap, as_of, policy), name)
     # After a restart the drafts may be old, and another run may have reached these customers.
     written = drafts.read_batches([name]).where("error_text IS NULL")
     entries = outside_cooldown(written, contacts.read(), as_of, policy.cooldown).select(
@@ -125,17 +138,22 @@ def draft_backlog(
     done = drafts.read_batches(earlier).where("error_text IS NULL")
     backlog = retention_candidates(scores, warehouse.table(CONTACTS).read(), as_of, policy.cooldown)
     missing = backlog.join(done, "customer_id", "left_anti")
-    attempt = f"{campaign}{len(earlier)}"
-    drafts.append(_draft(warehouse, missing, as_of, policy), attempt)
-    return done.unionByName(drafts.read_batches([attempt]))
-
-
-def _draft(
-    warehouse: Warehouse, candidates: DataFrame, as_of: datetime, policy: RetentionPolicy
-) -> DataFrame:
-    prompts = retention_prompts(candidates, warehouse.table(CUSTOMERS).read(), policy.template)
+    prompts = retention_prompts(missing, warehouse.table(CUSTOMERS).read(), policy.template)
+    with cached(prompts):
+        pending = prompts.count()
+        parts = math.ceil(pending / DRAFTS_PER_WRITE)
+        names = [f"{campaign}{len(earlier) + part}" for part in range(parts)]
+        for part, name in enumerate(names):
+            share = prompts.where(F.pmod(F.xxhash64("customer_id"), parts) == part)
+            drafts.append(_draft(share, pending // parts, as_of, policy), name)
+    return done.unionByName(drafts.read_batches(names))
+
+
+def _draft(prompts: DataFrame, count: int, as_of: datetime, policy: RetentionPolicy) -> DataFrame:
+    allowed = policy.workers or prompts.sparkSession.sparkContext.defaultParallelism
+    workers = max(1, min(allowed, count // _PROMPTS_PER_WORKER))
     answers = generate_text(
-        prompts, policy.model, workers=policy.workers, calls_per_second=policy.calls_per_second
+        prompts, policy.model, workers=workers, calls_per_second=policy.calls_per_second
     )
     usable = r"reply RLIKE r'\S'"
     return answers.select(

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from holdfast.jobs.refresh import ScoreSnapshot, current_snapshot, previous_snapshot
 from holdfast.operators import (
     app_health,
+    calibration,
     contacts,
     exposure,
+    households,
+    journeys,
     monitoring,
     outreach,
     quality,
@@ -22,6 +25,7 @@ from holdfast.operators.metrics import semantic_tables
 from holdfast.schemas import (
     ACCOUNTS,
     BASE_TABLES,
+    CASES,
     CONTACTS,
     CUSTOMERS,
     LOGS,
@@ -75,17 +79,21 @@ class Published:
         view.createOrReplaceTempView(reports.VIEW_NAME)
         return view
 
-    def register_tables(self) -> None:
-        """Make the base tables available to SQL under their own names."""
-        for spec, rows in self.base_tables().items():
-            rows.createOrReplaceTempView(spec.name)
-
 
 def _backlog(data: Published) -> DataFrame:
     snapshot = data.snapshot
     return outreach.retention_candidates(snapshot.scores(), data.rows(CONTACTS), snapshot.as_of)
 
 
+def _households(data: Published) -> DataFrame:
+    return households.customer_households(data.rows(CUSTOMERS), data.rows(ACCOUNTS))
+
+
+def _household_backlog(data: Published) -> DataFrame:
+    scores, as_of = data.snapshot.scores(), data.snapshot.as_of
+    return outreach.household_candidates(scores, _households(data), data.rows(CONTACTS), as_of)
+
+
 def _briefing(data: Published) -> DataFrame:
     snapshot = data.snapshot
     return exposure.high_risk_briefing(data.warehouse.bank(), snapshot.scores(), snapshot.as_of)
@@ -119,6 +127,7 @@ REPORTS: dict[str, Callable[[Published], DataFrame]] = {
     ),
     # For the retention team
     "retention_candidates": _backlog,
+    "household_candidates": _household_backlog,
     "high_risk_briefing": _briefing,
     "risk_signals": lambda data: scoring.risk_signals(
         data.snapshot.features(), data.snapshot.rules
@@ -135,6 +144,21 @@ REPORTS: dict[str, Callable[[Published], DataFrame]] = {
     # The app's health
     "error_code_impact": _error_impact,
     "error_spikes": lambda data: app_health.error_spikes(data.rows(LOGS)),
+    "app_sessions": lambda data: app_health.app_sessions(data.rows(LOGS)),
+    "errors_before_cases": lambda data: journeys.errors_before_cases(
+        data.rows(CASES), data.rows(LOGS)
+    ),
+    # Studies
+    "customer_households": _households,
+    "threshold_sweep": lambda data: calibration.threshold_sweep(
+        data.snapshot.features(), rules=data.snapshot.rules
+    ),
+    "wire_threshold_crossings": lambda data: journeys.wire_threshold_crossings(
+        data.warehouse.bank(), data.snapshot.rules
+    ),
+    "intervention_effect": lambda data: journeys.intervention_effect(
+        data.rows(CONTACTS), data.warehouse.bank(), data.snapshot.as_of
+    ),
     # Audits
     "table_counts": lambda data: quality.table_counts(data.base_tables()),
     "constraint_violations": lambda data: quality.constraint_violations(data.base_tables()),

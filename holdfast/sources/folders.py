@@ -26,6 +26,10 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    def absolute(self) -> Folder:
+        """The same location, named so that it does not depend on the working directory."""
+        return Folder(self.spark, self._files.makeQualified(self._location).toString())
+
     def exists(self) -> bool:
         """Whether anything is stored at this location."""
         return self._files.exists(self._location)
@@ -91,8 +95,7 @@ class Folder:
         content stays and ``FileExistsError`` is raised.
         """
         name = f"_staging-{uuid4().hex}"
-        parent = self._files.makeQualified(self._location).getParent()
-        staging = Folder(self.spark, parent.toString()) / name
+        staging = Folder(self.spark, self.absolute().path.rpartition("/")[0]) / name
         staging.create()
         try:
             yield staging

@@ -75,6 +75,10 @@ class AppendTable:
 
     def attach(self, path: str) -> None:
         """Count existing Parquet data as part of the table without copying or ever changing it."""
+        source = Folder(self.folder.spark, path)
+        if not source.exists():
+            raise FileNotFoundError(f"there is no data to attach at {path}")
+        path = source.absolute().path
         if not self._attachment.exists():
             with self._attachment.publishing() as staging:
                 staging.write_note("source", {"path": path})

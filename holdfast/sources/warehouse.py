@@ -11,7 +11,7 @@ from holdfast.bank import Bank
 from holdfast.schemas import BASE_TABLES, SCORING_TABLES, TableSpec
 from holdfast.sources.extracts import extract_path
 from holdfast.sources.folders import Folder
-from holdfast.sources.tables import AppendTable, KeyedTable, Snapshots
+from holdfast.sources.tables import AppendTable, DailyTable, KeyedTable, Snapshots
 
 
 class Warehouse:
@@ -45,6 +45,10 @@ class Warehouse:
         """A table with one row per key."""
         return KeyedTable(self.folder / spec.name, spec)
 
+    def daily_table(self, spec: TableSpec) -> DailyTable:
+        """A table whose days can be written again."""
+        return DailyTable(self.folder / spec.name, spec)
+
     def checkpoint(self, job: str) -> Folder:
         """Where a streaming job keeps its position and state."""
         return self.folder / "checkpoints" / job

@@ -31,7 +31,7 @@ from holdfast.operators.relational import splittable_join, stack
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
 from holdfast.schemas import ACCOUNTS, LOGS, TableSpec
 from holdfast.sources.warehouse import Warehouse
-from holdfast.streaming.runner import start
+from holdfast.streaming.runner import start, window_start
 
 WATCH_LIST = TableSpec.of(
     "watch_list", account_id="string", customer_id="string", churn_score="double"
@@ -128,8 +128,9 @@ def alert_on_wire_totals(
             alerts.append(first_crossings(running, threshold).select(*WIRE_ALERTS.columns), batch)
             totals.upsert(closing_totals(running, threshold), batch)
 
-    recent = parse_wires(messages).where(within("posting_date", as_of - rules.window))
-    return start(recent, advance, warehouse.checkpoint(WIRE_ALERTS.name), every)
+    checkpoint = warehouse.checkpoint(WIRE_ALERTS.name)
+    recent = within("posting_date", window_start(checkpoint, as_of - rules.window))
+    return start(parse_wires(messages).where(recent), advance, checkpoint, every)
 
 
 def match_errors_with_wires(

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import signal
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -68,3 +69,33 @@ def start_aggregation(
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with defaults(spark, settings):
         return start(stream, handle, checkpoint, every, mode="update")
+
+
+def window_start(checkpoint: Folder, moment: datetime) -> datetime:
+    """The ``moment`` that a job was given at its first start, as its state has that window."""
+    kept = checkpoint / "_first_start"
+    if not kept.exists():
+        with kept.publishing() as staging:
+            staging.write_note("start", {"moment": moment.isoformat()})
+    return datetime.fromisoformat(kept.read_note("start")["moment"])
+
+
+def run_until_stopped(job: StreamingQuery) -> bool:
+    """Wait for a stream to end. True if it had to be stopped, on Ctrl-C or a request to terminate.
+
+    Call this from the main thread.
+    """
+    requests = []
+    handlers = {
+        number: signal.signal(number, lambda received, frame: requests.append(received))
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        while not job.awaitTermination(timeout=1):
+            if requests:
+                job.stop()
+                return True
+        return False
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)

@@ -19,7 +19,7 @@ from holdfast.operators.evidence import Evidence, new_evidence, score_evidence,
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
 from holdfast.schemas import LOGS, TRANSACTIONS, TableSpec
 from holdfast.sources.warehouse import Warehouse
-from holdfast.streaming.runner import start_aggregation
+from holdfast.streaming.runner import start_aggregation, window_start
 
 LIVE_SCORES = TableSpec.of(
     "live_scores",
@@ -57,13 +57,14 @@ def keep_scores_live(
 ) -> StreamingQuery:
     """Store every customer's score, and after each batch upsert the customers that it touched.
 
-    The first start takes the warehouse as it stands, so ``messages`` must begin after its rows. The
-    window stays fixed at ``as_of``. Facts of a customer who is not registered yet wait in the state
-    and count once the registration arrives.
+    The first start takes the warehouse as it stands, so ``messages`` must begin after its rows, and
+    fixes the window at its ``as_of``: nothing ages out. Facts of a customer who is not registered
+    yet wait in the state and count once the registration arrives.
     """
     table = warehouse.keyed_table(LIVE_SCORES)
     shares, errors, holders = map(warehouse.table, (SEED_SHARES, SEED_ERRORS, SEED_HOLDERS))
-    since = as_of - rules.window
+    checkpoint = warehouse.checkpoint(LIVE_SCORES.name)
+    since = window_start(checkpoint, as_of - rules.window)
     if not table.exists():
         bank = warehouse.bank(since)
         known = stored_evidence(bank)
@@ -84,5 +85,4 @@ def keep_scores_live(
     )
     evidence = Evidence(shares.stream(), errors.stream()).plus(arrivals)
     changed = score_evidence(evidence, rules).where("arrivals > 0").select(*LIVE_SCORES.columns)
-    checkpoint = warehouse.checkpoint(LIVE_SCORES.name)
     return start_aggregation(changed, table.upsert, checkpoint, every)

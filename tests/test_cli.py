@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import json
+import signal
 from itertools import count
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.cli import commands, main
-from holdfast.jobs.backfill import SCORE_HISTORY
+from holdfast.cli import main
 from holdfast.jobs.serving import REPORTS
 from holdfast.schemas import CONTACTS, LOGS, MESSAGES
-from holdfast.sources.extracts import extract_path
-from holdfast.sources.tables import DailyTable
 from holdfast.sources.warehouse import Warehouse
-from holdfast.streaming import alerts, monitors
-from tests.support import assert_same, extract_rows, stated, values
+from tests.support import (
+    app_log,
+    assert_same,
+    deliver,
+    envelope,
+    extract_rows,
+    message_rows,
+    stated,
+    values,
+)
 
 COMPARISONS = ("newly_high_risk", "signal_changes", "feature_drift")
 
@@ -77,19 +84,51 @@ def test_logs_are_indexed_and_searched(run, result_of, scored):
     assert set(values(hits, "error_code")) == {"ÉCHEC_RÉSEAU"}
 
 
-def test_live_jobs_and_a_backfill_write_their_tables(spark, run, scored, awkward_dir):
-    warehouse = Warehouse(spark, scored)
-    for job in ("error-rates", *commands.SCORE_JOBS):
-        run("live", scored, extract_path(awkward_dir, MESSAGES), job, "--once")
-    run("backfill", scored, "2024-01-01", "2024-01-31")
-    tables = {
-        "stream_error_rates": warehouse.keyed_table(monitors.ERROR_RATES),
-        "stream_wire_alerts": warehouse.table(alerts.WIRE_ALERTS),
-        "stream_high_risk_activity": warehouse.table(alerts.HIGH_RISK_ACTIVITY),
-        "score_history": DailyTable(warehouse.folder / SCORE_HISTORY.name, SCORE_HISTORY),
+def test_live_tables_can_be_queried_and_keep_their_first_window(
+    run, result_of, awkward_dir, tmp_path
+):
+    root, feed = tmp_path / "attached", tmp_path / "feed"
+    feed.mkdir()
+    run("attach", root, awkward_dir)
+    run("refresh", root, "--as-of", "2024-01-31")
+    for job in ("wire-alerts", "high-risk-activity"):
+        run("live", root, feed, job, "--once")
+    run("refresh", root, "--as-of", "2024-02-03")
+    deliver(feed, extract_rows(awkward_dir, MESSAGES))
+    statements = {
+        "error-rates": ("error_rates", "stream_error_rates"),
+        "wire-alerts": ("wire_alerts", "stream_wire_alerts"),
+        "high-risk-activity": ("high_risk_activity", "stream_high_risk_activity"),
+        "scores": ("live_scores", "stream_churn_scores"),
     }
-    for name, table in tables.items():
-        assert_same(table.read(), stated(awkward_dir, name))
+    for job, (table, name) in statements.items():
+        run("live", root, feed, job, "--once")
+        assert_same(result_of("sql", root, f"SELECT * FROM {table}"), stated(awkward_dir, name))
+
+
+def test_a_backfill_can_be_queried(run, result_of, scored, awkward_dir):
+    run("backfill", scored, "2024-01-01", "2024-01-31")
+    history = result_of("sql", scored, "SELECT * FROM score_history")
+    assert_same(history, stated(awkward_dir, "score_history"))
+
+
+@pytest.mark.parametrize("request_to_stop", [signal.SIGINT, signal.SIGTERM])
+def test_a_stopped_consumer_first_stores_what_is_waiting(
+    spark, run, tmp_path, monkeypatch, request_to_stop
+):
+    root, feed, wait = str(tmp_path / "bank"), tmp_path / "feed", StreamingQuery.awaitTermination
+    warehouse = Warehouse(spark, root)
+    deliver(feed, message_rows([envelope("LOG", app_log())]))
+
+    def deliver_and_stop_once_idle(job, timeout=None):
+        if timeout and job.lastProgress:
+            deliver(feed, message_rows([envelope("LOG", app_log())]))
+            signal.raise_signal(request_to_stop)
+        return wait(job, timeout)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", deliver_and_stop_once_idle)
+    run("ingest", root, feed, "--every", 86_400)
+    assert warehouse.table(LOGS).read().count() == 2
 
 
 def test_a_model_is_trained_from_the_warehouse(result_of, scored, awkward_dir):

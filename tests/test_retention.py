@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 
 from holdfast.functions.times import TICK
+from holdfast.jobs import retention
 from holdfast.jobs.retention import (
     DRAFTS,
     RetentionPolicy,
@@ -126,6 +127,14 @@ def test_drafting_the_backlog_again_asks_only_for_what_is_missing(warehouse, sco
     assert warehouse.table(CONTACTS).batches() == []
 
 
+def test_a_backlog_is_saved_in_parts_that_survive_a_crash(warehouse, scores, monkeypatch):
+    monkeypatch.setattr(retention, "DRAFTS_PER_WRITE", 1)
+    assert run_with_crashes(lambda: draft_backlog(warehouse, scores, AS_OF)) == 1
+    drafts = warehouse.table(DRAFTS)
+    assert len(drafts.batches()) > 1
+    assert values(drafts.read(), "customer_id") == list(URGENCY)
+
+
 def test_the_session_can_name_a_hosted_model(spark):
     # A made-up endpoint; nothing is sent to it.
     url = "https://models.invalid/chat"
