@@ -48,14 +48,14 @@ def train_sentiment_model(cases: DataFrame, folder: Folder) -> HeldOutError:
         learner = LinearRegression(weightCol="weight", regParam=0.05, maxIter=25, tol=1e-4)
         model = learner.fit(training)
         guess = training.agg(F.expr("sum(label * weight) / sum(weight)")).first()[0]
+    errors = _predict(cases.where("role = 'test'"), model).selectExpr(
+        "count(*)",
+        "avg(abs(predicted_sentiment - sentiment_score))",
+        f"avg(abs({guess}D - sentiment_score))",
+    )
+    error = HeldOutError(*errors.first())
     with Snapshots(folder).publishing() as staging:
         model.save((staging / "model").path)
-        errors = _predict(cases.where("role = 'test'"), staging).selectExpr(
-            "count(*)",
-            "avg(abs(predicted_sentiment - sentiment_score))",
-            f"avg(abs({guess}D - sentiment_score))",
-        )
-        error = HeldOutError(*errors.first())
         staging.write_note("quality", asdict(error))
     log.info("sentiment model: %s", error)
     return error
@@ -63,7 +63,7 @@ def train_sentiment_model(cases: DataFrame, folder: Folder) -> HeldOutError:
 
 def predict_sentiment(cases: DataFrame, folder: Folder) -> DataFrame:
     """Add ``predicted_sentiment``, from 0 to 1, by the model published in ``folder``."""
-    return _predict(cases, Snapshots(folder).current())
+    return _predict(cases, LinearRegressionModel.load((Snapshots(folder).current() / "model").path))
 
 
 def _with_features(cases: DataFrame) -> DataFrame:
@@ -80,8 +80,7 @@ def _with_features(cases: DataFrame) -> DataFrame:
     return hasher.transform(terms).select(*cases.columns, "features")
 
 
-def _predict(cases: DataFrame, version: Folder) -> DataFrame:
-    model = LinearRegressionModel.load((version / "model").path)
+def _predict(cases: DataFrame, model: LinearRegressionModel) -> DataFrame:
     estimates = model.transform(_with_features(cases))
     return estimates.selectExpr(
         *cases.columns, "least(1D, greatest(0D, prediction)) AS predicted_sentiment"

@@ -22,6 +22,7 @@ from holdfast.models.churn import MODEL_INPUTS
 from holdfast.models.training import fit_scorecard
 from holdfast.operators.contacts import last_contacts
 from holdfast.operators.materialize import checkpointed
+from holdfast.operators.outreach import RUN_CAP, outside_cooldown
 from holdfast.operators.scoring import IS_HIGH, STANDARD_SIGNALS
 
 # The usual inputs, the email, and the email together with each reason for being at risk.
@@ -60,3 +61,16 @@ def retention_uplift(rows: DataFrame, contacts: DataFrame, as_of: datetime) -> D
         "risk_with_email",
         "risk_without_email - risk_with_email AS uplift",
     )
+
+
+def choose_by_uplift(
+    estimates: DataFrame, contacts: DataFrame, as_of: datetime, cap: int = RUN_CAP
+) -> DataFrame:
+    """Add ``chosen``: true for the ``cap`` customers outside their cooldown who gain the most.
+
+    Nobody is chosen whom an email is not expected to help.
+    """
+    helped = outside_cooldown(estimates.where("uplift > 0"), contacts, as_of)
+    best = helped.orderBy(F.desc("uplift"), "customer_id").limit(cap)
+    marked = estimates.join(best.selectExpr("customer_id", "true AS chosen"), "customer_id", "left")
+    return marked.fillna({"chosen": False})

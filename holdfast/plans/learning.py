@@ -49,9 +49,10 @@ def customer_clusters(
 def retention_uplift(
     spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """How much an email is estimated to lower each high-risk customer's chance of leaving."""
+    """How much an email lowers each high-risk customer's chance of leaving, and whom to choose."""
     contacts = read_extract(spark, data_dir, CONTACTS)
-    return uplift.retention_uplift(_model_rows(spark, data_dir, as_of), contacts, as_of)
+    estimates = uplift.retention_uplift(_model_rows(spark, data_dir, as_of), contacts, as_of)
+    return uplift.choose_by_uplift(estimates, contacts, as_of)
 
 
 def _model_rows(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:

@@ -13,13 +13,23 @@ from holdfast.models import churn, sentiment
 from holdfast.models.clusters import cluster_customers
 from holdfast.models.signal_weights import learned_signal_weights
 from holdfast.models.training import split_role
-from holdfast.models.uplift import retention_uplift
+from holdfast.models.uplift import choose_by_uplift, retention_uplift
 from holdfast.operators.features import FEATURES
 from holdfast.operators.scoring import STANDARD_SIGNALS, score_features
 from holdfast.plans import learning
-from holdfast.schemas import CASES, LABELS
+from holdfast.schemas import CASES, CONTACTS, LABELS, TableSpec
 from holdfast.sources.tables import Snapshots
-from tests.support import AS_OF, by_key, case, extract_rows, frame, records, stated, values
+from tests.support import (
+    AS_OF,
+    by_key,
+    case,
+    contact,
+    extract_rows,
+    frame,
+    records,
+    stated,
+    values,
+)
 
 
 def column(rows: list[dict], name: str) -> np.ndarray:
@@ -101,8 +111,18 @@ def test_uplift_recovers_an_effect_that_a_plain_comparison_gets_backwards(popula
     assert np.abs(column(estimates, "uplift") - effect).mean() < 0.03
 
 
+@pytest.mark.parametrize(("cap", "chosen"), [(1, ["most"]), (9, ["least", "most"])])
+def test_the_cap_is_spent_on_those_whom_an_email_helps_most(spark, cap, chosen):
+    gains = {"resting": 0.9, "most": 0.5, "least": 0.1, "annoyed": -0.1}
+    table = TableSpec.of("estimates", customer_id="string", uplift="double")
+    estimates = frame(spark, table, [{"customer_id": key, "uplift": gains[key]} for key in gains])
+    contacts = frame(spark, CONTACTS, [contact(AS_OF, "resting")])
+    marked = choose_by_uplift(estimates, contacts, AS_OF, cap)
+    assert dict(values(marked, "customer_id", "chosen")) == {key: key in chosen for key in gains}
+
+
 def test_every_high_risk_customer_gets_an_uplift(spark, awkward_dir):
-    high = {key for key, row in by_key(stated(awkward_dir, "high_risk_briefing")).items()}
+    high = set(by_key(stated(awkward_dir, "high_risk_briefing")))
     estimates = by_key(learning.retention_uplift(spark, awkward_dir))
     assert set(estimates) == high
     assert all(-1 < row["uplift"] < 1 for row in estimates.values())
