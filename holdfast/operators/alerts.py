@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,14 +47,5 @@ def closing_totals(running: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def wires_near(wires: DataFrame, moments: DataFrame, lookback: timedelta) -> DataFrame:
-    """The wires whose lookback may hold one of their customer's ``moments``, given as ``at``."""
-    spans = moments.groupBy("customer_id").agg(
-        F.min("at").alias("earliest"), (F.max("at") + lookback).alias("latest")
-    )
-    near = splittable_join(wires, spans, ["customer_id"])
-    return near.where("posting_date BETWEEN earliest AND latest").select(*wires.columns)
-
-
 def _crosses(threshold: float) -> str:
     return f"(total_before <= {threshold} AND wire_total > {threshold})"

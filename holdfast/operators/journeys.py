@@ -11,9 +11,9 @@ from holdfast.bank import IS_ERROR, IS_WIRE, Bank
 from holdfast.functions.exact import cents, from_cents
 from holdfast.functions.times import TICK, instant
 from holdfast.operators.customers import only_customers, per_holder
-from holdfast.operators.relational import splittable_join, stack
+from holdfast.operators.relational import stack
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
-from holdfast.operators.timeline import accumulate, disjoint_spans, lasting, levels_at
+from holdfast.operators.timeline import accumulate, disjoint_spans, lasting, levels_at, near_moments
 
 ERROR_LOOKBACK = timedelta(hours=24)
 
@@ -44,16 +44,6 @@ def wire_threshold_crossings(bank: Bank, rules: ScoringRules = STANDARD_RULES) -
     ).where(f"total_before <= {threshold} AND wire_total > {threshold}")
 
 
-def errors_near(
-    errors: DataFrame, probes: DataFrame, lookback: timedelta = ERROR_LOOKBACK
-) -> DataFrame:
-    """The errors on the days that the ``lookback`` of one of their customer's probes reaches."""
-    reached = F.sequence(F.to_date(F.col("at") - lookback), F.to_date("at"))
-    days = probes.select("customer_id", F.explode(reached).alias("day")).distinct()
-    dated = errors.withColumn("day", F.to_date("event_timestamp"))
-    return splittable_join(dated, days, ["customer_id", "day"], "left_semi").drop("day")
-
-
 def with_recent_errors(
     probes: DataFrame, errors: DataFrame, lookback: timedelta = ERROR_LOOKBACK
 ) -> DataFrame:
@@ -81,7 +71,7 @@ def errors_before_cases(
 ) -> DataFrame:
     """Each support case with the app errors that led up to it. Exact copies count once."""
     opened = cases.selectExpr("case_id", "customer_id", "open_timestamp AS at")
-    errors = errors_near(logs.where(IS_ERROR), opened, lookback)
+    errors = near_moments(logs.where(IS_ERROR), "event_timestamp", opened, before=lookback)
     linked = with_recent_errors(opened.distinct(), errors.distinct(), lookback)
     return linked.withColumnsRenamed({"at": "open_timestamp", "error_count": "errors_24h"})
 

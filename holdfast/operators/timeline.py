@@ -20,6 +20,28 @@ from holdfast.operators.relational import running_before, splittable_join, stack
 _BLOCK = timedelta(hours=1)
 
 
+def near_moments(
+    rows: DataFrame,
+    time: str,
+    moments: DataFrame,
+    before: timedelta = timedelta(0),
+    after: timedelta = timedelta(0),
+) -> DataFrame:
+    """Drop the rows whose ``time`` is surely out of reach of their customer's moments ``at``.
+
+    A moment reaches from ``before`` it to ``after`` it. All reaches are merged into one per
+    customer and calendar day, so no row is multiplied, and a few that lie between two are kept.
+    """
+    reaches = moments.withColumns({"first": F.col("at") - before, "last": F.col("at") + after})
+    per_day = (
+        reaches.withColumn("day", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))))
+        .groupBy("customer_id", "day")
+        .agg(F.min("first").alias("earliest"), F.max("last").alias("latest"))
+    )
+    near = splittable_join(rows.withColumn("day", F.to_date(time)), per_day, ["customer_id", "day"])
+    return near.where(f"{time} BETWEEN earliest AND latest").select(*rows.columns)
+
+
 def lasting(
     rows: DataFrame, start: Column, end: Column, sums: Sequence[str], maxima: Sequence[str] = ()
 ) -> DataFrame:

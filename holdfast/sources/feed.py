@@ -44,7 +44,7 @@ def read_feed(
     """The feed as a stream of ``msg_offset``, ``received_at`` and ``body``.
 
     Files say nothing about the offsets in them, so for a job that needs its batches ``in_order``,
-    all waiting files form one batch. Lines of text have no offsets and cannot serve such a job.
+    all waiting files form one batch. Lines of text have no offsets at all.
     """
     reader, cores = spark.readStream, spark.sparkContext.defaultParallelism
     if is_topic(feed):
@@ -55,10 +55,8 @@ def read_feed(
     elif not in_order:
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     if feed.startswith(_LINES):
-        if in_order:
-            raise ValueError("lines of text have no offsets; use a topic or Parquet files")
         return reader.text(feed.removeprefix(_LINES)).selectExpr(
-            "bigint(NULL) AS msg_offset",
+            "NULL AS msg_offset",
             f"{_zoneless('_metadata.file_modification_time')} AS received_at",
             "value AS body",
         )
@@ -68,6 +66,12 @@ def read_feed(
     return widened(messages, sized_like=spark.read.schema(MESSAGES.ddl).parquet(feed))
 
 
+def require_offsets(messages: DataFrame) -> None:
+    """Refuse a feed without offsets, for a job that orders or identifies messages by them."""
+    if dict(messages.dtypes)["msg_offset"] == "void":
+        raise ValueError("lines of text have no offsets; use a topic or Parquet files")
+
+
 def split_archive(messages: DataFrame, folder: str, batches: int) -> int:
     """Copy archived messages to a folder for replay in batches. Returns the files per batch.
 

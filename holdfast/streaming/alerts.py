@@ -21,15 +21,16 @@ from holdfast.operators.alerts import (
     first_crossings,
     running_wire_totals,
     watched_accounts,
-    wires_near,
 )
 from holdfast.operators.customers import only_accounts, per_holder
 from holdfast.operators.events import parse_messages, parse_wires
-from holdfast.operators.journeys import ERROR_LOOKBACK, errors_near, with_recent_errors
+from holdfast.operators.journeys import ERROR_LOOKBACK, with_recent_errors
 from holdfast.operators.materialize import cached
 from holdfast.operators.relational import splittable_join, stack
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
+from holdfast.operators.timeline import near_moments
 from holdfast.schemas import ACCOUNTS, LOGS, TableSpec
+from holdfast.sources.feed import require_offsets
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.runner import start, window_start
 
@@ -110,6 +111,7 @@ def alert_on_wire_totals(
     Totals start from ``wire_out_30d`` in ``features``, taken at ``as_of``, and nothing ages out.
     Wires count in offset order, so ``messages`` must deliver its batches in that order.
     """
+    require_offsets(messages)
     totals, alerts = warehouse.keyed_table(WIRE_TOTALS), warehouse.table(WIRE_ALERTS)
     threshold = rules.signal("wire").threshold
     if not totals.exists():
@@ -144,6 +146,7 @@ def match_errors_with_wires(
     Either event may arrive first, however late, so both kinds are stored. After each batch the
     wires near its events are matched again, reading no further back than its oldest event needs.
     """
+    require_offsets(messages)
     wires, errors = warehouse.table(SEEN_WIRES), warehouse.table(SEEN_ERRORS)
     matches = warehouse.keyed_table(WIRES_AFTER_ERRORS)
 
@@ -161,9 +164,10 @@ def match_errors_with_wires(
         if earliest is None:
             return
         since = max(earliest, datetime.min + lookback) - lookback
-        with cached(wires_near(wires.read(since), moments, lookback)) as near:
+        near = near_moments(wires.read(since), "posting_date", moments, after=lookback)
+        with cached(near):
             probes = near.withColumnRenamed("posting_date", "at")
-            theirs = errors_near(errors.read(since), probes, lookback)
+            theirs = near_moments(errors.read(since), "event_timestamp", probes, before=lookback)
             found = with_recent_errors(probes, theirs, lookback).where("error_count > 0")
             matches.upsert(found.select(*WIRES_AFTER_ERRORS.columns), batch)
 

@@ -14,6 +14,7 @@ from holdfast.operators.events import parse_messages
 from holdfast.operators.materialize import cached
 from holdfast.operators.merges import customer_changes, unmerged
 from holdfast.schemas import CUSTOMERS, TRANSACTIONS
+from holdfast.sources.feed import require_offsets
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.runner import start
 
@@ -24,6 +25,7 @@ def upsert_customers(
     warehouse: Warehouse, messages: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
     """Merge registration messages into a table that starts as the warehouse's current customers."""
+    require_offsets(messages)
     table = warehouse.keyed_table(KEYED_CUSTOMERS)
     if not table.exists():
         table.replace(unmerged(current_customers(warehouse.table(CUSTOMERS).read())))
@@ -40,6 +42,7 @@ def upsert_transactions(
     warehouse: Warehouse, messages: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
     """Merge transaction messages into a keyed ledger that starts from the warehouse's ledger."""
+    require_offsets(messages)
     build_keyed_ledger(warehouse, warehouse.table(TRANSACTIONS).read())
     merge = partial(merge_into_ledger, warehouse)
     checkpoint = warehouse.checkpoint(KEYED_LEDGER.name)

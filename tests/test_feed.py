@@ -11,6 +11,7 @@ from holdfast.schemas import LOGS, MESSAGES
 from holdfast.sources import feed
 from holdfast.streaming.ingest import ingest_feed
 from holdfast.streaming.runner import start
+from holdfast.streaming.upserts import upsert_customers
 from tests.support import app_log, assert_same, deliver, frame, message_rows, records
 
 # A made-up address; no test connects to it.
@@ -68,9 +69,9 @@ def test_published_lines_are_compressed_and_can_be_ingested(spark, warehouse, tm
     assert_same(warehouse.table(LOGS).read(), logs)
 
 
-def test_lines_cannot_serve_a_job_that_needs_order(spark, tmp_path):
+def test_lines_cannot_serve_a_job_that_merges_by_offset(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="no offsets"):
-        feed.read_feed(spark, f"jsonl:{tmp_path}", in_order=True)
+        upsert_customers(warehouse, feed.read_feed(spark, f"jsonl:{tmp_path}"))
 
 
 def test_a_backlog_is_cut_into_batches_unless_order_matters(spark, folder, tmp_path, monkeypatch):

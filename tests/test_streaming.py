@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import batched
 
 import pytest
@@ -14,7 +14,7 @@ from holdfast.jobs.retention import RetentionPolicy
 from holdfast.operators.scoring import ScoringRules, score_customers
 from holdfast.plans.inputs import FEED_END
 from holdfast.plans.streams import ingested_records
-from holdfast.schemas import CONTACTS, CUSTOMERS, MESSAGES, SCORING_TABLES, TRANSACTIONS
+from holdfast.schemas import ACCOUNTS, CONTACTS, CUSTOMERS, MESSAGES, SCORING_TABLES, TRANSACTIONS
 from holdfast.sources.feed import read_feed
 from holdfast.sources.tables import KeyedTable
 from holdfast.streaming import alerts, monitors, scores, upserts
@@ -25,6 +25,7 @@ from tests.support import (
     AS_OF,
     DAY,
     MINUTE,
+    account,
     app_log,
     assert_same,
     customer,
@@ -37,6 +38,7 @@ from tests.support import (
     run_with_crashes,
     stated,
     values,
+    wire,
 )
 
 
@@ -125,6 +127,20 @@ def test_a_running_consumer_stores_a_lone_message_after_a_bad_one(warehouse, fee
     assert values(warehouse.table(TRANSACTIONS).read(), "amount") == [2.0]
 
 
+def test_extreme_times_and_amounts_stop_no_job(spark, warehouse, feed):
+    warehouse.table(ACCOUNTS).append(frame(spark, ACCOUNTS, [account()]), "accounts")
+    times = [datetime.min, datetime.max]
+    wires = [envelope("TXN", wire(1e308, at)) for at in times]
+    errors = [envelope("LOG", app_log(at, error_code="E")) for at in times]
+    deliver(feed, message_rows(wires + errors))
+    ingest_feed(warehouse, str(feed), None).awaitTermination()
+    for job in (alerts.match_errors_with_wires, monitors.track_transaction_windows):
+        job(warehouse, read_feed(spark, str(feed))).awaitTermination()
+    assert values(warehouse.table(TRANSACTIONS).read(), "posting_date") == times
+    assert values(warehouse.keyed_table(alerts.WIRES_AFTER_ERRORS).read(), "last_error_at") == times
+    assert values(warehouse.keyed_table(TRANSACTION_WINDOWS).read(), "txn_count") == [1, 1]
+
+
 def test_each_consumer_has_its_own_position(warehouse, feed):
     deliver(feed, message_rows([envelope("TXN", posting(1.0))]))
     for consumer in ("first", "second", "first"):
