@@ -7,12 +7,14 @@ new one, and a refresh that stops leaves the old pair current.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from holdfast.functions.times import as_utc, instant
+from holdfast.operators.customers import account_holders, only_customers
 from holdfast.operators.features import customer_features
 from holdfast.operators.incremental import affected_customers, narrowed_to
 from holdfast.operators.scoring import (
@@ -103,7 +105,9 @@ def refresh(
     """Recompute every customer's features at ``as_of``, score them and publish both tables."""
     batches = warehouse.batches()
     features = customer_features(warehouse.bank(as_of - rules.window), as_of, rules.window)
-    return _publish(warehouse, features, as_of, rules, batches)
+    with _publishing(warehouse, as_of, rules, batches) as staging:
+        _write_pair(warehouse, staging, features, rules)
+    return current_snapshot(warehouse)
 
 
 def refresh_incrementally(
@@ -124,29 +128,35 @@ def refresh_incrementally(
     bank = warehouse.bank(since=previous.as_of - rules.window)
     expired = bank.during(end=as_of - rules.window)
     affected = affected_customers(bank.accounts, warehouse.bank_of_batches(unseen), expired)
-    with narrowed_to(bank, affected) as part:
-        unchanged = previous.features().join(affected, "customer_id", "left_anti")
+    with _publishing(warehouse, as_of, rules, batches) as staging:
+        ids = (staging / "affected_customers").store(affected)
+        held = account_holders(only_customers(bank.accounts, ids))
+        part = narrowed_to(bank, ids, (staging / "affected_accounts").store(held))
+        unchanged = previous.features().join(ids, "customer_id", "left_anti")
         features = unchanged.withColumn("computed_at", instant(as_of)).unionByName(
             customer_features(part, as_of, rules.window)
         )
-        return _publish(warehouse, features, as_of, rules, batches)
+        _write_pair(warehouse, staging, features, rules)
+    return current_snapshot(warehouse)
 
 
 def _snapshots(warehouse: Warehouse) -> Snapshots:
     return Snapshots(warehouse.folder / "scores")
 
 
-def _publish(
-    warehouse: Warehouse,
-    features: DataFrame,
-    as_of: datetime,
-    rules: ScoringRules,
-    batches: Mapping[str, Sequence[str]],
-) -> ScoreSnapshot:
+@contextmanager
+def _publishing(
+    warehouse: Warehouse, as_of: datetime, rules: ScoringRules, batches: Mapping[str, Sequence[str]]
+) -> Iterator[Folder]:
     with _snapshots(warehouse).publishing() as staging:
-        scores = score_features((staging / FEATURE_TABLE.name).store(features), rules)
-        predictions = churn_predictions(scores, warehouse.table(CUSTOMERS).read())
-        predictions.write.parquet((staging / PREDICTION_TABLE.name).path)
+        yield staging
         note = {"as_of": as_utc(as_of).isoformat(), "rules": rules.to_dict(), "batches": batches}
         staging.write_note("refresh", note)
-    return current_snapshot(warehouse)
+
+
+def _write_pair(
+    warehouse: Warehouse, folder: Folder, features: DataFrame, rules: ScoringRules
+) -> None:
+    scores = score_features((folder / FEATURE_TABLE.name).store(features), rules)
+    predictions = churn_predictions(scores, warehouse.table(CUSTOMERS).read())
+    predictions.write.parquet((folder / PREDICTION_TABLE.name).path)

@@ -2,46 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from holdfast.bank import Bank
-from holdfast.operators.customers import account_holders, only_customers, per_holder
-from holdfast.operators.materialize import cached
+from holdfast.operators.customers import only_accounts, only_customers
 from holdfast.operators.relational import splittable_join, stack
 
 
-def affected_customers(accounts: DataFrame, added: Bank, expired: Bank | None = None) -> DataFrame:
+def affected_customers(accounts: DataFrame, added: Bank, expired: Bank) -> DataFrame:
     """Ids of the customers that any added row, or any expired fact, belongs to.
 
     A new account row counts too, as its holder takes over the account's earlier transactions.
     """
-    changes = [added, expired] if expired else [added]
-    busy_accounts = stack(bank.transactions.select("account_id") for bank in changes).distinct()
+    changes = (added, expired)
     sources = [
         added.customers,
         added.accounts,
-        per_holder(busy_accounts, accounts),
+        only_accounts(accounts, stack(bank.transactions for bank in changes)),
         *(bank.logs for bank in changes),
         *(bank.cases for bank in changes),
     ]
     return stack(rows.select("customer_id") for rows in sources).distinct()
 
 
-@contextmanager
-def narrowed_to(bank: Bank, ids: DataFrame) -> Iterator[Bank]:
-    """Yield the part of the bank on which the features of the given customers depend.
+def narrowed_to(bank: Bank, ids: DataFrame, accounts: DataFrame) -> Bank:
+    """The part of the bank that belongs to the given customers, who hold the given accounts.
 
-    The ids and their accounts are cached for the block. When they are few, as after one batch of
-    the feed, Spark broadcasts them and filters the facts as it scans them.
+    Pass both as stored tables, so that Spark knows their size. When they are small, as after one
+    batch of the feed, it broadcasts them and filters the facts as it scans them.
     """
-    with cached(ids), cached(account_holders(only_customers(bank.accounts, ids))) as accounts:
-        yield Bank(
-            customers=only_customers(bank.customers, ids),
-            accounts=accounts,
-            transactions=splittable_join(bank.transactions, accounts, ["account_id"], "left_semi"),
-            logs=only_customers(bank.logs, ids),
-            cases=only_customers(bank.cases, ids),
-        )
+    return Bank(
+        customers=only_customers(bank.customers, ids),
+        accounts=accounts,
+        transactions=splittable_join(bank.transactions, accounts, ["account_id"], "left_semi"),
+        logs=only_customers(bank.logs, ids),
+        cases=only_customers(bank.cases, ids),
+    )

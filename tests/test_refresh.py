@@ -92,7 +92,7 @@ def test_a_snapshot_remembers_its_rules(loaded):
     assert values(snapshot.scores(), "customer_id", "risk_class") == tiers
 
 
-def test_an_incremental_refresh_equals_a_full_one(loaded):
+def test_an_incremental_refresh_equals_a_full_one(spark, loaded):
     refresh_incrementally(loaded, AS_OF)
     append(loaded, CUSTOMERS, customer("newcomer"))
     append(loaded, ACCOUNTS, account("ownerless", "adopter"))
@@ -101,6 +101,8 @@ def test_an_incremental_refresh_equals_a_full_one(loaded):
     snapshot = refresh_incrementally(loaded, AS_OF + DAY)
     assert wired(snapshot) == {"quiet": 1, "ageing": 0, "active": 2, "adopter": 3, "newcomer": 0}
     assert_same(snapshot.features(), customer_features(loaded.bank(), AS_OF + DAY))
+    recomputed = spark.read.parquet((snapshot.folder / "affected_customers").path)
+    assert set(wired(snapshot)) - set(values(recomputed, "customer_id")) == {"quiet"}
 
 
 def test_everyone_is_recomputed_if_the_window_reaches_further_back(loaded):
