@@ -24,6 +24,9 @@ from holdfast.operators.scoring import SIGNAL_FEATURES, STANDARD_RULES, ScoringR
 
 _SUMS = ("arrivals", "registrations", "wire_cents", "cases", "sentiments", "sentiment_units")
 
+# The number of tasks among which the copies of one message are divided.
+_LANES = 256
+
 
 class Evidence(NamedTuple):
     """``shares`` are numbers to add up, or an ``active_day``; ``errors`` are ids of error logs."""
@@ -44,13 +47,14 @@ def stored_evidence(recent: Bank) -> Evidence:
         _active_days(recent.logs).distinct(),
         support_shares(recent.cases).drop("case_rows"),
     ]
-    return Evidence(stack(shares), _errors(recent.logs).distinct())
+    errors = recent.logs.where(IS_ERROR).select("customer_id", "log_id").distinct()
+    return Evidence(stack(shares), errors)
 
 
 def new_evidence(
     registrations: DataFrame, wires: DataFrame, logs: DataFrame, holders: DataFrame
 ) -> Evidence:
-    """The evidence in newly arrived rows, which may be streams. Each counts in ``arrivals``.
+    """The evidence in parsed messages, which may be streams. Each counts in ``arrivals``.
 
     ``holders`` lists each pair of an account and a holder once.
     """
@@ -60,8 +64,11 @@ def new_evidence(
         held.select("customer_id", cents("amount").alias("wire_cents")),
         _active_days(logs),
     ]
+    # A stream drops duplicates only after its shuffle, so resends are first thinned out in lanes.
+    lane = F.pmod(F.xxhash64("msg_offset"), _LANES).alias("lane")
+    errors = logs.where(IS_ERROR).select("customer_id", "log_id", lane).distinct().drop("lane")
     arrived = {"arrivals": F.lit(1)}
-    return Evidence(stack(shares).withColumns(arrived), _errors(logs).withColumns(arrived))
+    return Evidence(stack(shares).withColumns(arrived), errors.withColumns(arrived))
 
 
 def score_evidence(evidence: Evidence, rules: ScoringRules = STANDARD_RULES) -> DataFrame:
@@ -86,7 +93,3 @@ def score_evidence(evidence: Evidence, rules: ScoringRules = STANDARD_RULES) ->
 
 def _active_days(logs: DataFrame) -> DataFrame:
     return logs.selectExpr("customer_id", "date(event_timestamp) AS active_day")
-
-
-def _errors(logs: DataFrame) -> DataFrame:
-    return logs.where(IS_ERROR).select("customer_id", "log_id")
