@@ -45,6 +45,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}="))
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Rename the files in this folder that end in ``old`` to end in ``new``."""
+        for entry in self._files.listStatus(self._location):
+            if (name := entry.getPath().getName()).endswith(old):
+                self._files.rename(entry.getPath(), (self / (name.removesuffix(old) + new))._location)
+
     def size(self) -> int:
         """The bytes of all files at this location."""
         return self._files.getContentSummary(self._location).getLength()
