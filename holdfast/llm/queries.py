@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.capture_index import capture_histories, merge_captures
 from holdfast.llm.corpus import TERM, count_of, documents
 from holdfast.llm.decontamination import contamination
 from holdfast.llm.licenses import find_notices
 from holdfast.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from holdfast.llm.mixing import cyclic_weights, mix_sources
 from holdfast.llm.phrase_index import build_index
+from holdfast.llm.similarity_join import JaccardJoin
+from holdfast.llm.substring_dedup import remove_spans, repeated_spans
+from holdfast.llm.toxicity import fit_toxicity, score_toxicity
+from holdfast.llm.warc import read_archives, write_archives
 from holdfast.sources.folders import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+# The time given to pages that state none of their own.
+CRAWL_TIME = datetime(2024, 1, 31)
+# The fifth of the documents whose labels are kept back, to measure accuracy on.
+HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +32,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half epochs takes from each document."""
     docs = read_table(spark, data_dir, "documents")
@@ -69,3 +85,42 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies, and the class of equal shingle sets, of each document."""
+    components = JaccardJoin(read_table(spark, data_dir, "documents")).components()
+    return components.select("doc_id", "n_shingles", "component_id", "class_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending offsets, learned without the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, training_labels(spark, data_dir))
+    return score_toxicity(docs, model).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        "int(score >= 0.5) AS predicted",
+        "array_join(transform(spans, span -> concat(span.start, ':', span.end)), ',') AS offsets",
+    )
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of repeated passages each document loses, with a digest of the others."""
+    docs = read_table(spark, data_dir, "documents")
+    # Matches all white space but a lone blank, of which there are too many to replace.
+    spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return remove_spans(docs, repeated_spans(docs)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as its web archive has it, with its place in the merged index and its history."""
+    folder = scratch_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder, CRAWL_TIME)
+    return capture_histories(merge_captures(read_archives(folder))).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+        "url_key", "range_no", "place", "visit", "changed",
+    )
