@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.session import defaults
-from holdfast.sources.folders import scratch_folder
+from holdfast.sources.folders import Folder, scratch_folder
 
 # A word runs up to ASCII white space. A term also ends at ASCII punctuation and control characters.
 WORD = r"[^\x20\x09-\x0D]+"
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+_BROADCAST_BYTES = 8 * 2**20
+_BROADCAST_ROWS = 1_000_000
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -55,11 +57,27 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     The table outlives any executor, and later plans know its real size. Nothing needs the shuffle
     files behind it again, so Spark is told to release them at once.
     """
-    with defaults(rows.sparkSession, _RELEASE_SHUFFLES):
-        return scratch_folder(rows.sparkSession, purpose).store(rows)
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def decisions(rows: DataFrame, purpose: str) -> DataFrame:
+    """``staged`` rows that are to be joined back to the texts which they are about.
+
+    While their measured count and size allow it they are broadcast, and the texts stay where they
+    are. Beyond that the join shuffles the texts once, by id.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    stored = _store(rows, folder)
+    is_small = folder.size() <= _BROADCAST_BYTES and stored.count() <= _BROADCAST_ROWS
+    return F.broadcast(stored) if is_small else stored
 
 
 def in_ranges(rows: DataFrame, column: str) -> DataFrame:
     """Add ``range_no``, which rises with ``column`` and divides the rows about evenly."""
     ranged = rows.repartitionByRange(column).withColumn("range_no", F.spark_partition_id())
     return staged(ranged, "ranges")
+
+
+def _store(rows: DataFrame, folder: Folder) -> DataFrame:
+    with defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+        return folder.store(rows)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm.arrays import Batches, batches_of, rows_of
-from holdfast.llm.corpus import documents, staged
+from holdfast.llm.corpus import decisions, documents, staged
 from holdfast.llm.words import text_chunks, utf8
 
 _KEY = ("key_high", "key_low")
@@ -66,7 +66,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -
         .agg(F.sort_array(F.collect_list("line_no")).alias("dropped"))
         .selectExpr("doc_id", "n_lines", "size(dropped) AS n_dropped", f"{_KEPT_RUNS} AS keep")
     )
-    return staged(bitmaps, "line-bitmaps")
+    return decisions(bitmaps, "line-bitmaps")
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
