@@ -35,7 +35,7 @@ from holdfast.llm.arrays import (
     run_bounds,
     sort_with_order,
 )
-from holdfast.llm.corpus import WORD, documents, staged, text_bytes
+from holdfast.llm.corpus import WORD, decisions, documents, text_bytes
 from holdfast.llm.words import PassageHashes, Words, slices_by_size, split_words, text_chunks, utf8
 
 _ALL_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -83,7 +83,7 @@ def repeated_spans(docs: DataFrame, window: int = 20, bucket_bytes: int = 6 * 2*
         .selectExpr("doc_id", *_UNION_OF_SPANS)
         .select("doc_id", F.arrays_zip("first", "end").alias("spans"))
     )
-    return staged(spans, "repeated-spans")
+    return decisions(spans, "repeated-spans")
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

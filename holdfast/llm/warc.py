@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm.arrays import Batches, batches_of
-from holdfast.llm.corpus import one_row_per_id, staged
+from holdfast.llm.corpus import decisions, one_row_per_id
 from holdfast.llm.words import text_chunks
 from holdfast.operators.relational import splittable_join
 from holdfast.sources.folders import Folder
@@ -117,7 +117,7 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
         F.expr("min(struct(page_id, url, date)) AS original"), F.expr("count(*) AS copies")
     )
     repeats = splittable_join(digests.drop("url", "date"), originals.where("copies > 1"), ["digest"])
-    return staged(repeats.where("page_id > original.page_id").select("page_id", "original"), "revisits")
+    return decisions(repeats.where("page_id > original.page_id").select("page_id", "original"), "revisits")
 
 
 def _encode(batches: Batches) -> Batches:
