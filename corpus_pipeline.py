@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import one_row_per_id, staged
+from holdfast.llm.corpus import decisions, one_row_per_id, staged
 from holdfast.llm.decontamination import contamination
 from holdfast.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from holdfast.llm.mixing import cyclic_weights, mix_sources, repeat_documents
@@ -63,7 +63,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """The training mix: each document once for every copy that is taken, with its ``copy_no``."""
     docs = one_row_per_id(docs)
     mix = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
-    return repeat_documents(docs, staged(mix.select("doc_id", "copies"), "mix"))
+    return repeat_documents(docs, decisions(mix.select("doc_id", "copies"), "mix"))
 
 
 STAGES = [
@@ -84,7 +84,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = staged(rejected.select("doc_id"), "rejected")
+    ids = decisions(rejected.select("doc_id"), "rejected")
     docs = one_row_per_id(docs)
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
