@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.session import defaults
@@ -14,7 +16,12 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _BROADCAST_BYTES = 8 * 2**20
 _BROADCAST_ROWS = 1_000_000
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STAGING = {
+    # Nothing needs the shuffle files behind a stored table again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap, and tasks work on less than this anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -54,8 +61,7 @@ def text_bytes(rows: DataFrame) -> int:
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    The table outlives any executor, and later plans know its real size. Nothing needs the shuffle
-    files behind it again, so Spark is told to release them at once.
+    The table outlives any executor, and later plans know its real size.
     """
     return _store(rows, scratch_folder(rows.sparkSession, purpose))
 
@@ -78,6 +84,11 @@ def in_ranges(rows: DataFrame, column: str) -> DataFrame:
     return staged(ranged, "ranges")
 
 
+def frugally(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which jobs that store their result hold less memory and disk."""
+    return defaults(spark, _WHILE_STAGING)
+
+
 def _store(rows: DataFrame, folder: Folder) -> DataFrame:
-    with defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+    with frugally(rows.sparkSession):
         return folder.store(rows)

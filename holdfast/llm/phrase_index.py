@@ -29,7 +29,7 @@ from holdfast.llm.arrays import (
     sort_with_order,
     unpack,
 )
-from holdfast.llm.corpus import TERM, documents, staged, text_bytes
+from holdfast.llm.corpus import TERM, documents, frugally, staged, text_bytes
 from holdfast.llm.words import slices_by_size, split_words, text_chunks, utf8
 from holdfast.operators.relational import stack
 from holdfast.session import defaults
@@ -60,7 +60,7 @@ def build_index(docs: DataFrame, folder: Folder, segment_bytes: int = 4 * 2**20)
     segments = documents(docs).mapInArrow(
         lambda batches: map(_invert, text_chunks(batches, segment_bytes)), _SEGMENT
     )
-    with folder.publishing() as staging:
+    with frugally(folder.spark), folder.publishing() as staging:
         layout = {"parquet.block.row.count.limit": _ROW_GROUP_ROWS, "parquet.enable.dictionary": False}
         segments.write.options(**layout).parquet(staging.path, mode="append")
     return open_index(folder)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm.arrays import Batches, batches_of
-from holdfast.llm.corpus import decisions, one_row_per_id
+from holdfast.llm.corpus import decisions, frugally, one_row_per_id
 from holdfast.llm.words import text_chunks
 from holdfast.operators.relational import splittable_join
 from holdfast.sources.folders import Folder
@@ -85,7 +85,7 @@ def write_archives(
         .withColumn("text", F.col("text").cast("binary"))
         .mapInArrow(_encode, "member binary")
     )
-    with folder.publishing() as staging:
+    with frugally(folder.spark), folder.publishing() as staging:
         # Spark's text writer copies bytes as they are. The zero after each row ends its member.
         writer = members.selectExpr("string(member)").write.mode("append")
         writer.options(maxRecordsPerFile=records_per_archive).text(staging.path, "none", lineSep="\0")
