@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import distinct, list_array, owners, run_bounds
+from holdfast.llm.arrays import bounds_of, distinct, list_array, owners, run_bounds
 from holdfast.llm.chain_crf import STEM_BYTES, ChainCrf
 from holdfast.llm.corpus import TERM, documents, staged
 from holdfast.llm.logistic import fit_logistic, sigmoid
@@ -28,6 +28,8 @@ _DOCUMENT_BITS = 16
 _MIN_CUE_PRECISION = 0.9
 _MIN_CUE_GAIN = 1.9
 _CLEAN_DOCUMENT_COST = 2
+# How many harmless cues may be expected to pass for toxic ones by their purity alone.
+_FALSE_CUES = 0.01
 
 
 @dataclass(frozen=True)
@@ -132,35 +134,40 @@ def _cues_of(words: Words) -> np.ndarray:
 
 
 def _toxic_cues(batches: Sequence[Words], toxic: np.ndarray) -> np.ndarray:
-    """Greedily pick the words and stems that explain the toxic documents.
+    """The words and stems that explain the toxic documents.
 
-    A document counts half as much after each pick that it holds. So a rare word is not blamed for
-    merely standing beside known insults.
+    Cues that are too pure and too frequent to be chance are always picked. The others are picked
+    greedily, and a document counts half as much after each pick that it holds. So a rare word is
+    not blamed for merely standing beside known insults.
     """
+    cues, holders, document = _cue_postings(batches)
+    n_toxic = np.add.reduceat(toxic[document], bounds_of(holders)[:-1], dtype=np.int64)
+    chance = np.count_nonzero(toxic[document]) / max(len(document), 1)
+    likely = (n_toxic >= _MIN_CUE_GAIN) & (n_toxic >= _MIN_CUE_PRECISION * holders)
+    document, candidate = document[np.repeat(likely, holders)], owners(holders[likely])
+    cost = _CLEAN_DOCUMENT_COST * (holders - n_toxic)[likely]
+
+    unexplained = toxic / _copies(batches)
+    gains = np.bincount(candidate, unexplained[document]) - cost
+    beyond_chance = chance ** np.maximum(gains, 0) * len(cues) < _FALSE_CUES
+    picked = np.zeros(len(gains), dtype=bool)
+    while len(gains) and gains[best := gains.argmax()] >= _MIN_CUE_GAIN:
+        picked[best] = True
+        unexplained[document[candidate == best]] /= 2
+        gains = np.where(picked, 0, np.bincount(candidate, unexplained[document]) - cost)
+    return cues[likely][picked | beyond_chance]
+
+
+def _cue_postings(batches: Sequence[Words]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different cues, how many documents hold each, and those documents end to end."""
     postings, first = [], 0
     for words in batches:
         document = (first + owners(words.counts)).view(np.uint64)
         postings.append(distinct((_cues_of(words) << _DOCUMENT_BITS | document).ravel()))
         first += len(words.counts)
-    postings = np.concatenate(postings)
-    postings.sort()
-    document, cue = postings.astype(np.uint16), postings >> _DOCUMENT_BITS
-    bounds = run_bounds(cue)
-    holders = np.diff(bounds)
-    n_toxic = np.add.reduceat(toxic[document], bounds[:-1], dtype=np.int64)
-    likely = (n_toxic >= _MIN_CUE_GAIN) & (n_toxic >= _MIN_CUE_PRECISION * holders)
-    document, candidate = document[np.repeat(likely, holders)], owners(holders[likely])
-    cost = _CLEAN_DOCUMENT_COST * (holders - n_toxic)[likely].astype(float)
-
-    unexplained, picked = toxic / _copies(batches), []
-    while len(cost):
-        gains = np.bincount(candidate, unexplained[document]) - cost
-        if gains[best := gains.argmax()] < _MIN_CUE_GAIN:
-            break
-        picked.append(best)
-        unexplained[document[candidate == best]] /= 2
-        cost[best] = np.inf
-    return cue[bounds[:-1]][likely][picked]
+    postings = np.sort(np.concatenate(postings))
+    bounds = run_bounds(postings >> _DOCUMENT_BITS)
+    return postings[bounds[:-1]] >> _DOCUMENT_BITS, np.diff(bounds), postings.astype(np.uint16)
 
 
 def _copies(batches: Sequence[Words], width: int = 8) -> np.ndarray:
