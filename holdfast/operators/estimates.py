@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.customers import customer_ids
 from holdfast.operators.features import FEATURES
-from holdfast.operators.materialize import checkpointed
 from holdfast.operators.relational import running_before
 
 # 2**15 registers: at most 32 kB a day, with a standard error of about half a percent.
@@ -60,25 +59,24 @@ def feature_quantiles(
 
 
 def top_merchants(transactions: DataFrame, limit: int = 20, counters: int = 10_000) -> DataFrame:
-    """The most frequent merchants, from a frequent-items sketch with a fixed number of counters.
+    """The most frequent merchants, from one pass with a fixed number of counters.
 
-    An estimate is off by less than ``3.5 / counters`` of all rows. The sketch names only merchants
-    that stand out from that error; if too few do, they are counted exactly instead.
+    Merchants are dealt by hash into lanes, each with a frequent-items sketch, so an estimate is off
+    by less than ``7 / counters`` of all rows. A full sketch names only those that stand out from
+    that error. Each lane therefore also remembers one merchant, known to occur once at least, and
+    these fill the list if the data has no clear top.
     """
     merchants = transactions.selectExpr("merchant_description AS item").where("item <> ''")
-    summary = checkpointed(
-        merchants.selectExpr(
-            f"approx_top_k(item, {limit}, {counters}) AS top", "count(*) AS total_rows"
-        )
+    lanes = merchants.groupBy(F.pmod(F.xxhash64("item"), limit)).agg(
+        F.expr(f"approx_top_k(item, {limit}, {counters}) AS top"),
+        F.expr("named_struct('item', min(item), 'count', 1L) AS spare"),
+        F.expr("count(*) AS lane_rows"),
     )
-    if summary.where(f"size(top) = {limit}").isEmpty():
-        counts = merchants.groupBy("item").count().orderBy(F.desc("count"), "item").limit(limit)
-        summary = counts.select(
-            F.collect_list(F.struct("item", "count")).alias("top"),
-            F.lit(summary.first().total_rows).cast("bigint").alias("total_rows"),
-        )
+    named = "if(array_contains(top.item, spare.item), top, array_append(top, spare))"
+    summary = lanes.selectExpr(f"flatten(collect_list({named})) AS top", "sum(lane_rows) AS total_rows")
     ranked = "sort_array(transform(top, entry -> struct(-entry.count AS negated, entry.item)))"
-    return summary.selectExpr("total_rows", f"posexplode({ranked}) AS (ahead, entry)").selectExpr(
+    listed = summary.selectExpr("*", f"posexplode(slice({ranked}, 1, {limit})) AS (ahead, entry)")
+    return listed.selectExpr(
         "ahead + 1 AS place",
         "entry.item AS merchant_description",
         "-entry.negated AS txn_estimate",

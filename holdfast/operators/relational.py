@@ -8,28 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Compressed input that is worth a task of its own, and that keeps a core busy without any help.
-_SMALLEST_TASK_BYTES = 256 * 2**10
-_FULL_TASK_BYTES = 32 * 2**20
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def widened(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Spread a small scan over the idle cores, ahead of costly work on every row.
-
-    One task reads a few compressed megabytes, though they may hold a minute of parsing. A scan that
-    fills the cluster is not shuffled. A stream has no size, so it is ``sized_like`` its backlog.
-    """
-    plan = (sized_like or rows)._jdf.queryExecution().optimizedPlan()
-    size, cores = int(plan.stats().sizeInBytes()), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _FULL_TASK_BYTES else rows
-
-
 def ascending(*columns: str) -> list[Column]:
     """The order used to settle ties everywhere: ascending, text by code point, nulls last."""
     return [F.asc_nulls_last(column) for column in columns]

@@ -6,7 +6,6 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.relational import widened
 from holdfast.operators.reports import analyst_view
 from holdfast.operators.scoring import churn_predictions, score_customers
 from holdfast.schemas import CONTACTS, CUSTOMERS, MESSAGES, TableSpec
@@ -47,8 +46,8 @@ def scratch_warehouse(spark: SparkSession, data_dir: str, *attached: TableSpec)
 
 
 def archived_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived feed as a batch, ready to be decoded on all cores."""
-    return widened(read_extract(spark, data_dir, MESSAGES))
+    """The archived feed as a batch."""
+    return read_extract(spark, data_dir, MESSAGES)
 
 
 def ingest_archive(warehouse: Warehouse, data_dir: str) -> None:

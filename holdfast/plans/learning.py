@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models import churn, clusters, sentiment, signal_weights, uplift
-from holdfast.operators.relational import widened
 from holdfast.plans.inputs import EXTRACT_TIME, scores_of
 from holdfast.schemas import CASES, CONTACTS, LABELS
 from holdfast.sources.extracts import read_bank, read_extract
@@ -31,7 +30,7 @@ def learned_signal_weights(
 
 def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model on the scored transcripts, and estimate every case's sentiment."""
-    cases = widened(read_extract(spark, data_dir, CASES))
+    cases = read_extract(spark, data_dir, CASES)
     folder = scratch_folder(spark, "sentiment-model")
     sentiment.train_sentiment_model(cases, folder)
     estimates = sentiment.predict_sentiment(sentiment.with_roles(cases), folder)

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.session import defaults, is_local
+from holdfast.session import defaults
 from holdfast.sources.folders import Folder
 
 # Receives a batch's rows and a name that is the same when the batch is replayed after a restart.
@@ -63,11 +63,7 @@ def start_aggregation(
         if not write(rows, batch):
             rows.write.format("noop").mode("append").save()
 
-    spark, settings = stream.sparkSession, dict(_ON_DISK)
-    if is_local(spark):
-        # State partitions are never merged, and one machine would commit 200 of them per batch.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with defaults(spark, settings):
+    with defaults(stream.sparkSession, _ON_DISK):
         return start(stream, handle, checkpoint, every, mode="update")
 
 

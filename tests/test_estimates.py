@@ -12,7 +12,7 @@ from holdfast.operators.estimates import sample_customers, top_merchants
 from holdfast.operators.features import FEATURES
 from holdfast.plans import analysis
 from holdfast.schemas import CUSTOMERS, LOGS, TRANSACTIONS
-from tests.support import DAY, by_key, customer, extract_rows, frame, records, stated, values
+from tests.support import DAY, by_key, customer, extract_rows, frame, physical_plan, records, stated, values
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -69,7 +69,10 @@ def test_twenty_merchants_are_reported_even_if_only_one_stands_out(spark):
         "string(if(id % 3 = 0, 0, id)) AS merchant_description"
     )
     counts = Counter(str(0 if number % 3 == 0 else number) for number in range(90_000))
-    assert_close_to_the_true_top(records(top_merchants(ledger)), counts)
+    top = top_merchants(ledger, counters=1000)
+    plan = physical_plan(top)
+    assert plan.count("Range (") == 1 and "keys=[item" not in plan
+    assert_close_to_the_true_top(records(top), counts)
 
 
 def test_a_fifth_of_the_customers_is_drawn_evenly(spark, data_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
@@ -12,7 +13,7 @@ from holdfast.sources import feed
 from holdfast.streaming.ingest import ingest_feed
 from holdfast.streaming.runner import start
 from holdfast.streaming.upserts import upsert_customers
-from tests.support import app_log, assert_same, deliver, frame, message_rows, records
+from tests.support import MINUTE, app_log, assert_same, deliver, frame, message_rows, records
 
 # A made-up address; no test connects to it.
 TOPIC = "kafka://broker.invalid:9092/events"
@@ -88,3 +89,21 @@ def test_an_archive_is_replayed_in_the_wanted_number_of_batches(spark, folder):
     files_per_batch = feed.split_archive(messages, replay, batches=3)
     sizes = batch_sizes(feed.read_feed(spark, replay, None, files_per_batch), folder / "position")
     assert (len(sizes), sum(sizes)) == (3, 600)
+
+
+def test_a_stream_that_began_on_a_small_backlog_spreads_a_large_batch(spark, folder, tmp_path):
+    def arrive(files):
+        for _ in range(files):
+            deliver(tmp_path / "feed", message_rows([os.urandom(300_000).hex()]))
+
+    tasks = []
+    arrive(1)
+    messages = feed.read_feed(spark, str(tmp_path / "feed"))
+    job = start(messages, lambda rows, _: tasks.append(rows.rdd.getNumPartitions()), folder, MINUTE / 20)
+    try:
+        job.processAllAvailable()
+        arrive(32)
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert max(tasks) >= min(8, spark.sparkContext.defaultParallelism)

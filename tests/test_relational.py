@@ -12,7 +12,6 @@ from holdfast.operators.relational import (
     splittable_join,
     stack,
     top_per_key,
-    widened,
 )
 from holdfast.schemas import MESSAGES, TableSpec
 from holdfast.sources.extracts import read_extract
@@ -71,11 +70,3 @@ def test_the_top_rows_of_a_key_are_cut_before_the_shuffle(spark):
     top = top_per_key(rows, ["key"], [F.desc("id")], 2, "place")
     assert values(top, "id", "place") == [(996, 2), (997, 2), (998, 1), (999, 1)]
     assert "2, Partial" in physical_plan(top)
-
-
-def test_only_a_scan_that_leaves_cores_idle_is_widened(spark, large_dir, empty_dir):
-    modest, tiny = (read_extract(spark, folder, MESSAGES) for folder in (large_dir, empty_dir))
-    huge = spark.range(10**12)
-    assert widened(modest).rdd.getNumPartitions() >= min(4, spark.sparkContext.defaultParallelism)
-    assert widened(tiny) is tiny
-    assert widened(huge) is huge
