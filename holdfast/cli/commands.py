@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.cli.inventory import GROWING_TABLES, stored_tables
+from holdfast.cli.inventory import GROWING_TABLES, KEYED_TABLES, stored_tables
 from holdfast.functions.times import instant, utc_now
 from holdfast.jobs import bootstrap as loading
 from holdfast.jobs import refresh as refreshing
@@ -77,10 +77,10 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Bundle the many small batches of the growing tables into large files."""
+    """Gather the many small batches of the growing and the keyed tables into large files."""
     warehouse = _open(spark, options)
-    for spec in GROWING_TABLES:
-        print(f"{spec.name}: bundled {warehouse.table(spec).compact()} batches")
+    for table in (*map(warehouse.table, GROWING_TABLES), *map(warehouse.keyed_table, KEYED_TABLES)):
+        print(f"{table.spec.name}: compacted {table.compact()} batches")
 
 
 def refresh(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -30,6 +30,11 @@ def utc_now() -> datetime:
     return as_utc(datetime.now(UTC))
 
 
+def tick_number(moment: datetime) -> int:
+    """A moment as a number that rises with time: the ticks since the earliest there is."""
+    return (as_utc(moment) - datetime.min) // TICK
+
+
 def instant(moment: datetime) -> Column:
     """``moment`` as a zone-less timestamp literal."""
     return F.expr(_literal(moment))

@@ -11,7 +11,7 @@ from holdfast.bank import IS_ERROR
 from holdfast.operators.search import Index, code_postings
 from holdfast.schemas import LOGS, TableSpec
 from holdfast.sources.folders import Folder
-from holdfast.sources.tables import Snapshots
+from holdfast.sources.tables import Marks, Snapshots
 from holdfast.sources.warehouse import Warehouse
 
 DOCUMENTS = LOGS.extended("documents")
@@ -39,20 +39,19 @@ class SearchIndex:
 
     def build(self) -> Index:
         """Index all logs, replacing any earlier index."""
-        logs, batches = self._logs.contents()
+        logs, marks = self._logs.contents()
         with self._builds.publishing() as staging:
-            _add_segment(Snapshots(staging), logs, batches)
+            _add_segment(Snapshots(staging), logs, marks)
         return self.read()
 
     def refresh(self) -> Index:
         """Index the batches of logs that no segment covers yet. Meant to run every hour."""
         if not self._builds.exists():
             return self.build()
-        notes = (segment.read_note("segment") for segment in self.segments())
-        covered = {batch for note in notes for batch in note["batches"]}
-        if batches := [batch for batch in self._logs.batches() if batch not in covered]:
+        covered, marks = self.segments()[-1].read_note("segment")["marks"], self._logs.marks()
+        if marks != covered:
             segments = Snapshots(self._builds.current())
-            _add_segment(segments, self._logs.read_batches(batches), batches)
+            _add_segment(segments, self._logs.added(covered, marks), marks)
         return self.read()
 
     def segments(self) -> list[Folder]:
@@ -71,10 +70,10 @@ class SearchIndex:
         return Index(*tables, documents, terms / documents if terms else 1.0)
 
 
-def _add_segment(segments: Snapshots, logs: DataFrame, batches: Sequence[str]) -> None:
+def _add_segment(segments: Snapshots, logs: DataFrame, marks: Marks) -> None:
     with segments.publishing() as staging:
         documents = (staging / DOCUMENTS.name).store(logs.where(IS_ERROR))
         postings = (staging / POSTINGS.name).store(code_postings(documents))
         terms = postings.agg(F.expr("coalesce(sum(documents * term_count), 0)")).first()[0]
-        note = {"documents": documents.count(), "terms": terms, "batches": batches}
+        note = {"documents": documents.count(), "terms": terms, "marks": marks}
         staging.write_note("segment", note)

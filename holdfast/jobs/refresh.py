@@ -7,7 +7,7 @@ new one, and a refresh that stops leaves the old pair current.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
@@ -25,7 +25,7 @@ from holdfast.operators.scoring import (
 )
 from holdfast.schemas import CUSTOMERS, TableSpec
 from holdfast.sources.folders import Folder
-from holdfast.sources.tables import Snapshots
+from holdfast.sources.tables import Marks, Snapshots
 from holdfast.sources.warehouse import Warehouse
 
 REFRESH_INTERVAL = timedelta(minutes=5)
@@ -56,14 +56,14 @@ PREDICTION_TABLE = TableSpec.of(
 
 
 class ScoreSnapshot:
-    """One published pair of tables, with the time, rules and batches that it was made from."""
+    """One published pair of tables, with the time, rules and marks that it was made from."""
 
     def __init__(self, folder: Folder) -> None:
         note = folder.read_note("refresh")
         self.folder = folder
         self.as_of = datetime.fromisoformat(note["as_of"])
         self.rules = ScoringRules.from_dict(note["rules"])
-        self.batches = note["batches"]
+        self.marks = note["marks"]
 
     def features(self) -> DataFrame:
         """One row per customer."""
@@ -103,9 +103,9 @@ def refresh(
     warehouse: Warehouse, as_of: datetime, rules: ScoringRules = STANDARD_RULES
 ) -> ScoreSnapshot:
     """Recompute every customer's features at ``as_of``, score them and publish both tables."""
-    batches = warehouse.batches()
+    marks = warehouse.marks()
     features = customer_features(warehouse.bank(as_of - rules.window), as_of, rules.window)
-    with _publishing(warehouse, as_of, rules, batches) as staging:
+    with _publishing(warehouse, as_of, rules, marks) as staging:
         _write_pair(warehouse, staging, features, rules)
     return current_snapshot(warehouse)
 
@@ -123,12 +123,11 @@ def refresh_incrementally(
         return refresh(warehouse, as_of, rules)
 
     # Listed before the tables are read: a batch that lands in between is taken up again next time.
-    batches = warehouse.batches()
-    unseen = {name: sorted({*batches[name]} - {*previous.batches[name]}) for name in batches}
+    marks = warehouse.marks()
     bank = warehouse.bank(since=previous.as_of - rules.window)
     expired = bank.during(end=as_of - rules.window)
-    affected = affected_customers(bank.accounts, warehouse.bank_of_batches(unseen), expired)
-    with _publishing(warehouse, as_of, rules, batches) as staging:
+    affected = affected_customers(bank.accounts, warehouse.added(previous.marks, marks), expired)
+    with _publishing(warehouse, as_of, rules, marks) as staging:
         ids = (staging / "affected_customers").store(affected)
         held = account_holders(only_customers(bank.accounts, ids))
         part = narrowed_to(bank, ids, (staging / "affected_accounts").store(held))
@@ -146,11 +145,11 @@ def _snapshots(warehouse: Warehouse) -> Snapshots:
 
 @contextmanager
 def _publishing(
-    warehouse: Warehouse, as_of: datetime, rules: ScoringRules, batches: Mapping[str, Sequence[str]]
+    warehouse: Warehouse, as_of: datetime, rules: ScoringRules, marks: Mapping[str, Marks]
 ) -> Iterator[Folder]:
     with _snapshots(warehouse).publishing() as staging:
         yield staging
-        note = {"as_of": as_utc(as_of).isoformat(), "rules": rules.to_dict(), "batches": batches}
+        note = {"as_of": as_utc(as_of).isoformat(), "rules": rules.to_dict(), "marks": marks}
         staging.write_note("refresh", note)
 
 

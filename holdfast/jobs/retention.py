@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.text import stable_id
-from holdfast.functions.times import as_utc, instant
+from holdfast.functions.times import instant, tick_number
 from holdfast.models.text import configured_model, model_name, offline_writer
 from holdfast.operators.contacts import COOLDOWN
 from holdfast.operators.generation import TextModel, generate_text
@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 # Every answer of the text model. A failed draft has an error text and no email.
 DRAFTS = TableSpec.of(
     "email_drafts",
+    run="string",
     customer_id="string",
     churn_score="double",
     prompt="string",
@@ -97,18 +98,18 @@ def run_retention(
     A run is named after ``as_of`` unless a name is given, and is stored once: repeating it does not
     go on to the next customers. Drafts are saved before they are logged, so a restart does not pay
     for them again. A customer whose draft failed is not logged and stays eligible. Runs on one
-    warehouse must not overlap.
+    warehouse must not overlap, and one for an earlier time than a finished run adds nothing.
     """
-    name = name or f"retention-{_stamp(as_of)}"
+    name = name or numbered("retention", tick_number(as_of))
     contacts, drafts = warehouse.table(CONTACTS), warehouse.table(DRAFTS)
     if contacts.has(name):
-        return RetentionRun(contacts.read_batches([name]), 0)
+        return RetentionRun(contacts_of_run(warehouse, name), 0)
 
     chosen = retention_batch(scores, contacts.read(), as_of, policy.cap, policy.cooldown)
     prompts = retention_prompts(chosen, warehouse.table(CUSTOMERS).read(), policy.template)
-    drafts.append(_draft(prompts, policy.cap, as_of, policy), name)
+    drafts.append(_draft(prompts, policy.cap, as_of, policy, name), name)
     # After a restart the drafts may be old, and another run may have reached these customers.
-    written = drafts.read_batches([name]).where("error_text IS NULL")
+    written = drafts.read().where(F.col("run") == name).where("error_text IS NULL")
     entries = outside_cooldown(written, contacts.read(), as_of, policy.cooldown).select(
         stable_id(F.lit(name), F.col("customer_id")).alias("intervention_id"),
         "customer_id",
@@ -116,12 +117,18 @@ def run_retention(
         "generated_email",
     )
     contacts.append(entries, name, written_at=as_of)
-    added = contacts.read_batches([name])
+    added = contacts_of_run(warehouse, name)
     run = RetentionRun(added, added.count())
     log.info("%s logged %d emails", name, run.logged)
     return run
 
 
+def contacts_of_run(warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows of the contact log that the named run added."""
+    own_id = stable_id(F.lit(name), F.col("customer_id"))
+    return warehouse.table(CONTACTS).read().where(F.col("intervention_id") == own_id)
+
+
 def draft_backlog(
     warehouse: Warehouse,
     scores: DataFrame,
@@ -133,23 +140,25 @@ def draft_backlog(
     Called again with the same ``as_of``, it asks the model only for the drafts that are missing.
     Returns the drafts for that time, with the failures of this call.
     """
-    drafts, campaign = warehouse.table(DRAFTS), f"backlog-{_stamp(as_of)}-"
-    earlier = [batch for batch in drafts.batches() if batch.startswith(campaign)]
-    done = drafts.read_batches(earlier).where("error_text IS NULL")
+    drafts, campaign = warehouse.table(DRAFTS), f"backlog-{tick_number(as_of)}"
+    before = drafts.marks()
+    done = drafts.read().where(F.col("run") == campaign).where("error_text IS NULL")
     backlog = retention_candidates(scores, warehouse.table(CONTACTS).read(), as_of, policy.cooldown)
     missing = backlog.join(done, "customer_id", "left_anti")
     prompts = retention_prompts(missing, warehouse.table(CUSTOMERS).read(), policy.template)
     with cached(prompts):
         pending = prompts.count()
         parts = math.ceil(pending / DRAFTS_PER_WRITE)
-        names = [f"{campaign}{len(earlier) + part}" for part in range(parts)]
-        for part, name in enumerate(names):
+        for part in range(parts):
             share = prompts.where(F.pmod(F.xxhash64("customer_id"), parts) == part)
-            drafts.append(_draft(share, pending // parts, as_of, policy), name)
-    return done.unionByName(drafts.read_batches(names))
+            name = numbered("backlog", drafts.last_number("backlog") + 1)
+            drafts.append(_draft(share, pending // parts, as_of, policy, campaign), name)
+    return done.unionByName(drafts.added(before, drafts.marks()).where(F.col("run") == campaign))
 
 
-def _draft(prompts: DataFrame, count: int, as_of: datetime, policy: RetentionPolicy) -> DataFrame:
+def _draft(
+    prompts: DataFrame, count: int, as_of: datetime, policy: RetentionPolicy, run: str
+) -> DataFrame:
     allowed = policy.workers or prompts.sparkSession.sparkContext.defaultParallelism
     workers = max(1, min(allowed, count // _PROMPTS_PER_WORKER))
     answers = generate_text(
@@ -157,6 +166,7 @@ def _draft(prompts: DataFrame, count: int, as_of: datetime, policy: RetentionPol
     )
     usable = r"reply RLIKE r'\S'"
     return answers.select(
+        F.lit(run).alias("run"),
         "customer_id",
         "churn_score",
         "prompt",
@@ -165,7 +175,3 @@ def _draft(prompts: DataFrame, count: int, as_of: datetime, policy: RetentionPol
         F.expr(f"if({usable}, NULL, coalesce(error_text, 'the reply was empty')) AS error_text"),
         instant(as_of).alias("created_at"),
     )
-
-
-def _stamp(as_of: datetime) -> str:
-    return f"{as_utc(as_of):%Y%m%dT%H%M%S.%f}"

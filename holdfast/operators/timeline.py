@@ -8,7 +8,7 @@ figure at an instant is the running sum of the changes up to it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,9 +32,8 @@ def near_moments(
     A moment reaches from ``before`` it to ``after`` it. All reaches are merged into one per
     customer and calendar day, so no row is multiplied, and a few that lie between two are kept.
     """
-    reaches = moments.withColumns({"first": F.col("at") - before, "last": F.col("at") + after})
     per_day = (
-        reaches.withColumn("day", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))))
+        _days_reached(moments, before, after)
         .groupBy("customer_id", "day")
         .agg(F.min("first").alias("earliest"), F.max("last").alias("latest"))
     )
@@ -42,6 +41,14 @@ def near_moments(
     return near.where(f"{time} BETWEEN earliest AND latest").select(*rows.columns)
 
 
+def days_near(
+    moments: DataFrame, before: timedelta = timedelta(0), after: timedelta = timedelta(0)
+) -> list[date]:
+    """The different calendar days that any of the moments reaches."""
+    days = _days_reached(moments, before, after).select("day").distinct()
+    return [row.day for row in days.where("year(day) BETWEEN 1 AND 9999").collect()]
+
+
 def lasting(
     rows: DataFrame, start: Column, end: Column, sums: Sequence[str], maxima: Sequence[str] = ()
 ) -> DataFrame:
@@ -96,3 +103,8 @@ def levels_at(
     )
     probed = levels.where("probed_at = at").drop("probed_at")
     return splittable_join(probes, probed, ["customer_id", "at"])
+
+
+def _days_reached(moments: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
+    reaches = moments.withColumns({"first": F.col("at") - before, "last": F.col("at") + after})
+    return reaches.withColumn("day", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))))

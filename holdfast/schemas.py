@@ -27,13 +27,15 @@ class Field:
 class TableSpec:
     """A table. Its key is its first column, unless ``composite_key`` names several.
 
-    ``event_time`` names the column that dates a fact, ``parent`` the table whose key the rows
-    carry, and ``unique`` further columns that should not repeat.
+    ``event_time`` names the column that dates a fact, and ``period`` the stretch of time that is
+    stored together. ``parent`` is the table whose key the rows carry, and ``unique`` are further
+    columns that should not repeat.
     """
 
     name: str
     fields: tuple[Field, ...]
     event_time: str | None = None
+    period: str = "month"
     parent: TableSpec | None = None
     unique: tuple[str, ...] = ()
     composite_key: tuple[str, ...] = ()

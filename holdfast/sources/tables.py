@@ -7,21 +7,27 @@ removed, so a job may read the table that it is writing, and a running query kee
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import AbstractContextManager
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import as_utc, utc_now, within
+from holdfast.functions.times import instant, utc_now, within
 from holdfast.operators.quality import conform
 from holdfast.operators.relational import first_per_key, stack
 from holdfast.schemas import TableSpec
 from holdfast.sources.folders import Folder
 
-# Names the change of a keyed table that stands for all earlier ones. No batch can have this name.
-_MERGED = "~merged"
+# For each writer of a table, how many batches it has stored.
+Marks = Mapping[str, int]
+
+
+def numbered(writer: str, number: int) -> str:
+    """The name of one of a writer's batches. Their numbers must rise, but may leave gaps."""
+    return f"{writer}@{number}"
 
 
 class Snapshots:
@@ -51,27 +57,92 @@ class Snapshots:
         return (self.folder / f"version={number:09d}").publishing()
 
 
-class AppendTable:
-    """A table that grows by named batches, each stored whole and at most once.
+class _BatchedTable:
+    """A table that takes named batches, each whole and at most once.
 
-    Dated facts are partitioned by month, so that a trailing window skips old folders while a batch
-    with late rows still makes few files. Compaction then groups the rows of a month by day.
+    A batch is named ``writer``, or by ``numbered`` if its writer has several. Each writer's batches
+    are stored in a gapless sequence, so one high-water mark per writer says all that is there, and
+    no folder of batches is ever listed. A *version* holds the rows of the batches up to its marks.
     """
 
     def __init__(self, folder: Folder, spec: TableSpec) -> None:
         self.folder = folder
         self.spec = spec
-        self._attachment = folder / "_attached"
-        self._bundles = Snapshots(folder / "_bundles")
-        self._layout = spec.ddl + (", month date" if spec.event_time else "")
+        self._versions = Snapshots(folder / "_compacted")
 
-    def batches(self) -> list[str]:
-        """The names of the stored batches."""
-        return self.folder.labels("batch")
+    def marks(self) -> Marks:
+        """How many batches each writer has stored."""
+        return _counts(self._reached(self._compacted()))
 
     def has(self, batch: str) -> bool:
-        """Whether a batch of that name is stored."""
-        return self._batch(batch).exists()
+        """Whether that batch, or a later one of its writer, has ever been stored."""
+        writer, number = _parsed(batch)
+        return number <= self.last_number(writer)
+
+    def last_number(self, writer: str) -> int:
+        """The number of the writer's latest batch, or -1 if it has none."""
+        return self._mark(writer, self._compacted())[1]
+
+    def _store(self, batch: str, write: Callable[[Folder], None]) -> bool:
+        writer, number = _parsed(batch)
+        count, last_number = self._mark(writer, self._compacted())
+        if number <= last_number:
+            return False
+        with self._batch(writer, count + 1).publishing() as staging:
+            write(staging)
+            staging.write_note("batch", {"number": number})
+        return True
+
+    def _mark(self, writer: str, compacted: Mapping[str, list[int]]) -> tuple[int, int]:
+        """A writer's count of batches and its last number, by probing on from the compacted ones."""
+        known, number = compacted.get(writer, (0, -1))
+        count, step = known, 1
+        while step:
+            if self._batch(writer, count + step).exists():
+                count, step = count + step, 2 * step
+            else:
+                step //= 2
+        if count > known:
+            number = self._batch(writer, count).read_note("batch")["number"]
+        return count, number
+
+    def _reached(self, compacted: Mapping[str, list[int]]) -> dict[str, tuple[int, int]]:
+        writers = sorted({*compacted, *self.folder.labels("writer")})
+        return {writer: self._mark(writer, compacted) for writer in writers}
+
+    def _compacted(self, versions: Sequence[Folder] | None = None) -> dict[str, list[int]]:
+        """The count and last number of each writer's batches that the latest version covers."""
+        versions = self._versions.versions() if versions is None else versions
+        return versions[-1].read_note("marks") if versions else {}
+
+    def _loose(self, versions: Sequence[Folder]) -> tuple[list[Folder], dict[str, tuple[int, int]]]:
+        """The batches that ``versions`` do not cover, and the marks of a version that would."""
+        compacted = self._compacted(versions)
+        reached = self._reached(compacted)
+        return self._between(_counts(compacted), _counts(reached)), reached
+
+    def _between(self, after: Marks, up_to: Marks) -> list[Folder]:
+        return [
+            self._batch(writer, place + 1)
+            for writer, count in up_to.items()
+            for place in range(after.get(writer, 0), count)
+        ]
+
+    def _batch(self, writer: str, place: int) -> Folder:
+        return self.folder / f"writer={writer}" / f"batch={place:09d}"
+
+
+class AppendTable(_BatchedTable):
+    """A table that only grows.
+
+    Dated facts are partitioned by the table's period, so that a trailing window skips old folders
+    while a batch with late rows still makes few files. Compaction then groups the rows by day.
+    """
+
+    def __init__(self, folder: Folder, spec: TableSpec) -> None:
+        super().__init__(folder, spec)
+        self._attachment = folder / "_attached"
+        self._layout = spec.ddl + (", period date" if spec.event_time else "")
 
     def attach(self, path: str) -> None:
         """Count existing Parquet data as part of the table without copying or ever changing it."""
@@ -86,170 +157,159 @@ class AppendTable:
             raise ValueError(f"{self.spec.name} already has other data attached")
 
     def append(self, rows: DataFrame, batch: str, written_at: datetime | None = None) -> bool:
-        """Store ``rows`` by column name, unless the batch is there already. True if it was new."""
+        """Store ``rows`` by column name, unless the table ``has`` the batch. True if it was new."""
         rows = conform(rows, self.spec, written_at or utc_now())
-        if self.has(batch):
-            return False
-        with self._batch(batch).publishing() as staging:
-            self._write(rows, staging)
-        return True
+        return self._store(batch, partial(self._write, rows))
 
     def compact(self) -> int:
-        """Bundle the batches since the last call into large files. Returns how many there were.
+        """Copy the batches since the last call into large files. Returns how many there were.
 
-        Readers then open the bundle in their place. The batches stay where they are, for change
+        Readers then open those files in their place. The batches stay where they are, for change
         feeds and for queries that are already running.
         """
-        publishing = self._bundles.publishing()
-        loose = _unbundled(self._bundles.versions(), self.batches())
-        if len(loose) < 2:
+        publishing = self._versions.publishing()
+        loose, marks = self._loose(self._versions.versions())
+        if not loose:
             return 0
-        rows = self._scan(self.folder, map(self._batch, loose))
+        rows = self._scan(self.folder, loose)
         if time := self.spec.event_time:
             rows = rows.withColumn("day", F.to_date(time)).hint("rebalance", "day").drop("day")
         else:
             rows = rows.hint("rebalance")
         with publishing as staging:
             self._write(rows, staging)
-            staging.write_note("bundle", {"batches": loose})
+            staging.write_note("marks", marks)
         return len(loose)
 
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """All rows; of a table of dated facts, those from ``since`` on if that is given."""
-        return self.contents(since)[0]
-
-    def contents(self, since: datetime | None = None) -> tuple[DataFrame, list[str]]:
-        """The rows that ``read`` gives, and the names of exactly the batches that they include."""
-        bundles, batches = self._bundles.versions(), self.batches()
-        since = since if self.spec.event_time else None
+    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """All rows; of dated facts, those from ``since`` on and before ``until`` if given."""
+        if not self.spec.event_time:
+            return self.contents()[0]
+        periods = F.lit(True)
+        if since:
+            periods &= F.col("period") >= self._period(instant(since))
+        if until:
+            periods &= F.col("period") <= self._period(instant(until))
+        return self.contents(periods)[0].where(within(self.spec.event_time, since, until))
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The dated facts of these calendar days. No other period's files are opened."""
+        wanted = [F.expr(f"DATE '{day}'") for day in days]
+        rows, _ = self.contents(F.col("period").isin(list(map(self._period, wanted))))
+        return rows.where(F.to_date(self.spec.event_time).isin(wanted))
+
+    def contents(self, periods: Column | None = None) -> tuple[DataFrame, Marks]:
+        """All rows, or those stored in some ``periods``, and the marks of just what they include."""
+        versions = self._versions.versions()
+        loose, marks = self._loose(versions)
         parts = []
         if self._attachment.exists():
             source = self._attachment.read_note("source")["path"]
             parts.append(self.folder.spark.read.schema(self.spec.ddl).parquet(source))
-        if bundles:
-            parts.append(self._scan(self._bundles.folder, bundles, since))
-        if (loose := _unbundled(bundles, batches)) or not parts:
-            parts.append(self._scan(self.folder, map(self._batch, loose), since))
-        rows = stack(parts)
-        return (rows.where(within(self.spec.event_time, since)) if since else rows), batches
+        if versions:
+            parts.append(self._scan(self._versions.folder, versions, periods))
+        if loose or not parts:
+            parts.append(self._scan(self.folder, loose, periods))
+        return stack(parts), _counts(marks)
 
-    def read_batches(self, batches: Sequence[str]) -> DataFrame:
-        """The rows of the named batches. A batch that was never stored has none."""
-        return self._scan(self.folder, [self._batch(batch) for batch in batches if self.has(batch)])
+    def added(self, after: Marks, up_to: Marks) -> DataFrame:
+        """The rows that were appended between two readings of ``marks``."""
+        return self._scan(self.folder, self._between(after, up_to))
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream. Attached data is not part of it."""
         self.folder.create()
-        reader = self.folder.spark.readStream.schema(f"batch string, {self._layout}")
+        reader = self.folder.spark.readStream.schema(f"writer string, batch int, {self._layout}")
         return reader.parquet(self.folder.path).selectExpr(*self.spec.columns)
 
+    def _period(self, time: Column | str) -> Column:
+        day = F.to_date(time)
+        return day if self.spec.period == "day" else F.trunc(day, self.spec.period)
+
     def _write(self, rows: DataFrame, target: Folder) -> None:
         writer = rows.write
         if time := self.spec.event_time:
-            by_month = rows.withColumn("month", F.trunc(F.to_date(time), "month"))
-            writer = by_month.write.partitionBy("month")
+            writer = rows.withColumn("period", self._period(time)).write.partitionBy("period")
         writer.mode("append").parquet(target.path)
 
     def _scan(
-        self, parent: Folder, folders: Iterable[Folder], since: datetime | None = None
+        self, parent: Folder, folders: Sequence[Folder], periods: Column | None = None
     ) -> DataFrame:
-        rows = parent.scan(self._layout, list(folders), partitioned=True)
-        if since:
-            rows = rows.where(f"month >= DATE '{as_utc(since).date().replace(day=1)}'")
-        return rows.selectExpr(*self.spec.columns)
-
-    def _batch(self, batch: str) -> Folder:
-        return self.folder / f"batch={_checked(batch)}"
+        rows = parent.scan(self._layout, folders, partitioned=True)
+        return (rows if periods is None else rows.where(periods)).selectExpr(*self.spec.columns)
 
 
-class KeyedTable:
-    """A table with one row per key that takes upserts.
+class KeyedTable(_BatchedTable):
+    """A table with one row per key that takes upserts, from one job at a time.
 
-    An upsert writes only its own rows, and a read lays them over the base. Once ``max_changes``
-    upserts have gathered they are merged into one. The base is rewritten only when they have grown
-    to a fifth of its size, so the cost of an upsert does not grow with the table.
+    An upsert writes only its own rows, and a read lays them over the base until ``compact`` folds
+    them in. The base is partitioned by a hash of the first column, into as many buckets as the
+    session that wrote it had shuffle partitions.
     """
 
-    def __init__(self, folder: Folder, spec: TableSpec, max_changes: int = 50) -> None:
-        self.spec = spec
+    def __init__(self, folder: Folder, spec: TableSpec) -> None:
+        super().__init__(folder, spec)
         self.keys = spec.composite_key or (spec.key,)
-        self.max_changes = max_changes
-        self._snapshots = Snapshots(folder)
 
     def exists(self) -> bool:
-        """Whether the table has ever been written."""
-        return self._snapshots.exists()
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must have one row per key, the whole table."""
-        with self._snapshots.publishing() as staging:
-            conform(rows, self.spec, utc_now()).write.parquet((staging / "base").path)
+        """Whether a base has been written."""
+        return self._versions.exists()
 
-    def has(self, batch: str) -> bool:
-        """Whether ``batch`` was upserted since the base was written, as the latest always was."""
-        labels = self._snapshots.current().labels("change") if self.exists() else []
-        return any(label.partition("-")[2] == batch for label in labels)
+    def replace(self, rows: DataFrame, batch: str = "base") -> None:
+        """Make ``rows``, one per key, the whole table, which from then on ``has`` the batch."""
+        marks, (writer, number) = self._reached(self._compacted()), _parsed(batch)
+        marks[writer] = _counts(marks).get(writer, 0), number
+        self._write_base(conform(rows, self.spec, utc_now()), marks)
 
     def upsert(self, rows: DataFrame, batch: str) -> bool:
-        """Insert or replace ``rows``, one per key, unless the batch is a replay. True if new."""
-        if self.has(_checked(batch)):
-            return False
-        if self.exists():
-            self._tidy(self._snapshots.current())
-        else:
-            with self._snapshots.publishing() as staging:
-                (staging / "base").create()
-        self._add_change(self._snapshots.current(), conform(rows, self.spec, utc_now()), batch)
-        return True
+        """Insert or replace ``rows``, one per key, unless the table ``has`` the batch. True if new."""
+        turn = F.lit(sum(self.marks().values())).cast("long")
+        rows = conform(rows, self.spec, utc_now()).withColumn("turn", turn)
+        return self._store(batch, lambda target: rows.write.mode("append").parquet(target.path))
+
+    def compact(self) -> int:
+        """Fold the upserts since the last call into a new base. Returns how many there were."""
+        current = self._versions.versions()[-1:]
+        upserts, marks = self._loose(current)
+        if upserts:
+            self._write_base(self._overlaid(current, upserts), marks)
+        return len(upserts)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """All rows, or ``only`` those whose key occurs in the given rows.
+        """All rows, or ``only`` those whose first column has a value that the given rows have.
 
-        The keys are picked out before the upserts are laid over the base, so looking up a few rows
-        never shuffles the table.
+        Then just those values' buckets are opened, and the rows are picked out before any shuffle.
         """
-        if not self.exists():
-            return self._snapshots.folder.scan(self.spec.ddl, [])
-        version = self._snapshots.current()
-        upserts = self._live_changes(version)
-        base = version.scan(self.spec.ddl, [version / "base"])
-        changes = self._scan(version, upserts)
+        current = self._versions.versions()[-1:]
+        return self._overlaid(current, self._loose(current)[0], only)
+
+    def _overlaid(
+        self, current: Sequence[Folder], upserts: Sequence[Folder], only: DataFrame | None = None
+    ) -> DataFrame:
+        if only is not None and current:
+            touched = only.select(self._bucket(current[0].read_note("layout")["buckets"])).distinct()
+            buckets = (current[0] / f"bucket={number}" for (number,) in touched.collect())
+            current = [bucket for bucket in buckets if bucket.exists()]
+        base = self.folder.scan(self.spec.ddl, current).selectExpr(*self.spec.columns)
+        changes = self.folder.scan(f"{self.spec.ddl}, turn bigint", upserts)
         if only is not None:
-            wanted = only.select(*self.keys).distinct()
-            base, changes = (self._match(rows, wanted, "left_semi") for rows in (base, changes))
+            wanted = only.select(self.spec.key).distinct()
+            base, changes = (_match(rows, wanted, "left_semi") for rows in (base, changes))
         if not upserts:
             return base
-        latest = self._latest(changes) if len(upserts) > 1 else changes.drop("change")
-        return self._match(base, changes, "left_anti").unionByName(latest)
-
-    def _tidy(self, version: Folder) -> None:
-        upserts = self._live_changes(version)
-        if len(upserts) < self.max_changes:
-            return
-        if 5 * sum(upsert.size() for upsert in upserts) > (version / "base").size():
-            self.replace(self.read())
-        else:
-            self._add_change(version, self._latest(self._scan(version, upserts)), _MERGED)
-
-    def _add_change(self, version: Folder, rows: DataFrame, name: str) -> None:
-        label = f"{len(version.labels('change')):09d}-{name}"
-        with (version / f"change={label}").publishing() as staging:
-            rows.write.mode("append").parquet(staging.path)
+        latest = first_per_key(changes, self.keys, [F.desc("turn")]).drop("turn")
+        return _match(base, changes.select(*self.keys), "left_anti").unionByName(latest)
 
-    def _live_changes(self, version: Folder) -> list[Folder]:
-        labels = version.labels("change")
-        merges = [place for place, label in enumerate(labels) if label.endswith(_MERGED)]
-        return [version / f"change={label}" for label in labels[max(merges, default=0) :]]
+    def _write_base(self, rows: DataFrame, marks: Mapping[str, tuple[int, int]]) -> None:
+        buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        with self._versions.publishing() as staging:
+            dealt.write.partitionBy("bucket").mode("append").parquet(staging.path)
+            staging.write_note("layout", {"buckets": buckets})
+            staging.write_note("marks", marks)
 
-    def _scan(self, version: Folder, upserts: Sequence[Folder]) -> DataFrame:
-        return version.scan(f"{self.spec.ddl}, change string", upserts, partitioned=True)
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        return first_per_key(changes, self.keys, [F.desc("change")]).drop("change")
-
-    def _match(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        keys = other.selectExpr(*(f"{key} AS _{key}" for key in self.keys))
-        return rows.join(keys, [F.expr(f"{key} <=> _{key}") for key in self.keys], how)
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.spec.key).cast(self.spec.fields[0].type)), buckets)
 
 
 class DailyTable:
@@ -278,12 +338,17 @@ class DailyTable:
         return rows.selectExpr(*self.spec.columns)
 
 
-def _unbundled(bundles: Sequence[Folder], batches: Sequence[str]) -> list[str]:
-    bundled = {batch for bundle in bundles for batch in bundle.read_note("bundle")["batches"]}
-    return [batch for batch in batches if batch not in bundled]
+def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Join on all columns of ``keys``, with null equal to null."""
+    renamed = keys.selectExpr(*(f"{key} AS _{key}" for key in keys.columns))
+    return rows.join(renamed, [F.expr(f"{key} <=> _{key}") for key in keys.columns], how)
+
+
+def _counts(marks: Mapping[str, Sequence[int]]) -> Marks:
+    return {writer: count for writer, (count, _) in marks.items() if count}
 
 
-def _checked(batch: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
+def _parsed(batch: str) -> tuple[str, int]:
+    if not (parts := re.fullmatch(r"([A-Za-z0-9_.-]+)(?:@([0-9]+))?", batch)):
         raise ValueError(f"a batch name may hold letters, digits, _, . and - only: {batch!r}")
-    return batch
+    return parts[1], int(parts[2] or 0)

@@ -11,7 +11,7 @@ from holdfast.bank import Bank
 from holdfast.schemas import BASE_TABLES, SCORING_TABLES, TableSpec
 from holdfast.sources.extracts import extract_path
 from holdfast.sources.folders import Folder
-from holdfast.sources.tables import AppendTable, DailyTable, KeyedTable, Snapshots
+from holdfast.sources.tables import AppendTable, DailyTable, KeyedTable, Marks, Snapshots
 
 
 class Warehouse:
@@ -58,17 +58,19 @@ class Warehouse:
         for spec in specs:
             self.table(spec).attach(extract_path(data_dir, spec))
 
-    def bank(self, since: datetime | None = None) -> Bank:
-        """The scoring tables as they stand, without the facts before ``since``."""
-        return Bank(*(self.table(spec).read(since) for spec in SCORING_TABLES))
+    def bank(self, since: datetime | None = None, until: datetime | None = None) -> Bank:
+        """The scoring tables as they stand, with the facts from ``since`` on and before ``until``."""
+        return Bank(*(self.table(spec).read(since, until) for spec in SCORING_TABLES))
 
-    def batches(self) -> dict[str, list[str]]:
-        """The names of the batches now in each scoring table."""
-        return {spec.name: self.table(spec).batches() for spec in SCORING_TABLES}
+    def marks(self) -> dict[str, Marks]:
+        """How far each scoring table has been written."""
+        return {spec.name: self.table(spec).marks() for spec in SCORING_TABLES}
 
-    def bank_of_batches(self, batches: Mapping[str, Sequence[str]]) -> Bank:
-        """Only the rows that the named batches added to each scoring table."""
-        return Bank(*(self.table(spec).read_batches(batches[spec.name]) for spec in SCORING_TABLES))
+    def added(self, after: Mapping[str, Marks], up_to: Mapping[str, Marks]) -> Bank:
+        """Only the rows that the scoring tables gained between two readings of ``marks``."""
+        return Bank(
+            *(self.table(spec).added(after[spec.name], up_to[spec.name]) for spec in SCORING_TABLES)
+        )
 
 
 def _declared(spec: TableSpec) -> list[dict]:

@@ -16,22 +16,25 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.bank import IS_ERROR
 from holdfast.functions.exact import cents
 from holdfast.functions.times import within
+from holdfast.jobs.parallel import for_each
 from holdfast.operators.alerts import (
     closing_totals,
     first_crossings,
     running_wire_totals,
     watched_accounts,
 )
-from holdfast.operators.customers import only_accounts, per_holder
+from holdfast.operators.customers import per_holder
 from holdfast.operators.events import parse_messages, parse_wires
 from holdfast.operators.journeys import ERROR_LOOKBACK, with_recent_errors
 from holdfast.operators.materialize import cached
 from holdfast.operators.relational import splittable_join, stack
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
-from holdfast.operators.timeline import near_moments
+from holdfast.operators.timeline import days_near, near_moments
 from holdfast.schemas import ACCOUNTS, LOGS, TableSpec
 from holdfast.sources.feed import require_offsets
+from holdfast.sources.tables import AppendTable, KeyedTable
 from holdfast.sources.warehouse import Warehouse
+from holdfast.streaming.holders import holders_for
 from holdfast.streaming.runner import start, window_start
 
 WATCH_LIST = TableSpec.of(
@@ -60,7 +63,7 @@ WIRE_ALERTS = TableSpec.of(
     wire_total="double",
 )
 
-SEEN_ERRORS = replace(LOGS, name="seen_errors")
+SEEN_ERRORS = replace(LOGS, name="seen_errors", period="day")
 SEEN_WIRES = replace(
     TableSpec.of(
         "seen_wires",
@@ -71,6 +74,7 @@ SEEN_WIRES = replace(
         posting_date="timestamp_ntz",
     ),
     event_time="posting_date",
+    period="day",
 )
 WIRES_AFTER_ERRORS = TableSpec.of(
     "wires_after_errors",
@@ -124,7 +128,7 @@ def alert_on_wire_totals(
             return
         with (
             cached(postings),
-            cached(_held_wires(warehouse, postings)) as wires,
+            cached(_held_wires(holders_for(warehouse, WIRE_ALERTS.name), postings)) as wires,
             cached(running_wire_totals(wires, totals.read(only=wires))) as running,
         ):
             alerts.append(first_crossings(running, threshold).select(*WIRE_ALERTS.columns), batch)
@@ -144,7 +148,7 @@ def match_errors_with_wires(
     """Keep a table of the wires that followed an app error of the same customer within a day.
 
     Either event may arrive first, however late, so both kinds are stored. After each batch the
-    wires near its events are matched again, reading no further back than its oldest event needs.
+    wires near its events are matched again, reading only the days that those events reach.
     """
     require_offsets(messages)
     wires, errors = warehouse.table(SEEN_WIRES), warehouse.table(SEEN_ERRORS)
@@ -153,28 +157,33 @@ def match_errors_with_wires(
     def match(rows: DataFrame, batch: str) -> None:
         if matches.has(batch):
             return
-        with cached(parse_wires(rows)) as postings:
-            wires.append(_held_wires(warehouse, postings), batch)
-        errors.append(parse_messages(rows, "LOG").where(IS_ERROR).drop("msg_offset"), batch)
-        moments = stack(
-            table.read_batches([batch]).selectExpr("customer_id", f"{table.spec.event_time} AS at")
-            for table in (wires, errors)
-        )
-        earliest = moments.agg(F.min("at")).first()[0]
-        if earliest is None:
-            return
-        since = max(earliest, datetime.min + lookback) - lookback
-        near = near_moments(wires.read(since), "posting_date", moments, after=lookback)
-        with cached(near):
-            probes = near.withColumnRenamed("posting_date", "at")
-            theirs = near_moments(errors.read(since), "event_timestamp", probes, before=lookback)
-            found = with_recent_errors(probes, theirs, lookback).where("error_count > 0")
-            matches.upsert(found.select(*WIRES_AFTER_ERRORS.columns), batch)
+        holders = holders_for(warehouse, WIRES_AFTER_ERRORS.name)
+        with (
+            cached(parse_wires(rows)) as postings,
+            cached(_held_wires(holders, postings)) as new_wires,
+            cached(parse_messages(rows, "LOG").where(IS_ERROR).drop("msg_offset")) as new_errors,
+        ):
+            arrived = {wires: new_wires, errors: new_errors}
+            for_each(warehouse.spark, lambda table: table.append(arrived[table], batch), arrived)
+            moments = stack(
+                new.selectExpr("customer_id", f"{table.spec.event_time} AS at")
+                for table, new in arrived.items()
+            )
+            with cached(_stored_near(wires, moments, after=lookback)) as near:
+                probes = near.withColumnRenamed("posting_date", "at")
+                theirs = _stored_near(errors, probes, before=lookback)
+                found = with_recent_errors(probes, theirs, lookback).where("error_count > 0")
+                matches.upsert(found.select(*WIRES_AFTER_ERRORS.columns), batch)
 
     return start(messages, match, warehouse.checkpoint(WIRES_AFTER_ERRORS.name), every)
 
 
-def _held_wires(warehouse: Warehouse, wires: DataFrame) -> DataFrame:
-    """Cached wires, once for each holder. Only the accounts that they touch are shuffled."""
-    accounts = only_accounts(warehouse.table(ACCOUNTS).read(), wires)
-    return per_holder(wires, accounts).selectExpr(*SEEN_WIRES.columns)
+def _stored_near(table: AppendTable, moments: DataFrame, **reach: timedelta) -> DataFrame:
+    """The table's rows within ``before`` and ``after`` of their customer's moments."""
+    rows = table.read_days(days_near(moments, **reach))
+    return near_moments(rows, table.spec.event_time, moments, **reach)
+
+
+def _held_wires(holders: KeyedTable, wires: DataFrame) -> DataFrame:
+    """Cached wires, once for each holder. Only the accounts that they touch are read."""
+    return per_holder(wires, holders.read(only=wires)).selectExpr(*SEEN_WIRES.columns)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.session import defaults
 from holdfast.sources.folders import Folder
+from holdfast.sources.tables import numbered
 
 # Receives a batch's rows and a name that is the same when the batch is replayed after a restart.
 BatchHandler = Callable[[DataFrame, str], object]
@@ -37,7 +38,7 @@ def start(
 
     def named(rows: DataFrame, number: int) -> None:
         job = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{job}-{number:09d}")
+        handle(rows, numbered(job, number))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(named)
     if every is None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import shutil
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -201,6 +202,12 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def expire_batches(table: Folder) -> None:
+    """Remove the batches of a table that the test made, as a storage lifecycle rule would."""
+    for writer in Path(table.path).glob("writer=*"):
+        shutil.rmtree(writer)
+
+
 class SimulatedCrash(Exception):
     """Stands for the loss of the whole application."""
 

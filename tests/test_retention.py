@@ -30,6 +30,7 @@ from tests.support import (
     by_key,
     contact,
     customer,
+    expire_batches,
     extract_rows,
     frame,
     records,
@@ -85,6 +86,17 @@ def test_runs_work_off_the_backlog_and_a_repeat_adds_nothing(warehouse, scores):
     assert len(by_key(warehouse.table(CONTACTS).read(), "intervention_id")) == 5
 
 
+def test_a_repeated_run_adds_nothing_after_compaction_and_expiry(warehouse, scores):
+    tables = [warehouse.table(spec) for spec in (CONTACTS, DRAFTS)]
+    run_retention(warehouse, scores, AS_OF, TWO_AT_A_TIME)
+    for table in tables:
+        table.compact()
+        expire_batches(table.folder)
+    again = run_retention(warehouse, scores, AS_OF, TWO_AT_A_TIME)
+    assert (again.logged, values(again.contacts, "customer_id")) == (0, ["C1", "C2"])
+    assert [table.read().count() for table in tables] == [2, 2]
+
+
 def test_a_failed_or_blank_draft_is_not_logged_and_starts_no_cooldown(warehouse, scores):
     def unreliable(prompt):
         if "C1" in prompt:
@@ -124,14 +136,14 @@ def test_drafting_the_backlog_again_asks_only_for_what_is_missing(warehouse, sco
     first = draft(lambda prompt: "" if prompt == "Person C3" else "first")
     assert first == {"C1": "first", "C2": "first", "C3": None}
     assert draft(lambda prompt: "second") == first | {"C3": "second"}
-    assert warehouse.table(CONTACTS).batches() == []
+    assert warehouse.table(CONTACTS).marks() == {}
 
 
 def test_a_backlog_is_saved_in_parts_that_survive_a_crash(warehouse, scores, monkeypatch):
     monkeypatch.setattr(retention, "DRAFTS_PER_WRITE", 1)
     assert run_with_crashes(lambda: draft_backlog(warehouse, scores, AS_OF)) == 1
     drafts = warehouse.table(DRAFTS)
-    assert len(drafts.batches()) > 1
+    assert drafts.marks()["backlog"] > 1
     assert values(drafts.read(), "customer_id") == list(URGENCY)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 from itertools import batched
+from pathlib import Path
 
 import pytest
 
@@ -141,6 +142,20 @@ def test_extreme_times_and_amounts_stop_no_job(spark, warehouse, feed):
     assert values(warehouse.keyed_table(TRANSACTION_WINDOWS).read(), "txn_count") == [1, 1]
 
 
+def test_a_late_error_makes_a_batch_read_only_the_days_near_it(spark, warehouse, feed):
+    def arrive(first_offset, *bodies):
+        deliver(feed, message_rows(bodies, first_offset))
+        alerts.match_errors_with_wires(warehouse, read_feed(spark, str(feed))).awaitTermination()
+
+    warehouse.table(ACCOUNTS).append(frame(spark, ACCOUNTS, [account()]), "accounts")
+    arrive(0, *(envelope("TXN", wire(float(age), AS_OF - age * DAY)) for age in (0, 20, 50)))
+    # Deliberately corrupted, so that the job fails if it opens the day between the two errors.
+    (between,) = Path(warehouse.folder.path).glob("seen_wires/*/*/period=2024-01-11/*.parquet")
+    between.write_text("not Parquet")
+    arrive(3, *(envelope("LOG", app_log(AS_OF - age * DAY, error_code="E")) for age in (0, 50)))
+    assert values(warehouse.keyed_table(alerts.WIRES_AFTER_ERRORS).read(), "amount") == [0.0, 50.0]
+
+
 def test_each_consumer_has_its_own_position(warehouse, feed):
     deliver(feed, message_rows([envelope("TXN", posting(1.0))]))
     for consumer in ("first", "second", "first"):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from holdfast.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS, TableSpec
 from holdfast.session import shared_path
-from holdfast.sources.folders import scratch_folder
-from holdfast.sources.tables import AppendTable, DailyTable, KeyedTable, Snapshots
+from holdfast.sources.folders import Folder, scratch_folder
+from holdfast.sources.tables import AppendTable, DailyTable, KeyedTable, Snapshots, numbered
 from holdfast.sources.warehouse import Warehouse
 from tests.support import (
     AS_OF,
@@ -21,6 +21,7 @@ from tests.support import (
     account,
     assert_same,
     customer,
+    expire_batches,
     frame,
     physical_plan,
     posting,
@@ -62,16 +63,40 @@ def test_a_batch_that_does_not_fit_is_refused(spark, warehouse):
         table.append(rows.drop("customer_id"), "narrow")
     with pytest.raises(ValueError, match="batch name"):
         table.append(rows, "../elsewhere")
-    assert table.batches() == []
+    assert table.marks() == {}
 
 
 def test_a_replayed_batch_is_stored_once(spark, folder):
     table = AppendTable(folder, PAIRS)
     assert table.append(pairs(spark, {"a": 1}), "1")
     assert not table.append(pairs(spark, {"a": 2}), "1")
+    before = table.marks()
     assert table.append(pairs(spark, {"a": 1}), "2024-01-31")
     assert values(table.read(), "value") == [1, 1]
-    assert values(table.read_batches(["1", "never-stored"]), "value") == [1]
+    assert values(table.added(before, table.marks()), "value") == [1]
+
+
+@pytest.mark.parametrize("store", [AppendTable.append, KeyedTable.upsert])
+def test_a_replay_is_still_known_after_compaction_and_expiry(spark, folder, store):
+    table = (AppendTable if store is AppendTable.append else KeyedTable)(folder, PAIRS)
+    for number in (3, 10, 11):
+        assert store(table, pairs(spark, {str(number): number}), numbered("feed", number))
+    table.compact()
+    expire_batches(folder)
+    for number, is_new in ((3, False), (11, False), (12, True), (12, False)):
+        assert store(table, pairs(spark, {str(number): -1}), numbered("feed", number)) is is_new
+    assert values(table.read(), "value") == [-1, 3, 10, 11]
+    assert table.marks() == {"feed": 4}
+
+
+def test_a_day_of_batches_is_counted_without_listing_them(folder, monkeypatch):
+    for place in range(1, 17_281):
+        (last := Path(folder.path, "writer=feed", f"batch={place:09d}")).mkdir(parents=True)
+    (last / "_batch.json").write_text('{"number": 20000}')
+    probes, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda self: probes.append(self) or exists(self))
+    assert AppendTable(folder, PAIRS).marks() == {"feed": 17_280}
+    assert len(probes) < 100
 
 
 def test_a_write_that_fails_halfway_adds_nothing(spark, folder):
@@ -79,7 +104,7 @@ def test_a_write_that_fails_halfway_adds_nothing(spark, folder):
     failing = spark.range(8).selectExpr("if(id < 7, id, raise_error('made-up failure')) AS value")
     with pytest.raises(Exception, match="made-up failure"):
         table.append(failing, "batch")
-    assert list(Path(folder.path).iterdir()) == []
+    assert [path for path in Path(folder.path).rglob("*") if path.is_file()] == []
     assert table.append(pairs(spark, {"a": 1}), "batch")
 
 
@@ -140,22 +165,27 @@ def test_attached_data_is_read_in_place(spark, folder):
         table.attach(folder.path)
 
 
-@pytest.mark.parametrize(("other_rows", "bases_written"), [(0, 3), (20_000, 1)])
-def test_the_latest_upsert_wins_and_a_large_base_is_not_rewritten(
-    spark, folder, other_rows, bases_written
-):
-    table = KeyedTable(folder, PAIRS, max_changes=2)
-    expected = {"a": 0, "b": 0, None: 0} | {str(number): number for number in range(other_rows)}
+def test_the_latest_upsert_wins_before_and_after_compaction(spark, folder):
+    table, expected = KeyedTable(folder, PAIRS), {"a": 0, "b": 0, None: 0}
     table.replace(pairs(spark, expected))
     changes = [{"a": 1, None: 1}, {"a": 2}, {"c": 3, "a": 3}, {"b": 4}, {"c": 5}]
     for batch, change in zip("zyxwv", changes, strict=True):
         assert table.upsert(pairs(spark, change), batch)
-        assert not table.upsert(pairs(spark, {"a": -1}), batch)
+        if batch == "x":
+            assert (table.compact(), table.compact()) == (3, 0)
+        assert not table.upsert(pairs(spark, {"a": -1}), "z")
         expected |= change
         assert_same(table.read(), pairs(spark, expected))
     wanted = pairs(spark, {"a": 0, None: 0, "absent": 0})
     assert values(table.read(only=wanted), "key", "value") == [("a", 3), (None, 1)]
-    assert len(Snapshots(folder).versions()) == bases_written
+
+
+def test_looking_up_a_key_opens_only_its_bucket(spark, folder):
+    table = KeyedTable(folder, PAIRS)
+    table.replace(pairs(spark, {str(number): number for number in range(2000)}))
+    found = table.read(only=pairs(spark, {"7": 0}))
+    assert values(found, "value") == [7]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 8)
 
 
 def test_writing_a_day_again_replaces_that_day_only(spark, folder):
