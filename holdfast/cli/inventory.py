@@ -33,6 +33,8 @@ KEYED_TABLES = (
     KEYED_LEDGER,
     upserts.KEYED_CUSTOMERS,
     scores.LIVE_SCORES,
+    scores.LIVE_TOTALS,
+    scores.COUNTED_ITEMS,
     monitors.TRANSACTION_WINDOWS,
     monitors.ERROR_RATES,
     alerts.WIRE_TOTALS,

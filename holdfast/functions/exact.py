@@ -40,9 +40,12 @@ def exact_mean(expression: str, per_one: int = MILLIONTHS) -> Column:
     return F.try_divide(F.sum(units(expression, per_one)), F.count(F.expr(expression)) * per_one)
 
 
-def rounded_mean(expression: str, places: int) -> Column:
-    """Aggregate: the true mean of values with at most six decimals, rounded half up."""
-    total = f"sum(CAST(rint(({expression}) * {MILLIONTHS}) AS BIGINT))"
-    step = f"count({expression}) * {MILLIONTHS // 10**places}"
+def rounded_mean(expression: str, places: int, times: str = "1") -> Column:
+    """Aggregate: the true mean of values with at most six decimals, rounded half up.
+
+    Each value counts a whole number of ``times``.
+    """
+    total = f"sum(CAST(rint(({expression}) * {MILLIONTHS}) AS BIGINT) * {times})"
+    step = f"sum(if(isnull({expression}), 0, {times})) * {MILLIONTHS // 10**places}"
     nearest = f"sign({total}) * ((2 * abs({total}) + {step}) div nullif(2 * {step}, 0))"
     return F.expr(f"{nearest} / {10**places}")

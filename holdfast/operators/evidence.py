@@ -1,7 +1,7 @@
-"""Scores in a form to which new facts can be added, in a batch or in a stream.
+"""Scores in a form to which new facts can be added.
 
 Finished features cannot be added to: a new log may repeat a day or an error that was counted
-already. *Evidence* keeps those days and error ids, and holds everything else as running sums.
+already. *Evidence* keeps those days and ids as items, and holds everything else as running sums.
 """
 
 from __future__ import annotations
@@ -9,87 +9,62 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.bank import IS_ERROR, Bank
-from holdfast.functions.exact import cents
+from holdfast.operators.customers import per_holder
 from holdfast.operators.features import (
+    add_up,
     features_from_totals,
+    money_totals,
     registration_shares,
+    relevant_postings,
     support_shares,
-    wire_shares,
 )
 from holdfast.operators.relational import stack
-from holdfast.operators.scoring import SIGNAL_FEATURES, STANDARD_RULES, ScoringRules, score_features
+from holdfast.operators.scoring import ScoringRules, score_features
 
-_SUMS = ("arrivals", "registrations", "wire_cents", "cases", "sentiments", "sentiment_units")
-
-# The number of tasks among which the copies of one message are divided.
-_LANES = 256
+_COUNTED_SHARES = ("active_days", "errors", "transactions")
 
 
 class Evidence(NamedTuple):
-    """``shares`` are numbers to add up, or an ``active_day``; ``errors`` are ids of error logs."""
+    """``shares`` are numbers to add up. Each of the ``items`` adds 1 to a share, but only once."""
 
     shares: DataFrame
-    errors: DataFrame
-
-    def plus(self, other: Evidence) -> Evidence:
-        """All the evidence of both."""
-        return Evidence(stack([self.shares, other.shares]), stack([self.errors, other.errors]))
+    items: DataFrame
 
 
-def stored_evidence(recent: Bank) -> Evidence:
-    """The evidence in a bank's facts, with repeats and busy accounts already collapsed."""
+def evidence_in(recent: Bank, rules: ScoringRules) -> Evidence:
+    """What the rules need of a bank's rows. A busy account is collapsed before it is joined."""
+    postings = relevant_postings(recent.transactions, rules.features)
+    money = per_holder(money_totals(postings.groupBy("account_id")), recent.accounts)
     shares = [
-        registration_shares(recent.customers).withColumn("arrivals", F.lit(0)),
-        wire_shares(recent.transactions, recent.accounts),
-        _active_days(recent.logs).distinct(),
+        registration_shares(recent.customers),
+        money.drop("account_id"),
         support_shares(recent.cases).drop("case_rows"),
     ]
-    errors = recent.logs.where(IS_ERROR).select("customer_id", "log_id").distinct()
-    return Evidence(stack(shares), errors)
+    items = [
+        _items(recent.logs, "active_days", "date(event_timestamp)"),
+        _items(recent.logs.where(IS_ERROR), "errors", "log_id"),
+    ]
+    if "txn_count_30d" in rules.features:
+        refs = postings.select("account_id", "transaction_ref").distinct()
+        items.append(_items(per_holder(refs, recent.accounts), "transactions", "transaction_ref"))
+    return Evidence(stack(shares), stack(items).distinct())
 
 
-def new_evidence(
-    registrations: DataFrame, wires: DataFrame, logs: DataFrame, holders: DataFrame
-) -> Evidence:
-    """The evidence in parsed messages, which may be streams. Each counts in ``arrivals``.
+def totals_of(evidence: Evidence) -> DataFrame:
+    """One row per customer id, registered or not, with the sum of each share."""
+    counts = (f"int(share = '{name}') AS {name}" for name in _COUNTED_SHARES)
+    return add_up([evidence.shares, evidence.items.selectExpr("customer_id", *counts)])
 
-    ``holders`` lists each pair of an account and a holder once.
-    """
-    held = wires.join(holders, "account_id")
-    shares = [
-        registration_shares(registrations),
-        held.select("customer_id", cents("amount").alias("wire_cents")),
-        _active_days(logs),
-    ]
-    # A stream drops duplicates only after its shuffle, so resends are first thinned out in lanes.
-    lane = F.pmod(F.xxhash64("msg_offset"), _LANES).alias("lane")
-    errors = logs.where(IS_ERROR).select("customer_id", "log_id", lane).distinct().drop("lane")
-    arrived = {"arrivals": F.lit(1)}
-    return Evidence(stack(shares).withColumns(arrived), errors.withColumns(arrived))
-
-
-def score_evidence(evidence: Evidence, rules: ScoringRules = STANDARD_RULES) -> DataFrame:
-    """Each registered customer's signal features, score and tier, and its number of ``arrivals``.
-
-    A customer's set of days is no larger than the calendar, and is merged in the map tasks.
-    """
-    errors = evidence.errors.dropDuplicates(["customer_id", "log_id"])
-    totals = (
-        stack([evidence.shares, errors])
-        .groupBy("customer_id")
-        .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in _SUMS),
-            F.expr("count(log_id) AS errors"),
-            F.expr("bigint(size(collect_set(active_day))) AS active_days"),
-        )
-        .where("registrations > 0")
-    )
-    features = features_from_totals(totals, SIGNAL_FEATURES, ["customer_id", "arrivals"])
+
+def score_totals(totals: DataFrame, rules: ScoringRules) -> DataFrame:
+    """Each registered customer's features, score and tier."""
+    features = features_from_totals(totals.where("registrations > 0"), rules.features)
     return score_features(features, rules)
 
 
-def _active_days(logs: DataFrame) -> DataFrame:
-    return logs.selectExpr("customer_id", "date(event_timestamp) AS active_day")
+def _items(rows: DataFrame, share: str, value: str) -> DataFrame:
+    """``item`` names a customer's value within a share, and so differs between customers."""
+    item = f"to_json(array('{share}', customer_id, string({value}))) AS item"
+    return rows.selectExpr(item, "customer_id", f"'{share}' AS share")

@@ -7,17 +7,17 @@ other, and a busy account or customer is collapsed in the map tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from holdfast.bank import IS_ERROR, IS_WIRE, Bank
 from holdfast.functions.exact import CENTS, MILLIONTHS, cents, units
 from holdfast.functions.times import instant
 from holdfast.operators.customers import per_holder
-from holdfast.operators.relational import splittable_join, stack
+from holdfast.operators.relational import stack
 
 WINDOW = timedelta(days=30)
 NEUTRAL_SENTIMENT = 0.5
@@ -34,43 +34,58 @@ FEATURES = {
     ),
     "active_days_30d": "coalesce(active_days, 0)",
 }
+LEDGER_FEATURES = ("txn_count_30d", "total_spend_30d", "wire_out_30d")
 
+# A ref is hot if a sample of this share of the postings has it so often. The hottest are split.
+_SAMPLED_SHARE = 0.001
+_HOT_IN_SAMPLE = 20
+_MAX_HOT_REFS = 1000
 
-def customer_features(bank: Bank, as_of: datetime, window: timedelta = WINDOW) -> DataFrame:
-    """One row of features per registered customer, stamped ``computed_at``.
+
+def customer_features(
+    bank: Bank,
+    as_of: datetime,
+    window: timedelta = WINDOW,
+    names: Sequence[str] = tuple(FEATURES),
+    keys: Sequence[str] = ("customer_id",),
+) -> DataFrame:
+    """One row of the named features per registered customer, stamped ``computed_at``.
 
     A fact counts from ``as_of - window`` on, that instant and future-dated facts included. Counts
     are of distinct ids or days, while a repeated row enters sums and means again. A transaction
-    counts once for each holder of its account.
+    counts once for each holder of its account. ``keys`` may also name ``registrations``.
     """
     recent = bank.during(as_of - window)
-    held = per_holder(account_totals(recent.transactions), bank.accounts)
-    features = features_from_totals(customer_totals(recent, held))
+    held = per_holder(account_totals(recent.transactions, names), bank.accounts)
+    features = features_from_totals(customer_totals(recent, held), names, keys)
     return features.withColumn("computed_at", instant(as_of))
 
 
 def wire_features(bank: Bank, as_of: datetime, window: timedelta = WINDOW) -> DataFrame:
     """``wire_out_30d`` alone for every registered customer, without reading logs or cases."""
-    wires = wire_shares(bank.during(as_of - window).transactions, bank.accounts)
-    totals = _add_up([registration_shares(bank.customers), wires]).where("registrations > 0")
-    return features_from_totals(totals, ["wire_out_30d"])
+    wired = account_totals(bank.during(as_of - window).transactions, ["wire_out_30d"])
+    shares = [registration_shares(bank.customers), _ledger_shares(per_holder(wired, bank.accounts))]
+    return features_from_totals(add_up(shares).where("registrations > 0"), ["wire_out_30d"])
 
 
-def transaction_features(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The three ledger features of every account holder who has one of the transactions."""
-    totals = _add_up([_transaction_shares(per_holder(account_totals(transactions), accounts))])
-    return features_from_totals(totals, ["txn_count_30d", "total_spend_30d", "wire_out_30d"])
+def transaction_features(bank: Bank, as_of: datetime, window: timedelta = WINDOW) -> DataFrame:
+    """The three ledger features of every account holder, 0 for an idle one."""
+    held = per_holder(account_totals(bank.during(as_of - window).transactions), bank.accounts)
+    totals = add_up([bank.accounts.select("customer_id"), _ledger_shares(held)])
+    return features_from_totals(totals, LEDGER_FEATURES)
 
 
-def activity_features(logs: DataFrame) -> DataFrame:
-    """The two app features of every customer id in the logs."""
-    totals = _add_up(_activity_shares(logs))
+def activity_features(bank: Bank, as_of: datetime, window: timedelta = WINDOW) -> DataFrame:
+    """The two app features of every customer id in the logs, 0 for one that has fallen silent."""
+    recent = _activity_shares(bank.during(as_of - window).logs)
+    totals = add_up([bank.logs.select("customer_id"), *recent])
     return features_from_totals(totals, ["error_count_30d", "active_days_30d"])
 
 
-def support_features(cases: DataFrame) -> DataFrame:
-    """The two support features of every customer id in the cases."""
-    totals = _add_up([support_shares(cases)])
+def support_features(bank: Bank, as_of: datetime, window: timedelta = WINDOW) -> DataFrame:
+    """The two support features of every customer id in the cases, neutral if none is recent."""
+    recent = support_shares(bank.during(as_of - window).cases)
+    totals = add_up([bank.cases.select("customer_id"), recent])
     return features_from_totals(totals, ["support_cases_30d", "avg_sentiment"])
 
 
@@ -83,23 +98,31 @@ def features_from_totals(
     return totals.selectExpr(*keys, *(f"{FEATURES[name]} AS {name}" for name in names))
 
 
-def account_totals(transactions: DataFrame) -> DataFrame:
+def account_totals(transactions: DataFrame, names: Collection[str] = LEDGER_FEATURES) -> DataFrame:
     """The ledger cut to one row per account, so that a busy account is small when it is joined.
 
-    Rows can stand for distinct refs only where a ref is unique. The few others keep a row for each
-    ``repeated_ref``. They are found by hash, to keep that shuffle narrow; a collision merely keeps
-    a row more.
+    Money is added up in the map tasks. Only if ``names`` asks for the count of refs do postings
+    cross a shuffle. Rows can stand for distinct refs only where a ref is unique, so the few others
+    then keep a row for each ``repeated_ref``.
     """
-    hashed = transactions.withColumn("ref_hash", F.xxhash64("transaction_ref"))
-    repeats = hashed.groupBy("ref_hash").agg(F.expr("count(*) > 1 AS repeats")).where("repeats")
-    return (
-        splittable_join(hashed, repeats, ["ref_hash"], "left")
-        .groupBy("account_id", F.expr("if(repeats, transaction_ref, NULL) AS repeated_ref"))
-        .agg(
-            F.expr("count(*) AS postings"),
-            F.sum(cents("amount")).alias("spend_cents"),
-            F.sum(cents(f"if({IS_WIRE}, amount, 0)")).alias("wire_cents"),
-        )
+    if "txn_count_30d" not in names:
+        return money_totals(relevant_postings(transactions, names).groupBy("account_id"))
+    by_ref = _with_repeated_refs(transactions).groupBy("account_id", "repeated_ref")
+    return money_totals(by_ref, F.expr("count(*) AS postings"))
+
+
+def relevant_postings(transactions: DataFrame, names: Collection[str]) -> DataFrame:
+    """The wires, unless one of the named features needs the other postings too."""
+    needs_all = "txn_count_30d" in names or "total_spend_30d" in names
+    return transactions if needs_all else transactions.where(IS_WIRE)
+
+
+def money_totals(postings: GroupedData, *more: Column) -> DataFrame:
+    """Per group, the cents that were moved and those that were wired out."""
+    return postings.agg(
+        F.sum(cents("amount")).alias("spend_cents"),
+        F.sum(cents(f"if({IS_WIRE}, amount, 0)")).alias("wire_cents"),
+        *more,
     )
 
 
@@ -107,11 +130,11 @@ def customer_totals(recent: Bank, held: DataFrame) -> DataFrame:
     """The summed shares of each registered customer. ``held`` are account totals per holder."""
     shares = [
         registration_shares(recent.customers),
-        _transaction_shares(held),
+        _ledger_shares(held),
         *_activity_shares(recent.logs),
         support_shares(recent.cases),
     ]
-    return _add_up(shares).where("registrations > 0")
+    return add_up(shares).where("registrations > 0")
 
 
 def registration_shares(customers: DataFrame) -> DataFrame:
@@ -119,13 +142,6 @@ def registration_shares(customers: DataFrame) -> DataFrame:
     return customers.selectExpr("customer_id", "1 AS registrations")
 
 
-def wire_shares(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One share per account and holder: the cents wired out of the account."""
-    per_account = transactions.where(IS_WIRE).groupBy("account_id")
-    wired = per_account.agg(F.sum(cents("amount")).alias("wire_cents"))
-    return per_holder(wired, accounts).drop("account_id")
-
-
 def support_shares(cases: DataFrame) -> DataFrame:
     """One share per customer and case id: the case itself, its rows and their sentiments."""
     per_case = cases.groupBy("customer_id", "case_id").agg(
@@ -137,14 +153,35 @@ def support_shares(cases: DataFrame) -> DataFrame:
     return per_case.drop("case_id")
 
 
-def _add_up(shares: Sequence[DataFrame]) -> DataFrame:
+def add_up(shares: Sequence[DataFrame]) -> DataFrame:
+    """One row per customer with the sum of each kind of share."""
     rows = stack(shares)
     sums = [F.expr(f"sum({name}) AS {name}") for name in rows.columns if name != "customer_id"]
     return rows.groupBy("customer_id").agg(*sums)
 
 
-def _transaction_shares(held: DataFrame) -> DataFrame:
+def _with_repeated_refs(transactions: DataFrame) -> DataFrame:
+    """Add ``repeated_ref``: the ref if another posting may have it too, and otherwise null.
+
+    Refs meet by their hash; a collision merely marks a ref more. A ref that a sample shows to be
+    hot is known to repeat, so its postings need not meet and are spread over the tasks.
+    """
+    hashed = transactions.withColumn("ref_hash", F.xxhash64("transaction_ref"))
+    sampled = hashed.select("ref_hash").sample(_SAMPLED_SHARE, seed=0).groupBy("ref_hash").count()
+    hottest = sampled.where(f"count >= {_HOT_IN_SAMPLE}").orderBy(F.desc("count"))
+    hot = hottest.limit(_MAX_HOT_REFS).agg(F.collect_list("ref_hash")).scalar()
+    repeats = "is_hot OR count(*) OVER (PARTITION BY meeting) > 1"
+    return (
+        hashed.withColumn("is_hot", F.array_contains(hot, F.col("ref_hash")))
+        .withColumn("meeting", F.expr("if(is_hot, spark_partition_id(), ref_hash)"))
+        .withColumn("repeated_ref", F.expr(f"if({repeats}, transaction_ref, NULL)"))
+    )
+
+
+def _ledger_shares(held: DataFrame) -> DataFrame:
     """A repeated ref counts once for a customer, on however many of its accounts it occurs."""
+    if "repeated_ref" not in held.columns:
+        return held.drop("account_id")
     per_ref = held.groupBy("customer_id", "repeated_ref").agg(
         F.expr("if(repeated_ref IS NULL, sum(postings), 1) AS transactions"),
         *(F.expr(f"sum({name}) AS {name}") for name in held.columns if name.endswith("_cents")),

@@ -7,11 +7,11 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.bank import IS_ERROR, IS_WIRE, Bank
-from holdfast.functions.exact import MILLIONTHS, cents, units
+from holdfast.bank import IS_ERROR, Bank
+from holdfast.functions.exact import MILLIONTHS, units
 from holdfast.operators.contacts import COOLDOWN
 from holdfast.operators.customers import per_holder
-from holdfast.operators.features import features_from_totals
+from holdfast.operators.features import features_from_totals, money_totals, relevant_postings
 from holdfast.operators.relational import stack
 from holdfast.operators.scoring import (
     IS_HIGH,
@@ -22,8 +22,6 @@ from holdfast.operators.scoring import (
 )
 from holdfast.operators.timeline import disjoint_spans, lasting
 
-_SHARES = ("wire_cents", "active_days", "errors", "cases", "sentiments", "sentiment_units")
-
 
 def score_history(
     bank: Bank, first_day: date, last_day: date, rules: ScoringRules = STANDARD_RULES
@@ -39,11 +37,12 @@ def score_history(
     if rules.window % timedelta(days=1) or rules.window.days < 1:
         raise ValueError("a daily history needs a window of whole days")
     first, last = (datetime.combine(day, time()) for day in (first_day, last_day))
-    spans = _daily_spans(bank.during(first - rules.window, last), rules.window.days)
+    spans = _daily_spans(bank.during(first - rules.window, last), rules)
+    shares = spans.drop("customer_id", "start", "end").columns
     joinings = bank.customers.selectExpr("customer_id", "join_date AS at", "1 AS registrations")
-    sums = {name: F.sum(name) for name in (*_SHARES, "registrations")}
+    sums = {name: F.sum(name) for name in (*shares, "registrations")}
     changes = (
-        stack([lasting(spans, F.col("start"), F.col("end"), _SHARES), joinings])
+        stack([lasting(spans, F.col("start"), F.col("end"), shares), joinings])
         .where(F.col("at") <= last_day)
         .groupBy("customer_id", F.greatest("at", F.lit(first_day)).alias("since"))
         .agg(*(total.alias(name) for name, total in sums.items()))
@@ -54,9 +53,13 @@ def score_history(
     totals = changes.withColumns(
         {"until": until} | {name: total.over(so_far) for name, total in sums.items()}
     ).where("registrations > 0")
-    features = features_from_totals(totals, SIGNAL_FEATURES, ["since", "until", "customer_id"])
+    features = features_from_totals(totals, rules.features, ["since", "until", "customer_id"])
     return score_features(features, rules).selectExpr(
-        "explode(sequence(since, until)) AS score_day", "* EXCEPT (since, until, points)"
+        "explode(sequence(since, until)) AS score_day",
+        "customer_id",
+        *SIGNAL_FEATURES,
+        "churn_score",
+        "risk_class",
     )
 
 
@@ -100,18 +103,15 @@ def retention_replay(history: DataFrame, cooldown: timedelta = COOLDOWN) -> Data
     )
 
 
-def _daily_spans(facts: Bank, days: int) -> DataFrame:
+def _daily_spans(facts: Bank, rules: ScoringRules) -> DataFrame:
     """Shares with the first day on which they count (``start``) and the first without (``end``)."""
 
     def span(column):
         day = F.to_date(column)
-        return F.date_add(day, 1).alias("start"), F.date_add(day, days + 1).alias("end")
+        return F.date_add(day, 1).alias("start"), F.date_add(day, rules.window.days + 1).alias("end")
 
-    wires = (
-        facts.transactions.where(IS_WIRE)
-        .groupBy("account_id", *span("posting_date"))
-        .agg(F.sum(cents("amount")).alias("wire_cents"))
-    )
+    postings = relevant_postings(facts.transactions, rules.features)
+    money = money_totals(postings.groupBy("account_id", *span("posting_date")))
     sentiments = facts.cases.where("sentiment_score IS NOT NULL").select(
         "customer_id",
         *span("open_timestamp"),
@@ -123,9 +123,13 @@ def _daily_spans(facts: Bank, days: int) -> DataFrame:
         "errors": disjoint_spans(facts.logs.where(IS_ERROR), "log_id", *span("event_timestamp")),
         "cases": disjoint_spans(facts.cases, "case_id", *span("open_timestamp")),
     }
+    if "txn_count_30d" in rules.features:
+        refs = postings.select("account_id", "transaction_ref", *span("posting_date")).distinct()
+        held = per_holder(refs, facts.accounts)
+        counted_once["transactions"] = disjoint_spans(held, "transaction_ref", held.start, held.end)
     return stack(
         [
-            per_holder(wires, facts.accounts),
+            per_holder(money, facts.accounts).drop("account_id"),
             *(rows.withColumn(name, F.lit(1)) for name, rows in counted_once.items()),
         ]
     )

@@ -35,19 +35,19 @@ def analyst_view(
     )
 
 
-def risk_summary(predictions: DataFrame) -> DataFrame:
-    """One row: all rows, the rows in each tier, and the mean score to three places."""
+def risk_summary(predictions: DataFrame, times: str = "1") -> DataFrame:
+    """One row: all rows, the rows in each tier, and the mean score. A row counts ``times``."""
     per_tier = [
-        F.expr(f"sum(int(risk_class = '{tier}')) AS {tier.lower()}")
+        F.expr(f"sum(int(risk_class = '{tier}') * {times}) AS {tier.lower()}")
         for tier in ("HIGH", "MEDIUM", "LOW")
     ]
-    mean = rounded_mean("churn_score", 3).alias("avg_score")
-    return predictions.agg(F.expr("count(*) AS total"), *per_tier, mean)
+    mean = rounded_mean("churn_score", 3, times).alias("avg_score")
+    return predictions.agg(F.expr(f"coalesce(sum({times}), 0) AS total"), *per_tier, mean)
 
 
-def risk_distribution(predictions: DataFrame) -> DataFrame:
-    """The number of rows in each tier that has any."""
-    return predictions.groupBy("risk_class").agg(F.expr("count(*) AS n"))
+def risk_distribution(predictions: DataFrame, times: str = "1") -> DataFrame:
+    """The number of rows in each tier that has any. A row counts ``times``."""
+    return predictions.groupBy("risk_class").agg(F.expr(f"sum({times}) AS n"))
 
 
 def score_by_segment(predictions: DataFrame) -> DataFrame:

@@ -107,6 +107,11 @@ class ScoringRules:
         settings["window_days"] = settings.pop("window") / timedelta(days=1)
         return settings
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The features of the standard signals, and any others that these signals use."""
+        return tuple(dict.fromkeys([*SIGNAL_FEATURES, *(one.feature for one in self.signals)]))
+
     def signal(self, name: str) -> Signal:
         """The signal of that name."""
         for signal in self.signals:
@@ -146,6 +151,15 @@ def score_customers(bank: Bank, as_of: datetime, rules: ScoringRules = STANDARD_
     return score_features(customer_features(bank, as_of, rules.window), rules)
 
 
+def rate_customers(bank: Bank, as_of: datetime, rules: ScoringRules = STANDARD_RULES) -> DataFrame:
+    """The scores with ``registrations`` and only the features of the rules.
+
+    Under the standard rules just the wires of the ledger are read, and none of them is shuffled.
+    """
+    keys = ("customer_id", "registrations")
+    return score_features(customer_features(bank, as_of, rules.window, rules.features, keys), rules)
+
+
 def with_profiles(scores: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per registration: its own name, segment and email, and its customer's scores."""
     profiles = customers.select("customer_id", "full_name", "segment", "email")

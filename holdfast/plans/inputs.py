@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.reports import analyst_view
-from holdfast.operators.scoring import churn_predictions, score_customers
+from holdfast.operators.scoring import churn_predictions, rate_customers, score_customers
 from holdfast.schemas import CONTACTS, CUSTOMERS, MESSAGES, TableSpec
 from holdfast.sources.extracts import extract_path, read_bank, read_extract
 from holdfast.sources.folders import scratch_folder
@@ -26,10 +26,15 @@ def scores_of(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     return score_customers(read_bank(spark, data_dir), as_of)
 
 
+def ratings_of(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    """One row per customer with score and tier, and only the features that they need."""
+    return rate_customers(read_bank(spark, data_dir), as_of)
+
+
 def predictions_of(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """One row per registration with score and tier."""
     customers = read_extract(spark, data_dir, CUSTOMERS)
-    return churn_predictions(scores_of(spark, data_dir, as_of), customers)
+    return churn_predictions(ratings_of(spark, data_dir, as_of), customers)
 
 
 def view_of(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:

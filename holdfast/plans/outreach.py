@@ -22,7 +22,7 @@ from holdfast.operators import generation, households, outreach
 from holdfast.operators.contacts import COOLDOWN, recent_contacts
 from holdfast.operators.generation import TextModel
 from holdfast.operators.relational import stack
-from holdfast.plans.inputs import EXTRACT_TIME, FEED_END, scores_of, scratch_warehouse
+from holdfast.plans.inputs import EXTRACT_TIME, FEED_END, ratings_of, scratch_warehouse
 from holdfast.schemas import ACCOUNTS, BASE_TABLES, CASES, CONTACTS, CUSTOMERS, MESSAGES
 from holdfast.sources.extracts import extract_path, read_extract
 from holdfast.sources.warehouse import Warehouse
@@ -39,7 +39,7 @@ def retention_candidates(
 ) -> DataFrame:
     """The whole backlog of high-risk customers who are outside their cooldown."""
     contacts = read_extract(spark, data_dir, CONTACTS)
-    return outreach.retention_candidates(scores_of(spark, data_dir, as_of), contacts, as_of)
+    return outreach.retention_candidates(ratings_of(spark, data_dir, as_of), contacts, as_of)
 
 
 def household_candidates(
@@ -51,7 +51,7 @@ def household_candidates(
     )
     members = households.customer_households(customers, accounts)
     return outreach.household_candidates(
-        scores_of(spark, data_dir, as_of), members, contacts, as_of
+        ratings_of(spark, data_dir, as_of), members, contacts, as_of
     )
 
 
@@ -60,7 +60,7 @@ def retention_batch(
 ) -> DataFrame:
     """A dry run: the customers whom a retention run would contact now."""
     contacts = read_extract(spark, data_dir, CONTACTS)
-    return outreach.retention_batch(scores_of(spark, data_dir, as_of), contacts, as_of)
+    return outreach.retention_batch(ratings_of(spark, data_dir, as_of), contacts, as_of)
 
 
 def retention_prompts(
@@ -83,7 +83,7 @@ def retention_run(
 ) -> DataFrame:
     """Draft emails for the 50 most urgent candidates and append them to a copy of the log."""
     warehouse = _with_contact_log(spark, data_dir)
-    return run_retention(warehouse, scores_of(spark, data_dir, as_of), as_of, policy).contacts
+    return run_retention(warehouse, ratings_of(spark, data_dir, as_of), as_of, policy).contacts
 
 
 def retention_cooldown(
@@ -92,7 +92,7 @@ def retention_cooldown(
     """Three runs on one contact log: now, five minutes on, and when the first cooldown ends."""
     warehouse = _with_contact_log(spark, data_dir)
     runs = [
-        run_retention(warehouse, scores_of(spark, data_dir, moment), moment).contacts
+        run_retention(warehouse, ratings_of(spark, data_dir, moment), moment).contacts
         for moment in (as_of, as_of + REFRESH_INTERVAL, as_of + COOLDOWN)
     ]
     return stack(runs).select("created_at", "customer_id", "churn_score", "intervention_id")
@@ -104,7 +104,7 @@ def model_written_emails(
     """Store a draft for every candidate, written by the text model that the session names."""
     warehouse = scratch_warehouse(spark, data_dir, CUSTOMERS, CONTACTS)
     policy = configured_policy(spark)
-    return draft_backlog(warehouse, scores_of(spark, data_dir, as_of), as_of, policy)
+    return draft_backlog(warehouse, ratings_of(spark, data_dir, as_of), as_of, policy)
 
 
 def generate_text(

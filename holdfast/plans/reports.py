@@ -11,7 +11,7 @@ from holdfast.operators import reports
 from holdfast.operators.adhoc import run_query
 from holdfast.operators.metrics import metrics, semantic_tables
 from holdfast.operators.relational import stack
-from holdfast.plans.inputs import EXTRACT_TIME, predictions_of, scores_of, view_of
+from holdfast.plans.inputs import EXTRACT_TIME, predictions_of, ratings_of, scores_of, view_of
 from holdfast.schemas import CONTACTS, CUSTOMERS, LOGS, TRANSACTIONS
 from holdfast.semantic_model import CONTACT_TABLE, CUSTOMER_TABLE
 from holdfast.sources.extracts import read_extract
@@ -49,7 +49,7 @@ def adhoc_sql(
 
 def risk_summary(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """The headline: customers, the count in each risk tier and the mean score."""
-    return reports.risk_summary(predictions_of(spark, data_dir, as_of))
+    return reports.risk_summary(ratings_of(spark, data_dir, as_of), "registrations")
 
 
 def score_by_segment(
@@ -63,7 +63,7 @@ def risk_distribution(
     spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """The number of customers in each risk tier."""
-    return reports.risk_distribution(predictions_of(spark, data_dir, as_of))
+    return reports.risk_distribution(ratings_of(spark, data_dir, as_of), "registrations")
 
 
 def high_risk_report(

@@ -18,6 +18,7 @@ from holdfast.plans.inputs import (
     HISTORY_END,
     HISTORY_START,
     ingest_archive,
+    ratings_of,
     scores_of,
     scratch_warehouse,
 )
@@ -37,23 +38,22 @@ def customer_features(
 def transaction_features(
     spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """The ledger features alone, for every account holder with a transaction in the window."""
-    recent = read_bank(spark, data_dir).during(as_of - WINDOW)
-    return features.transaction_features(recent.transactions, recent.accounts)
+    """The ledger features alone, for every account holder."""
+    return features.transaction_features(read_bank(spark, data_dir), as_of)
 
 
 def activity_features(
     spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """The app features alone, for every customer id with a log in the window."""
-    return features.activity_features(read_bank(spark, data_dir).during(as_of - WINDOW).logs)
+    """The app features alone, for every customer id in the logs."""
+    return features.activity_features(read_bank(spark, data_dir), as_of)
 
 
 def support_features(
     spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """The support features alone, for every customer id with a case in the window."""
-    return features.support_features(read_bank(spark, data_dir).during(as_of - WINDOW).cases)
+    """The support features alone, for every customer id in the cases."""
+    return features.support_features(read_bank(spark, data_dir), as_of)
 
 
 def churn_predictions(
@@ -64,13 +64,13 @@ def churn_predictions(
 ) -> DataFrame:
     """Write the predictions table: every registration with its customer's score and risk tier."""
     bank = read_bank(spark, data_dir)
-    table = scoring.churn_predictions(scoring.score_customers(bank, as_of, rules), bank.customers)
+    table = scoring.churn_predictions(scoring.rate_customers(bank, as_of, rules), bank.customers)
     return scratch_folder(spark, "predictions").store(table)
 
 
 def risk_signals(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """Explain each customer's score by the points of each signal."""
-    return scoring.risk_signals(features.customer_features(read_bank(spark, data_dir), as_of))
+    return scoring.risk_signals(ratings_of(spark, data_dir, as_of).drop("churn_score"))
 
 
 def refresh_predictions(
@@ -154,13 +154,13 @@ def threshold_sweep(
     spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """The high-risk population under other signal thresholds and tier limits."""
-    return calibration.threshold_sweep(scores_of(spark, data_dir, as_of))
+    return calibration.threshold_sweep(ratings_of(spark, data_dir, as_of))
 
 
 def score_backtest(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """The rule score against who really left: churn rate, precision and recall per score."""
     labels = read_extract(spark, data_dir, LABELS)
-    return calibration.score_backtest(scores_of(spark, data_dir, as_of), labels)
+    return calibration.score_backtest(ratings_of(spark, data_dir, as_of), labels)
 
 
 def _scores_around_feed(

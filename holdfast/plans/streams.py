@@ -12,7 +12,7 @@ from holdfast.plans.inputs import (
     EXTRACT_TIME,
     FEED_END,
     ingest_archive,
-    scores_of,
+    ratings_of,
     scratch_warehouse,
 )
 from holdfast.schemas import ACCOUNTS, CUSTOMERS, LOGS, MESSAGES, SCORING_TABLES, TRANSACTIONS
@@ -86,7 +86,7 @@ def stream_high_risk_activity(
 ) -> DataFrame:
     """The feed's transactions on the accounts of customers who are already high risk."""
     warehouse = scratch_warehouse(spark, data_dir, ACCOUNTS)
-    messages, tiers = _archive(spark, data_dir), scores_of(spark, data_dir, as_of)
+    messages, tiers = _archive(spark, data_dir), ratings_of(spark, data_dir, as_of)
     alerts.watch_high_risk_activity(warehouse, messages, tiers).awaitTermination()
     return warehouse.table(alerts.HIGH_RISK_ACTIVITY).read()
 

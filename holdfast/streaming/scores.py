@@ -1,25 +1,29 @@
 """A score per customer that follows the feed, between two refreshes.
 
-The stored facts are read once, to seed Spark's streaming state with each customer's totals. From
-then on a batch reads its own messages and the account holders, and never the ledger or the logs.
+The stored facts are read once, to seed each customer's totals. From then on a batch decodes its
+messages once, and looks up only the accounts, days, ids and customers that they name. It is
+ordinary batch code, so Spark adapts each plan to the batch and splits a hot key.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.functions.times import within
+from holdfast.bank import Bank
 from holdfast.jobs.parallel import for_each
-from holdfast.operators.customers import account_holders
-from holdfast.operators.events import parse_messages, parse_wires
-from holdfast.operators.evidence import Evidence, new_evidence, score_evidence, stored_evidence
+from holdfast.operators.events import accepted_rows, decode_messages
+from holdfast.operators.evidence import evidence_in, score_totals, totals_of
+from holdfast.operators.features import add_up, relevant_postings
+from holdfast.operators.materialize import cached
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
-from holdfast.schemas import LOGS, TRANSACTIONS, TableSpec
+from holdfast.schemas import CASES, TableSpec
 from holdfast.sources.warehouse import Warehouse
-from holdfast.streaming.runner import start_aggregation, window_start
+from holdfast.streaming.holders import holders_for
+from holdfast.streaming.runner import start, window_start
 
 LIVE_SCORES = TableSpec.of(
     "live_scores",
@@ -33,19 +37,20 @@ LIVE_SCORES = TableSpec.of(
     risk_class="string",
 )
 
-SEED_SHARES = TableSpec.of(
-    "live_score_shares",
+LIVE_TOTALS = TableSpec.of(
+    "live_score_totals",
     customer_id="string",
-    active_day="date",
-    arrivals="int",
-    registrations="int",
+    registrations="bigint",
+    transactions="bigint",
+    spend_cents="double",
     wire_cents="double",
-    cases="int",
+    errors="bigint",
+    active_days="bigint",
+    cases="bigint",
     sentiments="bigint",
     sentiment_units="double",
 )
-SEED_ERRORS = TableSpec.of("live_score_errors", customer_id="string", log_id="string")
-SEED_HOLDERS = TableSpec.of("live_score_holders", account_id="string", customer_id="string")
+COUNTED_ITEMS = TableSpec.of("live_score_items", item="string")
 
 
 def keep_scores_live(
@@ -59,30 +64,38 @@ def keep_scores_live(
 
     The first start takes the warehouse as it stands, so ``messages`` must begin after its rows, and
     fixes the window at its ``as_of``: nothing ages out. Facts of a customer who is not registered
-    yet wait in the state and count once the registration arrives.
+    yet wait in the totals and count once the registration arrives.
     """
-    table = warehouse.keyed_table(LIVE_SCORES)
-    shares, errors, holders = map(warehouse.table, (SEED_SHARES, SEED_ERRORS, SEED_HOLDERS))
+    scores, totals, counted = map(warehouse.keyed_table, (LIVE_SCORES, LIVE_TOTALS, COUNTED_ITEMS))
     checkpoint = warehouse.checkpoint(LIVE_SCORES.name)
     since = window_start(checkpoint, as_of - rules.window)
-    if not table.exists():
-        bank = warehouse.bank(since)
-        known = stored_evidence(bank)
-        seeds = {
-            shares: known.shares,
-            errors: known.errors,
-            holders: account_holders(bank.accounts),
-        }
-        for_each(warehouse.spark, lambda seed: seed.append(seeds[seed], "start"), seeds)
-        first_scores = score_evidence(Evidence(shares.read(), errors.read()), rules)
-        table.replace(first_scores.select(*LIVE_SCORES.columns))
+    if not scores.exists():
+        known = evidence_in(warehouse.bank(since), rules)
+        seeds = {totals: totals_of(known), counted: known.items.select("item")}
+        for_each(warehouse.spark, lambda table: table.replace(seeds[table]), seeds)
+        scores.replace(score_totals(totals.read(), rules).select(*LIVE_SCORES.columns))
+    return start(messages, partial(_add_batch, warehouse, since, rules), checkpoint, every)
 
-    arrivals = new_evidence(
-        registrations=parse_messages(messages, "USER"),
-        wires=parse_wires(messages).where(within(TRANSACTIONS.event_time, since)),
-        logs=parse_messages(messages, "LOG").where(within(LOGS.event_time, since)),
-        holders=holders.read(),
-    )
-    evidence = Evidence(shares.stream(), errors.stream()).plus(arrivals)
-    changed = score_evidence(evidence, rules).where("arrivals > 0").select(*LIVE_SCORES.columns)
-    return start_aggregation(changed, table.upsert, checkpoint, every)
+
+def _add_batch(
+    warehouse: Warehouse, since: datetime, rules: ScoringRules, messages: DataFrame, batch: str
+) -> None:
+    scores, totals, counted = map(warehouse.keyed_table, (LIVE_SCORES, LIVE_TOTALS, COUNTED_ITEMS))
+    if counted.has(batch):
+        return
+    with cached(decode_messages(messages).where("reason IS NULL").drop("body")) as decoded:
+        people, postings, logs = (accepted_rows(decoded, route) for route in ("USER", "TXN", "LOG"))
+        postings = relevant_postings(postings, rules.features)
+        holders = holders_for(warehouse, LIVE_SCORES.name).read(only=postings)
+        no_cases = warehouse.folder.scan(CASES.ddl, [])
+        arrived = evidence_in(Bank(people, holders, postings, logs, no_cases).during(since), rules)
+        unseen = arrived.items.join(counted.read(only=arrived.items), "item", "left_anti")
+        with (
+            cached(unseen),
+            cached(totals_of(arrived._replace(items=unseen))) as gains,
+            cached(add_up([gains, totals.read(only=gains)])) as touched,
+        ):
+            # No table is written before those made from it, so a replay computes the same rows.
+            scores.upsert(score_totals(touched, rules).select(*LIVE_SCORES.columns), batch)
+            totals.upsert(touched, batch)
+            counted.upsert(unseen.select("item"), batch)

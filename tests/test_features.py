@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from holdfast.functions.times import TICK
-from holdfast.operators.features import customer_features, wire_features
+from holdfast.operators.features import (
+    _with_repeated_refs,
+    activity_features,
+    customer_features,
+    support_features,
+    transaction_features,
+    wire_features,
+)
 from holdfast.operators.legacy import legacy_features
 from tests.support import (
     AS_OF,
@@ -17,6 +26,7 @@ from tests.support import (
     customer,
     make_bank,
     posting,
+    settings,
     wire,
 )
 
@@ -130,3 +140,34 @@ def test_the_window_length_is_a_setting(bank):
 def test_the_wire_feature_alone_equals_that_of_the_whole_table(bank, features):
     alone = {key: row["wire_out_30d"] for key, row in by_key(wire_features(bank, AS_OF)).items()}
     assert alone == {key: row["wire_out_30d"] for key, row in features.items()}
+
+
+def test_partial_features_keep_customers_without_a_recent_fact(spark):
+    long_ago = AS_OF - 31 * DAY
+    bank = make_bank(
+        spark,
+        accounts=[account(), account("unused", "idle")],
+        transactions=[wire(9.0, long_ago)],
+        logs=[app_log(long_ago, error_code="E")],
+        cases=[case(0.1, long_ago)],
+    )
+    found = (
+        sorted(map(tuple, features(bank, AS_OF).collect()))
+        for features in (transaction_features, activity_features, support_features)
+    )
+    assert list(found) == [[("C1", 0, 0, 0), ("idle", 0, 0, 0)], [("C1", 0, 0)], [("C1", 0, 0.5)]]
+
+
+def test_a_ref_on_a_third_of_all_postings_counts_once_and_meets_in_no_single_task(spark):
+    postings = spark.range(0, 240_000, numPartitions=16).selectExpr(
+        "if(id % 3 = 0, 'UNKNOWN', string(id)) AS transaction_ref",
+        "'A1' AS account_id",
+        f"TIMESTAMP_NTZ '{AS_OF}' AS posting_date",
+        "'FEE_OD' AS transaction_code",
+        "1D AS amount",
+    )
+    row = only_row(customer_features(replace(make_bank(spark), transactions=postings), AS_OF))
+    assert (row["txn_count_30d"], row["total_spend_30d"]) == (160_001, 240_000)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        hot = _with_repeated_refs(postings).where("repeated_ref IS NOT NULL")
+        assert hot.selectExpr("spark_partition_id()").distinct().count() > 4

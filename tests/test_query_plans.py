@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from holdfast.operators.features import FEATURES, customer_features
+from holdfast.operators.scoring import SIGNAL_FEATURES
 from holdfast.plans import events, reports
-from tests.support import physical_plan, settings
+from holdfast.sources.extracts import read_bank
+from tests.support import AS_OF, physical_plan, settings
 
 
 @pytest.fixture(autouse=True)
@@ -16,6 +19,19 @@ def whole_descriptions(spark):
         yield
 
 
+def steps_above(result, table: str) -> list[str]:
+    """The steps that the rows of a table pass through, from its scan upwards."""
+
+    def path(node) -> list[str]:
+        if node.children().isEmpty():
+            return ["Scan"] if f"{table}.parquet" in node.toString() else []
+        children = (node.children().apply(number) for number in range(node.children().size()))
+        below = next(filter(None, map(path, children)), [])
+        return below and [*below, node.nodeName()]
+
+    return path(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def scans_of(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
 
@@ -45,12 +61,29 @@ def test_scoring_runs_no_python_and_forces_no_broadcast(spark, sample_dir):
     assert not re.search("Python|Broadcast|SinglePartition|SortAggregate|Expand", plan)
 
 
+@pytest.mark.parametrize(("names", "shuffles"), [(tuple(FEATURES), 1), (SIGNAL_FEATURES, 0)])
+def test_postings_are_reduced_before_any_join_and_shuffled_once_at_most(
+    spark, sample_dir, names, shuffles
+):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        features = customer_features(read_bank(spark, sample_dir), AS_OF, names=names)
+        steps = steps_above(features, "transaction_ledger")
+    raw = steps[: steps.index("HashAggregate")]
+    assert raw.count("Exchange") == shuffles and not [step for step in raw if "Join" in step]
+
+
+def test_the_headline_reads_only_wires_and_scans_the_customers_once(spark, sample_dir):
+    plan = physical_plan(reports.risk_summary(spark, sample_dir))
+    (ledger,), (_,) = scans_of(plan, "transaction_ledger"), scans_of(plan, "bank_customers")
+    assert "EqualTo(transaction_code,WIRE_OUT)" in ledger
+
+
 @pytest.mark.parametrize("report", [reports.high_risk_report, reports.recent_transactions])
 def test_a_top_list_sorts_nothing_globally(spark, sample_dir, report):
     plan = physical_plan(report(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_decoding_needs_no_shuffle_and_no_python(spark, sample_dir):
-    plan = physical_plan(events.parse_transactions(spark, sample_dir))
+def test_decoding_needs_no_shuffle_and_no_python(spark, large_dir):
+    plan = physical_plan(events.parse_transactions(spark, large_dir))
     assert not re.search("Exchange|Python", plan)

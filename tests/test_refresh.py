@@ -17,7 +17,7 @@ from holdfast.jobs.refresh import (
 from holdfast.operators.features import customer_features
 from holdfast.operators.history import score_history
 from holdfast.operators.incremental import affected_customers
-from holdfast.operators.scoring import ScoringRules
+from holdfast.operators.scoring import ScoringRules, Signal
 from holdfast.schemas import ACCOUNTS, CASES, CUSTOMERS, LOGS, TRANSACTIONS
 from tests.support import (
     AS_OF,
@@ -31,6 +31,7 @@ from tests.support import (
     customer,
     frame,
     make_bank,
+    posting,
     values,
     wire,
     write_extracts,
@@ -130,6 +131,16 @@ def test_backfilling_again_replaces_only_the_named_days_and_sees_no_future(loade
     assert values(history, "score_day", "wire_out_30d") == [(first, 0), (second, 5), (third, 75)]
 
 
+def test_a_history_can_be_scored_on_any_feature(spark):
+    twice = [posting(30.0, AS_OF - 2 * DAY, key, transaction_ref="same") for key in ("A1", "A2")]
+    bank = make_bank(spark, accounts=[account(), account("A2")], transactions=[*twice, posting()])
+    rules = ScoringRules(
+        (Signal("busy", "txn_count_30d", ">", 1, 50), Signal("rich", "total_spend_30d", ">", 50, 5))
+    )
+    history = score_history(bank, date(2024, 1, 29), date(2024, 1, 31), rules)
+    assert [score for _, score in values(history, "score_day", "churn_score")] == [0, 0.05, 0.55]
+
+
 def test_a_history_needs_days_in_order(spark):
     with pytest.raises(ValueError, match="first_day"):
         score_history(make_bank(spark), date(2024, 1, 2), date(2024, 1, 1))

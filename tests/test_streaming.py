@@ -12,7 +12,7 @@ import pytest
 from holdfast.jobs.ledger import KEYED_LEDGER
 from holdfast.jobs.refresh import current_snapshot
 from holdfast.jobs.retention import RetentionPolicy
-from holdfast.operators.scoring import ScoringRules, score_customers
+from holdfast.operators.scoring import ScoringRules, Signal, score_customers
 from holdfast.plans.inputs import FEED_END
 from holdfast.plans.streams import ingested_records
 from holdfast.schemas import ACCOUNTS, CONTACTS, CUSTOMERS, MESSAGES, SCORING_TABLES, TRANSACTIONS
@@ -37,6 +37,7 @@ from tests.support import (
     message_rows,
     posting,
     run_with_crashes,
+    settings,
     stated,
     values,
     wire,
@@ -166,11 +167,12 @@ def test_each_consumer_has_its_own_position(warehouse, feed):
 def test_live_scores_rewrite_only_touched_customers(spark, warehouse, feed, monkeypatch):
     people = frame(spark, CUSTOMERS, [customer("busy"), customer("quiet")])
     warehouse.table(CUSTOMERS).append(people, "people")
-    upserted = []
+    upserted, upsert = [], KeyedTable.upsert
 
     def note_upsert(table, rows, batch):
-        upserted.append(values(rows, "customer_id", "error_count_30d"))
-        return True
+        if table.spec is scores.LIVE_SCORES:
+            upserted.append(values(rows, "customer_id", "error_count_30d"))
+        return upsert(table, rows, batch)
 
     monkeypatch.setattr(KeyedTable, "upsert", note_upsert)
     errors = [envelope("LOG", app_log(AS_OF, key, error_code="E")) for key in ("busy", "newcomer")]
@@ -180,6 +182,24 @@ def test_live_scores_rewrite_only_touched_customers(spark, warehouse, feed, monk
     assert upserted == [[("busy", 1)], [("newcomer", 1)]]
 
 
+def test_live_scores_decode_once_and_follow_custom_rules_on_a_hot_account(spark, warehouse, feed):
+    for spec, rows in ((CUSTOMERS, [customer()]), (ACCOUNTS, [account()])):
+        warehouse.table(spec).append(frame(spark, spec, rows), "start")
+    wires = [wire(1.0, transaction_ref=f"R{number % 1500}") for number in range(3001)]
+    warehouse.table(TRANSACTIONS).append(frame(spark, TRANSACTIONS, wires[:1]), "start")
+    deliver(feed, message_rows(envelope("TXN", row) for row in wires[1:]))
+    exactly_1500 = ScoringRules(
+        (Signal("many", "txn_count_30d", ">", 1499, 40), Signal("few", "txn_count_30d", "<", 1501, 40))
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        messages = read_feed(spark, str(feed))
+        job = scores.keep_scores_live(warehouse, messages, AS_OF, rules=exactly_1500)
+        job.awaitTermination()
+    assert sum(step.numInputRows for step in job.recentProgress) == 3000
+    stored = warehouse.keyed_table(scores.LIVE_SCORES).read()
+    assert values(stored, "wire_out_30d", "churn_score") == [(3001.0, 0.8)]
+
+
 def test_a_change_feed_delivers_each_later_row_once(spark, warehouse):
     ledger, row = warehouse.table(TRANSACTIONS), posting(1.0, AS_OF - 400 * DAY)
 
