@@ -13,10 +13,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.times import as_utc, instant
+from holdfast.functions.times import TICK, as_utc, instant
 from holdfast.operators.customers import account_holders, only_customers
 from holdfast.operators.features import customer_features
 from holdfast.operators.incremental import affected_customers, narrowed_to
+from holdfast.operators.relational import splittable_join, stack
 from holdfast.operators.scoring import (
     STANDARD_RULES,
     ScoringRules,
@@ -56,11 +57,16 @@ PREDICTION_TABLE = TableSpec.of(
 
 
 class ScoreSnapshot:
-    """One published pair of tables, with the time, rules and marks that it was made from."""
+    """One published pair of tables, with the time, rules and marks that it was made from.
+
+    An incremental one holds only the customers that were recomputed since its ``base``, the latest
+    full refresh, and takes all others from there.
+    """
 
     def __init__(self, folder: Folder) -> None:
         note = folder.read_note("refresh")
         self.folder = folder
+        self.base = folder.sibling(note["base"]) if note["base"] else None
         self.as_of = datetime.fromisoformat(note["as_of"])
         self.rules = ScoringRules.from_dict(note["rules"])
         self.marks = note["marks"]
@@ -77,8 +83,16 @@ class ScoreSnapshot:
         """One row per customer with features, score and tier, from one scan and no join."""
         return score_features(self.features(), self.rules)
 
+    def written(self, spec: TableSpec) -> DataFrame:
+        """The rows of one of the two tables that this refresh wrote itself."""
+        return self.folder.scan(spec.ddl, [self.folder / spec.name])
+
     def _read(self, spec: TableSpec) -> DataFrame:
-        return self.folder.spark.read.schema(spec.ddl).parquet((self.folder / spec.name).path)
+        rows = self.written(spec)
+        if self.base:
+            earlier = self.base.scan(spec.ddl, [self.base / spec.name])
+            rows = stack([rows, splittable_join(earlier, rows, ["customer_id"], "left_anti")])
+        return rows.withColumn("computed_at", instant(self.as_of))
 
 
 def has_scores(warehouse: Warehouse) -> bool:
@@ -93,10 +107,15 @@ def current_snapshot(warehouse: Warehouse) -> ScoreSnapshot:
 
 def previous_snapshot(warehouse: Warehouse, later: ScoreSnapshot) -> ScoreSnapshot:
     """The last pair that was published for a time before that of ``later``."""
+    return snapshot_at(warehouse, later.as_of - TICK)
+
+
+def snapshot_at(warehouse: Warehouse, moment: datetime) -> ScoreSnapshot:
+    """The last pair that was published for that time or an earlier one."""
     for snapshot in map(ScoreSnapshot, reversed(_snapshots(warehouse).versions())):
-        if snapshot.as_of < later.as_of:
+        if snapshot.as_of <= moment:
             return snapshot
-    raise FileNotFoundError(f"there is no refresh before {later.as_of} to compare with")
+    raise FileNotFoundError(f"there is no refresh up to {moment} to compare with")
 
 
 def refresh(
@@ -115,26 +134,27 @@ def refresh_incrementally(
 ) -> ScoreSnapshot:
     """Give the result of ``refresh``, but recompute only customers with new or expired rows.
 
-    Everyone is recomputed the first time, when the clock moved back or when the window changed.
+    Only they are written, with those of earlier calls, so call ``refresh`` itself now and then.
+    Everyone is recomputed the first time, when the clock moved back or when the rules changed.
     """
     as_of = as_utc(as_of)
     previous = current_snapshot(warehouse) if has_scores(warehouse) else None
-    if not previous or as_of < previous.as_of or rules.window != previous.rules.window:
+    if not previous or as_of < previous.as_of or rules != previous.rules:
         return refresh(warehouse, as_of, rules)
 
-    # Listed before the tables are read: a batch that lands in between is taken up again next time.
+    # Taken before the tables are read: a batch that lands in between is taken up again next time.
     marks = warehouse.marks()
-    bank = warehouse.bank(since=previous.as_of - rules.window)
-    expired = bank.during(end=as_of - rules.window)
+    bank = warehouse.bank(since=as_of - rules.window)
+    expired = warehouse.bank(previous.as_of - rules.window, as_of - rules.window)
     affected = affected_customers(bank.accounts, warehouse.added(previous.marks, marks), expired)
-    with _publishing(warehouse, as_of, rules, marks) as staging:
+    with _publishing(warehouse, as_of, rules, marks, previous.base or previous.folder) as staging:
         ids = (staging / "affected_customers").store(affected)
         held = account_holders(only_customers(bank.accounts, ids))
         part = narrowed_to(bank, ids, (staging / "affected_accounts").store(held))
-        unchanged = previous.features().join(ids, "customer_id", "left_anti")
-        features = unchanged.withColumn("computed_at", instant(as_of)).unionByName(
-            customer_features(part, as_of, rules.window)
-        )
+        features = customer_features(part, as_of, rules.window)
+        if previous.base:
+            carried = previous.written(FEATURE_TABLE).join(ids, "customer_id", "left_anti")
+            features = features.unionByName(carried)
         _write_pair(warehouse, staging, features, rules)
     return current_snapshot(warehouse)
 
@@ -145,12 +165,16 @@ def _snapshots(warehouse: Warehouse) -> Snapshots:
 
 @contextmanager
 def _publishing(
-    warehouse: Warehouse, as_of: datetime, rules: ScoringRules, marks: Mapping[str, Marks]
+    warehouse: Warehouse,
+    as_of: datetime,
+    rules: ScoringRules,
+    marks: Mapping[str, Marks],
+    base: Folder | None = None,
 ) -> Iterator[Folder]:
     with _snapshots(warehouse).publishing() as staging:
         yield staging
         note = {"as_of": as_utc(as_of).isoformat(), "rules": rules.to_dict(), "marks": marks}
-        staging.write_note("refresh", note)
+        staging.write_note("refresh", note | {"base": base and base.name})
 
 
 def _write_pair(

@@ -26,6 +26,15 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+    def sibling(self, name: str) -> Folder:
+        """The location of that name beside this one."""
+        return Folder(self.spark, self.absolute().path.rpartition("/")[0]) / name
+
     def absolute(self) -> Folder:
         """The same location, named so that it does not depend on the working directory."""
         return Folder(self.spark, self._files.makeQualified(self._location).toString())
@@ -101,7 +110,7 @@ class Folder:
         content stays and ``FileExistsError`` is raised.
         """
         name = f"_staging-{uuid4().hex}"
-        staging = Folder(self.spark, self.absolute().path.rpartition("/")[0]) / name
+        staging = self.sibling(name)
         staging.create()
         try:
             yield staging

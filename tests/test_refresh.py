@@ -9,6 +9,7 @@ import pytest
 from holdfast.jobs import refresh as refresh_job
 from holdfast.jobs.backfill import backfill_scores
 from holdfast.jobs.refresh import (
+    FEATURE_TABLE,
     current_snapshot,
     previous_snapshot,
     refresh,
@@ -104,6 +105,12 @@ def test_an_incremental_refresh_equals_a_full_one(spark, loaded):
     assert_same(snapshot.features(), customer_features(loaded.bank(), AS_OF + DAY))
     recomputed = spark.read.parquet((snapshot.folder / "affected_customers").path)
     assert set(wired(snapshot)) - set(values(recomputed, "customer_id")) == {"quiet"}
+    assert "quiet" not in values(snapshot.written(FEATURE_TABLE), "customer_id")
+
+    append(loaded, LOGS, app_log(customer_id="active"))
+    again, full = refresh_incrementally(loaded, AS_OF + 2 * DAY), refresh(loaded, AS_OF + 2 * DAY)
+    assert_same(again.features(), full.features())
+    assert_same(again.predictions(), full.predictions())
 
 
 def test_everyone_is_recomputed_if_the_window_reaches_further_back(loaded):
