@@ -21,10 +21,10 @@ from holdfast.jobs.serving import REPORTS, Published
 from holdfast.models import churn, clusters, sentiment
 from holdfast.operators.adhoc import run_query
 from holdfast.operators.events import ROUTES, encode_messages
-from holdfast.operators.meaning import semantic_search
 from holdfast.operators.metrics import metrics as evaluate_metrics
-from holdfast.operators.search import FILTERS
+from holdfast.operators.search import FILTERS, affected_customers
 from holdfast.operators.search import search as keyword_search
+from holdfast.operators.synonyms import synonym_search
 from holdfast.plans.catalog import all_queries
 from holdfast.schemas import BASE_TABLES, CASES, LABELS, SCORING_TABLES
 from holdfast.sources import feed
@@ -146,7 +146,7 @@ def index(spark: SparkSession, options: Namespace) -> None:
 
 
 def search(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Find the error logs that best match a text."""
+    """Find the error logs that best match a text, or the customers whom they hit."""
     request = {
         "request_id": F.lit(1),
         "search_text": F.lit(options.text),
@@ -154,8 +154,13 @@ def search(spark: SparkSession, options: Namespace) -> DataFrame:
         **{name: F.lit(getattr(options, name)) for name in FILTERS},
     }
     requests = spark.range(0, 1, numPartitions=1).withColumns(request)
-    find = semantic_search if options.by_meaning else keyword_search
-    hits = find(SearchIndex(_open(spark, options)).read(), requests, options.limit)
+    warehouse = _open(spark, options)
+    stored = SearchIndex(warehouse).read()
+    if options.by_customer:
+        tiers = refreshing.current_snapshot(warehouse).scores()
+        return affected_customers(stored, requests, tiers, options.before).drop("request_id")
+    find = synonym_search if options.synonyms else keyword_search
+    hits = find(stored, requests, options.limit, options.before)
     return hits.drop("request_id").orderBy("hit_rank")
 
 

@@ -90,7 +90,10 @@ def _reading_commands(declare: Declare) -> None:
     search.add_argument("text")
     search.add_argument("--limit", type=int, default=10)
     search.add_argument("--not-before", type=_moment)
-    _flag(search, "--by-meaning", "also find codes that share no word with the text")
+    search.add_argument("--before", type=_moment)
+    way = search.add_mutually_exclusive_group()
+    _flag(way, "--synonyms", "also find codes that the glossary relates to the text")
+    _flag(way, "--by-customer", "list every customer with a log that holds all the terms")
     for name in FILTERS:
         search.add_argument(f"--{name.replace('_', '-')}")
     query = declare(commands.query, _clock, _result)

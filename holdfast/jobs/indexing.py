@@ -72,7 +72,10 @@ class SearchIndex:
 
 def _add_segment(segments: Snapshots, logs: DataFrame, marks: Marks) -> None:
     with segments.publishing() as staging:
-        documents = (staging / DOCUMENTS.name).store(logs.where(IS_ERROR))
+        # Clustered by code and time, so that a search skips the files and pages of all others.
+        clustered = logs.where(IS_ERROR).hint("rebalance", "error_code")
+        clustered = clustered.sortWithinPartitions("error_code", "event_timestamp")
+        documents = (staging / DOCUMENTS.name).store(clustered)
         postings = (staging / POSTINGS.name).store(code_postings(documents))
         terms = postings.agg(F.expr("coalesce(sum(documents * term_count), 0)")).first()[0]
         note = {"documents": documents.count(), "terms": terms, "marks": marks}

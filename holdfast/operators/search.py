@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from itertools import compress
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from holdfast.bank import IS_ERROR
 from holdfast.functions.text import words
-from holdfast.functions.times import millisecond_text
+from holdfast.functions.times import millisecond_text, within
 from holdfast.operators.relational import splittable_join, top_per_key
 
 # BM25's saturation of repeated terms, and how far a long document is marked down.
@@ -25,6 +26,11 @@ B = 0.75
 
 # The attributes that a request may demand a value of.
 FILTERS = ("customer_id", "event_type", "device_os", "page_url")
+HIT_COLUMNS = ("request_id", "hit_rank", "log_id", "event_timestamp", "error_code", "score")
+
+_MAX_LISTED_CODES = 1000
+# Up to this limit, Spark cuts each group's ranking in the map tasks.
+_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 @dataclass(frozen=True)
@@ -72,15 +78,15 @@ def document_postings(index: Index) -> DataFrame:
     return postings.select("term", "log_id", "term_count", "doc_length", "doc_freq")
 
 
-def search(index: Index, requests: DataFrame, limit: int = 10) -> DataFrame:
+def search(
+    index: Index, requests: DataFrame, limit: int = 10, before: datetime | None = None
+) -> DataFrame:
     """The best documents for each request that share a term with its ``search_text``.
 
     ``requests`` has ``request_id`` and ``search_text``, and may have the filters of ``best_hits``.
     Filters do not change scores.
     """
-    asked = requests.select(
-        "request_id", F.explode(F.array_distinct(words("search_text"))).alias("term")
-    )
+    asked = _asked_terms(requests)
     length = f"{1 - B}D + {B}D * doc_length / {index.mean_length!r}D"
     gain = f"idf * {K1 + 1}D * term_count / (term_count + {K1}D * ({length}))"
     scores = (
@@ -88,36 +94,120 @@ def search(index: Index, requests: DataFrame, limit: int = 10) -> DataFrame:
         .groupBy("request_id", "error_code")
         .agg(F.expr(f"sum({gain}) AS score"))
     )
-    return best_hits(index.documents, requests, scores, limit)
+    return best_hits(index.documents, requests, scores, limit, before)
 
 
 def best_hits(
-    documents: DataFrame, requests: DataFrame, code_scores: DataFrame, limit: int
+    documents: DataFrame,
+    requests: DataFrame,
+    code_scores: DataFrame,
+    limit: int,
+    before: datetime | None = None,
 ) -> DataFrame:
     """Each request's first documents by their code's score, then newest first, then by id.
 
     A request's non-null ``FILTERS`` must equal the document's, and ``not_before`` bounds its time.
+    ``before`` bounds the time of all hits from above. A hit comes with all its attributes.
 
     Requests are never paired with all of their documents. A document is filed once under each
     combination of filter columns in use, of which there are at most 16, and only the newest
     ``limit`` per code and filter value meet the requests. As those are the newest, ``not_before``
     can be applied afterwards.
     """
-    absent = [name for name in (*FILTERS, "not_before") if name not in requests.columns]
-    requests = requests.withColumns(dict.fromkeys(absent, F.lit(None)))
-    patterns = requests.select(*map(F.isnotnull, FILTERS)).distinct().collect()
-    combinations = sorted(list(compress(FILTERS, used)) for used in patterns) or [[]]
+    if limit > int(documents.sparkSession.conf.get(_EARLY_LIMIT)):
+        raise ValueError(f"raise {_EARLY_LIMIT} to {limit}, or one task would rank a whole code")
+    requests = _with_all_filters(requests)
+    documents, combinations = _within_reach(documents, requests, code_scores, before)
     contenders = _contenders(documents, requests, set().union(*combinations), limit)
     newest = _newest(_filed(contenders, combinations), ["error_code", "demand"], limit)
+    best_first = [F.round("score", 6).desc(), *_newest_first()]
+    ranked = top_per_key(_met(newest, requests, code_scores), ["request_id"], best_first, limit, "hit_rank")
+    return ranked.select(*HIT_COLUMNS, "attributes.*")
 
-    demands = requests.selectExpr("request_id", f"{_demand(FILTERS)} AS demand", "not_before")
-    wanted = splittable_join(code_scores, demands, ["request_id"])
-    hits = splittable_join(wanted, newest, ["error_code", "demand"])
-    hits = hits.where("not_before IS NULL OR event_timestamp >= not_before")
-    best_first = [F.round("score", 6).desc(), *_newest_first(), F.asc("error_code")]
-    return top_per_key(hits, ["request_id"], best_first, limit, "hit_rank").select(
-        "request_id", "hit_rank", "log_id", "event_timestamp", "error_code", "score"
+
+def affected_customers(
+    index: Index, requests: DataFrame, scores: DataFrame, before: datetime | None = None
+) -> DataFrame:
+    """Per request and customer: its tier, how often and when it was hit, and its latest hit.
+
+    A hit holds every term of the request that any document holds, and passes the filters and time
+    bounds of ``best_hits``. There is no limit. ``risk_class`` is null for an unknown customer.
+    """
+    postings = index.postings.select("term", "error_code").distinct()
+    held = splittable_join(postings, _asked_terms(requests), ["term"])
+    needed = held.groupBy("request_id").agg(F.expr("count(DISTINCT term) AS count"))
+    codes = held.groupBy("request_id", "error_code").count().join(needed, ["request_id", "count"])
+
+    requests = _with_all_filters(requests)
+    hits = _met(_filed(*_within_reach(index.documents, requests, codes, before)), requests, codes)
+    shown = ("log_id", "event_type", "device_os", "page_url", "error_code")
+    ties = ", ".join(f"isnull({name}) AS no_{name}, {name}" for name in shown)
+    per_customer = (
+        hits.select("*", "attributes.*")
+        .groupBy("request_id", "customer_id")
+        .agg(
+            F.expr("count(*) AS hits"),
+            F.expr("min(event_timestamp) AS first_hit_at"),
+            F.expr("max(event_timestamp) AS last_hit_at"),
+            F.expr(f"min(struct(TIMESTAMP_NTZ '1970-01-01' - event_timestamp, {ties})) AS latest"),
+        )
+    )
+    return per_customer.join(scores.select("customer_id", "risk_class"), "customer_id", "left").select(
+        "request_id",
+        "customer_id",
+        "risk_class",
+        "hits",
+        "first_hit_at",
+        "last_hit_at",
+        *(f"latest.{name}" for name in shown),
+    )
+
+
+def _asked_terms(requests: DataFrame) -> DataFrame:
+    terms = F.explode(F.array_distinct(words("search_text")))
+    return requests.select("request_id", terms.alias("term"))
+
+
+def _with_all_filters(requests: DataFrame) -> DataFrame:
+    absent = [name for name in (*FILTERS, "not_before") if name not in requests.columns]
+    return requests.withColumns(dict.fromkeys(absent, F.lit(None)))
+
+
+def _within_reach(
+    documents: DataFrame, requests: DataFrame, codes: DataFrame, before: datetime | None
+) -> tuple[DataFrame, list[list[str]]]:
+    """The documents that some request could hit, and the combinations of filters in use.
+
+    The codes, the time bounds and each value that all requests demand are pushed into the scan.
+    Codes that are too many to list are matched by a join.
+    """
+    listed = codes.select("error_code").distinct().limit(_MAX_LISTED_CODES + 1)
+    alike = "if(count({0}) = count(*) AND min({0}) = max({0}), min({0}), NULL) AS {0}"
+    summary = requests.selectExpr(
+        f"collect_set(array({', '.join(f'isnotnull({name})' for name in FILTERS)})) AS patterns",
+        "if(count(not_before) = count(*), min(not_before), NULL) AS not_before",
+        *map(alike.format, FILTERS),
     )
+    shared = summary.withColumn("codes", listed.agg(F.collect_list("error_code")).scalar()).first()
+
+    documents = documents.where(within("event_timestamp", shared.not_before, before))
+    for name in FILTERS:
+        if shared[name] is not None:
+            documents = documents.where(F.col(name) == shared[name])
+    if len(shared.codes) <= _MAX_LISTED_CODES:
+        documents = documents.where(F.col("error_code").isin(shared.codes))
+    else:
+        documents = splittable_join(documents, codes, ["error_code"], "left_semi")
+    combinations = sorted(list(compress(FILTERS, used)) for used in shared.patterns) or [[]]
+    return documents.withColumn("attributes", F.struct(*FILTERS)), combinations
+
+
+def _met(filed: DataFrame, requests: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each filed document with the requests that want its code and whose filters it passes."""
+    demands = requests.selectExpr("request_id", f"{_demand(FILTERS)} AS demand", "not_before")
+    wanted = splittable_join(codes, demands, ["request_id"])
+    hits = splittable_join(filed, wanted, ["error_code", "demand"])
+    return hits.where("not_before IS NULL OR event_timestamp >= not_before")
 
 
 def _contenders(
@@ -138,7 +228,7 @@ def _newest(documents: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
 
 
 def _newest_first() -> list[Column]:
-    return [F.desc("event_timestamp"), F.asc("log_id")]
+    return [F.desc("event_timestamp"), *map(F.asc, ("log_id", "error_code", "attributes"))]
 
 
 def _demand(columns: Collection[str]) -> str:
@@ -153,9 +243,8 @@ def _filed(documents: DataFrame, combinations: Sequence[Sequence[str]]) -> DataF
     for used in combinations:
         complete = " AND ".join(f"{name} IS NOT NULL" for name in used) or "true"
         offers.append(f"if({complete}, {_demand(used)}, NULL)")
-    return documents.selectExpr(
-        "log_id", "event_timestamp", "error_code", f"explode(array({', '.join(offers)})) AS demand"
-    )
+    demand = f"explode(array({', '.join(offers)})) AS demand"
+    return documents.selectExpr("log_id", "event_timestamp", "error_code", "attributes", demand)
 
 
 def _weighted_postings(index: Index) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Search error logs by meaning, so that "cannot sign in" finds ERR_AUTH_LOCKED and ERR_401.
+"""Search error logs with synonyms, so that "password" finds ERR_AUTH_LOCKED and ERR_401.
 
-Error codes are too terse to learn synonyms from, so a glossary maps words to concepts. Questions
-and codes become sparse vectors over their concepts and their own words, weighted by rarity in the
-corpus, and are compared by cosine through a join on the dimensions that they share.
+A glossary maps words to concepts. Questions and codes become sparse vectors over their concepts and
+their own words, weighted by rarity in the corpus, and are compared by cosine through a join on the
+dimensions that they share. It understands no wording that the glossary lacks, and such words lower
+a question's scores.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.text import words
-from holdfast.operators.relational import splittable_join
+from holdfast.operators.relational import splittable_join, stack
 from holdfast.operators.search import Index, best_hits, inverse_frequency
 
 # Concepts of online banking, each with the words and HTTP statuses that point to it.
@@ -44,22 +45,27 @@ GLOSSARY = {
 }
 
 
-def semantic_search(
-    index: Index, requests: DataFrame, limit: int = 10, glossary: Mapping[str, str] = GLOSSARY
+def synonym_search(
+    index: Index,
+    requests: DataFrame,
+    limit: int = 10,
+    before: datetime | None = None,
+    glossary: Mapping[str, str] = GLOSSARY,
 ) -> DataFrame:
-    """The documents closest in meaning to each request, scored from 0 to 1.
+    """The documents that share most concepts with each request, scored from 0 to 1.
 
     Requests, filters and the order of ties are those of keyword search.
     """
     codes = index.postings.groupBy("error_code", "term").agg(F.expr("sum(documents) AS documents"))
     code_senses = _senses(codes, glossary).select("error_code", "documents", "sense").distinct()
+    asked = requests.select("request_id", F.explode(words("search_text")).alias("term"))
+    asked_senses = _senses(asked, glossary).select("request_id", "sense").distinct()
     weights = (
-        code_senses.groupBy("sense")
-        .agg(F.expr("sum(documents) AS doc_freq"))
+        stack([code_senses, asked_senses])
+        .groupBy("sense")
+        .agg(F.expr("coalesce(sum(documents), 0) AS doc_freq"))
         .select("sense", inverse_frequency(index.document_count).alias("weight"))
     )
-    asked = requests.select("request_id", F.explode(words("search_text")).alias("term"))
-    asked_senses = _senses(asked, glossary).select("request_id", "sense").distinct()
     scores = (
         splittable_join(
             _unit_vectors(code_senses, weights, "error_code", "in_code"),
@@ -69,7 +75,7 @@ def semantic_search(
         .groupBy("request_id", "error_code")
         .agg(F.expr("least(1, sum(in_code * in_request)) AS score"))
     )
-    return best_hits(index.documents, requests, scores, limit)
+    return best_hits(index.documents, requests, scores, limit, before)
 
 
 def _stem(word: Column | str) -> Column:

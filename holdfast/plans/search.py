@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs.indexing import SearchIndex
 from holdfast.operators import search
-from holdfast.operators.meaning import semantic_search
-from holdfast.plans.inputs import ingest_archive, scratch_warehouse
+from holdfast.plans.inputs import ingest_archive, ratings_of, scratch_warehouse
 from holdfast.schemas import LOGS, SEARCH_REQUESTS
 from holdfast.sources.extracts import read_extract
 
@@ -38,19 +37,22 @@ def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_logs(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The five most relevant error logs for the text of each search request."""
     requests = read_extract(spark, data_dir, SEARCH_REQUESTS).select("request_id", "search_text")
-    return search.search(_build_index(spark, data_dir), requests, limit)
+    return search.search(_build_index(spark, data_dir), requests, limit).select(*search.HIT_COLUMNS)
 
 
 def search_logs_filtered(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The ten most relevant error logs that pass each request's filters."""
     requests = read_extract(spark, data_dir, SEARCH_REQUESTS)
-    return search.search(_build_index(spark, data_dir), requests, limit)
+    return search.search(_build_index(spark, data_dir), requests, limit).select(*search.HIT_COLUMNS)
 
 
-def semantic_log_search(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The ten error logs closest in meaning to each request, with or without a shared word."""
+def search_affected_customers(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """For each search, the customers whom its errors hit before ``as_of``, and their risk tiers."""
     requests = read_extract(spark, data_dir, SEARCH_REQUESTS)
-    return semantic_search(_build_index(spark, data_dir), requests, limit)
+    scores = ratings_of(spark, data_dir, as_of)
+    return search.affected_customers(_build_index(spark, data_dir), requests, scores, before=as_of)
 
 
 def _build_index(spark: SparkSession, data_dir: str) -> search.Index:

@@ -80,8 +80,10 @@ def test_logs_are_indexed_and_searched(run, result_of, scored):
     run("index", scored)
     hits = result_of("search", scored, "retry", "--customer-id", "C0", "--limit", 2)
     assert values(hits, "error_code") == ["ERR_500_RETRY_500"] * 2
-    hits = result_of("search", scored, "no wifi", "--by-meaning", "--not-before", "2024-01-01")
+    hits = result_of("search", scored, "no wifi", "--synonyms", "--not-before", "2024-01-01")
     assert set(values(hits, "error_code")) == {"ÉCHEC_RÉSEAU"}
+    affected = result_of("search", scored, "retry", "--by-customer", "--before", "2024-01-31")
+    assert "C0" in values(affected, "customer_id")
 
 
 def test_live_tables_can_be_queried_and_keep_their_first_window(

@@ -8,10 +8,10 @@ import pytest
 
 from holdfast.jobs import indexing
 from holdfast.jobs.indexing import SearchIndex
-from holdfast.operators.meaning import semantic_search
 from holdfast.operators.search import document_postings, search
-from holdfast.plans.search import semantic_log_search
+from holdfast.operators.synonyms import synonym_search
 from holdfast.schemas import LOGS, SEARCH_REQUESTS
+from holdfast.sources.extracts import read_extract
 from tests.support import (
     AS_OF,
     DAY,
@@ -20,7 +20,9 @@ from tests.support import (
     assert_same,
     extract_rows,
     frame,
+    physical_plan,
     records,
+    settings,
     stated,
     values,
 )
@@ -47,6 +49,22 @@ def test_scores_follow_the_formula_and_text_is_only_data(spark, warehouse):
     ]
 
 
+def test_a_narrow_search_scans_only_its_codes_and_says_who_was_hit(spark, warehouse, monkeypatch):
+    add_logs(warehouse, "logs", "ERR_DNS", "ERR_DNS", "ERR_500", "ERR_DNS")
+    asked = {"request_id": 1, "search_text": "dns", "customer_id": "C1", "not_before": AS_OF - 2 * DAY}
+    index, requests = SearchIndex(warehouse).build(), frame(spark, SEARCH_REQUESTS, [asked])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        hits = search(index, requests, before=AS_OF)
+        plan = physical_plan(hits)
+    for pushed in ("error_code,ERR_DNS", "customer_id,C1", "event_timestamp,2024-01-29"):
+        assert pushed in plan
+    assert values(hits, "customer_id", "event_timestamp") == [("C1", AS_OF - DAY)]
+    monkeypatch.setattr("holdfast.operators.search._MAX_LISTED_CODES", 0)
+    assert_same(search(index, requests, before=AS_OF), hits)
+    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
+        search(index, requests, limit=1001)
+
+
 def test_a_refreshed_index_equals_one_built_at_once(warehouse):
     stored = SearchIndex(warehouse)
     add_logs(warehouse, "old", "ERR_500", "???")
@@ -78,7 +96,7 @@ def test_a_build_or_refresh_that_stops_leaves_the_index_usable(warehouse, monkey
     assert values(stored.refresh().documents, "error_code") == ["ERR_404", "ERR_500"]
 
 
-def test_plain_questions_find_codes_with_which_they_share_no_word(spark, warehouse, sample_dir):
+def test_synonyms_find_codes_with_which_they_share_no_word(spark, warehouse, sample_dir):
     meant = {
         "my purchase was refused at the shop": "ERR_CARD_DECLINED",
         "the sms passcode is wrong": "ERR_OTP_INVALID",
@@ -90,7 +108,7 @@ def test_plain_questions_find_codes_with_which_they_share_no_word(spark, warehou
     }
     warehouse.attach_extracts(sample_dir, [LOGS])
     questions = [*meant, "mortgage rates", "", None]
-    hits = semantic_search(SearchIndex(warehouse).build(), asking(spark, *questions), limit=1)
+    hits = synonym_search(SearchIndex(warehouse).build(), asking(spark, *questions), limit=1)
     found = values(hits, "request_id", "error_code")
     assert {questions[number]: code for number, code in found} == meant
 
@@ -98,16 +116,19 @@ def test_plain_questions_find_codes_with_which_they_share_no_word(spark, warehou
 def test_meaning_scores_are_cosines_under_a_given_glossary(spark, warehouse):
     add_logs(warehouse, "logs", "HOT_TEA", "WARM", "ICE")
     index, glossary = SearchIndex(warehouse).build(), {"heat": "hot warm boil"}
-    hits = semantic_search(index, asking(spark, "boiling"), glossary=glossary)
-    shared, own = (math.log(1 + (3 - holders + 0.5) / (holders + 0.5)) for holders in (2, 1))
+    hits = synonym_search(index, asking(spark, "boiling"), glossary=glossary)
+    shared, own, unknown = (math.log(1 + (3 - held + 0.5) / (held + 0.5)) for held in (2, 1, 0))
+    in_question = shared / math.hypot(shared, unknown)
     assert values(hits, "hit_rank", "error_code", "score") == [
-        (1, "WARM", pytest.approx(shared / math.hypot(shared, own))),
-        (2, "HOT_TEA", pytest.approx(shared / math.hypot(shared, own, own))),
+        (1, "WARM", pytest.approx(in_question * shared / math.hypot(shared, own))),
+        (2, "HOT_TEA", pytest.approx(in_question * shared / math.hypot(shared, own, own))),
     ]
 
 
-def test_search_by_meaning_answers_all_that_keywords_do_within_the_filters(spark, sample_dir):
-    hits = records(semantic_log_search(spark, sample_dir))
+def test_synonyms_answer_all_that_keywords_do_within_the_filters(spark, warehouse, sample_dir):
+    warehouse.attach_extracts(sample_dir, [LOGS])
+    asked = read_extract(spark, sample_dir, SEARCH_REQUESTS)
+    hits = records(synonym_search(SearchIndex(warehouse).build(), asked))
     by_keyword = records(stated(sample_dir, "search_logs_filtered"))
     assert {hit["request_id"] for hit in hits} >= {hit["request_id"] for hit in by_keyword}
     requests = {row["request_id"]: row for row in extract_rows(sample_dir, SEARCH_REQUESTS)}
