@@ -19,6 +19,7 @@ from holdfast.jobs.indexing import SearchIndex
 from holdfast.jobs.retention import RetentionPolicy, configured_policy, draft_backlog, run_retention
 from holdfast.jobs.serving import REPORTS, Published
 from holdfast.models import churn, clusters, sentiment
+from holdfast.models.text import offline_writer
 from holdfast.operators.adhoc import run_query
 from holdfast.operators.events import ROUTES, encode_messages
 from holdfast.operators.metrics import metrics as evaluate_metrics
@@ -109,7 +110,7 @@ def watch(spark: SparkSession, options: Namespace) -> None:
     """Refresh the scores and do a retention run whenever the ledger has new rows."""
     warehouse, policy = _open(spark, options), _policy(spark, options)
     run_until_stopped(
-        retain_on_new_transactions(warehouse, options.every, rules=options.rules, policy=policy)
+        retain_on_new_transactions(warehouse, policy, options.every, rules=options.rules)
     )
 
 
@@ -218,5 +219,6 @@ def _open(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _policy(spark: SparkSession, options: Namespace) -> RetentionPolicy:
-    policy = replace(configured_policy(spark), cap=options.cap, cooldown=options.cooldown)
+    policy = RetentionPolicy(offline_writer) if options.fixed_text else configured_policy(spark)
+    policy = replace(policy, cap=options.cap, cooldown=options.cooldown)
     return replace(policy, template=options.template) if options.template else policy

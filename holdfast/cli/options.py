@@ -11,8 +11,9 @@ from pathlib import Path
 from holdfast.cli import commands
 from holdfast.functions.times import as_utc
 from holdfast.jobs.refresh import REFRESH_INTERVAL
-from holdfast.jobs.retention import STANDARD_POLICY
 from holdfast.jobs.serving import REPORTS
+from holdfast.operators.contacts import COOLDOWN
+from holdfast.operators.outreach import RUN_CAP
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
 from holdfast.operators.search import FILTERS
 from holdfast.plans.catalog import all_queries
@@ -133,10 +134,9 @@ def _rules(command: ArgumentParser) -> None:
 
 
 def _policy(command: ArgumentParser) -> None:
-    command.add_argument("--cap", type=int, default=STANDARD_POLICY.cap, help="emails per run")
-    command.add_argument(
-        "--cooldown-days", dest="cooldown", type=_days, default=STANDARD_POLICY.cooldown
-    )
+    command.add_argument("--cap", type=int, default=RUN_CAP, help="emails per run")
+    command.add_argument("--cooldown-days", dest="cooldown", type=_days, default=COOLDOWN)
+    _flag(command, "--fixed-text", "fill in a fixed email instead of asking a text model")
     command.add_argument("--template", type=_text_file, help="a file with the prompt's template")
 
 

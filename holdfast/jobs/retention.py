@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.text import stable_id
 from holdfast.functions.times import instant, tick_number
-from holdfast.models.text import configured_model, model_name, offline_writer
+from holdfast.models.text import configured_model, model_name
 from holdfast.operators.contacts import COOLDOWN
 from holdfast.operators.generation import TextModel, generate_text
 from holdfast.operators.materialize import cached
@@ -56,17 +56,14 @@ class RetentionPolicy:
     Without a number of ``workers``, every core of the cluster may call the model.
     """
 
+    model: TextModel
     cap: int = RUN_CAP
     cooldown: timedelta = COOLDOWN
     template: str = PROMPT_TEMPLATE
-    model: TextModel = offline_writer
     workers: int | None = None
     calls_per_second: float | None = None
 
 
-STANDARD_POLICY = RetentionPolicy()
-
-
 def configured_policy(spark: SparkSession) -> RetentionPolicy:
     """The standard policy with the model and limits of the ``spark.holdfast.model.*`` settings."""
     workers = spark.conf.get("spark.holdfast.model.workers", None)
@@ -90,8 +87,9 @@ def run_retention(
     warehouse: Warehouse,
     scores: DataFrame,
     as_of: datetime,
-    policy: RetentionPolicy = STANDARD_POLICY,
+    policy: RetentionPolicy,
     name: str | None = None,
+    first: DataFrame | None = None,
 ) -> RetentionRun:
     """Draft emails for the most urgent candidates and append them to the contact log.
 
@@ -99,13 +97,14 @@ def run_retention(
     go on to the next customers. Drafts are saved before they are logged, so a restart does not pay
     for them again. A customer whose draft failed is not logged and stays eligible. Runs on one
     warehouse must not overlap, and one for an earlier time than a finished run adds nothing.
+    Candidates who occur in ``first`` go before all others.
     """
     name = name or numbered("retention", tick_number(as_of))
     contacts, drafts = warehouse.table(CONTACTS), warehouse.table(DRAFTS)
     if contacts.has(name):
         return RetentionRun(contacts_of_run(warehouse, name), 0)
 
-    chosen = retention_batch(scores, contacts.read(), as_of, policy.cap, policy.cooldown)
+    chosen = retention_batch(scores, contacts.read(), as_of, policy.cap, policy.cooldown, first)
     prompts = retention_prompts(chosen, warehouse.table(CUSTOMERS).read(), policy.template)
     drafts.append(_draft(prompts, policy.cap, as_of, policy, name), name)
     # After a restart the drafts may be old, and another run may have reached these customers.
@@ -133,7 +132,7 @@ def draft_backlog(
     warehouse: Warehouse,
     scores: DataFrame,
     as_of: datetime,
-    policy: RetentionPolicy = STANDARD_POLICY,
+    policy: RetentionPolicy,
 ) -> DataFrame:
     """Store a draft for every candidate, for review; no cap applies and no contact is logged.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import logging
 import os
 import re
 import sys
@@ -17,8 +16,6 @@ from pyspark.sql import SparkSession
 
 from holdfast.operators.generation import TextModel
 
-log = logging.getLogger(__name__)
-
 # These models travel with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -93,12 +90,10 @@ def first_sentence(prompt: str, longest: int = 8000) -> str:
 
 
 def configured_model(spark: SparkSession) -> TextModel:
-    """The model named by the ``spark.holdfast.model.*`` settings, or else the offline writer."""
-    url = spark.conf.get("spark.holdfast.model.url", None)
-    if not url:
-        log.warning("spark.holdfast.model.url is not set, so emails are filled from a fixed text")
-        return offline_writer
-    name = spark.conf.get("spark.holdfast.model.name")
+    """The model named by the ``spark.holdfast.model.*`` settings. There is no default."""
+    url, name = (spark.conf.get(f"spark.holdfast.model.{key}", None) for key in ("url", "name"))
+    if not (url and name):
+        raise ValueError("set spark.holdfast.model.url and .name to the model that writes emails")
     return ChatModel(url, name, spark.conf.get("spark.holdfast.model.keyVariable", None))
 
 

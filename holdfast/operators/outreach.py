@@ -78,11 +78,16 @@ def retention_batch(
     as_of: datetime,
     cap: int = RUN_CAP,
     cooldown: timedelta = COOLDOWN,
+    first: DataFrame | None = None,
 ) -> DataFrame:
-    """The candidates that one run takes: highest score first, then smallest id."""
+    """The candidates that one run takes: those in ``first``, the highest score, the smallest id."""
     high = scores.where(IS_HIGH).select("customer_id", "churn_score")
     eligible = outside_cooldown(high, contacts, as_of, cooldown)
-    return eligible.orderBy(F.desc("churn_score"), "customer_id").limit(cap)
+    order = [F.desc("churn_score"), F.asc("customer_id")]
+    if first is not None:
+        eligible = eligible.join(first.selectExpr("customer_id", "1 AS turn"), "customer_id", "left")
+        order.insert(0, F.asc_nulls_last("turn"))
+    return eligible.orderBy(*order).limit(cap).select(*high.columns)
 
 
 def retention_prompts(

@@ -6,6 +6,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.jobs.retention import RetentionPolicy
+from holdfast.models.text import offline_writer
 from holdfast.operators.reports import analyst_view
 from holdfast.operators.scoring import churn_predictions, rate_customers, score_customers
 from holdfast.schemas import CONTACTS, CUSTOMERS, MESSAGES, TableSpec
@@ -20,6 +22,9 @@ FEED_END = datetime(2024, 2, 3)
 HISTORY_START = date(2024, 1, 1)
 HISTORY_END = EXTRACT_TIME.date()
 
+# The queries log their contacts in scratch tables, so a fixed text can stand in for a model.
+REHEARSAL = RetentionPolicy(offline_writer)
+
 
 def scores_of(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """One row per customer with features, score and tier."""

@@ -10,19 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.jobs.bootstrap import load_extract
 from holdfast.jobs.parallel import for_each
 from holdfast.jobs.refresh import REFRESH_INTERVAL
-from holdfast.jobs.retention import (
-    STANDARD_POLICY,
-    RetentionPolicy,
-    configured_policy,
-    draft_backlog,
-    run_retention,
-)
+from holdfast.jobs.retention import RetentionPolicy, run_retention
 from holdfast.models.text import first_sentence
 from holdfast.operators import generation, households, outreach
 from holdfast.operators.contacts import COOLDOWN, recent_contacts
 from holdfast.operators.generation import TextModel
 from holdfast.operators.relational import stack
-from holdfast.plans.inputs import EXTRACT_TIME, FEED_END, ratings_of, scratch_warehouse
+from holdfast.plans.inputs import EXTRACT_TIME, FEED_END, REHEARSAL, ratings_of, scratch_warehouse
 from holdfast.schemas import ACCOUNTS, BASE_TABLES, CASES, CONTACTS, CUSTOMERS, MESSAGES
 from holdfast.sources.extracts import extract_path, read_extract
 from holdfast.sources.warehouse import Warehouse
@@ -79,7 +73,7 @@ def retention_run(
     spark: SparkSession,
     data_dir: str,
     as_of: datetime = EXTRACT_TIME,
-    policy: RetentionPolicy = STANDARD_POLICY,
+    policy: RetentionPolicy = REHEARSAL,
 ) -> DataFrame:
     """Draft emails for the 50 most urgent candidates and append them to a copy of the log."""
     warehouse = _with_contact_log(spark, data_dir)
@@ -92,21 +86,12 @@ def retention_cooldown(
     """Three runs on one contact log: now, five minutes on, and when the first cooldown ends."""
     warehouse = _with_contact_log(spark, data_dir)
     runs = [
-        run_retention(warehouse, ratings_of(spark, data_dir, moment), moment).contacts
+        run_retention(warehouse, ratings_of(spark, data_dir, moment), moment, REHEARSAL).contacts
         for moment in (as_of, as_of + REFRESH_INTERVAL, as_of + COOLDOWN)
     ]
     return stack(runs).select("created_at", "customer_id", "churn_score", "intervention_id")
 
 
-def model_written_emails(
-    spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
-) -> DataFrame:
-    """Store a draft for every candidate, written by the text model that the session names."""
-    warehouse = scratch_warehouse(spark, data_dir, CUSTOMERS, CONTACTS)
-    policy = configured_policy(spark)
-    return draft_backlog(warehouse, ratings_of(spark, data_dir, as_of), as_of, policy)
-
-
 def generate_text(
     spark: SparkSession, data_dir: str, model: TextModel = first_sentence
 ) -> DataFrame:
@@ -119,7 +104,7 @@ def events_to_outreach(spark: SparkSession, data_dir: str, as_of: datetime = FEE
     """The whole system once: load, ingest, score, draft emails and serve the analyst view."""
     warehouse = scratch_warehouse(spark, data_dir)
     for_each(spark, partial(load_extract, warehouse, data_dir, validate=False), BASE_TABLES)
-    return run_cycle(warehouse, extract_path(data_dir, MESSAGES), as_of)
+    return run_cycle(warehouse, extract_path(data_dir, MESSAGES), as_of, REHEARSAL)
 
 
 def _with_contact_log(spark: SparkSession, data_dir: str) -> Warehouse:

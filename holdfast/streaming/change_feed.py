@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.functions.times import utc_now
 from holdfast.jobs.refresh import REFRESH_INTERVAL, refresh
-from holdfast.jobs.retention import STANDARD_POLICY, RetentionPolicy, run_retention
+from holdfast.jobs.retention import RetentionPolicy, run_retention
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
 from holdfast.schemas import CONTACTS, TRANSACTIONS, TableSpec
 from holdfast.sources.warehouse import Warehouse
@@ -38,10 +38,10 @@ class ChangeFeed:
 
 def retain_on_new_transactions(
     warehouse: Warehouse,
+    policy: RetentionPolicy,
     every: timedelta | None = REFRESH_INTERVAL,
     clock: Callable[[], datetime] = utc_now,
     rules: ScoringRules = STANDARD_RULES,
-    policy: RetentionPolicy = STANDARD_POLICY,
 ) -> StreamingQuery:
     """Check the ledger ``every`` so often, or once; if it has unread rows, refresh and do a run.
 

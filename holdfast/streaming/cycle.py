@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from holdfast.jobs.refresh import refresh
-from holdfast.jobs.retention import STANDARD_POLICY, RetentionPolicy, run_retention
+from holdfast.jobs.retention import RetentionPolicy, run_retention
 from holdfast.jobs.serving import Published
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
 from holdfast.sources.warehouse import Warehouse
@@ -18,8 +18,8 @@ def run_cycle(
     warehouse: Warehouse,
     feed: str,
     as_of: datetime,
+    policy: RetentionPolicy,
     rules: ScoringRules = STANDARD_RULES,
-    policy: RetentionPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Drain the feed, refresh the scores, do a retention run and register the analyst view.
 

@@ -147,10 +147,12 @@ def test_a_warehouse_is_replayed_into_another_and_worked_on(
     run("publish", scored, feed)
     run("bootstrap", root, empty_dir)
     run("ingest", root, feed, "--once")
-    view = result_of("cycle", root, feed, "--as-of", "2024-01-31", "--rules", rules, "--cap", 2)
+    capped = ("--fixed-text", "--cap")
+    view = result_of("cycle", root, feed, "--as-of", "2024-01-31", "--rules", rules, *capped, 2)
     assert len(set(values(view.where("email_sent_7d"), "customer_id"))) == 2
-    run("retain", root, "--as-of", "2024-02-01", "--cap", 3)
-    run("watch", root, "--once", "--rules", rules, "--cap", 4)
+    assert main(["retain", str(root), "--as-of", "2024-02-01"], spark) == 1
+    run("retain", root, "--as-of", "2024-02-01", *capped, 3)
+    run("watch", root, "--once", "--rules", rules, *capped, 4)
     run("compact", root)
     copy = Warehouse(spark, str(root))
     assert copy.table(LOGS).read().count() > len(extract_rows(awkward_dir, LOGS)) / 2

@@ -18,7 +18,7 @@ from holdfast.jobs.retention import (
 from holdfast.models.text import ChatModel
 from holdfast.operators.outreach import PROMPT_TEMPLATE, UNKNOWN_SEGMENT, retention_candidates
 from holdfast.plans import outreach
-from holdfast.plans.inputs import FEED_END
+from holdfast.plans.inputs import FEED_END, REHEARSAL, ratings_of
 from holdfast.schemas import BASE_TABLES, CONTACTS, CUSTOMERS, MESSAGES, TableSpec
 from holdfast.sources.extracts import extract_path
 from holdfast.streaming.cycle import run_cycle
@@ -42,7 +42,7 @@ from tests.support import (
 
 SCORES = TableSpec.of("scores", customer_id="string", churn_score="double", risk_class="string")
 URGENCY = {"C1": 0.75, "C2": 1.0, "C3": 0.75}
-TWO_AT_A_TIME = RetentionPolicy(cap=2, workers=1)
+TWO_AT_A_TIME = replace(REHEARSAL, cap=2, workers=1)
 
 
 def scores_of(spark, urgency):
@@ -141,7 +141,7 @@ def test_drafting_the_backlog_again_asks_only_for_what_is_missing(warehouse, sco
 
 def test_a_backlog_is_saved_in_parts_that_survive_a_crash(warehouse, scores, monkeypatch):
     monkeypatch.setattr(retention, "DRAFTS_PER_WRITE", 1)
-    assert run_with_crashes(lambda: draft_backlog(warehouse, scores, AS_OF)) == 1
+    assert run_with_crashes(lambda: draft_backlog(warehouse, scores, AS_OF, REHEARSAL)) == 1
     drafts = warehouse.table(DRAFTS)
     assert drafts.marks()["backlog"] > 1
     assert values(drafts.read(), "customer_id") == list(URGENCY)
@@ -151,7 +151,8 @@ def test_the_session_can_name_a_hosted_model(spark):
     # A made-up endpoint; nothing is sent to it.
     url = "https://models.invalid/chat"
     named = {"url": url, "name": "small", "callsPerSecond": "2", "workers": "3"}
-    assert configured_policy(spark) == RetentionPolicy()
+    with pytest.raises(ValueError, match="spark.holdfast.model.url"):
+        configured_policy(spark)
     with settings(spark, {f"spark.holdfast.model.{key}": text for key, text in named.items()}):
         policy = configured_policy(spark)
     assert policy == RetentionPolicy(model=ChatModel(url, "small"), workers=3, calls_per_second=2)
@@ -196,8 +197,10 @@ def test_successive_runs_on_extracts_equal_a_plain_replay(spark, awkward_dir):
     assert values(added, "created_at", "customer_id") == sorted(expected) != []
 
 
-def test_every_candidate_gets_a_personal_draft(spark, sample_dir):
-    drafts = by_key(outreach.model_written_emails(spark, sample_dir))
+def test_every_candidate_gets_a_personal_draft(spark, warehouse, sample_dir):
+    warehouse.attach_extracts(sample_dir, [CUSTOMERS, CONTACTS])
+    scores = ratings_of(spark, sample_dir, AS_OF)
+    drafts = by_key(draft_backlog(warehouse, scores, AS_OF, REHEARSAL))
     profiles = by_key(stated(sample_dir, "current_customers"))
     assert set(drafts) == set(by_key(stated(sample_dir, "retention_candidates")))
     for key, draft in drafts.items():
@@ -209,5 +212,5 @@ def test_a_cycle_that_crashes_after_every_stage_ends_like_an_unbroken_one(
 ):
     warehouse.attach_extracts(awkward_dir, BASE_TABLES)
     feed = extract_path(awkward_dir, MESSAGES)
-    assert run_with_crashes(lambda: run_cycle(warehouse, feed, FEED_END)) >= 4
+    assert run_with_crashes(lambda: run_cycle(warehouse, feed, FEED_END, REHEARSAL)) >= 4
     assert_same(spark.table("analyst_view"), stated(awkward_dir, "events_to_outreach"))

@@ -12,6 +12,7 @@ import pytest
 from holdfast.jobs.ledger import KEYED_LEDGER
 from holdfast.jobs.refresh import current_snapshot
 from holdfast.jobs.retention import RetentionPolicy
+from holdfast.models.text import offline_writer
 from holdfast.operators.scoring import ScoringRules, Signal, score_customers
 from holdfast.plans.inputs import FEED_END
 from holdfast.plans.streams import ingested_records
@@ -220,12 +221,13 @@ def test_a_change_feed_delivers_each_later_row_once(spark, warehouse):
 def test_retention_runs_only_when_the_ledger_has_grown(spark, warehouse):
     people = frame(spark, CUSTOMERS, [customer(f"C{number}") for number in (1, 2, 3)])
     warehouse.table(CUSTOMERS).append(people, "people")
-    everyone_is_high, one_per_run = ScoringRules(high_points=0, medium_points=0), RetentionPolicy(1)
+    everyone_is_high = ScoringRules(high_points=0, medium_points=0)
+    one_per_run = RetentionPolicy(offline_writer, cap=1)
     clock = (AS_OF + tick * MINUTE for tick in range(99))
 
     def check():
         retain_on_new_transactions(
-            warehouse, None, lambda: next(clock), everyone_is_high, one_per_run
+            warehouse, one_per_run, None, lambda: next(clock), everyone_is_high
         ).awaitTermination()
         return values(warehouse.table(CONTACTS).read(), "customer_id")
 
