@@ -14,15 +14,19 @@ from holdfast.cli.inventory import GROWING_TABLES, KEYED_TABLES, stored_tables
 from holdfast.functions.times import instant, utc_now
 from holdfast.jobs import bootstrap as loading
 from holdfast.jobs import refresh as refreshing
-from holdfast.jobs.backfill import backfill_scores
+from holdfast.jobs.backfill import backfill_scores, store_customer_history
 from holdfast.jobs.indexing import SearchIndex
+from holdfast.jobs.replay import replay_rejects
 from holdfast.jobs.retention import RetentionPolicy, configured_policy, draft_backlog, run_retention
 from holdfast.jobs.serving import REPORTS, Published
 from holdfast.models import churn, clusters, sentiment
 from holdfast.models.text import offline_writer
 from holdfast.operators.adhoc import run_query
+from holdfast.operators.customers import versions_at
 from holdfast.operators.events import ROUTES, encode_messages
+from holdfast.operators.metrics import catalog as list_fields
 from holdfast.operators.metrics import metrics as evaluate_metrics
+from holdfast.operators.repairs import repair_envelope
 from holdfast.operators.search import FILTERS, affected_customers
 from holdfast.operators.search import search as keyword_search
 from holdfast.operators.synonyms import synonym_search
@@ -34,6 +38,7 @@ from holdfast.streaming import alerts, monitors, scores, upserts
 from holdfast.streaming.change_feed import retain_on_new_transactions
 from holdfast.streaming.cycle import run_cycle
 from holdfast.streaming.ingest import ingest_feed
+from holdfast.streaming.risk_checks import check_risk
 from holdfast.streaming.runner import run_until_stopped
 
 # Live jobs that need nothing but the warehouse and the feed, and those that start from the scores.
@@ -70,6 +75,17 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
         consume(flush_interval=None).awaitTermination()
 
 
+def replay(spark: SparkSession, options: Namespace) -> None:
+    """Repair the quarantined messages and store those that are then valid."""
+    repair = (lambda body: F.expr(options.repair)) if options.repair else repair_envelope
+    print(f"recovered {replay_rejects(_open(spark, options), repair)} messages")
+
+
+def history(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write every version of every customer, and give those that were valid at a time."""
+    return versions_at(store_customer_history(_open(spark, options)), options.as_of or utc_now())
+
+
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Replay the stored transactions, logs and customers as messages of a feed."""
     warehouse = _open(spark, options)
@@ -114,10 +130,16 @@ def watch(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def check(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Ingest and refresh once, and do a retention run only if a customer has become high risk."""
+    as_of, policy = options.as_of or utc_now(), _policy(spark, options)
+    return check_risk(_open(spark, options), options.feed, as_of, policy, options.rules)
+
+
 def cycle(spark: SparkSession, options: Namespace) -> DataFrame:
     """Ingest, refresh and do a retention run, once, and give the analyst view."""
     as_of, policy = options.as_of or utc_now(), _policy(spark, options)
-    return run_cycle(_open(spark, options), options.feed, as_of, options.rules, policy)
+    return run_cycle(_open(spark, options), options.feed, as_of, policy, options.rules)
 
 
 def live(spark: SparkSession, options: Namespace) -> None:
@@ -176,7 +198,14 @@ def metrics(spark: SparkSession, options: Namespace) -> DataFrame:
     for dimension, value in options.where:
         where.setdefault(dimension, []).append(value)
     tables = Published(_open(spark, options)).semantic_tables()
-    return evaluate_metrics(tables, options.measures, options.by, where, options.subtotals)
+    return evaluate_metrics(
+        tables, options.measures, options.by, where, options.subtotals, options.model
+    )
+
+
+def catalog(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the fields of the semantic model, checked against the published data."""
+    return list_fields(Published(_open(spark, options)).semantic_tables(), options.model)
 
 
 def sql(spark: SparkSession, options: Namespace) -> DataFrame:

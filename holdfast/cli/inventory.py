@@ -4,23 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from holdfast.jobs.backfill import SCORE_HISTORY
+from holdfast.jobs.backfill import CUSTOMER_HISTORY, SCORE_HISTORY
 from holdfast.jobs.bootstrap import QUARANTINE
 from holdfast.jobs.ledger import KEYED_LEDGER, SUPERSEDED
 from holdfast.jobs.refresh import FEATURE_TABLE, PREDICTION_TABLE, has_scores
+from holdfast.jobs.replay import REPLAYS, quarantined_messages
 from holdfast.jobs.retention import DRAFTS
 from holdfast.jobs.serving import Published
 from holdfast.operators.reports import VIEW_NAME
-from holdfast.schemas import BASE_TABLES
+from holdfast.schemas import BASE_TABLES, REJECTS
 from holdfast.sources.warehouse import Warehouse
-from holdfast.streaming import alerts, ingest, monitors, scores, upserts
+from holdfast.streaming import alerts, ingest, monitors, risk_checks, scores, upserts
 
 GROWING_TABLES = (
     *BASE_TABLES,
     QUARANTINE,
     DRAFTS,
     SUPERSEDED,
-    ingest.REJECTS,
+    REJECTS,
+    REPLAYS,
+    risk_checks.RISK_ENTRIES,
+    risk_checks.CHECK_OUTCOMES,
     ingest.INGEST_LOG,
     monitors.DISTINCT_TRANSACTIONS,
     alerts.HIGH_RISK_ACTIVITY,
@@ -31,6 +35,7 @@ GROWING_TABLES = (
 
 KEYED_TABLES = (
     KEYED_LEDGER,
+    CUSTOMER_HISTORY,
     upserts.KEYED_CUSTOMERS,
     scores.LIVE_SCORES,
     scores.LIVE_TOTALS,
@@ -46,6 +51,7 @@ def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """All tables by name. One that its job has not written yet is empty; scores need a refresh."""
     tables = {spec.name: warehouse.table(spec).read() for spec in GROWING_TABLES}
     tables |= {spec.name: warehouse.keyed_table(spec).read() for spec in KEYED_TABLES}
+    tables[REJECTS.name] = quarantined_messages(warehouse)
     tables[SCORE_HISTORY.name] = warehouse.daily_table(SCORE_HISTORY).read()
     if has_scores(warehouse):
         published = Published(warehouse)

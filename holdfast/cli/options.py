@@ -17,6 +17,7 @@ from holdfast.operators.outreach import RUN_CAP
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
 from holdfast.operators.search import FILTERS
 from holdfast.plans.catalog import all_queries
+from holdfast.semantic_model import STANDARD_MODEL, SemanticModel
 from holdfast.sources.feed import FLUSH_INTERVAL
 from holdfast.streaming.ingest import CONSUMER
 
@@ -54,6 +55,10 @@ def _table_commands(declare: Declare) -> None:
     _pace(ingest, FLUSH_INTERVAL)
     declare(commands.publish, _warehouse, _feed)
     declare(commands.compact, _warehouse)
+    declare(commands.replay, _warehouse).add_argument(
+        "--repair", help="an SQL expression over body; by default, faulty envelopes are mended"
+    )
+    declare(commands.history, _warehouse, _clock, _result)
     live = declare(commands.live, _warehouse, _feed)
     live.add_argument("job", choices=[*commands.FEED_JOBS, *commands.SCORE_JOBS])
     _pace(live, FLUSH_INTERVAL)
@@ -69,6 +74,7 @@ def _scoring_commands(declare: Declare) -> None:
     retain = declare(commands.retain, _warehouse, _clock, _policy, _result)
     _flag(retain, "--backlog", "store a draft for every candidate, and log no contact")
     _pace(declare(commands.watch, _warehouse, _rules, _policy), REFRESH_INTERVAL)
+    declare(commands.check, _warehouse, _feed, _clock, _rules, _policy, _result)
     declare(commands.cycle, _warehouse, _feed, _clock, _rules, _policy, _result)
     train = declare(commands.train, _warehouse, _clock, _result)
     train.add_argument("model", choices=["churn", "sentiment", "clusters"])
@@ -79,7 +85,8 @@ def _reading_commands(declare: Declare) -> None:
     declare(commands.report, _warehouse, _result).add_argument(
         "name", choices=REPORTS, metavar="name", help="one of %(choices)s"
     )
-    metrics = declare(commands.metrics, _warehouse, _result)
+    declare(commands.catalog, _warehouse, _model, _result)
+    metrics = declare(commands.metrics, _warehouse, _model, _result)
     metrics.add_argument("measures", nargs="+", help="name or name:aggregation")
     metrics.add_argument("--by", nargs="+", default=[], help="name, or name:grain for a time")
     metrics.add_argument("--where", nargs="+", default=[], type=_pair, metavar="DIMENSION=VALUE")
@@ -133,6 +140,12 @@ def _rules(command: ArgumentParser) -> None:
     )
 
 
+def _model(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--model", type=_model_file, default=STANDARD_MODEL, help="a TOML file of a semantic model"
+    )
+
+
 def _policy(command: ArgumentParser) -> None:
     command.add_argument("--cap", type=int, default=RUN_CAP, help="emails per run")
     command.add_argument("--cooldown-days", dest="cooldown", type=_days, default=COOLDOWN)
@@ -188,3 +201,10 @@ def _rules_file(path: str) -> ScoringRules:
         return ScoringRules.from_dict(json.loads(_text_file(path)))
     except (TypeError, ValueError) as error:
         raise ArgumentTypeError(f"{path}: {error}") from error
+
+
+def _model_file(path: str) -> SemanticModel:
+    try:
+        return SemanticModel.from_toml(_text_file(path))
+    except ValueError as error:
+        raise ArgumentTypeError(f"{path}: {error}") from error

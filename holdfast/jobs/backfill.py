@@ -1,4 +1,4 @@
-"""The stored history of daily scores."""
+"""The stored histories of daily scores and of customer profiles."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 
+from holdfast.operators.customers import customer_versions
 from holdfast.operators.history import score_history
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
-from holdfast.schemas import TableSpec
+from holdfast.schemas import CUSTOMERS, TableSpec
 from holdfast.sources.warehouse import Warehouse
 
 SCORE_HISTORY = TableSpec.of(
@@ -24,6 +25,19 @@ SCORE_HISTORY = TableSpec.of(
     risk_class="string",
 )
 
+CUSTOMER_HISTORY = TableSpec.of(
+    "customer_history",
+    customer_id="string",
+    version_no="int",
+    full_name="string",
+    email="string",
+    segment="string",
+    join_date="date",
+    risk_profile_score="double",
+    valid_from="timestamp_ntz",
+    valid_to="timestamp_ntz",
+).keyed_by("customer_id", "version_no")
+
 
 def backfill_scores(
     warehouse: Warehouse, first_day: date, last_day: date, rules: ScoringRules = STANDARD_RULES
@@ -34,3 +48,10 @@ def backfill_scores(
     history = warehouse.daily_table(SCORE_HISTORY)
     history.replace_days(score_history(bank, first_day, last_day, rules), days)
     return history.read()
+
+
+def store_customer_history(warehouse: Warehouse) -> DataFrame:
+    """Write the versions of all stored registrations in place of the former ones, and read them."""
+    history = warehouse.keyed_table(CUSTOMER_HISTORY)
+    history.replace(customer_versions(warehouse.table(CUSTOMERS).read()))
+    return history.read()

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.relational import ascending, first_per_key, splittable_join
+from holdfast.functions.times import instant, slot_number
+from holdfast.operators.materialize import checkpointed
+from holdfast.operators.relational import ascending, first_per_key, running_before, splittable_join
 
 # What a registration says about a customer, in the order that settles ties between registrations.
 PROFILE_COLUMNS = ("full_name", "email", "segment", "join_date", "risk_profile_score")
@@ -41,3 +45,37 @@ def current_customers(customers: DataFrame) -> DataFrame:
     """The latest registration of each customer. One without a time counts as the oldest."""
     newest_first = [F.desc_nulls_last("created_at"), *ascending(*PROFILE_COLUMNS)]
     return first_per_key(customers, ["customer_id"], newest_first)
+
+
+def customer_versions(customers: DataFrame) -> DataFrame:
+    """One row for each stretch of time in which a customer's profile stayed the same.
+
+    A version is valid from ``valid_from``, or always if that is null, up to ``valid_to``, which is
+    null for the last. Registrations of one instant are settled as in ``current_customers``.
+    """
+    settled = first_per_key(customers, ["customer_id", "created_at"], ascending(*PROFILE_COLUMNS))
+    states = settled.select(
+        "customer_id",
+        F.coalesce(slot_number("created_at", timedelta(hours=1)), F.lit(-1)).alias("hour"),
+        F.struct("created_at", F.struct(*PROFILE_COLUMNS).alias("profile")).alias("state"),
+    )
+    in_order = (["customer_id"], ["hour", "state"])
+    changes = (
+        running_before(states, *in_order, maxima=["state"])
+        .where("NOT state.profile <=> state_before.profile")
+        .selectExpr(*states.columns, "1 AS versions")
+    )
+    versions = running_before(checkpointed(changes), *in_order, sums=["versions"]).selectExpr(
+        "customer_id",
+        "int(versions_before + 1) AS version_no",
+        "state.profile.*",
+        "state.created_at AS valid_from",
+    )
+    ends = versions.selectExpr("customer_id", "version_no - 1 AS version_no", "valid_from AS valid_to")
+    return versions.join(ends, ["customer_id", "version_no"], "left")
+
+
+def versions_at(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The version of each customer that was valid at a moment."""
+    begun, ended = (F.col(bound) <= instant(moment) for bound in ("valid_from", "valid_to"))
+    return versions.where(F.coalesce(begun, F.lit(True)) & ~F.coalesce(ended, F.lit(False)))

@@ -39,15 +39,16 @@ def wire_fields(route: str) -> list[Field]:
     return [field for field in ROUTES[route].fields if field.default is not WRITE_TIME]
 
 
-def route_messages(messages: DataFrame) -> DataFrame:
+def route_messages(messages: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Add each message's ``route`` and ``payload``, or the ``reason`` why its envelope gives none.
 
-    The reasons are, in order: bad_json, not_object, unknown_type and bad_payload.
+    The reasons are, in order: bad_json, not_object, unknown_type and bad_payload. Of any further
+    columns, those named in ``carried`` are kept.
     """
     # The parser ignores whatever follows a complete value. Parsing [body, hash of body] and
     # finding the hash in second place proves that the body is one value and nothing more.
     opened = _add_once(
-        messages.select(*MESSAGES.columns),
+        messages.select(*MESSAGES.columns, *carried),
         sealed="try_parse_json(concat('[', body, ',', xxhash64(body), ']'))",
         envelope="try_variant_get(sealed, '$[0]', 'struct<event_type: variant, payload: variant>')",
         kind=f"if(envelope.event_type IS NULL, '{DEFAULT_ROUTE}', string(envelope.event_type))",
@@ -59,16 +60,16 @@ def route_messages(messages: DataFrame) -> DataFrame:
             WHEN try_cast(payload AS struct<>) IS NULL THEN 'bad_payload' END""",
     )
     return opened.selectExpr(
-        *MESSAGES.columns, "if(reason IS NULL, kind, NULL) AS route", "reason", "payload"
+        *MESSAGES.columns, *carried, "if(reason IS NULL, kind, NULL) AS route", "reason", "payload"
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Add ``route``, the typed payload as ``record``, and a ``reason`` unless all is well.
 
     A payload that does not fit its table is missing_required, bad_value or too_long, in that order.
     """
-    return _check_payloads(route_messages(messages), list(ROUTES))
+    return _check_payloads(route_messages(messages, carried), list(ROUTES))
 
 
 def accepted_rows(decoded: DataFrame, route: str) -> DataFrame:
@@ -136,7 +137,7 @@ def _check_payloads(routed: DataFrame, routes: Sequence[str]) -> DataFrame:
         record=f"struct({values})",
         fault=f"CASE route {faults} ELSE reason END",
     )
-    return checked.selectExpr(*MESSAGES.columns, "route", "fault AS reason", "record")
+    return checked.selectExpr(*routed.drop("reason", "payload").columns, "fault AS reason", "record")
 
 
 def _typed(field: Field) -> str:

@@ -103,6 +103,49 @@ def retention_replay(history: DataFrame, cooldown: timedelta = COOLDOWN) -> Data
     )
 
 
+def outreach_coverage(
+    history: DataFrame, contacts: DataFrame, cooldown: timedelta = COOLDOWN
+) -> DataFrame:
+    """Every spell of consecutive HIGH days, how long it waited for an email, and its ``status``.
+
+    A spell without a contact is in ``cooldown`` if an earlier one still blocked its start, and
+    otherwise ``missed``. Contacts are first reduced to one row per customer and day.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("score_day")
+    spells = (
+        history.withColumn("next_class", F.lead("risk_class").over(in_order))
+        .withColumn("spell", F.count_if(~F.expr(IS_HIGH)).over(in_order))
+        .where(IS_HIGH)
+        .groupBy("customer_id", "spell")
+        .agg(
+            F.expr("min(score_day) AS first_day"),
+            F.expr("max(score_day) AS last_day"),
+            F.expr("max(churn_score) AS peak_score"),
+            F.expr("max_by(next_class, score_day) AS next_class"),
+        )
+        .drop("spell")
+    )
+    daily = contacts.groupBy("customer_id", F.to_date("created_at").alias("day")).agg(
+        *map(F.expr, ("count(*) AS sent", "min(created_at) AS earliest", "max(created_at) AS latest"))
+    )
+    inside, start = "day BETWEEN first_day AND last_day", "CAST(first_day AS timestamp_ntz)"
+    waited = f"CAST(min(earliest) FILTER (WHERE {inside}) - {start} AS DECIMAL(18, 6))"
+    blocking = F.expr("day < first_day") & (F.expr(f"{start} - latest") < F.lit(cooldown))
+    return (
+        spells.join(daily, "customer_id", "left")
+        .groupBy(*spells.columns)
+        .agg(
+            F.expr(f"sum(if({inside}, sent, 0)) AS contacts"),
+            F.expr(f"double({waited}) / 3600 AS wait_hours"),
+            F.bool_or(blocking).alias("blocked"),
+        )
+        .selectExpr(
+            "* EXCEPT (blocked)",
+            "if(contacts > 0, 'contacted', if(blocked, 'cooldown', 'missed')) AS status",
+        )
+    )
+
+
 def _daily_spans(facts: Bank, rules: ScoringRules) -> DataFrame:
     """Shares with the first day on which they count (``start``) and the first without (``end``)."""
 

@@ -1,8 +1,9 @@
-"""Evaluate the measures of a semantic model by name."""
+"""Evaluate the measures of a semantic model by name, and list its fields."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -13,25 +14,19 @@ from pyspark.sql import functions as F
 from holdfast.functions.exact import exact_mean, exact_sum
 from holdfast.functions.times import instant, period_start
 from holdfast.operators.customers import current_customers
-from holdfast.operators.relational import splittable_join
+from holdfast.operators.relational import splittable_join, stack
 from holdfast.operators.reports import analyst_view
 from holdfast.semantic_model import (
+    AGGREGATIONS,
     CONTACT_TABLE,
     CURRENT_VIEW,
     CUSTOMER_TABLE,
     STANDARD_MODEL,
+    SemanticField,
     SemanticModel,
     SemanticTable,
 )
 
-AGGREGATIONS = {
-    "avg": F.avg,
-    "sum": F.sum,
-    "min": F.min,
-    "max": F.max,
-    "count": F.count,
-    "count_distinct": F.count_distinct,
-}
 _EXACT_AGGREGATIONS = {"avg": exact_mean, "sum": exact_sum}
 
 
@@ -66,19 +61,22 @@ def metrics(
     """
     where = where or {}
     table = model.table_of([name.partition(":")[0] for name in measures])
-    rows, times = tables[table.name], set(table.time_dimensions)
-    wanted = {name.partition(":")[0] for name in (*by, *where)} - table.all_dimensions
+    check_model(model, tables)
+    rows, fields = tables[table.name], table.dimensions
+    wanted = {name.partition(":")[0] for name in (*by, *where)}
     for link in model.relationships:
-        if link.many == table and (related := sorted(wanted & link.one.all_dimensions)):
-            parents = tables[link.unique_rows].select(link.key, *related)
-            rows = splittable_join(rows, parents, [link.key], "left")
-            wanted, times = wanted - set(related), times | set(link.one.time_dimensions)
-    if wanted:
-        raise ValueError(f"{table.name} has no dimension {', '.join(sorted(wanted))}")
+        lent = link.one.dimensions
+        if link.many == table and (related := sorted(wanted & lent.keys() - fields.keys())):
+            columns = (F.col(lent[name].column).alias(name) for name in related)
+            parents = tables[link.unique_rows].select(link.one.key, *columns)
+            rows = splittable_join(rows, parents, [link.one.key], "left")
+            fields |= {name: replace(lent[name], column=name) for name in related}
+    if unknown := wanted - fields.keys():
+        raise ValueError(f"{table.name} has no dimension {', '.join(sorted(unknown))}")
 
     for name, accepted in where.items():
-        rows = rows.where(_is_one_of(_dimension(name, times), accepted))
-    rows = rows.withColumns({_label(name): _dimension(name, times) for name in by})
+        rows = rows.where(_is_one_of(_dimension(name, fields), accepted))
+    rows = rows.withColumns({_label(name): _dimension(name, fields) for name in by})
     groups = [_label(name) for name in by]
     values = [_measure(name, table).alias(_label(name)) for name in measures]
     if not subtotals:
@@ -87,15 +85,65 @@ def metrics(
     return cube.select("rolled_up", *groups, *map(_label, measures))
 
 
+def check_model(model: SemanticModel, tables: Mapping[str, DataFrame]) -> None:
+    """Refuse a model that names a column which one of the given tables lacks."""
+    for table in model.tables:
+        named = {table.key, *(field.column for field in table.fields)}
+        named |= {link.one.key for link in model.relationships if link.many == table}
+        if table.name in tables and (unknown := named - set(tables[table.name].columns)):
+            raise ValueError(f"{table.name} has no column {', '.join(sorted(unknown))}")
+
+
+def catalog(tables: Mapping[str, DataFrame], model: SemanticModel = STANDARD_MODEL) -> DataFrame:
+    """Every field as it is declared, with the nulls and different values of its column.
+
+    ``unlisted_rows`` counts the values that are not among a field's samples, if it declares any.
+    """
+    if unknown := {table.name for table in model.tables} - tables.keys():
+        raise ValueError(f"there is no table {', '.join(sorted(unknown))}")
+    check_model(model, tables)
+    return stack(_described(table, tables[table.name]) for table in model.tables)
+
+
+def _described(table: SemanticTable, rows: DataFrame) -> DataFrame:
+    """One row per field, from one scan that counts the values of all columns together."""
+    columns = sorted({field.column for field in table.fields})
+    texts = rows.select(*(F.col(column).cast("string") for column in columns))
+    counts = texts.unpivot([], columns, "source", "value").groupBy("source", "value").count()
+
+    def entry(field: SemanticField) -> Column:
+        own, value = F.col("source") == field.column, F.col("value")
+
+        def rows_where(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(own & condition, F.col("count"))), F.lit(0))
+
+        has_samples = F.lit(bool(field.samples))
+        return F.struct(
+            F.lit(table.name).alias("table_name"),
+            F.lit(field.name).alias("field_name"),
+            F.lit(field.kind).alias("kind"),
+            F.lit(field.aggregation).cast("string").alias("aggregation"),
+            F.lit(field.column).alias("source_column"),
+            F.lit(field.description).alias("description"),
+            rows_where(value.isNull()).alias("null_rows"),
+            F.count_if(own & value.isNotNull()).alias("distinct_values"),
+            F.when(has_samples, ",".join(sorted(field.samples))).alias("sample_values"),
+            F.when(has_samples, rows_where(~value.isin(*field.samples))).alias("unlisted_rows"),
+        )
+
+    return counts.agg(F.array(*map(entry, table.fields)).alias("fields")).select(F.inline("fields"))
+
+
 def _label(name: str) -> str:
     return name.replace(":", "_")
 
 
-def _dimension(name: str, times: set[str]) -> Column:
-    column, _, grain = name.partition(":")
-    if grain and column not in times:
-        raise ValueError(f"{column} is not a time, so it takes no grain")
-    return period_start(column, grain) if grain else F.col(column)
+def _dimension(name: str, fields: Mapping[str, SemanticField]) -> Column:
+    field_name, _, grain = name.partition(":")
+    field = fields[field_name]
+    if grain and field.kind != "time_dimension":
+        raise ValueError(f"{field.name} is not a time, so it takes no grain")
+    return period_start(field.column, grain) if grain else F.col(field.column)
 
 
 def _is_one_of(dimension: Column, accepted: object) -> Column:
@@ -112,4 +160,4 @@ def _measure(name: str, table: SemanticTable) -> Column:
         raise ValueError(f"unknown aggregation {aggregation!r}; use {', '.join(AGGREGATIONS)}")
     if measure.units and aggregation in _EXACT_AGGREGATIONS:
         return _EXACT_AGGREGATIONS[aggregation](measure.column, measure.units)
-    return AGGREGATIONS[aggregation](measure.column)
+    return getattr(F, aggregation)(measure.column)

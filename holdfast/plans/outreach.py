@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,21 @@ from holdfast.jobs.parallel import for_each
 from holdfast.jobs.refresh import REFRESH_INTERVAL
 from holdfast.jobs.retention import RetentionPolicy, run_retention
 from holdfast.models.text import first_sentence
-from holdfast.operators import generation, households, outreach
+from holdfast.operators import generation, history, households, outreach
 from holdfast.operators.contacts import COOLDOWN, recent_contacts
 from holdfast.operators.generation import TextModel
 from holdfast.operators.relational import stack
-from holdfast.plans.inputs import EXTRACT_TIME, FEED_END, REHEARSAL, ratings_of, scratch_warehouse
+from holdfast.plans.inputs import (
+    EXTRACT_TIME,
+    FEED_END,
+    HISTORY_END,
+    HISTORY_START,
+    REHEARSAL,
+    ratings_of,
+    scratch_warehouse,
+)
 from holdfast.schemas import ACCOUNTS, BASE_TABLES, CASES, CONTACTS, CUSTOMERS, MESSAGES
-from holdfast.sources.extracts import extract_path, read_extract
+from holdfast.sources.extracts import extract_path, read_bank, read_extract
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.cycle import run_cycle
 
@@ -92,6 +100,17 @@ def retention_cooldown(
     return stack(runs).select("created_at", "customer_id", "churn_score", "intervention_id")
 
 
+def outreach_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = HISTORY_START,
+    last_day: date = HISTORY_END,
+) -> DataFrame:
+    """Every spell of high risk in a range of days, and whether and when an email reached it."""
+    daily = history.score_history(read_bank(spark, data_dir), first_day, last_day)
+    return history.outreach_coverage(daily, read_extract(spark, data_dir, CONTACTS))
+
+
 def generate_text(
     spark: SparkSession, data_dir: str, model: TextModel = first_sentence
 ) -> DataFrame:

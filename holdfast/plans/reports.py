@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import reports
 from holdfast.operators.adhoc import run_query
-from holdfast.operators.metrics import metrics, semantic_tables
+from holdfast.operators.metrics import catalog, metrics, semantic_tables
 from holdfast.operators.relational import stack
 from holdfast.plans.inputs import EXTRACT_TIME, predictions_of, ratings_of, scores_of, view_of
 from holdfast.schemas import CONTACTS, CUSTOMERS, LOGS, TRANSACTIONS
-from holdfast.semantic_model import CONTACT_TABLE, CUSTOMER_TABLE
+from holdfast.semantic_model import CONTACT_TABLE, CUSTOMER_TABLE, STANDARD_MODEL, SemanticModel
 from holdfast.sources.extracts import read_extract
 
 TOP_FIVE_AT_RISK = f"""
@@ -163,6 +163,16 @@ def metrics_related(
     return metrics(_all_tables(spark, data_dir, as_of), CONTACT_MEASURES, ["segment", "risk_class"])
 
 
+def semantic_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = EXTRACT_TIME,
+    model: SemanticModel = STANDARD_MODEL,
+) -> DataFrame:
+    """Every field of the semantic model with its description, checked against the data."""
+    return catalog(_all_tables(spark, data_dir, as_of), model)
+
+
 def _all_tables(spark: SparkSession, data_dir: str, as_of: datetime) -> dict[str, DataFrame]:
     customers, contacts = (read_extract(spark, data_dir, spec) for spec in (CUSTOMERS, CONTACTS))
     return semantic_tables(scores_of(spark, data_dir, as_of), customers, contacts, as_of)

@@ -6,6 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.jobs.replay import REPLAYS, quarantined_messages, recovered_messages, replay_rejects
+from holdfast.operators.events import ROUTES, accepted_rows
 from holdfast.operators.features import wire_features
 from holdfast.operators.relational import stack
 from holdfast.plans.inputs import (
@@ -15,12 +17,20 @@ from holdfast.plans.inputs import (
     ratings_of,
     scratch_warehouse,
 )
-from holdfast.schemas import ACCOUNTS, CUSTOMERS, LOGS, MESSAGES, SCORING_TABLES, TRANSACTIONS
+from holdfast.schemas import (
+    ACCOUNTS,
+    CUSTOMERS,
+    LOGS,
+    MESSAGES,
+    REJECTS,
+    SCORING_TABLES,
+    TRANSACTIONS,
+    TableSpec,
+)
 from holdfast.sources.extracts import extract_path, read_bank, read_extract
 from holdfast.sources.feed import read_feed, split_archive
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming import alerts, monitors, scores, upserts
-from holdfast.streaming.ingest import REJECTS
 
 # What identifies and dates a stored row of each table that the ingest job writes.
 _RECORD_COLUMNS = {
@@ -38,10 +48,8 @@ _RECORD_COLUMNS = {
 
 def ingested_records(warehouse: Warehouse) -> DataFrame:
     """One line for every row in the four tables that the ingest job writes."""
-    return stack(
-        warehouse.table(spec).read().selectExpr(f"'{spec.name}' AS target", *columns)
-        for spec, columns in _RECORD_COLUMNS.items()
-    )
+    tables = {spec: warehouse.table(spec).read() for spec in ROUTES.values()}
+    return _as_records(tables | {REJECTS: quarantined_messages(warehouse)})
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +59,18 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested_records(warehouse)
 
 
+def rejects_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the envelopes of the stored rejects, replay them, and list where each one ended up."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    ingest_archive(warehouse, data_dir)
+    replay_rejects(warehouse)
+    recovered = recovered_messages(warehouse.table(REPLAYS).read())
+    tables = {spec: accepted_rows(recovered, route) for route, spec in ROUTES.items()}
+    now = _as_records(tables | {REJECTS: quarantined_messages(warehouse)}, "msg_offset")
+    before = warehouse.table(REJECTS).read().selectExpr("msg_offset", "reason AS old_reason")
+    return before.join(now, "msg_offset")
+
+
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's registrations into a table with one row per customer."""
     warehouse = scratch_warehouse(spark, data_dir, CUSTOMERS)
@@ -119,5 +139,12 @@ def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.keyed_table(monitors.ERROR_RATES).read()
 
 
+def _as_records(tables: dict[TableSpec, DataFrame], *kept: str) -> DataFrame:
+    return stack(
+        rows.selectExpr(*kept, f"'{spec.name}' AS target", *_RECORD_COLUMNS[spec])
+        for spec, rows in tables.items()
+    )
+
+
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, extract_path(data_dir, MESSAGES))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.jobs.backfill import store_customer_history
 from holdfast.jobs.bootstrap import as_table, bootstrap
 from holdfast.jobs.ledger import KEYED_LEDGER, build_keyed_ledger, merge_into_ledger
 from holdfast.operators import contacts, customers, quality
@@ -29,6 +30,14 @@ def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.current_customers(read_extract(spark, data_dir, CUSTOMERS))
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of every customer's profile, from stored and streamed registrations."""
+    warehouse = scratch_warehouse(spark, data_dir, CUSTOMERS)
+    streamed = parse_messages(archived_messages(spark, data_dir), "USER")
+    warehouse.table(CUSTOMERS).append(streamed.drop("msg_offset"), "archive")
+    return store_customer_history(warehouse)
+
+
 def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the ledger by transaction ref and merge the feed's transactions into it."""
     warehouse = scratch_warehouse(spark, data_dir)

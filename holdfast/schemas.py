@@ -173,3 +173,8 @@ SEARCH_REQUESTS = TableSpec.of(
     page_url="string",
     not_before="timestamp_ntz",
 )
+
+# Messages that no table could take.
+REJECTS = TableSpec.of(
+    "rejects", msg_offset="bigint", received_at="timestamp_ntz", reason="string", body="string"
+)

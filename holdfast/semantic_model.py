@@ -1,41 +1,61 @@
-"""The business vocabulary: which figures exist, how they add up and what they can be split by."""
+"""The business vocabulary, as analysts declare it in a file like ``semantic_model.toml``."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import tomllib
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from importlib import resources
 
-from holdfast.functions.exact import CENTS, MILLIONTHS
+KINDS = ("dimension", "time_dimension", "measure")
+AGGREGATIONS = ("avg", "sum", "min", "max", "count", "count_distinct")
 
 
 @dataclass(frozen=True)
-class Measure:
-    """A column and its usual aggregation. With ``units`` per one, sums and means are exact."""
+class SemanticField:
+    """A named use of a column. With ``units`` per one, a measure's sums and means are exact."""
 
+    name: str
+    kind: str
     column: str
-    aggregation: str
     description: str
+    aggregation: str | None = None
     units: int | None = None
+    samples: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if self.kind not in KINDS or not self.description.strip():
+            raise ValueError(f"{self.name} needs a description and a kind: {', '.join(KINDS)}")
+        if self.aggregation not in (AGGREGATIONS if self.kind == "measure" else (None,)):
+            raise ValueError(f"{self.name}: unknown aggregation {self.aggregation!r} for a {self.kind}")
 
 
 @dataclass(frozen=True)
 class SemanticTable:
-    """A table's measures, and the columns by which they may be grouped or filtered."""
+    """A table's key, its measures, and the fields by which they may be grouped or filtered."""
 
     name: str
-    dimensions: tuple[str, ...]
-    time_dimensions: tuple[str, ...]
-    measures: Mapping[str, Measure]
+    key: str
+    fields: tuple[SemanticField, ...]
+
+    def __post_init__(self) -> None:
+        _refuse_repeats(f"{self.name}.{field.name}" for field in self.fields)
 
     @property
-    def all_dimensions(self) -> set[str]:
-        """The plain and the time dimensions together."""
-        return {*self.dimensions, *self.time_dimensions}
+    def measures(self) -> dict[str, SemanticField]:
+        """The measures by name."""
+        return {field.name: field for field in self.fields if field.kind == "measure"}
+
+    @property
+    def dimensions(self) -> dict[str, SemanticField]:
+        """The plain and the time dimensions by name."""
+        return {field.name: field for field in self.fields if field.kind != "measure"}
 
 
 @dataclass(frozen=True)
 class Relationship:
-    """Lends the dimensions of ``one`` to the measures of ``many``.
+    """Lends the dimensions of ``one`` to the measures of ``many``, which carries its key.
 
     ``unique_rows`` names the form of ``one`` that has a single row per key, so that the join cannot
     multiply what is measured.
@@ -43,7 +63,6 @@ class Relationship:
 
     many: SemanticTable
     one: SemanticTable
-    key: str
     unique_rows: str
 
 
@@ -54,6 +73,22 @@ class SemanticModel:
     tables: tuple[SemanticTable, ...]
     relationships: tuple[Relationship, ...] = ()
 
+    @classmethod
+    def from_toml(cls, text: str) -> SemanticModel:
+        """The model that a file declares. Any fault in it raises ``ValueError``."""
+        declared = tomllib.loads(text)
+        try:
+            tables = tuple(map(_table, declared["tables"]))
+            _refuse_repeats(table.name for table in tables)
+            by_name = {table.name: table for table in tables}
+            links = (
+                Relationship(by_name[link["many"]], by_name[link["one"]], link["unique_rows"])
+                for link in declared.get("relationships", ())
+            )
+            return cls(tables, tuple(links))
+        except (KeyError, TypeError) as fault:
+            raise ValueError(f"the model has a missing or unknown entry: {fault}") from fault
+
     def table_of(self, measures: Sequence[str]) -> SemanticTable:
         """The table that has all of the named measures."""
         known = {name for table in self.tables for name in table.measures}
@@ -65,39 +100,19 @@ class SemanticModel:
         raise ValueError("name at least one measure, and all from the same table")
 
 
-CUSTOMER_TABLE = SemanticTable(
-    name="analyst_view",
-    dimensions=("customer_id", "full_name", "email", "segment", "risk_class", "email_sent_7d"),
-    time_dimensions=("computed_at", "email_sent_at"),
-    measures={
-        "customer_count": Measure("customer_id", "count_distinct", "distinct customers"),
-        "churn_score": Measure("churn_score", "avg", "risk of leaving, 0 to 1", MILLIONTHS),
-        "txn_count_30d": Measure("txn_count_30d", "avg", "transactions in the window"),
-        "total_spend_30d": Measure("total_spend_30d", "sum", "money moved either way", CENTS),
-        "wire_out_30d": Measure("wire_out_30d", "sum", "money wired to other banks", CENTS),
-        "error_count_30d": Measure("error_count_30d", "avg", "app errors met"),
-        "support_cases_30d": Measure("support_cases_30d", "avg", "support cases opened"),
-        "avg_sentiment": Measure("avg_sentiment", "avg", "mood in cases, 0 angry to 1 pleased"),
-        "active_days_30d": Measure("active_days_30d", "avg", "days on which the app was used"),
-    },
-)
-
-CONTACT_TABLE = SemanticTable(
-    name="interventions",
-    dimensions=("intervention_id", "customer_id", "generated_email"),
-    time_dimensions=("created_at",),
-    measures={
-        "emails_sent": Measure("intervention_id", "count", "retention emails logged"),
-        "churn_score_at_intervention": Measure(
-            "churn_score", "avg", "the score when the email was drafted", MILLIONTHS
-        ),
-    },
-)
+def _table(entry: dict) -> SemanticTable:
+    fields = (SemanticField(**{"column": field["name"], **field}) for field in entry["fields"])
+    return SemanticTable(**entry | {"fields": tuple(fields)})
+
+
+def _refuse_repeats(names: Iterable[str]) -> None:
+    if repeated := [name for name, count in Counter(names).items() if count > 1]:
+        raise ValueError(f"{', '.join(repeated)} is declared twice")
+
+
+STANDARD_TEXT = (resources.files(__package__) / "semantic_model.toml").read_text(encoding="utf-8")
+STANDARD_MODEL = SemanticModel.from_toml(STANDARD_TEXT)
+CUSTOMER_TABLE, CONTACT_TABLE = STANDARD_MODEL.tables
 
 # The analyst view over each customer's latest registration only.
 CURRENT_VIEW = "current_analyst_view"
-
-STANDARD_MODEL = SemanticModel(
-    tables=(CUSTOMER_TABLE, CONTACT_TABLE),
-    relationships=(Relationship(CONTACT_TABLE, CUSTOMER_TABLE, "customer_id", CURRENT_VIEW),),
-)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.jobs.parallel import for_each
 from holdfast.operators.events import ROUTES, accepted_rows, decode_messages, rejected_messages
-from holdfast.schemas import TableSpec
+from holdfast.schemas import REJECTS, TableSpec
 from holdfast.sources.feed import FLUSH_INTERVAL, is_topic, read_feed
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.runner import start
@@ -25,9 +25,6 @@ log = logging.getLogger(__name__)
 
 CONSUMER = "ingest"
 
-REJECTS = TableSpec.of(
-    "rejects", msg_offset="bigint", received_at="timestamp_ntz", reason="string", body="string"
-)
 INGEST_LOG = TableSpec.of("ingest_log", batch_name="string", target="string", row_count="bigint")
 
 

@@ -16,12 +16,20 @@ from holdfast.models.text import offline_writer
 from holdfast.operators.scoring import ScoringRules, Signal, score_customers
 from holdfast.plans.inputs import FEED_END
 from holdfast.plans.streams import ingested_records
-from holdfast.schemas import ACCOUNTS, CONTACTS, CUSTOMERS, MESSAGES, SCORING_TABLES, TRANSACTIONS
+from holdfast.schemas import (
+    ACCOUNTS,
+    CONTACTS,
+    CUSTOMERS,
+    MESSAGES,
+    REJECTS,
+    SCORING_TABLES,
+    TRANSACTIONS,
+)
 from holdfast.sources.feed import read_feed
 from holdfast.sources.tables import KeyedTable
 from holdfast.streaming import alerts, monitors, scores, upserts
 from holdfast.streaming.change_feed import ChangeFeed, retain_on_new_transactions
-from holdfast.streaming.ingest import INGEST_LOG, REJECTS, ingest_feed
+from holdfast.streaming.ingest import INGEST_LOG, ingest_feed
 from holdfast.streaming.monitors import DISTINCT_TRANSACTIONS, ERROR_RATES, TRANSACTION_WINDOWS
 from tests.support import (
     AS_OF,
