@@ -90,7 +90,7 @@ def publish(spark: SparkSession, options: Namespace) -> None:
     """Replay the stored transactions, logs and customers as messages of a feed."""
     warehouse = _open(spark, options)
     tables = {route: warehouse.table(spec).read() for route, spec in ROUTES.items()}
-    print(f"published {feed.publish(encode_messages(tables), options.feed)} messages")
+    print(f"published {feed.publish(encode_messages(tables), options.feed, options.name)} messages")
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:

@@ -53,7 +53,9 @@ def _table_commands(declare: Declare) -> None:
     ingest = declare(commands.ingest, _warehouse, _feed)
     ingest.add_argument("--consumer", default=CONSUMER, help="the name of the saved position")
     _pace(ingest, FLUSH_INTERVAL)
-    declare(commands.publish, _warehouse, _feed)
+    declare(commands.publish, _warehouse, _feed).add_argument(
+        "--name", default="replay", help="a folder takes each name once; give another to send again"
+    )
     declare(commands.compact, _warehouse)
     declare(commands.replay, _warehouse).add_argument(
         "--repair", help="an SQL expression over body; by default, faulty envelopes are mended"

@@ -103,12 +103,13 @@ def parse_wires(messages: DataFrame) -> DataFrame:
 
 
 def encode_messages(rows_by_route: Mapping[str, DataFrame]) -> DataFrame:
-    """One single-line JSON ``body`` per table row, with nulls and microseconds kept."""
+    """One single-line JSON ``body`` per table row, nulls and microseconds kept, and its ``key``."""
     bodies = []
     for route, rows in rows_by_route.items():
         payload = F.struct(*(field.name for field in wire_fields(route)))
         envelope = F.struct(F.lit(route).alias("event_type"), payload.alias("payload"))
-        bodies.append(rows.select(F.to_json(envelope, JSON_OPTIONS).alias("body")))
+        body = F.to_json(envelope, JSON_OPTIONS)
+        bodies.append(rows.select(F.col(ROUTES[route].key).alias("key"), body.alias("body")))
     return stack(bodies)
 
 

@@ -71,7 +71,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = scratch_folder(spark, "topic").path
     tables = {route: read_extract(spark, data_dir, spec) for route, spec in ROUTES.items()}
     log.info("published %d messages to %s", publish(encode_messages(tables), topic), topic)
-    messages = spark.read.text(topic).selectExpr(
+    messages = spark.read.text(topic, recursiveFileLookup=True).selectExpr(
         "value AS body", f"from_json(value, '{_PUBLISHED_IDS}') AS message"
     )
     return messages.select("body", "message.event_type", "message.payload.*").selectExpr(

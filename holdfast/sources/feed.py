@@ -5,15 +5,20 @@ A feed is named by one text:
 * ``kafka://host:9092/topic``, which needs Spark's Kafka connector on the class path;
 * ``jsonl:<folder>``, text files with one message per line, as ``publish`` writes them;
 * any other path, Parquet files with the columns ``msg_offset``, ``received_at`` and ``body``.
+
+A topic orders messages only within a partition. Its senders must therefore key each message by its
+record's id, as ``publish`` does, for a correction to outrank what it corrects.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.schemas import MESSAGES
+from holdfast.sources.folders import Folder
 
 # A consumer writes once this many messages wait or this much time has passed.
 FLUSH_ROWS = 500
@@ -54,7 +59,7 @@ def read_feed(
     elif not in_order:
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     if feed.startswith(_LINES):
-        return reader.text(feed.removeprefix(_LINES)).selectExpr(
+        return reader.text(feed.removeprefix(_LINES), recursiveFileLookup=True).selectExpr(
             "NULL AS msg_offset",
             f"{_zoneless('_metadata.file_modification_time')} AS received_at",
             "value AS body",
@@ -81,16 +86,26 @@ def split_archive(messages: DataFrame, folder: str, batches: int) -> int:
     return files_per_batch
 
 
-def publish(bodies: DataFrame, feed: str) -> int:
-    """Send the column ``body`` to a topic, or add it to a folder as gzip text. Counts the rows."""
-    writer = bodies.selectExpr("body AS value").write
+def publish(messages: DataFrame, feed: str, name: str = "replay") -> int:
+    """Send each ``body`` to a topic under its ``key``, or add it to a folder as gzip text.
+
+    Returns the number of messages. A folder takes the publication of a ``name`` whole and only
+    once. A topic cannot tell a repeat, and gets the messages again.
+    """
+    sent = Observation()
+    messages = messages.observe(sent, F.expr("count(*) AS messages"))
     if is_topic(feed):
-        writer.format("kafka").options(**producer_options(feed)).save()
-    else:
+        records = messages.selectExpr("key", "body AS value")
+        records.write.format("kafka").options(**producer_options(feed)).save()
+        return sent.get["messages"]
+    publication = Folder(messages.sparkSession, feed.removeprefix(_LINES)) / name
+    if publication.exists():
+        return 0
+    with publication.publishing() as staging:
         # A gzip file is read by one task, so none may be larger than a task's share of a batch.
-        writer = writer.option("maxRecordsPerFile", BATCH_MESSAGES_PER_CORE)
-        writer.mode("append").text(feed.removeprefix(_LINES), compression="gzip")
-    return bodies.count()
+        writer = messages.select("body").write.option("maxRecordsPerFile", BATCH_MESSAGES_PER_CORE)
+        writer.mode("append").text(staging.path, compression="gzip")
+    return sent.get["messages"]
 
 
 def consumer_options(feed: str, flush_interval: timedelta | None, cores: int) -> dict[str, str]:

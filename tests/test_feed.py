@@ -64,8 +64,10 @@ def test_records_of_a_topic_get_unique_offsets_and_utc_times(spark):
 def test_published_lines_are_compressed_and_can_be_ingested(spark, warehouse, tmp_path):
     logs = frame(spark, LOGS, [app_log(page_url='/a\r\n"b" 柳'), app_log(error_code="")])
     lines = f"jsonl:{tmp_path / 'lines'}"
-    assert feed.publish(encode_messages({"LOG": logs}), lines) == 2
-    assert {path.suffix for path in (tmp_path / "lines").glob("part-*")} == {".gz"}
+    messages = encode_messages({"LOG": logs})
+    assert_same(messages.select("key"), logs.selectExpr("log_id AS key"))
+    assert [feed.publish(messages, lines) for _ in range(2)] == [2, 0]
+    assert {path.suffix for path in (tmp_path / "lines").rglob("part-*")} == {".gz"}
     ingest_feed(warehouse, lines, flush_interval=None).awaitTermination()
     assert_same(warehouse.table(LOGS).read(), logs)
 
