@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.models.training import as_array, signed_log
+from holdfast.models.training import as_array, signed_log, warn_if_cut_short
 from holdfast.operators.features import FEATURES
 from holdfast.operators.materialize import checkpointed
 from holdfast.sources.folders import Folder
@@ -44,7 +44,9 @@ def cluster_customers(
         .sortWithinPartitions("customer_id")
     ).withColumn("features", array_to_vector("point"))
 
-    assigned = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005).fit(points).transform(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005).fit(points)
+    warn_if_cut_short("clustering", model.summary.numIter, model.getMaxIter())
+    assigned = model.transform(points)
     means = as_array(f"avg(point[{axis}])" for axis in range(len(FEATURES)))
     centres = dict(sorted(assigned.groupBy("prediction").agg(means).collect()))
     with Snapshots(folder).publishing() as staging:

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.models.training import split_role
+from holdfast.models.training import split_role, warn_if_cut_short
 from holdfast.operators.features import NEUTRAL_SENTIMENT
 from holdfast.operators.materialize import cached
 from holdfast.sources.folders import Folder
@@ -47,6 +47,7 @@ def train_sentiment_model(cases: DataFrame, folder: Folder) -> HeldOutError:
     with cached(_with_features(examples.union(prior)).drop("transcript_text")) as training:
         learner = LinearRegression(weightCol="weight", regParam=0.05, maxIter=25, tol=1e-4)
         model = learner.fit(training)
+        warn_if_cut_short("the sentiment fit", model.summary.totalIterations, learner.getMaxIter())
         guess = training.agg(F.expr("sum(label * weight) / sum(weight)")).first()[0]
     errors = _predict(cases.where("role = 'test'"), model).selectExpr(
         "count(*)",

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.materialize import cached
 
+log = logging.getLogger(__name__)
+
 TEST_SHARE = 0.2
+PENALTY = 0.01
 
 
 def split_role(key: str, target: str, without_target: str) -> Column:
@@ -21,6 +27,12 @@ def split_role(key: str, target: str, without_target: str) -> Column:
     return F.when(F.isnull(target), without_target).when(held_out, "test").otherwise("train")
 
 
+def warn_if_cut_short(fit: str, steps: int, limit: int) -> None:
+    """Report a fit that stopped at its limit of steps, and so may not have converged."""
+    if steps >= limit:
+        log.warning("%s stopped after %d steps without converging", fit, steps)
+
+
 def signed_log(expression: str) -> str:
     """SQL that compresses a long-tailed figure and keeps its sign."""
     return f"sign({expression}) * log1p(abs({expression}))"
@@ -45,7 +57,7 @@ class Scorecard:
 
 
 def fit_scorecard(
-    rows: DataFrame, inputs: list[str], target: str, weight: str = "1", penalty: float = 0.01
+    rows: DataFrame, inputs: list[str], target: str, weight: str = "1", penalty: float = PENALTY
 ) -> Scorecard:
     """Fit a ridge logistic regression of a boolean on SQL expressions over ``rows``.
 
@@ -68,3 +80,25 @@ def fit_scorecard(
         model = learner.fit(training)
     weights = model.coefficients.toArray().tolist()
     return Scorecard(model.intercept, dict(zip(inputs, weights, strict=True)))
+
+
+def weight_covariance(
+    rows: DataFrame, model: Scorecard, target: str, weight: str = "1", penalty: float = PENALTY
+) -> np.ndarray:
+    """The sandwich covariance of the intercept and weights that ``fit_scorecard`` found on ``rows``."""
+    size, chance = len(model.weights) + 1, model.probability()
+    terms = rows.select(
+        as_array(("1", *model.weights)).alias("x"),
+        (F.expr(weight) * chance * (1 - chance)).alias("curvature"),
+        ((F.expr(weight) * (F.expr(f"double({target})") - chance)) ** 2).alias("scatter"),
+        F.expr(f"double({weight})").alias("mass"),
+    )
+    if terms.isEmpty():
+        return np.eye(size)
+    products = array_to_vector(F.expr("flatten(transform(x, a -> transform(x, b -> a * b)))"))
+    sums = terms.agg(*(Summarizer.sum(products, F.col(name)) for name in terms.columns[1:])).first()
+    curvature, scatter, moments = (total.toArray().reshape(size, size) for total in sums)
+    # The fit penalises each weight in units of its input's spread.
+    spread = np.diag(moments) - moments[0] ** 2 / moments[0, 0]
+    inverse = np.linalg.pinv(curvature + penalty * np.diag(spread), 1e-10, hermitian=True)
+    return inverse @ scatter @ inverse

@@ -6,25 +6,30 @@ then weighted by the chance of the treatment that they did not get (Li, Morgan a
 "Balancing Covariates via Propensity Score Weighting", 2018), which makes the two groups alike, and
 a second model learns the outcome with and without an email.
 
-The estimate rests on observation. It is biased by whatever led to a contact and is not among the
-inputs, and by inputs that the contact itself has changed. Confirm it against a control group.
+Both models see a customer only as it stood before the period in which the emails were sent, so no
+input can have been changed by one. The estimate still rests on observation: it is biased by whatever
+led to a contact and is not among the inputs. Confirm it against a control group.
 """
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import TICK, within
 from holdfast.models.churn import MODEL_INPUTS
-from holdfast.models.training import fit_scorecard
+from holdfast.models.training import as_array, fit_scorecard, weight_covariance
 from holdfast.operators.contacts import last_contacts
 from holdfast.operators.materialize import checkpointed
 from holdfast.operators.outreach import RUN_CAP, outside_cooldown
 from holdfast.operators.scoring import IS_HIGH, STANDARD_SIGNALS
 
+# So many standard errors either way make an interval of 95%.
+_INTERVAL_WIDTH = 1.96
+
 # The usual inputs, the email, and the email together with each reason for being at risk.
 _OUTCOME_INPUTS = [
     *MODEL_INPUTS,
@@ -33,33 +38,47 @@ _OUTCOME_INPUTS = [
 ]
 
 
-def retention_uplift(rows: DataFrame, contacts: DataFrame, as_of: datetime) -> DataFrame:
+def retention_uplift(
+    earlier: DataFrame, present: DataFrame, contacts: DataFrame, since: datetime, as_of: datetime
+) -> DataFrame:
     """Each HIGH customer's chance of leaving without and with an email, and their difference.
 
-    ``rows`` are the churn model's. A positive ``uplift`` means that the email helps.
+    The effect of the contacts from ``since`` to ``as_of`` is learned on ``earlier``, the churn
+    model's rows from the facts before ``since``, and applied to the ``present`` ones. A positive
+    ``uplift`` means that the email helps; ``uplift_low`` and ``uplift_high`` bound it at 95%.
     """
-    reached = last_contacts(contacts.where(within("created_at", end=as_of + TICK)))
-    rows = rows.join(reached, "customer_id", "left")
+    reached = last_contacts(contacts.where(within("created_at", since, as_of + TICK)))
+    rows = earlier.join(reached, "customer_id", "left")
     rows = checkpointed(rows.withColumn("contacted", F.isnotnull("last_contact_at")))
 
     selection = fit_scorecard(rows, MODEL_INPUTS, "contacted", penalty=0.001)
-    rows = rows.withColumn("propensity", selection.probability())
-    outcome = fit_scorecard(
-        rows.where("churned IS NOT NULL"),
-        _OUTCOME_INPUTS,
-        "churned",
-        weight="if(contacted, 1 - propensity, propensity)",
-    )
-    high = rows.where(IS_HIGH)
+    known = rows.where("churned IS NOT NULL").withColumn("propensity", selection.probability())
+    balance = "if(contacted, 1 - propensity, propensity)"
+    outcome = fit_scorecard(known, _OUTCOME_INPUTS, "churned", balance)
+
+    high = present.where(IS_HIGH).withColumn("propensity", selection.probability())
     for name, emailed in (("risk_without_email", False), ("risk_with_email", True)):
         high = high.withColumn("contacted", F.lit(emailed)).withColumn(name, outcome.probability())
-    return high.selectExpr(
-        "customer_id",
-        "churn_score",
-        "propensity",
-        "risk_without_email",
-        "risk_with_email",
-        "risk_without_email - risk_with_email AS uplift",
+        slopes = (f"{name} * (1 - {name}) * ({term})" for term in ("1", *_OUTCOME_INPUTS))
+        high = high.withColumn(f"{name}_slopes", as_array(slopes))
+    # The delta method: how the uplift moves with each weight, against how unsure the weights are.
+    slopes = F.zip_with("risk_without_email_slopes", "risk_with_email_slopes", lambda a, b: a - b)
+    covariance = json.dumps(weight_covariance(known, outcome, "churned", balance).tolist())
+    rows_of_covariance = F.from_json(F.lit(covariance), "array<array<double>>")
+    variance = _dot(F.transform(rows_of_covariance, lambda row: _dot(row, "slopes")), "slopes")
+    return (
+        high.withColumn("slopes", slopes)
+        .withColumn("doubt", _INTERVAL_WIDTH * F.sqrt(F.abs(variance)))
+        .selectExpr(
+            "customer_id",
+            "churn_score",
+            "propensity",
+            "risk_without_email",
+            "risk_with_email",
+            "risk_without_email - risk_with_email AS uplift",
+            "uplift - doubt AS uplift_low",
+            "uplift + doubt AS uplift_high",
+        )
     )
 
 
@@ -68,9 +87,13 @@ def choose_by_uplift(
 ) -> DataFrame:
     """Add ``chosen``: true for the ``cap`` customers outside their cooldown who gain the most.
 
-    Nobody is chosen whom an email is not expected to help.
+    Nobody is chosen whose interval allows that an email does not help.
     """
-    helped = outside_cooldown(estimates.where("uplift > 0"), contacts, as_of)
+    helped = outside_cooldown(estimates.where("uplift_low > 0"), contacts, as_of)
     best = helped.orderBy(F.desc("uplift"), "customer_id").limit(cap)
     marked = estimates.join(best.selectExpr("customer_id", "true AS chosen"), "customer_id", "left")
     return marked.fillna({"chosen": False})
+
+
+def _dot(left: Column, right: str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models import churn, clusters, sentiment, signal_weights, uplift
+from holdfast.operators.features import WINDOW
 from holdfast.plans.inputs import EXTRACT_TIME, scores_of
 from holdfast.schemas import CASES, CONTACTS, LABELS
 from holdfast.sources.extracts import read_bank, read_extract
@@ -49,8 +50,11 @@ def retention_uplift(
     spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """How much an email lowers each high-risk customer's chance of leaving, and whom to choose."""
-    contacts = read_extract(spark, data_dir, CONTACTS)
-    estimates = uplift.retention_uplift(_model_rows(spark, data_dir, as_of), contacts, as_of)
+    contacts, labels = (read_extract(spark, data_dir, spec) for spec in (CONTACTS, LABELS))
+    since = as_of - WINDOW
+    earlier = churn.model_rows(read_bank(spark, data_dir).during(end=since), labels, since)
+    present = _model_rows(spark, data_dir, as_of)
+    estimates = uplift.retention_uplift(earlier, present, contacts, since, as_of)
     return uplift.choose_by_uplift(estimates, contacts, as_of)
 
 

@@ -105,17 +105,27 @@ def test_uplift_recovers_an_effect_that_a_plain_comparison_gets_backwards(popula
     assert left[emailed].mean() > left[~emailed].mean()
 
     contacts = population.where("emailed").selectExpr("customer_id", "computed_at AS created_at")
-    estimates = records(retention_uplift(population, contacts, AS_OF))
+    estimates = records(retention_uplift(population, population, contacts, AS_OF, AS_OF))
     truth = [people[row["customer_id"]] for row in estimates]
     effect = column(truth, "risk_alone") - column(truth, "risk_if_emailed")
     assert np.abs(column(estimates, "uplift") - effect).mean() < 0.03
+    low, high = column(estimates, "uplift_low"), column(estimates, "uplift_high")
+    assert 0 < low.min() and low.mean() < effect.mean() < high.mean() < low.mean() + 0.1
+
+
+def test_nobody_is_chosen_if_the_emails_had_no_effect(population):
+    at_random = population.where("pmod(xxhash64('placebo', customer_id), 3) = 0")
+    contacts = at_random.selectExpr("customer_id", "computed_at AS created_at")
+    estimates = retention_uplift(population, population, contacts, AS_OF, AS_OF)
+    assert choose_by_uplift(estimates, contacts, AS_OF).where("chosen").isEmpty()
 
 
 @pytest.mark.parametrize(("cap", "chosen"), [(1, ["most"]), (9, ["least", "most"])])
 def test_the_cap_is_spent_on_those_whom_an_email_helps_most(spark, cap, chosen):
-    gains = {"resting": 0.9, "most": 0.5, "least": 0.1, "annoyed": -0.1}
+    gains = {"resting": 0.9, "most": 0.5, "least": 0.1, "doubtful": 0.04, "annoyed": -0.1}
     table = TableSpec.of("estimates", customer_id="string", uplift="double")
     estimates = frame(spark, table, [{"customer_id": key, "uplift": gains[key]} for key in gains])
+    estimates = estimates.selectExpr("*", "uplift - 0.05 AS uplift_low")
     contacts = frame(spark, CONTACTS, [contact(AS_OF, "resting")])
     marked = choose_by_uplift(estimates, contacts, AS_OF, cap)
     assert dict(values(marked, "customer_id", "chosen")) == {key: key in chosen for key in gains}
