@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.customers import customer_ids, only_customers
-from holdfast.operators.materialize import checkpointed
+from holdfast.operators.graphs import connected_components
 from holdfast.operators.relational import splittable_join, stack
 
 # Addresses that are entered when a customer has none.
@@ -42,38 +42,3 @@ def customer_households(
             "coalesce(size, 1) AS household_size",
         )
     )
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Rewire edges from ``high`` to a smaller ``low`` until each points at its component's minimum.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The edges never grow in number, and a chain halves with each pass.
-    """
-    edges = checkpointed(edges.distinct())
-    while not _are_stars(edges):
-        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
-    return edges
-
-
-def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.expr("min(low) AS smallest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Tie every node's larger neighbours to the smallest of the node and its neighbours."""
-    moved = splittable_join(edges, _smallest_neighbours(edges, "low"), ["low"], "left")
-    return moved.selectExpr("high", "coalesce(smallest, low) AS low")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie every node and its smaller neighbours to the smallest of them."""
-    moved = splittable_join(edges, _smallest_neighbours(edges, "high"), ["high"])
-    return moved.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node points at two others, or points at one while being pointed at."""
-    ends = edges.selectExpr("stack(2, high, 1, low, 0) AS (node, outgoing)")
-    degrees = ends.groupBy("node").agg(F.expr("max(outgoing) = 1 AND count(*) > 1 AS unsettled"))
-    return degrees.where("unsettled").isEmpty()
