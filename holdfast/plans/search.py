@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs.indexing import SearchIndex
 from holdfast.operators import search
-from holdfast.plans.inputs import ingest_archive, ratings_of, scratch_warehouse
+from holdfast.plans.inputs import EXTRACT_TIME, ingest_archive, ratings_of, scratch_warehouse
 from holdfast.schemas import LOGS, SEARCH_REQUESTS
 from holdfast.sources.extracts import read_extract
 
