@@ -25,6 +25,7 @@ from tests.support import (
     case,
     customer,
     make_bank,
+    only_row,
     posting,
     settings,
     wire,
