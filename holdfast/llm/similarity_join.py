@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm.arrays import Batches, batches_of, flattened, groups_of
-from holdfast.llm.corpus import staged
+from holdfast.llm.corpus import decisions, staged
 from holdfast.llm.divide_skip import Shard
 from holdfast.llm.shingles import shingle_sets
-from holdfast.operators.households import connected_components
+from holdfast.operators.graphs import connected_components
 from holdfast.operators.relational import first_per_key, splittable_join, stack
 
 _LINK = pa.schema([("high", pa.int64()), ("low", pa.int64()), ("jaccard", pa.float64())])
@@ -79,11 +79,15 @@ class JaccardJoin:
         """``classes`` with ``component_id``: the smallest id that a chain of links reaches."""
         alone = self._indexed.selectExpr("*", "doc_id AS group", "true AS asks")
         nearby = alone.withColumn("task", F.explode(F.array_distinct(F.array("shard", "sibling"))))
-        near = connected_components(self._search(nearby, unite=True).drop("jaccard"))
-        grouped = _with_smallest(self._indexed, near, "doc_id", "group")
-        far = self._search(self._visits(grouped), unite=True).drop("jaccard")
-        stars = connected_components(stack([near, far]))
-        return _with_smallest(self.classes(), stars, "class_id", "component_id")
+        near = self._united(nearby)
+        far = self._united(self._visits(_with_smallest(self._indexed, near, "doc_id", "group")))
+        grouped = _with_smallest(self.classes(), near, "class_id", "group")
+        return _with_smallest(grouped, far, "group", "component_id").drop("group")
+
+    def _united(self, tasks: DataFrame) -> DataFrame:
+        """Each group that the tasks link to a smaller one, as ``high``, and the smallest as ``low``."""
+        edges = self._search(tasks, unite=True).drop("jaccard")
+        return decisions(connected_components(edges), "components")
 
     def _in_shards(self, sets: DataFrame) -> DataFrame:
         """Add each set's ``shard``, and a ``sibling`` among the shards of the same anchor.
@@ -91,7 +95,8 @@ class JaccardJoin:
         Searching in the sibling too ties together a group that fills many shards.
         """
         anchored = sets.withColumn("anchor", F.array_min("shared"))
-        return splittable_join(anchored, self._parts(anchored, "anchor"), ["anchor"]).selectExpr(
+        crowded = decisions(self._parts(anchored, "anchor").where("parts > 1"), "crowded-anchors")
+        return splittable_join(anchored, crowded, ["anchor"], "left").selectExpr(
             "doc_id",
             "n_shingles",
             "shared",
@@ -106,8 +111,9 @@ class JaccardJoin:
 
     def _visits(self, sets: DataFrame) -> DataFrame:
         """Tasks that each hold a shard, and some of the sets that must still search it."""
-        visitors = staged(sets.drop("shard").join(self._routes(sets), "doc_id"), "visitors")
-        parts = self._parts(visitors, "shard")
+        routes = decisions(_routes(self._claims(sets)), "routes")
+        visitors = staged(sets.drop("shard").join(routes, "doc_id"), "visitors")
+        parts = decisions(self._parts(visitors, "shard"), "visited-shards")
         asking = splittable_join(visitors, parts, ["shard"]).selectExpr(
             "*", "pmod(xxhash64(doc_id, 3), parts) AS part", "true AS asks"
         )
@@ -116,36 +122,36 @@ class JaccardJoin:
         )
         return stack([asking, residents]).withColumn("task", F.xxhash64("shard", "part"))
 
-    def _routes(self, sets: DataFrame) -> DataFrame:
-        """Pairs of ``doc_id`` and another ``shard`` in which a different group may be similar.
+    def _claims(self, sets: DataFrame) -> DataFrame:
+        """The rarest shingles of each set that another group holds in another shard.
 
-        Of two sets that share a rare shingle only one has to travel. It is never the one from the
-        shingle's largest group, so a group's members are not paired with its many shards.
+        Shingles that lie in the same shards under the same groups tell the same, so they are known
+        by one ``pattern``, with the ``largest`` group that holds them. ``reach`` is the size of the
+        largest set that can still be similar if it shares no rarer shingle.
         """
         part, whole = self._threshold.numerator, self._threshold.denominator
         least_overlap = f"({part} * n_shingles + {whole - 1}) div {whole}"
         rarest = f"slice(shared, 1, int(size(shared) - {least_overlap} + 1))"
-        postings = sets.selectExpr("doc_id", "shard", "group", f"explode({rarest}) AS shingle")
-        places = postings.groupBy("shingle", F.col("shard").alias("place")).agg(
+        owner = ("doc_id", "shard", "group", "n_shingles")
+        postings = sets.selectExpr(
+            *owner, "size(shared) AS n_shared", f"posexplode({rarest}) AS (rarer, shingle)"
+        )
+        places = postings.groupBy("shingle", "shard").agg(
             *map(F.expr, ("min(group) AS low", "max(group) AS high", "count(*) AS holders"))
         )
-        contested = staged(
+        contested = (
             places.groupBy("shingle")
             .agg(
                 F.expr("max(struct(low = high, holders, low)).low AS largest"),
+                F.expr("bit_xor(xxhash64(shard, low, high)) AS places"),
                 F.expr("count(*) > 1 AND min(low) < max(high) AS contested"),
             )
-            .where("contested"),
-            "contested-shingles",
-        )
-        travellers = splittable_join(postings, contested, ["shingle"]).where("group != largest")
-        return (
-            splittable_join(travellers, places, ["shingle"])
-            .where("place != shard AND NOT (low = group AND high = group)")
-            .where("place > shard OR largest BETWEEN low AND high")
-            .selectExpr("doc_id", "place AS shard")
-            .distinct()
+            .where("contested")
+            .selectExpr("shingle", "largest", "xxhash64(places, largest) AS pattern")
         )
+        reach = f"max(n_shared - rarer) * {part + whole}L div {part} - n_shingles AS reach"
+        claims = splittable_join(postings, decisions(contested, "contested"), ["shingle"])
+        return staged(claims.groupBy("pattern", "largest", *owner).agg(F.expr(reach)), "claims")
 
     def _search(self, sets: DataFrame, unite: bool) -> DataFrame:
         """Within each ``task``, the links of every set that ``asks`` to the sets before it.
@@ -163,6 +169,26 @@ class JaccardJoin:
         )
 
 
+def _routes(claims: DataFrame) -> DataFrame:
+    """Pairs of ``doc_id`` and another ``shard`` in which a different group may be similar.
+
+    Of two sets with the same claim only one has to travel. It is never the one from the largest
+    group, so a group's members are not paired with its many shards.
+    """
+    places = claims.groupBy("pattern", F.col("shard").alias("place")).agg(
+        *map(F.expr, ("min(group) AS low", "max(group) AS high")),
+        *map(F.expr, ("min(n_shingles) AS least_size", "max(reach) AS most_reach")),
+    )
+    return (
+        splittable_join(claims.where("group != largest"), places, ["pattern"])
+        .where("place != shard AND NOT (low = group AND high = group)")
+        .where("least_size <= reach AND n_shingles <= most_reach")
+        .where("place > shard OR largest BETWEEN low AND high")
+        .selectExpr("doc_id", "place AS shard")
+        .distinct()
+    )
+
+
 def _with_smallest(rows: DataFrame, stars: DataFrame, node: str, name: str) -> DataFrame:
     """Add as ``name`` the smallest id of the component of each row's ``node``."""
     joined = splittable_join(rows, stars.withColumnRenamed("high", node), [node], "left")
