@@ -60,7 +60,7 @@ def table(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
         return spark.createDataFrame([], ddl)
     schema = spark.createDataFrame([], ddl).limit(0).toArrow().schema
     columns = [list(column) for column in zip(*rows, strict=True)]
-    return spark.createDataFrame(pa.table(columns, schema=schema)).coalesce(3)
+    return spark.createDataFrame(pa.table(columns, schema=schema), ddl).coalesce(3)
 
 
 def corpus(spark: SparkSession, texts: Texts) -> DataFrame:
