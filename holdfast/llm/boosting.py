@@ -15,7 +15,7 @@ _MIN_GAIN = 0.5
 
 @dataclass(frozen=True)
 class Split:
-    """A node that sends a row to ``low`` if its feature is at most ``limit``. Leaves are numbers."""
+    """Sends a row to ``low`` if its feature is at most ``limit``. Leaves are numbers."""
 
     feature: int
     limit: float
@@ -34,13 +34,13 @@ def fit_trees(
 
     def grow(rows: np.ndarray, room: int) -> Tree:
         slope, curvature = slopes[rows].sum(), curvatures[rows].sum()
-        best_gain, best = slope**2 / (curvature + _RIDGE) + _MIN_GAIN, None
+        best_gain, best = _gain(slope, curvature) + _MIN_GAIN, None
         for feature, (values, level) in enumerate(levels if room else []):
             below, weight = (
                 np.bincount(level[rows], column[rows], len(values)).cumsum()[:-1]
                 for column in (slopes, curvatures)
             )
-            gains = below**2 / (weight + _RIDGE) + (slope - below) ** 2 / (curvature - weight + _RIDGE)
+            gains = _gain(below, weight) + _gain(slope - below, curvature - weight)
             if len(gains) and gains[cut := gains.argmax()] > best_gain:
                 best_gain, best = gains[cut], (feature, float(values[cut : cut + 2].mean()))
         if best is None:
@@ -63,7 +63,9 @@ def apply_trees(trees: Sequence[Tree], features: np.ndarray) -> np.ndarray:
     def leaves(tree: Tree) -> np.ndarray | float:
         if not isinstance(tree, Split):
             return tree
-        return np.where(features[:, tree.feature] <= tree.limit, leaves(tree.low), leaves(tree.high))
+        return np.where(
+            features[:, tree.feature] <= tree.limit, leaves(tree.low), leaves(tree.high)
+        )
 
     return sum(map(leaves, trees), np.zeros(len(features)))
 
@@ -77,3 +79,8 @@ def trees_as_sql(trees: Sequence[Tree], columns: Sequence[str]) -> str:
         return f"if({columns[tree.feature]} <= {tree.limit}D, {sql(tree.low)}, {sql(tree.high)})"
 
     return " + ".join(map(sql, trees))
+
+
+def _gain(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """Twice the fall in the loss when rows with these summed derivatives get their best leaf."""
+    return slope**2 / (curvature + _RIDGE)

@@ -40,11 +40,13 @@ GENERATORS = (
         "email",
         rf"{_MAILBOX} ?[\[(]at[\])] ?{_HOST_LABEL}(?:(?:\.| ?[\[(]dot[\])] ?){_HOST_LABEL})++",
     ),
-    Generator("colon_groups", "ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])"),
+    Generator(
+        "colon_groups", "ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])"
+    ),
     Generator(
         "digit_groups",
         "card",
-        r"(?<!\w)(?:[0-9]{13,19}+|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))(?!\w)",
+        r"(?<!\w)(?:\d{13,19}+|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5}))(?!\w)",
     ),
     Generator("local_number", "phone", r"(?<![\w+])\(?[0-9][ ().0-9-]{5,16}[0-9](?!\w)"),
     Generator("nine_digits", "national_id", r"(?<!\w)[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?!\w)"),
@@ -100,14 +102,17 @@ FEATURES = {
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
-    """One row per match of each generator, with ``kind``, ``start``, ``end``, ``certain``, features.
+    """Each match of each generator, with ``kind``, ``start``, ``end``, ``certain`` and features.
 
     Offsets are in code points, from 0, with the end excluded. A generator's matches are leftmost
     and do not overlap; those of different generators may. Only candidates are shuffled.
     """
     numbers = range(len(GENERATORS))
     matched = docs.where(F.col("text").rlike(_ANY_CANDIDATE)).withColumns(
-        {f"values_{n}": F.regexp_extract_all("text", F.lit(GENERATORS[n].pattern), 0) for n in numbers}
+        {
+            f"values_{n}": F.regexp_extract_all("text", F.lit(GENERATORS[n].pattern), 0)
+            for n in numbers
+        }
     )
     # Spark does not tell where a match is, so the text between the matches is measured.
     found = (

@@ -89,7 +89,7 @@ def merge_captures(
     splitters = spark.sparkContext.broadcast(_splitters(lines, n_ranges))
     cut = partial(_cut_runs, splitters=splitters, run_lines=run_lines, block_lines=block_lines)
     merged = (
-        lines.mapInArrow(lambda batches: batches_of(cut(batches), _BLOCK, 256), from_arrow_schema(_BLOCK))
+        lines.mapInArrow(lambda rows: batches_of(cut(rows), _BLOCK, 256), from_arrow_schema(_BLOCK))
         .repartitionById(n_ranges, "range_no")
         .sortWithinPartitions("after", "run_no", "block_no")
         .mapInArrow(_merge_range, from_arrow_schema(_MERGED))
@@ -108,7 +108,9 @@ def capture_histories(index: DataFrame) -> DataFrame:
 
     The first visit counts as a change.
     """
-    counted = index.selectExpr("*", "1 AS visits", "struct(range_no, place, payload_digest) AS seen")
+    counted = index.selectExpr(
+        "*", "1 AS visits", "struct(range_no, place, payload_digest) AS seen"
+    )
     history = running_before(counted, ["url_key"], ["range_no", "place"], ["visits"], ["seen"])
     return history.selectExpr(
         *index.columns,
@@ -119,8 +121,8 @@ def capture_histories(index: DataFrame) -> DataFrame:
 
 def _splitters(lines: DataFrame, n_ranges: int) -> list[str]:
     """Lines that cut all lines into about equal ranges, from a bounded sample."""
-    drawn = lines.orderBy(F.xxhash64("line")).limit(min(_SAMPLES_PER_RANGE * n_ranges, _MAX_SAMPLES))
-    sample = sorted(row.line for row in drawn.collect())
+    size = min(_SAMPLES_PER_RANGE * n_ranges, _MAX_SAMPLES)
+    sample = sorted(row.line for row in lines.orderBy(F.xxhash64("line")).limit(size).collect())
     return sample and [sample[number * len(sample) // n_ranges] for number in range(1, n_ranges)]
 
 

@@ -13,8 +13,10 @@ _WORDS_COVERED = """aggregate(
     sort_array(spans),
     named_struct('words', 0L, 'reach', -1),
     (seen, span) -> named_struct(
-        'words', seen.words + greatest(0, span.last_word - greatest(seen.reach, span.first_word - 1)),
-        'reach', greatest(seen.reach, span.last_word))
+        'words',
+        seen.words + greatest(0, span.last_word - greatest(seen.reach, span.first_word - 1)),
+        'reach',
+        greatest(seen.reach, span.last_word))
 ).words"""
 
 

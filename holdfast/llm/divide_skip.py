@@ -97,7 +97,7 @@ def merge_skip(
 
 
 def _divide(lists: list[InvertedList], least: int) -> tuple[list, list, int]:
-    """Split lists that ascend in length into those to merge and those to probe, with their weight."""
+    """Of lists that ascend in length: those to merge, those to probe, and the latter's weight."""
     room = min(least - 1, least / (_PROBE_COST * math.log2(len(lists[-1].sets)) + 1))
     cut, long_weight = len(lists), 0
     while long_weight + lists[cut - 1].weight <= room:

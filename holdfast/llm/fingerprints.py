@@ -40,7 +40,7 @@ def idf_lexicon(
 
 
 def fingerprint(docs: DataFrame, lexicon: DataFrame, min_terms: int = 5) -> DataFrame:
-    """Each document's ``signatures``: one for the whole lexicon, then one per subset, sparsest first.
+    """Each document's ``signatures``: for the whole lexicon, then per subset, sparsest first.
 
     They depend on the text and the lexicon alone. A subset without a term of the document has the
     signature 0. A document with fewer than ``min_terms`` terms of the lexicon is signed with all
@@ -75,7 +75,9 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     among the sparsest subsets that hold a term of either document. Those hold a term or two at any
     length of text, so long and short documents are judged alike.
     """
-    agree = F.zip_with(left, right, lambda one, other: F.when(one.bitwiseOR(other) != 0, one == other))
+    agree = F.zip_with(
+        left, right, lambda one, other: F.when(one.bitwiseOR(other) != 0, one == other)
+    )
     compared = F.slice(F.array_compact(agree), 1, _SUBSETS_COMPARED + 1)
     share = F.size(F.array_remove(compared, False)) / F.size(compared)
     return F.when(F.get(left, 0) == F.get(right, 0), 1.0).otherwise(share)
@@ -88,7 +90,8 @@ def as_text(signatures: Column | str) -> Column:
 
 def _subset_signatures() -> Column:
     """The signatures of all subsets of the sorted ``codes``, sparsest subsets first."""
-    groups = f"transform(sequence(0, {_GROUPS - 1}), g -> filter(codes, c -> pmod(c, {_GROUPS}) = g))"
+    in_group = f"filter(codes, c -> pmod(c, {_GROUPS}) = group_no)"
+    groups = f"transform(sequence(0, {_GROUPS - 1}), group_no -> {in_group})"
     signed = "transform(subsets, subset -> if(size(subset) > 0, xxhash64(subset), 0L))"
     signatures = signed
     for thinning in reversed(range(1, _THINNINGS)):

@@ -84,9 +84,11 @@ def _rolling_grams(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
 def _votes(hits: DataFrame) -> DataFrame:
     """Per diagonal, its votes, and the offsets at which the words behind the hashes agree too."""
     found = "array_join(slice(array(following.*), 1, width), ' ')"
-    template = "struct(template_no, label, is_phrase, min_coverage, max_shift, template_words, width)"
+    template = F.struct(
+        "template_no", "label", "is_phrase", "min_coverage", "max_shift", "template_words", "width"
+    )
     return hits.groupBy(
-        "doc_id", F.expr(f"{template} AS template"), F.expr("position - offset AS diagonal")
+        "doc_id", template.alias("template"), F.expr("position - offset AS diagonal")
     ).agg(
         F.count("*").alias("votes"),
         F.expr(f"collect_list(if({found} = expected, offset, NULL)) AS offsets"),
@@ -118,7 +120,12 @@ def _verified(spans: DataFrame) -> DataFrame:
         spans.withColumn("coverage", F.expr(f"{words} / template.template_words"))
         .where("coverage >= template.min_coverage")
         .selectExpr(
-            "doc_id", "template.label", "template.is_phrase", "bigint(first_word)",
-            "bigint(last_word)", "votes", "coverage",
+            "doc_id",
+            "template.label",
+            "template.is_phrase",
+            "bigint(first_word)",
+            "bigint(last_word)",
+            "votes",
+            "coverage",
         )
     )

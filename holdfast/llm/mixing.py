@@ -79,8 +79,14 @@ def mix_sources(
         _words_ranked_before(drawn)
         .withColumn("copies", F.expr(f"whole_copies + int({extra})"))
         .selectExpr(
-            "doc_id", "size", "source_size", "target", "copies * size AS taken",
-            "source", "copies", "inclusion",
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            "copies * size AS taken",
+            "source",
+            "copies",
+            "inclusion",
         )
     )
 
@@ -96,10 +102,11 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
 def _targets(sized: DataFrame, weights: DataFrame, epochs: float, max_copies: int) -> DataFrame:
     """Each source's target, as ``whole_copies`` of all its documents and a ``rest`` in words."""
     listed = weights.where("weight > 0").selectExpr(_SOURCE_KEY, "double(weight) AS weight")
+    listed = listed.groupBy("source_key").agg(F.sum("weight").alias("weight"))
     sources = staged(
         sized.groupBy("source_key")
         .agg(F.sum("size").alias("source_size"))
-        .join(listed.groupBy("source_key").agg(F.sum("weight").alias("weight")), "source_key", "left")
+        .join(listed, "source_key", "left")
         .withColumn("cap", F.expr(f"if(weight > 0, {int(max_copies)} * source_size, 0)")),
         "sources",
     )

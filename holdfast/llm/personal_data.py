@@ -73,8 +73,9 @@ def fit_detector(
     labels, held_out, features = table[:, 0], table[:, 1] == 1, table[:, 2:]
 
     trees = fit_trees(features[~held_out], labels[~held_out])
-    totals, labels, kinds = apply_trees(trees, features[held_out]), labels[held_out], kinds[held_out]
-    intercept, slope = fit_logistic(np.column_stack([np.ones_like(totals), totals]), labels).tolist()
+    totals = apply_trees(trees, features[held_out])
+    labels, kinds = labels[held_out], kinds[held_out]
+    slope, intercept = fit_logistic(np.vander(totals, 2), labels).tolist()
     calibrated = sigmoid(intercept + slope * totals)
     thresholds = {
         kind: _threshold(calibrated[kinds == kind], labels[kinds == kind], min_precision)
@@ -95,7 +96,8 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """
     chosen = (
         candidate_spans(documents(docs))
-        .select("doc_id", "kind", "start", "end", "certain", detector.probability().alias("probability"))
+        .withColumn("probability", detector.probability())
+        .drop(*FEATURES)
         .where(F.col("certain") | (F.col("probability") >= detector.threshold()))
     )
     return _with_reach(chosen).where("certain OR end > reach").drop("reach")
@@ -117,9 +119,10 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _with_reach(spans: DataFrame) -> DataFrame:
-    """Add ``reach``: the furthest end of the spans that start earlier, or as early and are better."""
+    """Add ``reach``: the furthest end of spans that start earlier, or as early and are better."""
     order = ("start", *map(F.desc, ("end", "certain", "probability")), "kind")
-    earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("doc_id").orderBy(*order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return spans.withColumn("reach", F.coalesce(F.max("end").over(earlier), F.lit(0)))
 
 

@@ -47,7 +47,7 @@ _FEW_SEGMENTS_AT_A_TIME = {
     "spark.sql.parquet.columnarReaderBatchSize": "2",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
 }
-_ROW_GROUP_ROWS = 8
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 8, "parquet.enable.dictionary": False}
 _CANDIDATES_AT_A_TIME = 2**19
 
 
@@ -61,8 +61,7 @@ def build_index(docs: DataFrame, folder: Folder, segment_bytes: int = 4 * 2**20)
         lambda batches: map(_invert, text_chunks(batches, segment_bytes)), _SEGMENT
     )
     with frugally(folder.spark), folder.publishing() as staging:
-        layout = {"parquet.block.row.count.limit": _ROW_GROUP_ROWS, "parquet.enable.dictionary": False}
-        segments.write.options(**layout).parquet(staging.path, mode="append")
+        segments.write.options(**_SMALL_ROW_GROUPS).parquet(staging.path, mode="append")
     return open_index(folder)
 
 
@@ -88,7 +87,7 @@ def find_phrases(
     ``items`` has ``item_id`` and ``text``; a shorter item is one window, and one without words
     matches nothing. Up to ``max_gaps`` other words may stand between them in all. One row per
     window and place: ``item_word`` is the window's start in the item, ``first_word`` and
-    ``last_word`` bound the shortest match from that place, and ``n_gaps`` is 0 for the exact phrase.
+    ``last_word`` bound the shortest match from that place, and ``n_gaps`` is 0 if it is exact.
     Words count from 0. Items may have null or repeated ids; each different row is searched alone.
 
     The items are broadcast in blocks of about ``block_bytes``, with one scan of the index each.
@@ -149,7 +148,7 @@ class _Postings:
         return self._positions[ranges(self._bounds[terms], self.lengths[terms])]
 
     def next_from(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Where each term first stands at or after a position; far beyond the segment if nowhere."""
+        """Where each term first stands at or after a position; far off if nowhere."""
         term, position = unpack(self._sorted[np.searchsorted(self._sorted, pack(terms, positions))])
         return np.where(term == terms, position, 2**32 - 1)
 

@@ -121,6 +121,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), folder, CRAWL_TIME)
     return capture_histories(merge_captures(read_archives(folder))).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
-        "url_key", "range_no", "place", "visit", "changed",
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "range_no",
+        "place",
+        "visit",
+        "changed",
     )

@@ -60,7 +60,8 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     replies = requests.groupBy("bucket").applyInArrow(
         _total, "block bigint, bucket bigint, levels binary"
     )
-    return staged(blocks.cogroup(replies.groupBy("block")).applyInArrow(order, _SET), "shingle-sets")
+    answered = blocks.cogroup(replies.groupBy("block"))
+    return staged(answered.applyInArrow(order, _SET), "shingle-sets")
 
 
 class _Block:

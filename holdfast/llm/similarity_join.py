@@ -43,7 +43,7 @@ class JaccardJoin:
     A null or wordless text has an empty set and links with nothing. Null or repeated ids, other
     columns and empty tables are treated as ``holdfast.llm`` describes.
 
-    ``block_bytes`` of text and ``shard_postings`` bound a task's memory. They never change a result.
+    ``block_bytes`` of text and ``shard_postings`` bound a task's memory and change no result.
     """
 
     def __init__(
@@ -85,7 +85,7 @@ class JaccardJoin:
         return _with_smallest(grouped, far, "group", "component_id").drop("group")
 
     def _united(self, tasks: DataFrame) -> DataFrame:
-        """Each group that the tasks link to a smaller one, as ``high``, and the smallest as ``low``."""
+        """Each group that the tasks link to smaller ones (``high``), and the smallest (``low``)."""
         edges = self._search(tasks, unite=True).drop("jaccard")
         return decisions(connected_components(edges), "components")
 

@@ -156,8 +156,8 @@ class _Scan:
     def packets(self) -> pa.RecordBatch:
         """One row per bucket, with all its super-k-mers."""
         bounds = run_bounds(self.owner, self.bucket)
-        owner, first, bucket = (column[bounds[:-1]] for column in (self.owner, self.first, self.bucket))
-        windows = np.diff(bounds)
+        heads, windows = bounds[:-1], np.diff(bounds)
+        owner, first, bucket = self.owner[heads], self.first[heads], self.bucket[heads]
         strings = np.array(self.words.passages(first, first + windows + self.window - 1), object)
         kmers = _SuperKmers(self.doc_ids[owner], first - self.words.bounds[owner], windows, strings)
         # A known repeat needs no string, and any bucket can pass it on.
@@ -225,7 +225,9 @@ def _unpacked(bucket: Batches, limit: int) -> Iterator[_SuperKmers]:
         for part in slices_by_size(batch["size"].to_numpy(), limit):
             packets = batch[part]
             texts = map(codec.decompress, utf8(packets["strings"]), packets["size"].to_pylist())
-            numbers = (packets[name].flatten().to_numpy() for name in ("doc_ids", "starts", "windows"))
+            numbers = (
+                packets[name].flatten().to_numpy() for name in ("doc_ids", "starts", "windows")
+            )
             yield _SuperKmers(*numbers, np.array(b"\n".join(texts).split(b"\n"), object))
 
 
@@ -260,7 +262,9 @@ def _repeated_windows(kmers: _SuperKmers, window: int) -> pa.RecordBatch:
     return _spans(kmers.doc_ids[owner], starts, np.diff(bounds), window)
 
 
-def _spans(doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray, window: int) -> pa.RecordBatch:
+def _spans(
+    doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray, window: int
+) -> pa.RecordBatch:
     first, end = starts.astype(np.int32), (starts + windows + window - 1).astype(np.int32)
     return pa.record_batch({"doc_id": doc_ids, "first": first, "end": end})
 

@@ -85,7 +85,9 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column | str =
     # Plain values only: a broadcast object's class would have to be installed on the executors.
     parts = spark.sparkContext.broadcast((vars(model.tagger), model.calibration))
 
-    @F.arrow_udf("score double, spans array<struct<start: bigint, end: bigint, probability: double>>")
+    @F.arrow_udf(
+        "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
+    )
     def assess(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tagger, calibration = parts.value
         scorer = ToxicityModel(ChainCrf(**tagger), calibration)
@@ -120,7 +122,8 @@ def _sample(docs: DataFrame, labels: DataFrame, documents_each: int, bytes_each:
     )
     texts = staged(docs.join(F.broadcast(drawn), "doc_id"), "toxicity-sample")
     room, chosen = {True: bytes_each, False: bytes_each}, []
-    for draw, toxic, size in sorted(texts.select("draw", "toxic", F.octet_length("text")).collect()):
+    sizes = texts.select("draw", "toxic", F.octet_length("text")).collect()
+    for draw, toxic, size in sorted(sizes):
         if size <= room[toxic]:
             room[toxic] -= size
             chosen.append(f"{draw}L")
@@ -198,13 +201,11 @@ def _spans(words: Words, marginals: np.ndarray) -> pa.ListArray:
     tagged = np.flatnonzero(marginals >= 0.5)
     owner = np.searchsorted(words.bounds, tagged, side="right") - 1
     runs = run_bounds(owner, tagged - np.arange(len(tagged)))
-    owner = owner[runs[:-1]]
+    owner, first, last = owner[runs[:-1]], tagged[runs[:-1]], tagged[runs[1:] - 1]
     continuing = np.flatnonzero(np.frombuffer(words.data, np.uint8) & 0xC0 == 0x80)
     origin, start, end = (
         offset - np.searchsorted(continuing, offset)
-        for offset in (
-            words.text_starts[owner], words.starts[tagged[runs[:-1]]], words.ends[tagged[runs[1:] - 1]]
-        )
+        for offset in (words.text_starts[owner], words.starts[first], words.ends[last])
     )
     probability = np.maximum.reduceat(marginals[tagged], runs[:-1])
     spans = pa.StructArray.from_arrays(

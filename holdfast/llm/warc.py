@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from holdfast.functions.times import instant
 from holdfast.llm.arrays import Batches, batches_of
 from holdfast.llm.corpus import decisions, frugally, one_row_per_id
 from holdfast.llm.words import text_chunks
@@ -70,7 +71,7 @@ def write_archives(
     greatest html, other columns are ignored, and no pages give a folder without records.
     """
     fetched_at = F.col("fetched_at") if "fetched_at" in pages.columns else F.lit(None)
-    moment = F.coalesce(*(time.try_cast("timestamp_ntz") for time in (fetched_at, F.lit(str(crawled_at)))))
+    moment = F.coalesce(fetched_at.try_cast("timestamp_ntz"), instant(crawled_at))
     pages = one_row_per_id(
         pages.select(
             F.col("page_id").cast("long").alias("page_id"),
@@ -88,7 +89,8 @@ def write_archives(
     with frugally(folder.spark), folder.publishing() as staging:
         # Spark's text writer copies bytes as they are. The zero after each row ends its member.
         writer = members.selectExpr("string(member)").write.mode("append")
-        writer.options(maxRecordsPerFile=records_per_archive).text(staging.path, "none", lineSep="\0")
+        writer = writer.option("maxRecordsPerFile", records_per_archive)
+        writer.text(staging.path, compression="none", lineSep="\0")
         staging.change_suffixes(".txt", _SUFFIX)
 
 
@@ -116,8 +118,9 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     originals = digests.groupBy("digest").agg(
         F.expr("min(struct(page_id, url, date)) AS original"), F.expr("count(*) AS copies")
     )
-    repeats = splittable_join(digests.drop("url", "date"), originals.where("copies > 1"), ["digest"])
-    return decisions(repeats.where("page_id > original.page_id").select("page_id", "original"), "revisits")
+    copies = splittable_join(digests, originals.where("copies > 1"), ["digest"])
+    later = copies.where("page_id > original.page_id")
+    return decisions(later.select("page_id", "original"), "revisits")
 
 
 def _encode(batches: Batches) -> Batches:

@@ -16,11 +16,30 @@ Texts = Mapping[int, str | None]
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
-    "size", "score", "row", "keep", "copies", "copy_no", "spans", "block", "group", "count",
-    "chosen", "kept_text", "n_words", "_key_hash", "_place", "dotted.name",
+    "size",
+    "score",
+    "row",
+    "keep",
+    "copies",
+    "copy_no",
+    "spans",
+    "block",
+    "group",
+    "count",
+    "chosen",
+    "kept_text",
+    "n_words",
+    "_key_hash",
+    "_place",
+    "dotted.name",
 )
 ODD_TEXTS = (
-    None, "", " \t\r\n\x0b\x0c ", "\n\n", "one", "ÉCOLE école K İ 😀 x y \x00 \x85",
+    None,
+    "",
+    " \t\r\n\x0b\x0c ",
+    "\n\n",
+    "one",
+    "ÉCOLE école K İ 😀 x y \x00 \x85",
     "x" * 70_000,
 )
 

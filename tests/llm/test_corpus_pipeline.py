@@ -22,7 +22,9 @@ FOOTER = "Made with care by the people of example.org"
 def no_rows(spark, sample_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("no-rows")
     for name in ("documents", "labels", "benchmark", "pages"):
-        queries.read_table(spark, sample_dir, name).limit(0).write.parquet(f"{folder}/{name}.parquet")
+        queries.read_table(spark, sample_dir, name).limit(0).write.parquet(
+            f"{folder}/{name}.parquet"
+        )
     return str(folder)
 
 
@@ -32,13 +34,20 @@ def test_every_stage_removes_what_was_planted_for_it(spark, tmp_path):
     toxic, question = set(range(100, 130)), " ".join(prose(draw, 15))
     texts |= {doc_id: f"zarg {texts[doc_id]} grolsnik" for doc_id in toxic}
     texts |= {doc_id: f"{texts[doc_id]}\n{FOOTER}" for doc_id in (1, 2, 3, 100)}
-    texts |= {11: texts[10], 21: f"{texts[20]} more", 22: f"so {texts[20]}", 30: f"{texts[30]} {question}"}
+    texts |= {
+        11: texts[10], 21: f"{texts[20]} more", 22: f"so {texts[20]}", 30: f"{texts[30]} {question}"
+    }
     texts |= dict(enumerate(ODD_TEXTS, 200))
     labels = [(doc_id, int(doc_id in toxic)) for doc_id in range(125)]
     table(spark, "doc_id bigint, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
-    table(spark, "item_id int, text string", [(0, question)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    table(spark, "item_id int, text string", [(0, question)]).write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
     docs = given = corpus(spark, texts).withColumns(
-        {"source": F.expr("nullif(string(doc_id % 3), '0')"), "n_chars": F.length("text").cast("long")}
+        {
+            "source": F.expr("nullif(string(doc_id % 3), '0')"),
+            "n_chars": F.length("text").cast("long"),
+        }
     )
 
     expected = {key: text for key, text in texts.items() if key not in toxic}

@@ -40,7 +40,9 @@ def every_match(texts: Texts, items: list[tuple], window: int, max_gaps: int) ->
                 ahead = enumerate(words[first : first + len(wanted) + max_gaps], first)
                 places = [next((at for at, one in ahead if one == term), None) for term in wanted]
                 if (last := places[-1]) is not None:
-                    matches.append((doc_id, item_id, start, first, last, last - first + 1 - len(wanted)))
+                    matches.append(
+                        (doc_id, item_id, start, first, last, last - first + 1 - len(wanted))
+                    )
     return matches
 
 
@@ -53,7 +55,9 @@ def test_matches_equal_brute_force(spark, folder, window, max_gaps, block_bytes)
     build_index(corpus(spark, texts), folder, segment_bytes=3000)
     index, items = open_index(folder), items if block_bytes > 300 else items[:-1]
     found = find_phrases(index, table(spark, ITEMS, items), window, max_gaps, block_bytes)
-    assert Counter(map(tuple, found.collect())) == Counter(every_match(texts, items, window, max_gaps))
+    assert Counter(map(tuple, found.collect())) == Counter(
+        every_match(texts, items, window, max_gaps)
+    )
     sizes = per_document(indexed_documents(index), "n_words")
     assert sizes == {doc_id: len(terms_of(text)) for doc_id, text in texts.items()}
 
@@ -81,6 +85,12 @@ def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):
     sizes = {doc_id: len(terms_of(text)) for doc_id, text in texts.items()}
     result = benchmark_overlap(spark, sample_dir)
     assert per_document(result, *result.columns[1:]) == {
-        n: (size, len(hit[n]), len(named[n]), digest(",".join(sorted(named[n]))), 20 * len(hit[n]) >= size > 0)
+        n: (
+            size,
+            len(hit[n]),
+            len(named[n]),
+            digest(",".join(sorted(named[n]))),
+            20 * len(hit[n]) >= size > 0,
+        )
         for n, size in sizes.items()
     }

@@ -30,7 +30,9 @@ def likeness_of(spark, lexicon, pairs: list[tuple]) -> list[float]:
         fingerprint(corpus(spark, dict(enumerate(texts))), lexicon).toDF("doc_id", name)
         for name, texts in zip(("left", "right"), zip(*pairs, strict=True), strict=True)
     )
-    found = per_document(left.join(right, "doc_id").withColumn("near", likeness("left", "right")), "near")
+    found = per_document(
+        left.join(right, "doc_id").withColumn("near", likeness("left", "right")), "near"
+    )
     return [found[number] for number in range(len(pairs))]
 
 
@@ -44,7 +46,13 @@ def test_the_lexicon_is_the_band_of_document_frequencies(spark, lexicon):
 
 def test_order_case_and_words_outside_the_lexicon_do_not_matter(spark, lexicon):
     reworded = " ".join([*reversed(TEXTS[0].upper().split()[1:]), "unheard-of"])
-    pairs = [(TEXTS[0], reworded), (None, ""), ("only rare", "only rare"), ("only rare", "the"), ("a", "")]
+    pairs = [
+        (TEXTS[0], reworded),
+        (None, ""),
+        ("only rare", "only rare"),
+        ("only rare", "the"),
+        ("a", ""),
+    ]
     assert likeness_of(spark, lexicon, pairs) == [1, 1, 1, 0, 0]
 
 

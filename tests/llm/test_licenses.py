@@ -26,13 +26,17 @@ def brute_force(text: str | None) -> tuple:
 
 def test_the_query_counts_every_phrase_and_keeps_its_label(spark, sample_dir, tmp_path):
     draw = random.Random(7)
-    pieces = ["CC", "cc-by", "by", "General\nPublic", "license", "all rights", "RESERVED.", "é", "_"]
+    pieces = [
+        "CC", "cc-by", "by", "General\nPublic", "license", "all rights", "RESERVED.", "é", "_"
+    ]
     made_up = [draw.choice([" ", "", "/"]).join(draw.choices(pieces, k=12)) for _ in range(200)]
     texts = with_odd_texts([*made_up, "cc by " * 5000, *sample_texts(sample_dir).values()])
     corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     result = license_labels(spark, str(tmp_path))
     found = per_document(result, *result.columns[1:])
-    assert {key: row[:5] for key, row in found.items()} == {key: brute_force(texts[key]) for key in texts}
+    assert {key: row[:5] for key, row in found.items()} == {
+        key: brute_force(texts[key]) for key in texts
+    }
     for *_, base_labels, labels, score in found.values():
         assert set(base_labels.split(",")) <= {"", *labels.split(",")}
         assert 0.8 <= score <= 1 if labels else score == 0

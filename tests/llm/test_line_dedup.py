@@ -32,7 +32,11 @@ def brute_force(texts: Texts, min_documents: int = 3) -> dict[int, tuple[int, in
     for doc_id in lines:
         for line in lines[doc_id]:
             holders[key(line)].add(doc_id)
-    keeper = {one: max(ids) for one, ids in holders.items() if len(one) >= 20 and len(ids) >= min_documents}
+    keeper = {
+        one: max(ids)
+        for one, ids in holders.items()
+        if len(one) >= 20 and len(ids) >= min_documents
+    }
     kept = {n: [line for line in lines[n] if keeper.get(key(line), n) == n] for n in lines}
     return {n: (len(lines[n]), len(lines[n]) - len(kept[n]), "\n".join(kept[n])) for n in lines}
 
@@ -64,6 +68,8 @@ def test_a_bitmap_lists_the_runs_of_kept_lines(spark):
 
 
 def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):
-    found = per_document(deduplicated_lines(spark, sample_dir), "n_lines", "n_dropped", "kept_sha256")
+    found = per_document(
+        deduplicated_lines(spark, sample_dir), "n_lines", "n_dropped", "kept_sha256"
+    )
     expected = brute_force(sample_texts(sample_dir))
     assert found == {key: (*row[:2], digest(row[2])) for key, row in expected.items()}

@@ -50,7 +50,9 @@ def test_odd_and_hot_sources_get_their_targets_however_the_rows_are_laid_out(spa
     source = F.get(F.lit(names), F.pmod("doc_id", len(names)).cast("int"))
     docs = corpus(spark, texts).withColumn("source", source)
     mix = mix_sources(docs, cyclic_weights(docs, (5, 2, 1)))
-    assert_is_a_mix(mix, {key: (names[key % len(names)], len(words_of(texts[key]))) for key in texts})
+    assert_is_a_mix(
+        mix, {key: (names[key % len(names)], len(words_of(texts[key]))) for key in texts}
+    )
     again = mix_sources(docs.repartition(7), cyclic_weights(docs, (5, 2, 1)))
     assert per_document(again, "taken") == per_document(mix, "taken")
 
@@ -60,7 +62,9 @@ def test_documents_are_drawn_in_proportion_to_their_priority(spark):
     priority = F.expr("array(0, 1, 3, 500)[doc_id % 4]")
     weights = table(spark, "source string, weight double", [("web", 1.0), ("absent", 9.0)])
     mix = mix_sources(docs, weights, epochs=0.45, priority=priority)
-    means = mix.groupBy(priority.alias("level")).avg("inclusion", "copies").orderBy("level").collect()
+    means = mix.groupBy(
+        priority.alias("level")
+    ).avg("inclusion", "copies").orderBy("level").collect()
     assert [row[1] for row in means] == pytest.approx([0, 0.2, 0.6, 1])
     assert [row[2] for row in means] == pytest.approx([0, 0.2, 0.6, 1], abs=0.02)
     assert sum(row[2] for row in means) == pytest.approx(1.8)

@@ -27,7 +27,9 @@ def passes_luhn(digits: str) -> bool:
 PLAIN_PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found, digits: max(map(int, found.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda found, digits: 16 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda found, digits: 16 <= len(digits) <= 19 and passes_luhn(digits)
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found, digits: 8 <= len(digits) <= 15),
 }
 
@@ -76,7 +78,9 @@ def test_certain_spans_equal_the_plain_patterns(spark, detector, sample_dir):
     long = ["7" * 200_000, "1 " * 100_000, "a@" + "b." * 50_000, "é 10.0.0.1 " * 3000]
     texts = with_odd_texts([*made_up, *long, *sample_texts(sample_dir).values()])
     found = find_personal_data(corpus(spark, texts), detector).where("certain")
-    expected = sorted((doc_id, *span) for doc_id in texts for span in validated_spans(texts[doc_id]))
+    expected = sorted(
+        (doc_id, *span) for doc_id in texts for span in validated_spans(texts[doc_id])
+    )
     assert values(found, "doc_id", "kind", "start", "end") == expected
 
 

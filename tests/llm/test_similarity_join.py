@@ -36,7 +36,9 @@ def all_pairs(texts: Texts, width: int = 5, threshold: Fraction = Fraction(3, 4)
     """Each document's set size, class and component, and the similarity of each linked pair."""
     sets = {doc_id: shingles(texts[doc_id], width) for doc_id in sorted(texts)}
     first: dict[frozenset, int] = {}
-    classes = {doc_id: first.setdefault(one, doc_id) if one else doc_id for doc_id, one in sets.items()}
+    classes = {
+        doc_id: first.setdefault(one, doc_id) if one else doc_id for doc_id, one in sets.items()
+    }
     links, component = {}, dict(classes)
     for (one, low), (other, high) in combinations(first.items(), 2):
         overlap = len(one & other)
@@ -72,7 +74,9 @@ def outcome(join: JaccardJoin) -> dict:
     ("seed", "width", "threshold", "shard_postings"),
     [(1, 5, Fraction(3, 4), 2**18), (2, 5, Fraction(3, 4), 300), (3, 2, Fraction(1, 2), 1)],
 )
-def test_links_and_components_equal_those_of_all_pairs(spark, seed, width, threshold, shard_postings):
+def test_links_and_components_equal_those_of_all_pairs(
+    spark, seed, width, threshold, shard_postings
+):
     texts = families(seed)
     expected, links = all_pairs(texts, width, threshold)
     join = JaccardJoin(corpus(spark, texts), width, threshold, 20_000, shard_postings)
@@ -104,6 +108,8 @@ def test_the_query_equals_all_pairs_on_the_sample(spark, sample_dir):
 )
 def test_merge_skip_equals_counting(lists, least, wanted):
     counts = Counter(member for members, weight in lists for member in list(members) * weight)
-    expected = [(n, counts[n]) for n, is_wanted in enumerate(wanted) if is_wanted and counts[n] >= least]
+    expected = [
+        (n, counts[n]) for n, is_wanted in enumerate(wanted) if is_wanted and counts[n] >= least
+    ]
     inverted = [InvertedList(sorted(members), weight) for members, weight in lists]
     assert list(merge_skip(inverted, least, bytearray(wanted))) == expected

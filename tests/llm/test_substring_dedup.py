@@ -42,16 +42,22 @@ def repetitive(seed: int) -> Texts:
         parts = [passages[3], *draw.choices(passages, k=2), prose(draw, 30), prose(draw, 3)]
         words = [word for part in draw.sample(parts, draw.randrange(6)) for word in part]
         texts.append("".join(word + draw.choice([" ", " ", "\n", " \t "]) for word in words))
-    return with_odd_texts([*texts, *texts[:5], "again " * 3000, " ".join(prose(draw, 900, 2))], seed)
+    return with_odd_texts(
+        [*texts, *texts[:5], "again " * 3000, " ".join(prose(draw, 900, 2))], seed
+    )
 
 
-@pytest.mark.parametrize(("window", "bucket_bytes"), [(20, 2**22), (20, 2000), (3, 500), (1, 2**22)])
+@pytest.mark.parametrize(
+    ("window", "bucket_bytes"), [(20, 2**22), (20, 2000), (3, 500), (1, 2**22)]
+)
 def test_removed_words_equal_brute_force(spark, window, bucket_bytes):
     texts = repetitive(window + bucket_bytes)
     docs = corpus(spark, texts)
     result = remove_spans(docs, repeated_spans(docs, window, bucket_bytes))
     found = per_document(result, "n_words", "n_removed", "text")
-    assert {key: (*row[:2], words_of(row[2])) for key, row in found.items()} == brute_force(texts, window)
+    assert {
+        key: (*row[:2], words_of(row[2])) for key, row in found.items()
+    } == brute_force(texts, window)
 
 
 def test_what_is_kept_keeps_its_layout(spark):

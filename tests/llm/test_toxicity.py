@@ -75,7 +75,9 @@ def test_without_a_toxic_word_to_learn_from_nothing_is_toxic(spark, labels):
 
 def test_the_query_is_accurate_on_the_held_out_fifth(spark, large_dir):
     found = per_document(toxicity_scores(spark, large_dir), "held_out", "predicted")
-    assert all(held_out == (crc32(str(key).encode()) % 5 == 0) for key, (held_out, _) in found.items())
+    assert all(
+        held_out == (crc32(str(key).encode()) % 5 == 0) for key, (held_out, _) in found.items()
+    )
     labels = [row for row in sample_rows(large_dir, "labels") if found[row["doc_id"]][0]]
     truth, predicted = np.array([(row["toxic"], found[row["doc_id"]][1]) for row in labels]).T
     assert truth[predicted == 1].mean() >= 0.95 and predicted[truth == 1].mean() >= 0.85
@@ -86,5 +88,7 @@ def test_held_out_labels_have_no_effect_on_a_score(spark, sample_dir, tmp_path):
     flipped = f"if({HELD_OUT}, 1 - toxic, toxic) AS toxic"
     labels = read_table(spark, sample_dir, "labels").selectExpr("doc_id", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    scores = [per_document(toxicity_scores(spark, one), "score") for one in (sample_dir, str(tmp_path))]
+    scores = [
+        per_document(toxicity_scores(spark, one), "score") for one in (sample_dir, str(tmp_path))
+    ]
     assert scores[0] == pytest.approx(scores[1])

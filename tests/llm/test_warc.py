@@ -26,34 +26,52 @@ CRAWL = datetime(2024, 3, 10, 2, 30)
 
 def test_pages_come_back_exactly_and_copies_refer_to_the_smallest_id(spark, folder):
     # One made-up page looks like a record itself, and one URL tries to add a header.
-    bodies = [*ODD_TEXTS, *["é" * 50, "x" * 99] * 3, "\r\n\r\nWARC/1.1\r\n" * 9, "long " * 3_400_000]
+    bodies = [
+        *ODD_TEXTS, *["é" * 50, "x" * 99] * 3, "\r\n\r\nWARC/1.1\r\n" * 9, "long " * 3_400_000
+    ]
     rows = [(-number, f"http://é.example/{number}", body) for number, body in enumerate(bodies)]
     rows += [(1, None, "no url"), (2, "http://a.example/\r\nWARC-Type: revisit", "")]
     pages = table(spark, PAGES, [*rows, rows[4], (None, "http://no.id", "")])
-    write_archives(pages.selectExpr("*", "1 AS original", "2 AS text"), folder, CRAWL, records_per_archive=3)
+    write_archives(
+        pages.selectExpr("*", "1 AS original", "2 AS text"), folder, CRAWL, records_per_archive=3
+    )
 
     found = by_key(read_archives(folder, with_payloads=True), "page_id")
-    assert (found[1]["url"], found[2]["url"]) == (None, "http://a.example/%0D%0AWARC-Type:%20revisit")
+    assert (found[1]["url"], found[2]["url"]) == (
+        None, "http://a.example/%0D%0AWARC-Type:%20revisit"
+    )
     assert len(found) == len(rows)
     for page_id, _, html in rows:
         capture, payload = found[page_id], (html or "").encode()
-        first = min(other[0] for other in rows if other[2] == html) if len(payload) >= 100 else page_id
+        first = min(
+            other[0] for other in rows if other[2] == html
+        ) if len(payload) >= 100 else page_id
         stored = ("response", None, payload) if first == page_id else ("revisit", first, None)
         assert (capture["record_type"], capture["refers_to"], capture["payload"]) == stored
-        assert (capture["payload_bytes"], capture["payload_digest"]) == (len(payload), digest(html or ""))
+        assert (capture["payload_bytes"], capture["payload_digest"]) == (
+            len(payload), digest(html or "")
+        )
         assert capture["fetched_at"] == CRAWL
-        member = Path(folder.path, capture["file"]).read_bytes()[capture["offset"] :][: capture["length"]]
-        assert gzip.decompress(member).startswith(f"WARC/1.1\r\nWARC-Type: {stored[0]}\r\n".encode())
+        member = Path(
+            folder.path, capture["file"]
+        ).read_bytes()[capture["offset"] :][: capture["length"]]
+        assert gzip.decompress(member).startswith(
+            f"WARC/1.1\r\nWARC-Type: {stored[0]}\r\n".encode()
+        )
 
 
 @pytest.mark.parametrize("fault", ["damaged", "cut off"])
 def test_a_broken_archive_fails_the_read(spark, folder, fault):
-    write_archives(table(spark, PAGES, [(1, "http://a.example", "intact")]), folder / "whole", CRAWL)
+    write_archives(
+        table(spark, PAGES, [(1, "http://a.example", "intact")]), folder / "whole", CRAWL
+    )
     archive = b"".join(map(Path.read_bytes, Path(folder.path, "whole").glob("*.warc.gz")))
     # Deliberately corrupted copies.
     altered = gzip.compress(gzip.decompress(archive).replace(b"intact", b"broken"))
     (folder / "broken").create()
-    Path(folder.path, "broken", "a.warc.gz").write_bytes(altered if fault == "damaged" else archive[:-9])
+    Path(folder.path, "broken", "a.warc.gz").write_bytes(
+        altered if fault == "damaged" else archive[:-9]
+    )
     with pytest.raises(PythonException, match=fault):
         read_archives(folder / "broken").collect()
 
