@@ -35,11 +35,13 @@ def quarantined_messages(warehouse: Warehouse) -> DataFrame:
     return rejects.union(failed_anew).exceptAll(superseded)
 
 
-def replay_rejects(warehouse: Warehouse, repair: Callable[[Column], Column] = repair_envelope) -> int:
+def replay_rejects(
+    warehouse: Warehouse, repair: Callable[[Column], Column] = repair_envelope
+) -> int:
     """Judge every quarantined body again after ``repair``. Returns how many were recovered.
 
     Those go to their tables with their original time of arrival. The verdicts are stored first, and
-    each call begins by finishing the one before it, so no crash or repeat loses or doubles a message.
+    each call begins by finishing the last one, so no crash or repeat loses or doubles a message.
     """
     _deliver_latest(warehouse)
     repaired = quarantined_messages(warehouse).withColumns(
@@ -47,7 +49,12 @@ def replay_rejects(warehouse: Warehouse, repair: Callable[[Column], Column] = re
     )
     verdicts = decode_messages(repaired, carried=("original", "old_reason"))
     changed = verdicts.where("NOT reason <=> old_reason").selectExpr(
-        "msg_offset", "received_at", "reason", "old_reason", "body AS repaired_body", "original AS body"
+        "msg_offset",
+        "received_at",
+        "reason",
+        "old_reason",
+        "body AS repaired_body",
+        "original AS body",
     )
     with cached(changed):
         if not changed.isEmpty():

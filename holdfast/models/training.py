@@ -85,7 +85,7 @@ def fit_scorecard(
 def weight_covariance(
     rows: DataFrame, model: Scorecard, target: str, weight: str = "1", penalty: float = PENALTY
 ) -> np.ndarray:
-    """The sandwich covariance of the intercept and weights that ``fit_scorecard`` found on ``rows``."""
+    """The sandwich covariance of the intercept and weights of a model fitted on ``rows``."""
     size, chance = len(model.weights) + 1, model.probability()
     terms = rows.select(
         as_array(("1", *model.weights)).alias("x"),

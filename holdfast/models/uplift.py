@@ -7,8 +7,8 @@ then weighted by the chance of the treatment that they did not get (Li, Morgan a
 a second model learns the outcome with and without an email.
 
 Both models see a customer only as it stood before the period in which the emails were sent, so no
-input can have been changed by one. The estimate still rests on observation: it is biased by whatever
-led to a contact and is not among the inputs. Confirm it against a control group.
+input can have been changed by one. The estimate still rests on observation: it is biased by
+whatever led to a contact and is not among the inputs. Confirm it against a control group.
 """
 
 from __future__ import annotations

@@ -71,7 +71,9 @@ def customer_versions(customers: DataFrame) -> DataFrame:
         "state.profile.*",
         "state.created_at AS valid_from",
     )
-    ends = versions.selectExpr("customer_id", "version_no - 1 AS version_no", "valid_from AS valid_to")
+    ends = versions.selectExpr(
+        "customer_id", "version_no - 1 AS version_no", "valid_from AS valid_to"
+    )
     return versions.join(ends, ["customer_id", "version_no"], "left")
 
 

@@ -73,7 +73,9 @@ def top_merchants(transactions: DataFrame, limit: int = 20, counters: int = 10_0
         F.expr("count(*) AS lane_rows"),
     )
     named = "if(array_contains(top.item, spare.item), top, array_append(top, spare))"
-    summary = lanes.selectExpr(f"flatten(collect_list({named})) AS top", "sum(lane_rows) AS total_rows")
+    summary = lanes.selectExpr(
+        f"flatten(collect_list({named})) AS top", "sum(lane_rows) AS total_rows"
+    )
     ranked = "sort_array(transform(top, entry -> struct(-entry.count AS negated, entry.item)))"
     listed = summary.selectExpr("*", f"posexplode(slice({ranked}, 1, {limit})) AS (ahead, entry)")
     return listed.selectExpr(

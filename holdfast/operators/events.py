@@ -138,7 +138,9 @@ def _check_payloads(routed: DataFrame, routes: Sequence[str]) -> DataFrame:
         record=f"struct({values})",
         fault=f"CASE route {faults} ELSE reason END",
     )
-    return checked.selectExpr(*routed.drop("reason", "payload").columns, "fault AS reason", "record")
+    return checked.selectExpr(
+        *routed.drop("reason", "payload").columns, "fault AS reason", "record"
+    )
 
 
 def _typed(field: Field) -> str:

@@ -126,7 +126,9 @@ def outreach_coverage(
         .drop("spell")
     )
     daily = contacts.groupBy("customer_id", F.to_date("created_at").alias("day")).agg(
-        *map(F.expr, ("count(*) AS sent", "min(created_at) AS earliest", "max(created_at) AS latest"))
+        *map(
+            F.expr, ("count(*) AS sent", "min(created_at) AS earliest", "max(created_at) AS latest")
+        )
     )
     inside, start = "day BETWEEN first_day AND last_day", "CAST(first_day AS timestamp_ntz)"
     waited = f"CAST(min(earliest) FILTER (WHERE {inside}) - {start} AS DECIMAL(18, 6))"
@@ -150,8 +152,8 @@ def _daily_spans(facts: Bank, rules: ScoringRules) -> DataFrame:
     """Shares with the first day on which they count (``start``) and the first without (``end``)."""
 
     def span(column):
-        day = F.to_date(column)
-        return F.date_add(day, 1).alias("start"), F.date_add(day, rules.window.days + 1).alias("end")
+        start = F.date_add(F.to_date(column), 1)
+        return start.alias("start"), F.date_add(start, rules.window.days).alias("end")
 
     postings = relevant_postings(facts.transactions, rules.features)
     money = money_totals(postings.groupBy("account_id", *span("posting_date")))

@@ -85,7 +85,9 @@ def retention_batch(
     eligible = outside_cooldown(high, contacts, as_of, cooldown)
     order = [F.desc("churn_score"), F.asc("customer_id")]
     if first is not None:
-        eligible = eligible.join(first.selectExpr("customer_id", "1 AS turn"), "customer_id", "left")
+        eligible = eligible.join(
+            first.selectExpr("customer_id", "1 AS turn"), "customer_id", "left"
+        )
         order.insert(0, F.asc_nulls_last("turn"))
     return eligible.orderBy(*order).limit(cap).select(*high.columns)
 

@@ -34,7 +34,9 @@ def _parsed(text: Column) -> Column:
     """The JSON value of a text, or null unless it is one value and nothing more."""
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.format_string("[%s,%d]", text, seal)).try_cast("array<variant>")
-    return F.when(text.isNotNull() & (F.get(sealed, 1).try_cast("bigint") == seal), F.get(sealed, 0))
+    return F.when(
+        text.isNotNull() & (F.get(sealed, 1).try_cast("bigint") == seal), F.get(sealed, 0)
+    )
 
 
 def _only_element(value: Column) -> Column:

@@ -121,7 +121,8 @@ def best_hits(
     contenders = _contenders(documents, requests, set().union(*combinations), limit)
     newest = _newest(_filed(contenders, combinations), ["error_code", "demand"], limit)
     best_first = [F.round("score", 6).desc(), *_newest_first()]
-    ranked = top_per_key(_met(newest, requests, code_scores), ["request_id"], best_first, limit, "hit_rank")
+    hits = _met(newest, requests, code_scores)
+    ranked = top_per_key(hits, ["request_id"], best_first, limit, "hit_rank")
     return ranked.select(*HIT_COLUMNS, "attributes.*")
 
 
@@ -152,7 +153,8 @@ def affected_customers(
             F.expr(f"min(struct(TIMESTAMP_NTZ '1970-01-01' - event_timestamp, {ties})) AS latest"),
         )
     )
-    return per_customer.join(scores.select("customer_id", "risk_class"), "customer_id", "left").select(
+    tiers = scores.select("customer_id", "risk_class")
+    return per_customer.join(tiers, "customer_id", "left").select(
         "request_id",
         "customer_id",
         "risk_class",

@@ -28,7 +28,9 @@ class SemanticField:
         if self.kind not in KINDS or not self.description.strip():
             raise ValueError(f"{self.name} needs a description and a kind: {', '.join(KINDS)}")
         if self.aggregation not in (AGGREGATIONS if self.kind == "measure" else (None,)):
-            raise ValueError(f"{self.name}: unknown aggregation {self.aggregation!r} for a {self.kind}")
+            raise ValueError(
+                f"{self.name}: unknown aggregation {self.aggregation!r} for a {self.kind}"
+            )
 
 
 @dataclass(frozen=True)

@@ -58,7 +58,9 @@ class Folder:
         """Rename the files in this folder that end in ``old`` to end in ``new``."""
         for entry in self._files.listStatus(self._location):
             if (name := entry.getPath().getName()).endswith(old):
-                self._files.rename(entry.getPath(), (self / (name.removesuffix(old) + new))._location)
+                self._files.rename(
+                    entry.getPath(), (self / (name.removesuffix(old) + new))._location
+                )
 
     def size(self) -> int:
         """The bytes of all files at this location."""

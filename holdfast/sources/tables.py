@@ -94,7 +94,7 @@ class _BatchedTable:
         return True
 
     def _mark(self, writer: str, compacted: Mapping[str, list[int]]) -> tuple[int, int]:
-        """A writer's count of batches and its last number, by probing on from the compacted ones."""
+        """A writer's count of batches and last number, by probing on from the compacted ones."""
         known, number = compacted.get(writer, (0, -1))
         count, step = known, 1
         while step:
@@ -199,7 +199,7 @@ class AppendTable(_BatchedTable):
         return rows.where(F.to_date(self.spec.event_time).isin(wanted))
 
     def contents(self, periods: Column | None = None) -> tuple[DataFrame, Marks]:
-        """All rows, or those stored in some ``periods``, and the marks of just what they include."""
+        """All rows, or those of some ``periods``, and the marks of just what they include."""
         versions = self._versions.versions()
         loose, marks = self._loose(versions)
         parts = []
@@ -262,7 +262,7 @@ class KeyedTable(_BatchedTable):
         self._write_base(conform(rows, self.spec, utc_now()), marks)
 
     def upsert(self, rows: DataFrame, batch: str) -> bool:
-        """Insert or replace ``rows``, one per key, unless the table ``has`` the batch. True if new."""
+        """Insert or replace ``rows``, one per key, unless the batch is a replay. True if new."""
         turn = F.lit(sum(self.marks().values())).cast("long")
         rows = conform(rows, self.spec, utc_now()).withColumn("turn", turn)
         return self._store(batch, lambda target: rows.write.mode("append").parquet(target.path))
@@ -287,7 +287,9 @@ class KeyedTable(_BatchedTable):
         self, current: Sequence[Folder], upserts: Sequence[Folder], only: DataFrame | None = None
     ) -> DataFrame:
         if only is not None and current:
-            touched = only.select(self._bucket(current[0].read_note("layout")["buckets"])).distinct()
+            touched = only.select(
+                self._bucket(current[0].read_note("layout")["buckets"])
+            ).distinct()
             buckets = (current[0] / f"bucket={number}" for (number,) in touched.collect())
             current = [bucket for bucket in buckets if bucket.exists()]
         base = self.folder.scan(self.spec.ddl, current).selectExpr(*self.spec.columns)

@@ -59,7 +59,7 @@ class Warehouse:
             self.table(spec).attach(extract_path(data_dir, spec))
 
     def bank(self, since: datetime | None = None, until: datetime | None = None) -> Bank:
-        """The scoring tables as they stand, with the facts from ``since`` on and before ``until``."""
+        """The scoring tables, with only the facts from ``since`` on and before ``until``."""
         return Bank(*(self.table(spec).read(since, until) for spec in SCORING_TABLES))
 
     def marks(self) -> dict[str, Marks]:

@@ -98,6 +98,7 @@ def _outcomes(entered: DataFrame, contacted: DataFrame, resting: DataFrame) -> D
             "old_class",
             "churn_score",
             """CASE WHEN intervention_id IS NOT NULL THEN 'contacted'
-                    WHEN last_contact_at IS NOT NULL THEN 'cooldown' ELSE 'waiting' END AS outcome""",
+                    WHEN last_contact_at IS NOT NULL THEN 'cooldown'
+                    ELSE 'waiting' END AS outcome""",
         )
     )

@@ -12,7 +12,17 @@ from holdfast.operators.estimates import sample_customers, top_merchants
 from holdfast.operators.features import FEATURES
 from holdfast.plans import analysis
 from holdfast.schemas import CUSTOMERS, LOGS, TRANSACTIONS
-from tests.support import DAY, by_key, customer, extract_rows, frame, physical_plan, records, stated, values
+from tests.support import (
+    DAY,
+    by_key,
+    customer,
+    extract_rows,
+    frame,
+    physical_plan,
+    records,
+    stated,
+    values,
+)
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])

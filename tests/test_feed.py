@@ -101,7 +101,9 @@ def test_a_stream_that_began_on_a_small_backlog_spreads_a_large_batch(spark, fol
     tasks = []
     arrive(1)
     messages = feed.read_feed(spark, str(tmp_path / "feed"))
-    job = start(messages, lambda rows, _: tasks.append(rows.rdd.getNumPartitions()), folder, MINUTE / 20)
+    job = start(
+        messages, lambda rows, _: tasks.append(rows.rdd.getNumPartitions()), folder, MINUTE / 20
+    )
     try:
         job.processAllAvailable()
         arrive(32)

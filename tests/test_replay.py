@@ -49,11 +49,17 @@ def repaired(body: str | None) -> str | None:
 
 
 def test_each_rule_is_applied_once_and_nothing_else_changes(spark):
-    bodies = [None, "", "[[{}]]", "[1, 2]", "[null]", '["a"]', "[{}] x", '{"a":  1}', '[{"a": null}]']
+    bodies = [
+        None, "", "[[{}]]", "[1, 2]", "[null]", '["a"]', "[{}] x", '{"a":  1}', '[{"a": null}]'
+    ]
     payloads = [[{"a": 1}], [[{}]], ["{}"], '{"a": 1}', "[{}]", "{} x", [None], [1, 2]]
-    bodies += [envelope(kind, payload) for kind in (" txn\t", "LOG", 7, None) for payload in payloads]
+    bodies += [
+        envelope(kind, payload) for kind in (" txn\t", "LOG", 7, None) for payload in payloads
+    ]
     messages = frame(spark, MESSAGES, message_rows(bodies))
-    found = values(messages.withColumn("body", repair_envelope(F.col("body"))), "msg_offset", "body")
+    found = values(
+        messages.withColumn("body", repair_envelope(F.col("body"))), "msg_offset", "body"
+    )
     assert found == list(enumerate(map(repaired, bodies)))
 
 

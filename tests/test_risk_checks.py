@@ -38,7 +38,9 @@ def test_entering_customers_go_first_and_a_quiet_check_drafts_nothing(warehouse,
     refresh(warehouse, AS_OF, SILENT_IS_HIGH)
 
     def check(day, *newcomers):
-        deliver(tmp_path / "feed", message_rows(envelope("USER", customer(one)) for one in newcomers))
+        deliver(
+            tmp_path / "feed", message_rows(envelope("USER", customer(one)) for one in newcomers)
+        )
         policy, feed = RetentionPolicy(offline_writer, cap=2), str(tmp_path / "feed")
         attempt = partial(check_risk, warehouse, feed, AS_OF + day * DAY, policy, SILENT_IS_HIGH)
         if day == 1:

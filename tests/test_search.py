@@ -51,7 +51,9 @@ def test_scores_follow_the_formula_and_text_is_only_data(spark, warehouse):
 
 def test_a_narrow_search_scans_only_its_codes_and_says_who_was_hit(spark, warehouse, monkeypatch):
     add_logs(warehouse, "logs", "ERR_DNS", "ERR_DNS", "ERR_500", "ERR_DNS")
-    asked = {"request_id": 1, "search_text": "dns", "customer_id": "C1", "not_before": AS_OF - 2 * DAY}
+    asked = {
+        "request_id": 1, "search_text": "dns", "customer_id": "C1", "not_before": AS_OF - 2 * DAY
+    }
     index, requests = SearchIndex(warehouse).build(), frame(spark, SEARCH_REQUESTS, [asked])
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         hits = search(index, requests, before=AS_OF)

@@ -28,9 +28,11 @@ def test_the_catalog_counts_what_the_tables_hold(spark, awkward_dir):
 
 
 def test_fields_that_are_added_to_the_file_can_be_evaluated(spark):
-    added = """{ name = "who", kind = "dimension", column = "customer_id", description = "id" },
-    { name = "worst", kind = "measure", column = "churn_score", aggregation = "max", description = "top" },
-    { name = "emails_sent","""
+    added = (
+        '{ name = "who", kind = "dimension", column = "customer_id", description = "the id" },'
+        '{ name = "worst", kind = "measure", column = "churn_score", aggregation = "max",'
+        ' description = "the highest score" }, { name = "emails_sent",'
+    )
     model = SemanticModel.from_toml(STANDARD_TEXT.replace('{ name = "emails_sent",', added))
     log = frame(spark, CONTACTS, [contact(AS_OF, churn_score=score) for score in (0.7, 0.9)])
     found = metrics({"interventions": log}, ["worst"], ["who"], model=model)

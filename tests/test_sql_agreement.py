@@ -43,5 +43,5 @@ def test_query_agrees_with_its_sql(spark, name, sample_dir, awkward_dir, empty_d
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
 def test_query_without_sql_accepts_empty_tables(spark, empty_dir, name):
-    fixed_rows = {"bootstrap_tables": 12, "learned_signal_weights": 6}
+    fixed_rows = {"bootstrap_tables": 12, "learned_signal_weights": 6, "semantic_catalog": 23}
     assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)

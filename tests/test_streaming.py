@@ -198,7 +198,10 @@ def test_live_scores_decode_once_and_follow_custom_rules_on_a_hot_account(spark,
     warehouse.table(TRANSACTIONS).append(frame(spark, TRANSACTIONS, wires[:1]), "start")
     deliver(feed, message_rows(envelope("TXN", row) for row in wires[1:]))
     exactly_1500 = ScoringRules(
-        (Signal("many", "txn_count_30d", ">", 1499, 40), Signal("few", "txn_count_30d", "<", 1501, 40))
+        (
+            Signal("many", "txn_count_30d", ">", 1499, 40),
+            Signal("few", "txn_count_30d", "<", 1501, 40),
+        )
     )
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         messages = read_feed(spark, str(feed))
