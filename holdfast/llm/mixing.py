@@ -16,6 +16,7 @@ from holdfast.operators.relational import running_before, splittable_join
 
 # Never null, and ordered like the sources by code point, with the null source last.
 _SOURCE_KEY = "coalesce(concat('+', source), '-') AS source_key"
+_DRAWABLE = "size > 0 AND priority > 0 AND priority < double('inf')"
 _RANK_BLOCKS = 2**16
 _BLOCKS_PER_DOUBLING = 256
 
@@ -63,14 +64,13 @@ def mix_sources(
     sized = staged(sized.selectExpr("*", _SOURCE_KEY), "sizes")
     sources = staged(_targets(sized, weights, epochs, max_copies), "targets")
 
-    drawable = "size > 0 AND priority > 0 AND priority < double('inf')"
-    claims = sized.where(drawable).selectExpr(
+    claims = sized.where(_DRAWABLE).selectExpr(
         "source_key", "1 / priority AS full_at", "size AS cap", "priority * size AS weight"
     )
-    levels = _fill_levels(claims, sources.selectExpr("source_key", "source_size - rest AS spare"))
+    levels = _fill_levels(claims, sources.selectExpr("source_key", "drawable - rest AS spare"))
     plans = sources.join(levels, "source_key", "left")
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2**52
-    inclusion = F.expr(f"if({drawable} AND rest > 0, least(1, level * priority), 0)")
+    inclusion = F.expr(f"if({_DRAWABLE} AND rest > 0, least(1, level * priority), 0)")
     drawn = splittable_join(sized, plans, ["source_key"]).withColumns(
         {"inclusion": inclusion, "uniform": uniform}
     )
@@ -105,7 +105,9 @@ def _targets(sized: DataFrame, weights: DataFrame, epochs: float, max_copies: in
     listed = listed.groupBy("source_key").agg(F.sum("weight").alias("weight"))
     sources = staged(
         sized.groupBy("source_key")
-        .agg(F.sum("size").alias("source_size"))
+        .agg(
+            *map(F.expr, ("sum(size) AS source_size", f"sum(if({_DRAWABLE}, size, 0)) AS drawable"))
+        )
         .join(listed, "source_key", "left")
         .withColumn("cap", F.expr(f"if(weight > 0, {int(max_copies)} * source_size, 0)")),
         "sources",

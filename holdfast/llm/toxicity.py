@@ -58,18 +58,17 @@ def fit_toxicity(
 
     The fit uses a repeatable sample of whole documents, half of them toxic if there are enough: at
     most ``max_documents`` with at most ``max_bytes`` of text. Null labels and labels of unknown
-    documents are ignored, and a document labelled both ways counts as toxic. Without a toxic
-    example, everything scores near 0.
+    documents are ignored, and a document labelled both ways counts as toxic. Without a word
+    that marks several toxic documents, everything scores near 0.
     """
     if max_documents > 2**_DOCUMENT_BITS:
         raise ValueError(f"at most {2**_DOCUMENT_BITS} documents can be sampled")
     sample = _sample(documents(docs), labels, max_documents // 2, max_bytes // 2)
     toxic = sample["toxic"].to_numpy()
-    if not toxic.any():
-        return ToxicityModel(ChainCrf(), np.array([-9.0, 0, 0, 0]))
     chunks = text_chunks(sample.combine_chunks().to_batches(), _BATCH_BYTES)
     batches = [split_words(utf8(chunk["text"]), TERM, fold_case=True) for chunk in chunks]
-    cues = _toxic_cues(batches, toxic)
+    if not toxic.any() or not len(cues := _toxic_cues(batches, toxic)):
+        return ToxicityModel(ChainCrf(), np.array([-9.0, 0, 0, 0]))
     tagged = [(words, np.isin(_cues_of(words), cues).any(axis=0)) for words in batches]
     tagger = ChainCrf.fit(tagged, steps)
     evidence = np.concatenate([_evidence(words, tagger.marginals(words)) for words in batches])

@@ -75,7 +75,7 @@ def test_certain_spans_equal_the_plain_patterns(spark, detector, sample_dir):
     pieces = ["4111 1111-1111 1111", "+1 (555) ", "a@b.c", "_x@y", "1.2", ".255", ".0256", ".007"]
     pieces += [" ", "-", ".", "0", "555-0100", "é", "😀", "\n", "@", "+"]
     made_up = ["".join(draw.choices(pieces, k=14)) for _ in range(1500)]
-    long = ["7" * 200_000, "1 " * 100_000, "a@" + "b." * 50_000, "é 10.0.0.1 " * 3000]
+    long = ["7" * 8000, "1 " * 100_000, "a@" + "b." * 50_000, "é 10.0.0.1 " * 3000]
     texts = with_odd_texts([*made_up, *long, *sample_texts(sample_dir).values()])
     found = find_personal_data(corpus(spark, texts), detector).where("certain")
     expected = sorted(
@@ -84,6 +84,12 @@ def test_certain_spans_equal_the_plain_patterns(spark, detector, sample_dir):
     assert values(found, "doc_id", "kind", "start", "end") == expected
 
 
+def test_a_megabyte_of_one_character_class_takes_linear_time(spark, detector):
+    texts = dict(enumerate(f"{unit * 10**6} a@b.example" for unit in ("7", "x", "+", ":", "=")))
+    found = find_personal_data(corpus(spark, texts), detector).where("certain")
+    assert per_document(found, "start") == dict.fromkeys(texts, 10**6 + 1)
+
+
 def test_the_model_is_right_on_held_out_examples(spark, detector):
     rows = examples(2, 300)
     found = find_personal_data(table(spark, ANNOTATED, rows), detector)
