@@ -17,7 +17,7 @@ from holdfast.operators.relational import running_before, splittable_join
 # Never null, and ordered like the sources by code point, with the null source last.
 _SOURCE_KEY = "coalesce(concat('+', source), '-') AS source_key"
 _DRAWABLE = "size > 0 AND priority > 0 AND priority < double('inf')"
-_RANK_BLOCKS = 2**16
+_RANK_BLOCKS = 256
 _BLOCKS_PER_DOUBLING = 256
 
 
@@ -150,8 +150,14 @@ def _level(spare: Column) -> Column:
 def _words_ranked_before(drawn: DataFrame) -> DataFrame:
     """Add ``size_before``: the words of the source's documents that have a lower Pareto rank."""
     # The ratio q of the two odds, as q / (1 + q): the same order, but within 0 and 1.
-    rank = "uniform * (1 - inclusion) / (uniform * (1 - inclusion) + (1 - uniform) * inclusion)"
+    ratio = "uniform * (1 - inclusion) / (uniform * (1 - inclusion) + (1 - uniform) * inclusion)"
+    # Certain and impossible documents would tie at the two ends, so they are spread beyond them.
+    rank = f"CASE inclusion WHEN 1 THEN -uniform WHEN 0 THEN 1 + uniform ELSE {ratio} END"
     ranked = drawn.selectExpr(
-        "*", f"int({rank} * {_RANK_BLOCKS}) AS block", f"struct({rank}, doc_id) AS place"
+        "*",
+        f"int({rank} * {_RANK_BLOCKS}) AS wide_block",
+        f"int({rank} * {_RANK_BLOCKS**2}) AS block",
+        f"struct({rank}, doc_id) AS place",
     )
-    return running_before(staged(ranked, "ranks"), ["source_key"], ["block", "place"], ["size"])
+    path = ["wide_block", "block", "place"]
+    return running_before(staged(ranked, "ranks"), ["source_key"], path, sums=["size"])
