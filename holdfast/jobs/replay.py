@@ -72,7 +72,8 @@ def recovered_messages(replays: DataFrame) -> DataFrame:
 
 def _deliver_latest(warehouse: Warehouse) -> None:
     replays = warehouse.table(REPLAYS)
-    if (number := replays.last_number(_WRITER)) < 0:
+    number = replays.last_number(_WRITER)
+    if all(warehouse.table(spec).last_number(_WRITER) == number for spec in ROUTES.values()):
         return
     decoded = recovered_messages(replays.added({_WRITER: number}, {_WRITER: number + 1}))
 
