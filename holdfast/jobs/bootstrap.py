@@ -78,7 +78,7 @@ def load_extract(
             F.to_json(F.struct(*spec.columns), JSON_OPTIONS).alias("row_json"),
         )
         quarantine.append(invalid, batch)
-        quarantined = quarantine.read_batches([batch]).count()
+        quarantined = quarantine.added({}, {batch: 1}).count()
         rows = rows.where(fault.isNull())
     warehouse.table(spec).append(rows, batch)
     return quarantined
