@@ -30,7 +30,7 @@ from holdfast.llm.arrays import (
     unpack,
 )
 from holdfast.llm.corpus import TERM, documents, frugally, staged, text_bytes
-from holdfast.llm.words import slices_by_size, split_words, text_chunks, utf8
+from holdfast.llm.words import CHUNK_BYTES, slices_by_size, split_words, text_chunks, utf8
 from holdfast.operators.relational import stack
 from holdfast.session import defaults
 from holdfast.sources.folders import Folder
@@ -47,11 +47,19 @@ _FEW_SEGMENTS_AT_A_TIME = {
     "spark.sql.parquet.columnarReaderBatchSize": "2",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
 }
-_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 8, "parquet.enable.dictionary": False}
+# A page to a segment, so that the writer buffers little. Hashes and positions do not compress.
+_SMALL_PAGES = {
+    "compression": "none",
+    "parquet.block.row.count.limit": 8,
+    "parquet.page.row.count.limit": 1,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.column.statistics.enabled": False,
+    "parquet.enable.dictionary": False,
+}
 _CANDIDATES_AT_A_TIME = 2**19
 
 
-def build_index(docs: DataFrame, folder: Folder, segment_bytes: int = 4 * 2**20) -> DataFrame:
+def build_index(docs: DataFrame, folder: Folder, segment_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Store the postings of every term of every document in the new ``folder``, and open it.
 
     A null or empty text is indexed as a document without words. Null or repeated ids, other
@@ -61,7 +69,7 @@ def build_index(docs: DataFrame, folder: Folder, segment_bytes: int = 4 * 2**20)
         lambda batches: map(_invert, text_chunks(batches, segment_bytes)), _SEGMENT
     )
     with frugally(folder.spark), folder.publishing() as staging:
-        segments.write.options(**_SMALL_ROW_GROUPS).parquet(staging.path, mode="append")
+        segments.write.options(**_SMALL_PAGES).parquet(staging.path, mode="append")
     return open_index(folder)
 
 
