@@ -21,6 +21,8 @@ _WHILE_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch is held several times over outside the heap, and tasks work on less than this anyway.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # A task that packs rows and is run again on another row order must not mix with its first run.
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
 
 
