@@ -106,7 +106,8 @@ def find_phrases(
     found = []
     for block_no in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block_no)
-        phrases = spark.sparkContext.broadcast(_Phrases.of(block.toArrow(), window).__dict__)
+        # Plain values only: a broadcast object's class would have to be installed on the executors.
+        phrases = spark.sparkContext.broadcast(vars(_Phrases.of(block.toArrow(), window)))
         matches = index.mapInArrow(partial(_search, phrases=phrases, max_gaps=max_gaps), _MATCH)
         with defaults(spark, _FEW_SEGMENTS_AT_A_TIME):
             found.append(staged(matches, "phrase-matches"))

@@ -21,7 +21,7 @@ from holdfast.llm.warc import read_archives, write_archives
 from holdfast.sources.folders import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
-# The time given to pages that state none of their own.
+# Pages state no time of their own, so all are archived under this one.
 CRAWL_TIME = datetime(2024, 1, 31)
 # The fifth of the documents whose labels are kept back, to measure accuracy on.
 HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"

@@ -12,7 +12,7 @@ And a bucket folds equal super-k-mers together as they arrive.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Generator, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, pairwise
@@ -72,12 +72,13 @@ def repeated_spans(docs: DataFrame, window: int = 20, bucket_bytes: int = 6 * 2*
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(_REPLICATION * text_bytes(docs) // bucket_bytes, 4 * partitions)
     scan = partial(_Scan, window=window, n_buckets=n_buckets)
-    divided = context.broadcast(_divided_buckets(docs, scan, bucket_bytes))
+    divided = context.broadcast(_divided_buckets(docs, scan, window, bucket_bytes))
+    receive = partial(_receive, window=window, fold_bytes=3 * bucket_bytes)
     spans = (
         docs.mapInArrow(partial(_send, scan=scan, divided=divided), _PACKET)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_receive, window=window), "doc_id bigint, first int, end int")
+        .mapInArrow(receive, "doc_id bigint, first int, end int")
         .groupBy("doc_id")
         .agg(*(F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("first", "end")))
         .selectExpr("doc_id", *_UNION_OF_SPANS)
@@ -180,8 +181,17 @@ class _Scan:
         )
 
 
-def _divided_buckets(docs: DataFrame, scan: partial, bucket_bytes: int) -> tuple[np.ndarray, ...]:
-    """The buckets with several times the usual load, ascending, and how many parts each needs."""
+Scanner = Callable[[pa.RecordBatch], _Scan]
+
+
+def _divided_buckets(
+    docs: DataFrame, scan: Scanner, window: int, bucket_bytes: int
+) -> tuple[np.ndarray, ...]:
+    """The buckets with several times the usual load, ascending, and how many parts each needs.
+
+    Windows that travel alone repeat each word ``window`` times, so a bucket of the usual load would
+    need ``window / _REPLICATION`` parts.
+    """
     schema = pa.schema([("bucket", pa.int64()), ("load", pa.int64())])
 
     def weigh(batches: Batches) -> Batches:
@@ -194,20 +204,21 @@ def _divided_buckets(docs: DataFrame, scan: partial, bucket_bytes: int) -> tuple
     heavy = (
         loads.groupBy("bucket")
         .agg(F.ceil(F.sum("load") / bucket_bytes).alias("parts"))
-        .where(F.col("parts") > max(scan.keywords["window"], _REPLICATION))
+        .where(F.col("parts") > max(window, _REPLICATION))
         .orderBy(F.desc("parts"), "bucket")
         .limit(_MAX_DIVIDED_BUCKETS)
     )
     return tuple(column.to_numpy() for column in heavy.toArrow().sort_by("bucket").columns)
 
 
-def _send(batches: Batches, scan: partial, divided: Broadcast) -> Batches:
+def _send(batches: Batches, scan: Scanner, divided: Broadcast) -> Batches:
     for windows in map(scan, text_chunks(batches)):
         windows.divide(*divided.value)
         yield windows.packets()
 
 
-def _receive(batches: Batches, window: int, fold_bytes: int = 16 * 2**20) -> Batches:
+def _receive(batches: Batches, window: int, fold_bytes: int) -> Batches:
+    """The spans of each bucket's repeats. Copies are folded away after every ``fold_bytes``."""
     for bucket in groups_of(batches, "bucket"):
         held, size = [], 0
         for kmers in _unpacked(bucket, fold_bytes):

@@ -56,7 +56,7 @@ _CAPTURE = pa.schema(
 def write_archives(
     pages: DataFrame,
     folder: Folder,
-    crawled_at: datetime,
+    fetched_at: datetime | Column,
     min_revisit_bytes: int = 100,
     records_per_archive: int = 10_000,
 ) -> None:
@@ -64,14 +64,15 @@ def write_archives(
 
     The payload is the html in UTF-8, empty if null. Of the pages with one payload of at least
     ``min_revisit_bytes``, the smallest id is a ``response`` and the others are ``revisit`` records
-    that refer to it. A page's time is its ``fetched_at`` in UTC, or ``crawled_at`` if it has none.
+    that refer to it. ``fetched_at`` is one time for all, or a column of zone-less UTC times in
+    which null stands for the start of 1970.
 
     A null url gives a record without a target; blanks and control characters in one are
     percent-encoded. A row without an id is not archived, rows that share one are the page with the
     greatest html, other columns are ignored, and no pages give a folder without records.
     """
-    fetched_at = F.col("fetched_at") if "fetched_at" in pages.columns else F.lit(None)
-    moment = F.coalesce(fetched_at.try_cast("timestamp_ntz"), instant(crawled_at))
+    moment = instant(fetched_at) if isinstance(fetched_at, datetime) else fetched_at
+    moment = F.coalesce(moment.cast("timestamp_ntz"), instant(datetime(1970, 1, 1)))
     pages = one_row_per_id(
         pages.select(
             F.col("page_id").cast("long").alias("page_id"),

@@ -6,14 +6,19 @@ The insults are made up.
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from holdfast.llm import queries
+from holdfast.llm.candidate_spans import KINDS
 from holdfast.llm.corpus import staged
+from holdfast.llm.fingerprints import fingerprint, idf_lexicon
+from holdfast.llm.personal_data import Detector, find_personal_data
 from tests.llm.support import ODD_TEXTS, corpus, per_document, prose, table, words_of
+from tests.support import physical_plan
 
 FOOTER = "Made with care by the people of example.org"
 
@@ -83,3 +88,15 @@ def test_every_stage_removes_what_was_planted_for_it(spark, tmp_path):
 )
 def test_empty_tables_give_no_rows(spark, no_rows, query):
     assert query(spark, no_rows).collect() == []
+
+
+def test_built_in_operators_run_no_python_and_pair_no_rows(spark, sample_dir, written_plans):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    results = [
+        queries.source_mix(spark, sample_dir),
+        queries.license_labels(spark, sample_dir),
+        fingerprint(docs, idf_lexicon(docs)),
+        find_personal_data(docs, Detector((0.0,), 0, 1, dict.fromkeys(KINDS, 0.5))),
+    ]
+    plans = "\n".join([*map(physical_plan, results), *written_plans])
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)

@@ -93,7 +93,8 @@ def test_histories_are_in_one_order_although_a_url_fills_several_ranges(spark, f
     urls = ["http://hot.example"] * 30 + [f"http://site{n % 7}.example/{n}" for n in range(40)]
     times = [CRAWL + timedelta(milliseconds=250 * n) for n in draw.sample(range(9000), 1200)]
     rows = [(n, draw.choice(urls), draw.choice("ab"), time) for n, time in enumerate(times)]
-    write_archives(table(spark, f"{PAGES}, fetched_at timestamp_ntz", rows), folder, CRAWL)
+    pages = table(spark, f"{PAGES}, time timestamp_ntz", rows)
+    write_archives(pages, folder, pages.time)
     index = merge_captures(read_archives(folder), run_lines=90, block_lines=3)
     found = records(capture_histories(index).orderBy("range_no", "place"))
 
