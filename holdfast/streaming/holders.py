@@ -17,8 +17,8 @@ _HOLDERS = TableSpec.of("holders", account_id="string", customer_id="string").ke
 def holders_for(warehouse: Warehouse, job: str) -> KeyedTable:
     """A job's own copy of the account holders, made again whenever the accounts have grown."""
     holders = warehouse.keyed_table(replace(_HOLDERS, name=f"{job}_holders"))
-    accounts, marks = warehouse.table(ACCOUNTS).contents()
-    state = numbered("accounts", sum(marks.values()))
+    accounts = warehouse.table(ACCOUNTS)
+    state = numbered("accounts", sum(accounts.marks().values()))
     if not holders.has(state):
-        holders.replace(account_holders(accounts), state)
+        holders.replace(account_holders(accounts.read()), state)
     return holders

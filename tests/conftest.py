@@ -6,12 +6,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from holdfast.session import build_session
 from holdfast.sources.folders import Folder
 from holdfast.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_extracts
-from tests.support import write_extracts
+from tests.support import physical_plan, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +67,16 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Gathers the physical plan of every table that the test has Spark write."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

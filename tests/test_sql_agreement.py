@@ -28,14 +28,14 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_agrees_with_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
+def test_query_agrees_with_its_sql(spark, name, sample_dir, awkward_dir, empty_dir, written_plans):
     def check(data_dir: str) -> None:
         expected = stated(data_dir, name)
         assert expected.num_rows or data_dir == empty_dir
         # Each folder gets a session of its own, because some queries register a view.
         result = QUERIES[name](spark.newSession(), data_dir)
         assert_same(result, expected, ordered=name in RANKED_LISTS)
-        plan = physical_plan(result)
+        plan = "\n".join([physical_plan(result), *written_plans])
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
     for_each(spark, check, [sample_dir, awkward_dir, empty_dir])
