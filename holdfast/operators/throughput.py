@@ -47,13 +47,11 @@ def flush_counts(decoded: DataFrame, interval: timedelta, flush_rows: int) -> Da
         F.expr("count(*) AS messages"),
         *(F.expr(f"{count} AS {name}") for name, count in per_kind.items()),
     )
-    flushes = checkpointed(flushes).withColumns(
-        {
-            "hour": slot_number("slot_start", timedelta(hours=1)),
-            "flush": F.struct("slot_start", "flush_no"),
-        }
+    flushes = checkpointed(flushes).withColumn(
+        "hour", slot_number("slot_start", timedelta(hours=1))
     )
-    return running_before(flushes, [], ["hour", "flush"], sums=["messages"]).selectExpr(
+    path = ["hour", "slot_start", "flush_no"]
+    return running_before(flushes, [], path, sums=["messages"]).selectExpr(
         "slot_start", "flush_no", *per_kind, "messages_before + messages AS running_total"
     )
 

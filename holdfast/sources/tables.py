@@ -21,6 +21,8 @@ from holdfast.operators.relational import first_per_key, stack
 from holdfast.schemas import TableSpec
 from holdfast.sources.folders import Folder
 
+BUCKETS_SETTING = "spark.holdfast.table.buckets"
+
 # For each writer of a table, how many batches it has stored.
 Marks = Mapping[str, int]
 
@@ -243,8 +245,8 @@ class KeyedTable(_BatchedTable):
     """A table with one row per key that takes upserts, from one job at a time.
 
     An upsert writes only its own rows, and a read lays them over the base until ``compact`` folds
-    them in. The base is partitioned by a hash of the first column, into as many buckets as the
-    session that wrote it had shuffle partitions.
+    them in. The base is partitioned by a hash of the first column, into as many buckets as
+    ``BUCKETS_SETTING`` says when it is written, or else one for each core.
     """
 
     def __init__(self, folder: Folder, spec: TableSpec) -> None:
@@ -303,7 +305,8 @@ class KeyedTable(_BatchedTable):
         return _match(base, changes.select(*self.keys), "left_anti").unionByName(latest)
 
     def _write_base(self, rows: DataFrame, marks: Mapping[str, tuple[int, int]]) -> None:
-        buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        buckets = int(rows.sparkSession.conf.get(BUCKETS_SETTING, str(cores)))
         dealt = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
         with self._versions.publishing() as staging:
             dealt.write.partitionBy("bucket").mode("append").parquet(staging.path)

@@ -25,6 +25,7 @@ from tests.support import (
     frame,
     physical_plan,
     posting,
+    settings,
     values,
 )
 
@@ -182,7 +183,8 @@ def test_the_latest_upsert_wins_before_and_after_compaction(spark, folder):
 
 def test_looking_up_a_key_opens_only_its_bucket(spark, folder):
     table = KeyedTable(folder, PAIRS)
-    table.replace(pairs(spark, {str(number): number for number in range(2000)}))
+    with settings(spark, {"spark.holdfast.table.buckets": "8"}):
+        table.replace(pairs(spark, {str(number): number for number in range(2000)}))
     found = table.read(only=pairs(spark, {"7": 0}))
     assert values(found, "value") == [7]
     assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 8)
