@@ -12,10 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.cli import main
 from holdfast.jobs.serving import REPORTS
 from holdfast.schemas import CONTACTS, LOGS, MESSAGES
+from holdfast.semantic_model import STANDARD_TEXT
 from holdfast.sources.warehouse import Warehouse
 from tests.support import (
+    AS_OF,
+    DAY,
     app_log,
     assert_same,
+    by_key,
     deliver,
     envelope,
     extract_rows,
@@ -159,6 +163,30 @@ def test_a_warehouse_is_replayed_into_another_and_worked_on(
     assert copy.table(CONTACTS).read().count() == 2 + 3 + 4
 
 
+def test_risks_are_checked_rejects_replayed_and_customers_read_as_of_a_time(
+    run, result_of, sample_dir, tmp_path, capsys
+):
+    root, feed, moment = tmp_path / "bank", f"{sample_dir}/topic_messages.parquet", AS_OF + DAY
+    run("attach", root, sample_dir, "--with-contacts")
+    run("refresh", root, "--as-of", AS_OF)
+    outcomes = result_of("check", root, feed, "--as-of", "2024-02-03", "--fixed-text", "--cap", 1)
+    assert values(outcomes, "outcome").count("contacted") == 1
+
+    run("replay", root)
+    recovered = int(capsys.readouterr().out.split()[1])
+    left = result_of("sql", root, "SELECT * FROM rejects").count()
+    assert 0 < recovered == stated(sample_dir, "rejected_events").num_rows - left
+
+    versions = by_key(result_of("history", root, "--as-of", moment)).values()
+    assert all(
+        (row["valid_from"] or moment) <= moment < (row["valid_to"] or moment + DAY)
+        for row in versions
+    )
+    assert len(versions) >= stated(sample_dir, "current_customers").num_rows
+    (model := tmp_path / "model.toml").write_text(STANDARD_TEXT.replace("app errors met", "faults"))
+    assert "faults" in values(result_of("catalog", root, "--model", model), "description")
+
+
 def test_a_ready_made_query_is_shown(run, sample_dir, capsys):
     run("query", "emails_sent_today", sample_dir, "--as-of", "2999-01-01")
     assert "|0 " in capsys.readouterr().out
