@@ -173,7 +173,7 @@ def test_risks_are_checked_rejects_replayed_and_customers_read_as_of_a_time(
     assert values(outcomes, "outcome").count("contacted") == 1
 
     run("replay", root)
-    recovered = int(capsys.readouterr().out.split()[1])
+    recovered = int(capsys.readouterr().out.split()[-2])
     left = result_of("sql", root, "SELECT * FROM rejects").count()
     assert 0 < recovered == stated(sample_dir, "rejected_events").num_rows - left
 
