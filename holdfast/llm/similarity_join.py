@@ -32,7 +32,7 @@ from holdfast.operators.relational import first_per_key, splittable_join, stack
 
 _LINK = pa.schema([("high", pa.int64()), ("low", pa.int64()), ("jaccard", pa.float64())])
 # What a set weighs in a shard. The constant also bounds the number of tiny sets in one.
-_WEIGHT = "size(shared) + 64"
+_WEIGHT = "n_shared + 64"
 
 
 class JaccardJoin:
@@ -58,7 +58,11 @@ class JaccardJoin:
             raise ValueError("the threshold must lie above 0 and at most at 1")
         self._threshold, self._shard_postings = threshold, shard_postings
         self._sets = shingle_sets(docs, width, threshold, block_bytes)
-        searched = first_per_key(self._sets.where("size(shared) > 0"), ["signature"], ["doc_id"])
+        # Measured ahead of the shuffle, so that weighing the anchors moves no shingles.
+        measured = self._sets.withColumns(
+            {"n_shared": F.size("shared"), "anchor": F.array_min("shared")}
+        )
+        searched = first_per_key(measured.where("n_shared > 0"), ["signature"], ["doc_id"])
         self._indexed = staged(self._in_shards(searched), "shards")
 
     def classes(self) -> DataFrame:
@@ -94,11 +98,11 @@ class JaccardJoin:
 
         Searching in the sibling too ties together a group that fills many shards.
         """
-        anchored = sets.withColumn("anchor", F.array_min("shared"))
-        crowded = decisions(self._parts(anchored, "anchor").where("parts > 1"), "crowded-anchors")
-        return splittable_join(anchored, crowded, ["anchor"], "left").selectExpr(
+        crowded = decisions(self._parts(sets, "anchor").where("parts > 1"), "crowded-anchors")
+        return splittable_join(sets, crowded, ["anchor"], "left").selectExpr(
             "doc_id",
             "n_shingles",
+            "n_shared",
             "shared",
             "xxhash64(anchor, pmod(xxhash64(doc_id, 1), parts)) AS shard",
             "xxhash64(anchor, pmod(xxhash64(doc_id, 2), parts)) AS sibling",
@@ -133,9 +137,7 @@ class JaccardJoin:
         least_overlap = f"({part} * n_shingles + {whole - 1}) div {whole}"
         rarest = f"slice(shared, 1, int(size(shared) - {least_overlap} + 1))"
         owner = ("doc_id", "shard", "group", "n_shingles")
-        postings = sets.selectExpr(
-            *owner, "size(shared) AS n_shared", f"posexplode({rarest}) AS (rarer, shingle)"
-        )
+        postings = sets.selectExpr(*owner, "n_shared", f"posexplode({rarest}) AS (rarer, shingle)")
         places = postings.groupBy("shingle", "shard").agg(
             *map(F.expr, ("min(group) AS low", "max(group) AS high", "count(*) AS holders"))
         )
