@@ -1,4 +1,4 @@
-"""Two ways to compute rows once, both of which survive the loss of an executor."""
+"""Ways to compute rows once, all of which survive the loss of an executor."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from holdfast.session import defaults, shared_path
+from holdfast.sources.folders import Folder
 
 # Lets Spark merge the small partitions of a cached result, as it does for any other.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -33,3 +34,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` as a table in the shared folder for the length of a block.
+
+    Use this in place of ``cached`` in a chain of steps. A cached result carries its plan into every
+    plan that reads it, so the plans of a chain multiply in size. A table is one scan of known size.
+    """
+    spark = rows.sparkSession
+    with Folder(spark, shared_path(spark)).workspace() as folder:
+        yield (folder / "rows").store(rows)

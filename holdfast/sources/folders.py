@@ -124,6 +124,16 @@ class Folder:
             self._files.delete(staging._location, True)
             raise
 
+    @contextmanager
+    def workspace(self) -> Iterator[Folder]:
+        """Make a new folder below this one, and remove that folder when the block ends."""
+        made = self / f"holdfast-work-{uuid4().hex}"
+        made.create()
+        try:
+            yield made
+        finally:
+            self._files.delete(made._location, True)
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

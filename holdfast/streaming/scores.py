@@ -18,7 +18,7 @@ from holdfast.jobs.parallel import for_each
 from holdfast.operators.events import accepted_rows, decode_messages
 from holdfast.operators.evidence import evidence_in, score_totals, totals_of
 from holdfast.operators.features import add_up, relevant_postings
-from holdfast.operators.materialize import cached
+from holdfast.operators.materialize import cached, stored
 from holdfast.operators.scoring import STANDARD_RULES, ScoringRules
 from holdfast.schemas import CASES, TableSpec
 from holdfast.sources.warehouse import Warehouse
@@ -89,11 +89,11 @@ def _add_batch(
         holders = holders_for(warehouse, LIVE_SCORES.name).read(only=postings)
         no_cases = warehouse.folder.scan(CASES.ddl, [])
         arrived = evidence_in(Bank(people, holders, postings, logs, no_cases).during(since), rules)
-        unseen = arrived.items.join(counted.read(only=arrived.items), "item", "left_anti")
         with (
-            cached(unseen),
-            cached(totals_of(arrived._replace(items=unseen))) as gains,
-            cached(add_up([gains, totals.read(only=gains)])) as touched,
+            stored(arrived.items) as items,
+            stored(items.join(counted.read(only=items), "item", "left_anti")) as unseen,
+            stored(totals_of(arrived._replace(items=unseen))) as gains,
+            stored(add_up([gains, totals.read(only=gains)])) as touched,
         ):
             # No table is written before those made from it, so a replay computes the same rows.
             scores.upsert(score_totals(touched, rules).select(*LIVE_SCORES.columns), batch)
