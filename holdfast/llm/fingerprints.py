@@ -3,6 +3,9 @@
 A signature is the hash of a document's sorted terms, but only of those in a lexicon of middling
 frequency, so edits to stop words and to rare words leave it alone. Further signatures use random
 subsets of the lexicon, and survive any edit that misses their subset. Built-in expressions only.
+
+A text that is copied often enough makes its own terms too common for the lexicon. So every document
+is also signed with random subsets of all its terms, which no other document has an influence on.
 """
 
 from __future__ import annotations
@@ -18,6 +21,9 @@ from holdfast.llm.corpus import documents, staged, terms_of
 _GROUPS = 16
 _THINNINGS = 4
 _SUBSETS_COMPARED = 16
+# One number holds two signatures: that of a subset of the lexicon, and of a subset of all terms.
+_LEXICON_BITS = -(2**32)
+_ALL_TERMS_BITS = 2**32 - 1
 # A larger lexicon is joined by a shuffle, in which Spark splits the common terms.
 _BROADCAST_TERMS = 2_000_000
 
@@ -42,29 +48,39 @@ def idf_lexicon(
 def fingerprint(docs: DataFrame, lexicon: DataFrame, min_terms: int = 5) -> DataFrame:
     """Each document's ``signatures``: for the whole lexicon, then per subset, sparsest first.
 
-    They depend on the text and the lexicon alone. A subset without a term of the document has the
-    signature 0. A document with fewer than ``min_terms`` terms of the lexicon is signed with all
-    its terms instead, so that short texts are not all taken for copies; null and empty texts share
-    one fingerprint. Null or repeated ids, other columns and empty tables are treated as
+    They depend on the text and the lexicon alone. After the first, each signs a subset of the
+    lexicon in its upper half and a subset of all terms in its lower half, with 0 for a subset
+    without a term of the document. With fewer than ``min_terms`` terms of the lexicon, the first
+    signs all terms instead, so that short texts are not all taken for copies; null and empty texts
+    share one fingerprint. Null or repeated ids, other columns and empty tables are treated as
     ``holdfast.llm`` describes.
     """
     if lexicon.count() <= _BROADCAST_TERMS:
         lexicon = F.broadcast(lexicon)
+    signed = F.struct(
+        F.xxhash64("terms").alias("whole"), _subset_signatures("terms").alias("subsets")
+    )
     terms = (
         documents(docs)
         .select("doc_id", F.array_distinct(terms_of("text")).alias("terms"))
         .selectExpr("doc_id", "sort_array(transform(terms, term -> xxhash64(term))) AS terms")
-        .selectExpr("doc_id", "terms", "xxhash64(terms) AS all_terms")
+        .select("doc_id", "terms", signed.alias("all_terms"))
         .selectExpr("doc_id", "all_terms", "posexplode_outer(terms) AS (term_no, term)")
+        .selectExpr("doc_id", "term", "if(term_no > 0, NULL, all_terms) AS all_terms")
+    )
+    whole = f"if(size(codes) >= {int(min_terms)}, xxhash64(codes), all_terms.whole)"
+    subsets = F.zip_with(
+        _subset_signatures("codes"),
+        "all_terms.subsets",
+        lambda upper, lower: upper.bitwiseAND(_LEXICON_BITS) + lower.bitwiseAND(_ALL_TERMS_BITS),
     )
-    whole = f"if(size(codes) >= {int(min_terms)}, xxhash64(codes), all_terms)"
     return (
         terms.join(lexicon, "term", "left")
-        .where("code IS NOT NULL OR coalesce(term_no, 0) = 0")
+        .where("code IS NOT NULL OR all_terms IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.max("all_terms").alias("all_terms"), F.collect_list("code").alias("codes"))
         .withColumn("codes", F.sort_array("codes"))
-        .select("doc_id", F.array_prepend(_subset_signatures(), F.expr(whole)).alias("signatures"))
+        .select("doc_id", F.array_prepend(subsets, F.expr(whole)).alias("signatures"))
     )
 
 
@@ -73,14 +89,12 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
     It is 1 if the whole-lexicon signatures agree. Otherwise it is the share of agreeing signatures
     among the sparsest subsets that hold a term of either document. Those hold a term or two at any
-    length of text, so long and short documents are judged alike.
+    length of text, so long and short documents are judged alike. The subsets of the lexicon and
+    those of all terms each give a share, and the greater counts: near copies of a very common text
+    may have many terms in the lexicon, but only those in which they differ.
     """
-    agree = F.zip_with(
-        left, right, lambda one, other: F.when(one.bitwiseOR(other) != 0, one == other)
-    )
-    compared = F.slice(F.array_compact(agree), 1, _SUBSETS_COMPARED + 1)
-    share = F.size(F.array_remove(compared, False)) / F.size(compared)
-    return F.when(F.get(left, 0) == F.get(right, 0), 1.0).otherwise(share)
+    shares = (_agreement(left, right, bits) for bits in (_LEXICON_BITS, _ALL_TERMS_BITS))
+    return F.when(F.get(left, 0) == F.get(right, 0), 1.0).otherwise(F.greatest(*shares))
 
 
 def as_text(signatures: Column | str) -> Column:
@@ -88,10 +102,25 @@ def as_text(signatures: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda one: F.hex(one)), ":"))
 
 
-def _subset_signatures() -> Column:
+def _agreement(left: Column | str, right: Column | str, bits: int) -> Column:
+    """The share of signatures whose ``bits`` agree, of fingerprints whose first ones differ."""
+
+    def agrees(one: Column, other: Column) -> Column:
+        one, other = one.bitwiseAND(bits), other.bitwiseAND(bits)
+        return F.when(one.bitwiseOR(other) != 0, one == other)
+
+    subsets = F.slice(F.zip_with(left, right, agrees), 2, _GROUPS * _THINNINGS)
+    compared = F.slice(F.array_compact(subsets), 1, _SUBSETS_COMPARED)
+    return F.size(F.array_remove(compared, False)) / (F.size(compared) + 1)
+
+
+def _subset_signatures(codes: str) -> Column:
     """The signatures of all subsets of the sorted ``codes``, sparsest subsets first."""
-    in_group = f"filter(codes, c -> pmod(c, {_GROUPS}) = group_no)"
-    groups = f"transform(sequence(0, {_GROUPS - 1}), group_no -> {in_group})"
+    # Splitting into parts of four groups first tests each code half as often.
+    in_part = f"filter({codes}, c -> (c & {_GROUPS - 4}) = first_group)"
+    parts = f"transform(sequence(0, {_GROUPS - 4}, 4), first_group -> {in_part})"
+    of_part = "transform(array(0, 1, 2, 3), place -> filter(part, c -> (c & 3) = place))"
+    groups = f"flatten(transform({parts}, part -> {of_part}))"
     signed = "transform(subsets, subset -> if(size(subset) > 0, xxhash64(subset), 0L))"
     signatures = signed
     for thinning in reversed(range(1, _THINNINGS)):

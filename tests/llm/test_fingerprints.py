@@ -65,6 +65,19 @@ def test_a_copy_with_a_new_quarter_is_nearer_than_any_other_text(spark, lexicon)
     assert 0 <= min(found) and max(found) < 1
 
 
+@pytest.mark.parametrize("new_words", [1, 30])
+def test_near_copies_are_alike_when_they_are_a_third_of_the_documents(spark, new_words):
+    # Made up for the test: copies of one text, every other one with an ending from another text.
+    words = [f"copied{number}" for number in range(200)]
+    original = " ".join(words)
+    near = [" ".join(words[:-new_words] + text.split()[-new_words:]) for text in TEXTS[:50]]
+    crowded = idf_lexicon(corpus(spark, dict(enumerate([*TEXTS, *near, *[original] * 50]))))
+    copies = [(original, text) for text in near] + list(zip(near, near[1:], strict=False))
+    others = list(zip(near, TEXTS[50:], strict=False))
+    found = likeness_of(spark, crowded, copies + others)
+    assert min(found[: len(copies)]) > max(found[len(copies) :])
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, lexicon, monkeypatch):
     docs = corpus(spark, with_odd_texts(TEXTS[:20]))
     expected = per_document(fingerprint(docs, lexicon), "signatures")
