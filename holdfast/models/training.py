@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Summarizer
@@ -95,10 +96,28 @@ def weight_covariance(
     )
     if terms.isEmpty():
         return np.eye(size)
-    products = array_to_vector(F.expr("flatten(transform(x, a -> transform(x, b -> a * b)))"))
-    sums = terms.agg(*(Summarizer.sum(products, F.col(name)) for name in terms.columns[1:])).first()
-    curvature, scatter, moments = (total.toArray().reshape(size, size) for total in sums)
+    curvature, scatter, moments = _summed_products(terms, size)
     # The fit penalises each weight in units of its input's spread.
     spread = np.diag(moments) - moments[0] ** 2 / moments[0, 0]
     inverse = np.linalg.pinv(curvature + penalty * np.diag(spread), 1e-10, hermitian=True)
     return inverse @ scatter @ inverse
+
+
+def _summed_products(terms: DataFrame, size: int) -> np.ndarray:
+    """The summed outer products of the first column's arrays, weighted by each other column.
+
+    A task multiplies whole batches as matrices and passes on one row, whatever it has read.
+    """
+    vector, *weights = terms.columns
+    shape = (len(weights), size, size)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            x = batch[vector].flatten().fill_null(0).to_numpy().reshape(-1, size)
+            sums += [(x.T * batch[name].fill_null(0).to_numpy()) @ x for name in weights]
+        yield pa.record_batch({"sums": [sums.ravel()]})
+
+    per_task = terms.mapInArrow(add_up, "sums array<double>")
+    (total,) = per_task.agg(Summarizer.sum(array_to_vector("sums"))).first()
+    return total.toArray().reshape(shape)

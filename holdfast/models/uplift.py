@@ -66,7 +66,9 @@ def retention_uplift(
     covariance = json.dumps(weight_covariance(known, outcome, "churned", balance).tolist())
     rows_of_covariance = F.from_json(F.lit(covariance), "array<array<double>>")
     variance = _dot(F.transform(rows_of_covariance, lambda row: _dot(row, "slopes")), "slopes")
-    return (
+    # Saved, as Spark would copy the formulas into any filter on the interval, and there work out
+    # both risks anew for every pair of weights.
+    return checkpointed(
         high.withColumn("slopes", slopes)
         .withColumn("doubt", _INTERVAL_WIDTH * F.sqrt(F.abs(variance)))
         .selectExpr(

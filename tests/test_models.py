@@ -12,7 +12,7 @@ from holdfast.jobs.refresh import FEATURE_TABLE
 from holdfast.models import churn, sentiment
 from holdfast.models.clusters import cluster_customers
 from holdfast.models.signal_weights import learned_signal_weights
-from holdfast.models.training import split_role
+from holdfast.models.training import PENALTY, Scorecard, split_role, weight_covariance
 from holdfast.models.uplift import choose_by_uplift, retention_uplift
 from holdfast.operators.features import FEATURES
 from holdfast.operators.scoring import STANDARD_SIGNALS, score_features
@@ -26,6 +26,7 @@ from tests.support import (
     contact,
     extract_rows,
     frame,
+    physical_plan,
     records,
     stated,
     values,
@@ -120,6 +121,31 @@ def test_nobody_is_chosen_if_the_emails_had_no_effect(population):
     assert choose_by_uplift(estimates, contacts, AS_OF).where("chosen").isEmpty()
 
 
+def test_choosing_reads_the_estimates_without_working_them_out_again(population):
+    contacts = population.where("emailed").selectExpr("customer_id", "computed_at AS created_at")
+    estimates = retention_uplift(population, population, contacts, AS_OF, AS_OF)
+    for result in (estimates.where("uplift_low > 0"), choose_by_uplift(estimates, contacts, AS_OF)):
+        model_evaluations = physical_plan(result).count("EXP(")
+        assert model_evaluations == 0
+
+
+@pytest.mark.parametrize(("count", "partitions"), [(25_000, 2), (5, 8)])
+def test_the_covariance_is_the_sandwich_over_all_rows(spark, count, partitions):
+    rows = spark.range(0, count, numPartitions=partitions).selectExpr(
+        "id % 7 AS a", "sin(id) AS b", "id % 3 = 0 AS outcome", "id % 4 / 2 AS mass"
+    )
+    model = Scorecard(-0.5, {"a": 0.2, "b": -1.0})
+    found = records(rows)
+    x = np.column_stack([np.ones(count), column(found, "a"), column(found, "b")])
+    mass, chance = column(found, "mass"), 1 / (1 + np.exp(-x @ [-0.5, 0.2, -1.0]))
+    spread = mass @ (x - np.average(x, axis=0, weights=mass)) ** 2
+    bread = np.linalg.inv((x.T * mass * chance * (1 - chance)) @ x + PENALTY * np.diag(spread))
+    slopes = x.T * mass * (column(found, "outcome") - chance)
+    expected = bread @ slopes @ slopes.T @ bread
+    assert weight_covariance(rows, model, "outcome", "mass") == pytest.approx(expected, rel=1e-8)
+    assert (weight_covariance(rows.where("a < 0"), model, "outcome", "mass") == np.eye(3)).all()
+
+
 @pytest.mark.parametrize(("cap", "chosen"), [(1, ["most"]), (9, ["least", "most"])])
 def test_the_cap_is_spent_on_those_whom_an_email_helps_most(spark, cap, chosen):
     gains = {"resting": 0.9, "most": 0.5, "least": 0.1, "doubtful": 0.04, "annoyed": -0.1}
